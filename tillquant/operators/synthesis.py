@@ -1,0 +1,116 @@
+"""Synthetic events for load tests and demonstrations, generated by Spark at any size.
+
+A blueprint says how to draw each column. It is applied to a table or stream of slots, which have a unique ``id`` and an
+instant ``ts``. A value depends only on the seed, its column and its slot, so the output is the same on any cluster.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillquant.feeds import GOLD_CURRENCY, GOLD_SYMBOL, ID_PREFIXES, SESSIONS, SPREAD_RANGE, TICKS, Feed
+from tillquant.functions.draws import format_id, pick, uniform
+from tillquant.functions.times import MICROS_PER_SECOND, iso_timestamp
+from tillquant.operators.ticks import symmetric_quote
+from tillquant.operators.validation import Domains
+
+# The percentage of shop events that come from members, and the range of units in one gold trade.
+MEMBER_PCT = 40
+VOLUME_RANGE = (120, 65_000)
+
+
+@dataclass(frozen=True)
+class Choice:
+    """One of the values, with equal chances unless weights are given."""
+
+    values: Sequence
+    weights: Sequence[float] | None = None
+
+    def from_draw(self, draw: Column) -> Column:
+        return pick(self.values, draw, self.weights)
+
+
+@dataclass(frozen=True)
+class Between:
+    """A number with that many decimal places from an inclusive range."""
+
+    low: float
+    high: float
+    places: int = 0
+
+    def from_draw(self, draw: Column) -> Column:
+        scale = 10**self.places
+        low, high = round(self.low * scale), round(self.high * scale)
+        return (F.floor(draw * (high - low + 1)) + low) / scale
+
+
+@dataclass(frozen=True)
+class IdPool:
+    """One of ``size`` ids with a common prefix."""
+
+    prefix: str
+    size: int
+    width: int = 4
+
+    def from_draw(self, draw: Column) -> Column:
+        return format_id(self.prefix, F.floor(draw * self.size), self.width)
+
+
+Blueprint = Mapping[str, Choice | Between | IdPool]
+
+
+def even_slots(spark: SparkSession, count: int, start: datetime, per_second: float) -> DataFrame:
+    """Slots numbered from 1 that follow each other at a steady rate."""
+    elapsed = F.floor((F.col("id") - 1) * (MICROS_PER_SECOND / per_second))
+    return spark.range(1, count + 1).withColumn("ts", F.timestamp_micros(F.unix_micros(F.lit(start)) + elapsed))
+
+
+def synthesize(slots: DataFrame, blueprint: Blueprint, seed: int = 42) -> DataFrame:
+    """Add the columns of a blueprint to the slots."""
+    draws = slots.withColumns({name: uniform(F.col("id"), f"{seed}:{name}") for name in blueprint})
+    return draws.withColumns({name: kind.from_draw(F.col(name)) for name, kind in blueprint.items()})
+
+
+def synthetic_sessions(
+    slots: DataFrame, domains: Domains, seed: int = 42, users: int = 2_000, products: int = 5_000
+) -> DataFrame:
+    """One valid shop event per slot, with listed values in their declared shares."""
+    blueprint = {
+        **_declared_blueprint(SESSIONS, domains),
+        "user_id": IdPool(ID_PREFIXES["user_id"], users),
+        "product_id": IdPool(ID_PREFIXES["product_id"], products),
+        "is_member": Choice([True, False], [MEMBER_PCT, 100 - MEMBER_PCT]),
+    }
+    events = synthesize(slots, blueprint, seed)
+    return _as_feed(events.withColumn("event_id", format_id(ID_PREFIXES["event_id"], F.col("id"), 6)), SESSIONS)
+
+
+def synthetic_ticks(slots: DataFrame, domains: Domains, seed: int = 42) -> DataFrame:
+    """One valid gold tick per slot, quoted symmetrically around its price."""
+    blueprint = {
+        **_declared_blueprint(TICKS, domains),
+        "symbol": Choice([GOLD_SYMBOL]),
+        "currency": Choice([GOLD_CURRENCY]),
+        "volume": Between(*VOLUME_RANGE),
+        "half_spread": Between(SPREAD_RANGE[0] / 2, SPREAD_RANGE[1] / 2, places=2),
+    }
+    bid, ask = symmetric_quote(F.col("price"), F.col("half_spread"))
+    return _as_feed(synthesize(slots, blueprint, seed).withColumns({"bid": bid, "ask": ask}), TICKS)
+
+
+def synthetic_events(slots: DataFrame, feed: Feed, domains: Domains, seed: int = 42) -> DataFrame:
+    """One valid event of either feed per slot."""
+    return {SESSIONS.name: synthetic_sessions, TICKS.name: synthetic_ticks}[feed.name](slots, domains, seed)
+
+
+def _declared_blueprint(feed: Feed, domains: Domains) -> Blueprint:
+    ranges = {name: Between(*bounds, 2 if feed.types[name] == "double" else 0) for name, bounds in feed.ranges.items()}
+    return {**ranges, **{name: Choice(list(shares), list(shares.values())) for name, shares in domains.items()}}
+
+
+def _as_feed(events: DataFrame, feed: Feed) -> DataFrame:
+    timed = events.withColumn("event_time", iso_timestamp(F.col("ts")))
+    return timed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.types.items()))
