@@ -12,13 +12,17 @@ class Feed:
 
     Attributes:
         name: The feed's name in the table of field domains.
+        archive: The table that holds its past events.
         key: The column that keys its messages.
+        headline: The columns that sum up an event in progress reports.
         types: Spark SQL type per column, in column order.
         ranges: Inclusive bounds of the numeric columns that have any.
     """
 
     name: str
+    archive: str
     key: str
+    headline: tuple[str, ...]
     types: Mapping[str, str]
     ranges: Mapping[str, tuple[float, float]]
 
@@ -37,7 +41,9 @@ class Feed:
 
 SESSIONS = Feed(
     name="session",
+    archive="session_events",
     key="user_id",
+    headline=("event_type", "user_id", "product_price", "product_category"),
     types={
         "event_time": "string",
         "event_id": "string",
@@ -66,7 +72,9 @@ SESSIONS = Feed(
 
 TICKS = Feed(
     name="tick",
+    archive="gold_ticks",
     key="symbol",
+    headline=("price", "market"),
     types={
         "event_time": "string",
         "symbol": "string",

@@ -21,6 +21,8 @@ from tillquant.operators.validation import Domains
 MEMBER_PCT = 40
 VOLUME_RANGE = (120, 65_000)
 
+_MAX_TOPIC_PARTITIONS = 10_000
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -68,6 +70,11 @@ def even_slots(spark: SparkSession, count: int, start: datetime, per_second: flo
     return spark.range(1, count + 1).withColumn("ts", F.timestamp_micros(F.unix_micros(F.lit(start)) + elapsed))
 
 
+def traffic_slots(messages: DataFrame) -> DataFrame:
+    """One slot per message of a real topic, so that a load test has its bursts and lulls but none of its content."""
+    return messages.selectExpr(f"msg_offset * {_MAX_TOPIC_PARTITIONS} + msg_partition AS id", "msg_ts AS ts")
+
+
 def synthesize(slots: DataFrame, blueprint: Blueprint, seed: int = 42) -> DataFrame:
     """Add the columns of a blueprint to the slots."""
     draws = slots.withColumns({name: uniform(F.col("id"), f"{seed}:{name}") for name in blueprint})

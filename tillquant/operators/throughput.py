@@ -1,7 +1,5 @@
 """How fast messages arrive on a topic."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,8 @@ def arrival_windows(messages: DataFrame, seconds: int = 5) -> DataFrame:
     )
 
 
-def throughput_report(windows: DataFrame, feed: Feed, latest: Sequence[str]) -> DataFrame:
-    """Add to ``arrival_windows`` the messages so far, their rate per second and fields of the last one.
+def throughput_report(windows: DataFrame, feed: Feed) -> DataFrame:
+    """Add to ``arrival_windows`` the messages so far, their rate per second and the headline of the last one.
 
     Only that one message per window is ever decoded.
     """
@@ -33,10 +31,10 @@ def throughput_report(windows: DataFrame, feed: Feed, latest: Sequence[str]) ->
         block=utc_date(F.col("window_end")),
     )
     seconds = (F.unix_micros("window_end") - F.unix_micros("started")) / MICROS_PER_SECOND
-    return decode_events(running, feed).select(
+    return decode_events(running, feed.only(*feed.headline)).select(
         iso_timestamp(F.col("window_end")).alias("window_end"),
         "messages",
         "running_messages",
         (F.col("running_messages") / seconds).alias("running_rate"),
-        *(F.col(field).alias(f"latest_{field}") for field in latest),
+        *(F.col(field).alias(f"latest_{field}") for field in feed.headline),
     )

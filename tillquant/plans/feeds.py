@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.feeds import SESSIONS, TICKS, Feed
 from tillquant.jobs import feeds as jobs
-from tillquant.operators import profiling, ticks
+from tillquant.operators import profiling, synthesis, ticks
 from tillquant.operators.validation import Rules, feed_domains, feed_rules
 from tillquant.sources.messages import POSITION_COLUMNS, decode_events
 from tillquant.sources.storage import scratch_path
@@ -103,14 +103,13 @@ def daily_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals on the shop topic every five seconds, with the running rate and the latest event."""
     messages = stream_table(spark, data_dir, "session_messages")
-    latest = ["event_type", "user_id", "product_price", "product_category"]
-    return streams.watch_throughput(messages, SESSIONS, latest, _target(spark)).result()
+    return streams.watch_throughput(messages, SESSIONS, _target(spark)).result()
 
 
 def tick_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals on the tick topic every five seconds, with the running rate and the latest price."""
     messages = stream_table(spark, data_dir, "tick_messages")
-    return streams.watch_throughput(messages, TICKS, ["price", "market"], _target(spark)).result()
+    return streams.watch_throughput(messages, TICKS, _target(spark)).result()
 
 
 def tick_quote_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +133,19 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.track_quotes(messages, _rules(spark, data_dir, TICKS), _target(spark)).result()
 
 
+def synthetic_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load-test twin of the shop topic: a valid synthetic event at the arrival time of every real message."""
+    slots = synthesis.traffic_slots(read_table(spark, data_dir, "session_messages"))
+    return synthesis.synthetic_sessions(slots, feed_domains(read_table(spark, data_dir, "field_domains"), SESSIONS))
+
+
+def stream_synthetic_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load-test twin of the tick topic, generated while the real messages stream in."""
+    slots = synthesis.traffic_slots(stream_table(spark, data_dir, "tick_messages"))
+    twin = synthesis.synthetic_ticks(slots, feed_domains(read_table(spark, data_dir, "field_domains"), TICKS))
+    return _target(spark).append(twin, "ticks").result()
+
+
 def _rules(spark: SparkSession, data_dir: str, feed: Feed) -> Rules:
     return feed_rules(read_table(spark, data_dir, "field_domains"), feed)
 

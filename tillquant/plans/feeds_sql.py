@@ -24,7 +24,7 @@ def _decoded(table: str, feed: Feed) -> str:
     return f"""
     SELECT msg_partition, msg_offset, make_timestamp(epoch_us(msg_ts)) AS msg_ts, doc IS NOT NULL AS readable, {fields}
     FROM (
-        SELECT *, CASE WHEN TRY(json_type(decode(msg_value))) = 'OBJECT' THEN decode(msg_value) END AS doc FROM {table}
+        SELECT *, TRY(decode(msg_value)) AS text, IF(TRY(json_type(text)) = 'OBJECT', text, NULL) AS doc FROM {table}
     )"""
 
 

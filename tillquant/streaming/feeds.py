@@ -4,8 +4,6 @@ None of them uses a watermark, so a message counts however late it comes. The ag
 of time; what would grow with the number of messages is kept in tables instead of in state.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +57,13 @@ def watch_funnel(messages: DataFrame, target: StreamTarget) -> StreamJob:
     return target.upsert(funnel, "hourly_funnel", ["hour_start", "product_category"], utc_date(F.col("hour_start")))
 
 
-def watch_throughput(
-    messages: DataFrame, feed: Feed, latest: Sequence[str], target: StreamTarget, seconds: int = 5
-) -> StreamJob:
+def watch_throughput(messages: DataFrame, feed: Feed, target: StreamTarget, seconds: int = 5) -> StreamJob:
     """Keep ``arrivals`` current, one row per window of broker time, and read it as a report with running rates.
 
     A late message changes the running totals of all later windows, so those are derived when the table is read.
     """
     job = target.upsert(arrival_windows(messages, seconds), "arrivals", ["window_end"], utc_date(F.col("window_end")))
-    return StreamJob(job.query, lambda: throughput_report(job.read(), feed, latest))
+    return StreamJob(job.query, lambda: throughput_report(job.read(), feed))
 
 
 def track_quotes(messages: DataFrame, rules: Rules, target: StreamTarget) -> StreamJob:

@@ -25,9 +25,13 @@ class StreamJob:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def wait(self) -> None:
+        """Wait until the job has stopped, and raise its error if it failed."""
+        self.query.awaitTermination()
+
     def result(self) -> DataFrame:
         """Wait until the job has stopped, and return its main table."""
-        self.query.awaitTermination()
+        self.wait()
         return self.read()
 
 
