@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests import odd_tables
 from tillquant.session import build_session
 
 
@@ -34,3 +35,18 @@ def data_dir(data_root):
 @pytest.fixture(scope="session")
 def tiny_dir(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables.build_rows()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    return odd_tables.write_folder(str(tmp_path_factory.mktemp("odd")), odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_tables.write_folder(str(tmp_path_factory.mktemp("empty")), {})

@@ -1,19 +1,19 @@
 """Exact arithmetic for money and ratios.
 
 Sums of doubles depend on the order of the rows, so a mean that falls on half a cent could round either way from run to
-run. These expressions work in decimals and whole numbers instead.
+run. These expressions work in whole numbers and decimals instead.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts from this size on do not fit the decimal type below. As doubles they have no fraction left to round.
-EXACT_LIMIT = 1e16
+# No real amount is this large. Those that are get summed as doubles, so that they cannot overflow the exact sums.
+_OUTSIZE = "1e9"
 
 
 def exact(amount: Column) -> Column:
-    """The amount as a decimal with six places, or null from ``EXACT_LIMIT`` on."""
-    return amount.try_cast("decimal(22,6)")
+    """The amount as a decimal with six places, or null if it has more than 22 digits before the point."""
+    return amount.try_cast("decimal(28,6)")
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -21,9 +21,25 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """A whole or decimal number over a count, rounded half away from zero. Null if the count is zero."""
-    scale = 10**places
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    units = F.call_function("div", numerator * (2 * scale) + half, F.nullifzero(denominator) * 2)
-    return units / float(scale)
+def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+    """A whole or decimal number over a count, both given in SQL, rounded half away from zero. Null for a count of 0."""
+    half = f"IF({numerator} < 0, -1, 1) * {denominator}"
+    return F.expr(f"({numerator} * {2 * 10**places} + {half}) DIV (2 * nullifzero({denominator})) / {10**places}")
+
+
+def money_totals(column: str) -> list[Column]:
+    """The additive aggregates behind ``money_mean``. Whole units and millionths are summed apart, as integers."""
+    ordinary = f"FILTER (WHERE abs({column}) < {_OUTSIZE})"
+    return [
+        F.expr(f"count({column}) AS given_{column}"),
+        F.expr(f"sum(floor({column})) {ordinary} AS units_{column}"),
+        F.expr(f"sum(floor(({column} - floor({column})) * 1e6 + 0.5)) {ordinary} AS millionths_{column}"),
+        F.expr(f"sum({column}) FILTER (WHERE abs({column}) >= {_OUTSIZE}) AS outsize_{column}"),
+    ]
+
+
+def money_mean(column: str) -> Column:
+    """From ``money_totals``, the mean of the non-null amounts, rounded half away from zero to cents."""
+    total = f"(units_{column} + millionths_{column} * 0.000001BD)"
+    with_outsize = F.expr(f"round(try_divide(outsize_{column} + zeroifnull({total}), given_{column}), 2)")
+    return F.coalesce(with_outsize, rounded_ratio(total, f"given_{column}", 2))

@@ -1,6 +1,7 @@
 """Jobs that move and check events: publishing, rule checks, quarantine and offline loads."""
 
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillquant.feeds import Feed
 from tillquant.operators.validation import Rules, check_rules, failed_rules, passes
+from tillquant.session import use_all_cores
 from tillquant.sources.files import read_jsonl
 from tillquant.sources.messages import encode_events
 from tillquant.sources.storage import checkpointed
@@ -22,10 +24,10 @@ class DeliveryError(RuntimeError):
     """Not all messages reached the topic."""
 
 
-def publish(events: DataFrame, feed: Feed, topic: Topic) -> int:
-    """Send every event as a keyed JSON message, and return how many were sent."""
+def publish(events: DataFrame, feed: Feed, topic: Topic, headers: Sequence[str] = ()) -> int:
+    """Send every event as a keyed JSON message, with the named columns as headers, and return how many were sent."""
     sent = Observation()
-    messages = encode_events(events, feed).observe(sent, F.expr("count(*) AS messages"))
+    messages = encode_events(use_all_cores(events), feed, headers).observe(sent, F.expr("count(*) AS messages"))
     try:
         topic.append(messages)
     except (Py4JJavaError, PySparkException) as error:

@@ -66,26 +66,24 @@ def train_and_register(
 ) -> Training:
     """Fit on ``train``, evaluate on ``test``, and register the model with its metrics and a readable report.
 
-    Without test users the model is evaluated on those that it was fitted on, and the metrics say so.
+    Without test users there is no report, and the metrics are just the confusion figures on the training users.
     """
-    train_rows = _log_balance("Training on", train)
-    test_rows = 0 if test is None else _log_balance("Testing on", test)
+    metrics = {"train_rows": _log_balance("Training on", train)}
     model = PurchaseModel.fit(train, settings)
-    log.info("Fitted %d trees on %d features", settings.trees, len(model.encoding.feature_names))
-
-    judged = model.score(train if test is None else test)
-    scored = checkpointed(judged.selectExpr(f"{LABEL} AS label", "probability AS score", "prediction"))
-    metrics = {
-        "train_rows": train_rows,
-        "test_rows": test_rows,
-        "features": len(model.encoding.feature_names),
-        "evaluated_on": "train" if test is None else "test",
-        **binary_metrics(scored).first().asDict(),
-        **ranking_quality(scored).select("auc", "log_loss").first().asDict(),
-    }
-    report = _evaluation_report(model, metrics, per_class_report(scored))
+    metrics["features"] = len(model.encoding.feature_names)
+    log.info("Fitted %d trees on %d features", settings.trees, metrics["features"])
+
+    report = None
+    if test is None:
+        metrics["on_training_users"] = binary_metrics(_scored(model, train)).first().asDict()
+    else:
+        metrics["test_rows"] = _log_balance("Testing on", test)
+        scored = checkpointed(_scored(model, test))
+        metrics |= binary_metrics(scored).first().asDict()
+        metrics |= ranking_quality(scored).select("auc", "log_loss").first().asDict()
+        report = _evaluation_report(model, metrics, per_class_report(scored))
     version = registry.register(model, metrics, report)
-    log.info("Registered %s version %d\n%s", registry.name, version, report)
+    log.info("Registered %s version %d\n%s", registry.name, version, report or metrics)
     return Training(model, version, metrics)
 
 
@@ -106,6 +104,10 @@ def learn_and_score_topic(
     return write_table(model.score(users).select("user_id", "total_events", LABEL, "prediction", "probability"), output)
 
 
+def _scored(model: PurchaseModel, users: DataFrame) -> DataFrame:
+    return model.score(users).selectExpr(f"{LABEL} AS label", "probability AS score", "prediction")
+
+
 def _log_balance(step: str, users: DataFrame) -> int:
     counts = label_counts(users, LABEL)
     log.info("%s %d users; by label: %s", step, sum(counts.values()), counts)

@@ -1,11 +1,9 @@
 """Portfolio jobs: risk reports, rebalancing, and the whole review."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.operators import alignment, comovement, mixes, optimise, portfolios, risk
@@ -14,6 +12,7 @@ from tillquant.operators.optimise import Bounds
 from tillquant.operators.portfolios import CURRENT, PROPOSED
 from tillquant.operators.prices import asset_moments, monthly_returns, unpriced_symbols
 from tillquant.operators.risk import RiskSettings
+from tillquant.session import run_together
 from tillquant.sources.storage import checkpointed
 from tillquant.sources.tables import write_table
 
@@ -21,8 +20,6 @@ log = logging.getLogger(__name__)
 
 REBALANCED = "rebalanced"
 
-_CONCURRENT_REPORTS = 4
-
 
 def report_asset_risk(prices: DataFrame, output: str, settings: RiskSettings = RiskSettings()) -> DataFrame:
     """Replace the table at ``output`` with the risk report per symbol, and return it."""
@@ -124,7 +121,12 @@ def review(
         "trades": lambda: portfolios.allocation_changes(change),
         "asset_moments": lambda: asset_moments(returns),
     }
-    written = _write_concurrently(spark, reports, output)
+
+    def write(name: str) -> DataFrame:
+        log.info("Writing %s/%s", output, name)
+        return write_table(reports[name](), f"{output}/{name}")
+
+    written = dict(zip(reports, run_together(spark, [partial(write, name) for name in reports])))
 
     turnover = written["trades"].groupBy("portfolio_id").agg(
         F.expr("IF(count(weight_change) = count(*), sum(abs(weight_change)) / 2, NULL) AS turnover")
@@ -136,18 +138,3 @@ def review(
         .join(turnover, "portfolio_id", "left")
     )
     return write_table(summary, f"{output}/summary")
-
-
-def _write_concurrently(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
-) -> dict[str, DataFrame]:
-    """Write independent reports a few at a time, so that the short stages of one do not leave the cluster idle."""
-
-    @inheritable_thread_target(spark)
-    def write(name: str) -> DataFrame:
-        table = write_table(reports[name](), f"{output}/{name}")
-        log.info("Wrote %s/%s", output, name)
-        return table
-
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        return dict(zip(reports, pool.map(write, reports)))

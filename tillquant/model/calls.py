@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillquant.functions.statistics import share
 from tillquant.model.classifier import PurchaseModel
 from tillquant.model.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding, category_levels
-from tillquant.sources.messages import with_json_object
+from tillquant.sources.messages import with_evaluated, with_json_object
 from tillquant.sources.storage import checkpointed
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -19,27 +19,24 @@ def unpack_inputs(calls: DataFrame) -> DataFrame:
     input invalid, as does an input that is no object. A category that is not text is null. A call without a readable
     list of inputs gives a single row with a null ``input_index``.
     """
-    bodies = with_json_object(calls, "parsed", F.col("body"), {"inputs": "array<variant>"})
+    bodies = with_json_object(calls, "parsed", "body", {"inputs": "array<variant>"})
     inputs = bodies.selectExpr("call_id", "posexplode_outer(parsed.inputs) AS (input_index, input)")
-    fields = inputs.selectExpr(
+    objects = with_evaluated(inputs, "fields", F.expr("TRY_CAST(input AS map<string, variant>)"))
+    given = ", ".join(f"fields['{name}']" for name in NUMERIC_FEATURES)
+    number = f"""CASE WHEN value IS NULL THEN 0D
+                      WHEN schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN')
+                        OR STRING(value) RLIKE r'{_DECIMAL_NUMBER}' THEN TRY_CAST(value AS DOUBLE) END"""
+    return with_evaluated(objects, "numbers", F.expr(f"transform(array({given}), value -> {number})")).selectExpr(
         "call_id",
         "input_index",
-        "try_variant_get(input, '$', 'map<string, variant>') IS NOT NULL AS is_object",
-        *(f"try_variant_get(input, '$.{name}') AS {name}" for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)),
-    )
-    typed = fields.selectExpr(
-        "call_id",
-        "input_index",
-        "is_object",
+        "fields IS NOT NULL AS is_object",
+        "fields IS NOT NULL AND forall(numbers, value -> (abs(value) < DOUBLE('inf')) IS TRUE) AS valid",
+        *(f"numbers[{place}] AS {name}" for place, name in enumerate(NUMERIC_FEATURES)),
         *(
-            f"CASE WHEN {name} IS NULL THEN 0D "
-            f"WHEN STRING({name}) RLIKE r'{_DECIMAL_NUMBER}' THEN TRY_CAST({name} AS DOUBLE) END AS {name}"
-            for name in NUMERIC_FEATURES
+            f"IF(schema_of_variant(fields['{name}']) = 'STRING', STRING(fields['{name}']), NULL) AS {name}"
+            for name in CATEGORICAL_FEATURES
         ),
-        *(f"IF(schema_of_variant({name}) = 'STRING', STRING({name}), NULL) AS {name}" for name in CATEGORICAL_FEATURES),
     )
-    finite = f"forall(array({', '.join(NUMERIC_FEATURES)}), value -> value IS NOT NULL AND abs(value) < DOUBLE('inf'))"
-    return typed.withColumn("valid", F.expr(f"is_object AND {finite}"))
 
 
 def align_inputs(calls: DataFrame, encoding: FeatureEncoding) -> DataFrame:

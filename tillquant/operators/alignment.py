@@ -19,6 +19,9 @@ from tillquant.operators.prices import pack_series, unpriced_symbols
 from tillquant.operators.skew import join_salted, matrix_cells, spread
 from tillquant.sources.storage import checkpointed
 
+# The log return of a packed series from the common date number ``earlier`` to ``day``.
+_LOG_RETURN = "ln(series[day - start] / series[days[earlier] - start])"
+
 
 @dataclass(frozen=True)
 class History:
@@ -50,15 +53,8 @@ def usable_prices(prices: DataFrame, history: History = History()) -> DataFrame:
     return prices.where(F.col("trade_date").between(history.start, history.end)).where("close_price > 0")
 
 
-def member_symbols(prices: DataFrame, holdings: DataFrame, history: History = History()) -> DataFrame:
-    """Per portfolio with members, their ``symbols`` in name order."""
-    priced = usable_prices(prices, history).select("symbol").distinct()
-    members = join_salted(holdings, priced, ["symbol"], spread_by=["portfolio_id"])
-    return members.groupBy("portfolio_id").agg(F.expr("sort_array(collect_set(symbol)) AS symbols"))
-
-
 def portfolio_calendars(prices: DataFrame, holdings: DataFrame, history: History = History()) -> DataFrame:
-    """Per portfolio with members: their number, ``any_dates`` on which one traded, and the ``days`` on which all did.
+    """Per portfolio with ``members``: the numbers of ``any_dates`` and ``common_dates``, and the latter as ``days``.
 
     Days are counted from 1970 and ascend.
     """
@@ -69,29 +65,39 @@ def portfolio_calendars(prices: DataFrame, holdings: DataFrame, history: History
         .agg(F.expr("bit_or(shiftleft(1L, pmod(day, 64))) AS bits"))
     )
     # Every member also brings one empty word without a day, so the most widely shared word counts the members.
-    masks = words.groupBy("symbol").agg(
-        F.expr("array_append(collect_list(struct(first_day, bits)), struct(INT(NULL) AS first_day, 0L AS bits)) AS mask")
-    )
+    empty = "struct(INT(NULL) AS first_day, 0L AS bits)"
+    masks = words.groupBy("symbol").agg(F.expr(f"array_append(collect_list(struct(first_day, bits)), {empty}) AS mask"))
     shared = (
         join_salted(listed_symbols(holdings), masks, ["symbol"], spread_by=["portfolio_id"], sized_like=holdings)
         .selectExpr("portfolio_id", "inline(mask)")
         .groupBy("portfolio_id", "first_day")
         .agg(F.expr("count(*) AS sharers"), F.expr("bit_and(bits) AS all_bits"), F.expr("bit_or(bits) AS any_bits"))
     )
-    portfolios = shared.groupBy("portfolio_id").agg(
+    by_portfolio = spread(shared, "portfolio_id").groupBy("portfolio_id")
+    portfolios = by_portfolio.agg(
         F.expr("max(sharers) AS members"),
         F.expr("sum(bit_count(any_bits)) AS any_dates"),
         F.expr("sort_array(collect_list(struct(first_day, sharers, all_bits))) AS words"),
     )
-    word_days = "filter(sequence(word.first_day, word.first_day + 63), (day, bit) -> getbit(word.all_bits, bit) = 1)"
-    days = f"flatten(transform(filter(words, word -> word.sharers = members AND word.all_bits != 0), word -> {word_days}))"
-    return portfolios.selectExpr("portfolio_id", "members", "any_dates", f"{days} AS days")
+    common = "filter(words, word -> word.sharers = members AND word.all_bits != 0)"
+    days = "filter(sequence(word.first_day, word.first_day + 63), (day, bit) -> getbit(word.all_bits, bit) = 1)"
+    return portfolios.selectExpr(
+        "portfolio_id",
+        "members",
+        "any_dates",
+        f"aggregate({common}, 0L, (total, word) -> total + bit_count(word.all_bits)) AS common_dates",
+        f"flatten(transform({common}, word -> {days})) AS days",
+    )
 
 
-def latest_days(calendars: DataFrame, history: History = History()) -> DataFrame:
-    """The calendars that are long enough for an estimate, cut down to the days that it rests on."""
+def estimation_calendars(
+    prices: DataFrame, holdings: DataFrame, history: History = History(), latest_only: bool = True
+) -> DataFrame:
+    """The ``members`` and ``days`` of the portfolios with enough history, by default only the latest days needed."""
     needed = history.dates_needed
-    return calendars.where(f"size(days) >= {needed}").withColumn("days", F.slice("days", -needed, needed))
+    calendars = portfolio_calendars(prices, holdings, history).where(f"common_dates >= {needed}")
+    days = f"slice(days, -{needed}, {needed}) AS days" if latest_only else "days"
+    return calendars.selectExpr("portfolio_id", "members", days)
 
 
 def price_coverage(prices: DataFrame, holdings: DataFrame, history: History = History()) -> DataFrame:
@@ -126,11 +132,10 @@ def log_returns(prices: DataFrame, holdings: DataFrame, history: History = Histo
 
 
 def log_return_arrays(prices: DataFrame, holdings: DataFrame, calendars: DataFrame, history: History) -> DataFrame:
-    """One row per member of the portfolios in ``calendars``, with its ``log_returns`` up to the date ``as_of``."""
+    """Repeat each row of ``calendars`` for every member, with its ``symbol`` and its ``log_returns`` on those days."""
     return _member_closes(prices, holdings, calendars, history).selectExpr(
-        "portfolio_id",
+        *calendars.columns,
         "symbol",
-        "date_from_unix_date(element_at(days, -1)) AS as_of",
         f"transform(slice(days, {history.lag + 1}, size(days)), (day, earlier) -> {_LOG_RETURN}) AS log_returns",
     )
 
@@ -140,10 +145,10 @@ def return_estimates(prices: DataFrame, holdings: DataFrame, history: History =
 
     The expected return is the single latest log return. Portfolios with too short a history are left out.
     """
-    calendars = latest_days(portfolio_calendars(prices, holdings, history), history)
+    calendars = estimation_calendars(prices, holdings, history)
     members = log_return_arrays(prices, holdings, calendars, history).select(
         "portfolio_id",
-        "as_of",
+        F.expr("date_from_unix_date(element_at(days, -1)) AS as_of"),
         "symbol",
         F.expr("element_at(log_returns, -1) AS latest"),
         centred(F.col("log_returns")).alias("swings"),
@@ -161,13 +166,8 @@ def return_estimates(prices: DataFrame, holdings: DataFrame, history: History =
     )
 
 
-_LOG_RETURN = "ln(series[day - start] / series[days[earlier] - start])"
-
-
 def _member_closes(prices: DataFrame, holdings: DataFrame, calendars: DataFrame, history: History) -> DataFrame:
-    """One row per member, with its portfolio's ``days`` and its own packed closes."""
-    listed = spread(holdings.select("portfolio_id", "symbol"), "portfolio_id", "symbol").distinct()
+    """One row per member, with its portfolio's calendar and its own packed closes."""
     closes = pack_series(usable_prices(prices, history), F.unix_date("trade_date"), "close_price")
-    days = calendars.select("portfolio_id", "days")
-    dated = join_salted(listed, days, ["portfolio_id"], spread_by=["symbol"], sized_like=holdings)
-    return join_salted(dated, closes, ["symbol"], spread_by=["portfolio_id"], sized_like=holdings)
+    dated = join_salted(listed_symbols(holdings), calendars, ["portfolio_id"], spread_by=["symbol"], sized_like=holdings)
+    return join_salted(dated, closes, ["symbol"], spread_by=["portfolio_id"], sized_like=holdings, costly=True)

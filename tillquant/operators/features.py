@@ -1,19 +1,21 @@
 """Behaviour features from shop events: per user, per product, per day and referral source, and per hour.
 
-Every figure is derived from counts, sums and maxima that tasks pre-aggregate before the shuffle. Distinct counts and
-commonest values come from one count per key and value rather than from a set per key, so a user with a large share of
-the events needs no more memory than any other. The same tallies can be added up later, which is how the streaming job
-keeps the table current.
+Every figure is derived from counts, sums and maxima that tasks pre-aggregate before the shuffle. No set or list of a
+key's values is ever gathered, so a user with a large share of the events needs no more memory than any other. The same
+tallies can be added up later, which is how the streaming job keeps the user table current.
 """
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.functions.rounding import EXACT_LIMIT, exact, rounded_ratio
+from tillquant.functions.rounding import money_mean, money_totals, rounded_ratio
 from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start
-from tillquant.operators.skew import join_null_safe
+from tillquant.operators import value_counts
 
 # The event types that get a count of their own, in column order.
 EVENT_TYPES = (
@@ -28,8 +30,7 @@ EVENT_TYPES = (
 )
 FUNNEL_STEPS = ("search", "add_to_cart", "purchase")
 
-# Event fields, and the feature that holds their number of distinct values or their commonest value.
-DISTINCT_FEATURES = {"product_id": "unique_products", "product_category": "unique_categories"}
+# Event fields, and the feature that holds a user's commonest value of each.
 PRIMARY_FEATURES = {
     "device": "primary_device",
     "browser": "primary_browser",
@@ -44,7 +45,8 @@ USER_FEATURE_TYPES = {
     "user_id": "string",
     "total_events": "bigint",
     **{f"{event_type}_count": "bigint" for event_type in EVENT_TYPES},
-    **{name: "bigint" for name in DISTINCT_FEATURES.values()},
+    "unique_products": "bigint",
+    "unique_categories": "bigint",
     "avg_product_price": "double",
     "max_product_price": "double",
     "avg_page_duration_sec": "double",
@@ -62,86 +64,96 @@ USER_FEATURE_TYPES = {
 }
 USER_FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in USER_FEATURE_TYPES.items())
 
+# A user as two columns that are never null. Tallies grouped by them join on the partitioning that they already have.
+USER_KEY = ["user_key", "anonymous"]
+
+_COUNTED_FIELDS = ("product_category", *PRIMARY_FEATURES)
 _MONEY_FIELDS = ("product_price", "cart_total")
 _WHOLE_FIELDS = ("page_duration_sec", "quantity")
 
 
 def event_counts(event_types: Iterable[str]) -> list[Column]:
     """Aggregates for ``total_events`` and one ``<type>_count`` per type. Other types count only in the total."""
-    counts = (F.count_if(F.col("event_type") == kind).alias(f"{kind}_count") for kind in event_types)
+    counts = (F.expr(f"count_if(event_type = '{kind}') AS {kind}_count") for kind in event_types)
     return [F.expr("count(*) AS total_events"), *counts]
 
 
 def funnel_ratios() -> dict[str, Column]:
-    """Cart additions per event and per search, from the columns of ``event_counts``. Without searches the latter is 0."""
-    carts = F.col("add_to_cart_count")
+    """Cart additions per event and per search, from ``event_counts``. Without searches the latter is 0."""
     return {
-        "add_to_cart_ratio": rounded_ratio(carts, F.col("total_events"), 4),
-        "search_to_cart_ratio": F.zeroifnull(rounded_ratio(carts, F.col("search_count"), 4)),
+        "add_to_cart_ratio": rounded_ratio("add_to_cart_count", "total_events", 4),
+        "search_to_cart_ratio": F.zeroifnull(rounded_ratio("add_to_cart_count", "search_count", 4)),
     }
 
 
-def value_counts(events: DataFrame, key: str, fields: Iterable[str]) -> DataFrame:
-    """How often each key gave each value of the text fields: ``key``, ``field``, ``value`` and ``events``."""
-    values = events.unpivot(key, list(fields), "field", "value")
-    return values.groupBy(key, "field", "value").agg(F.expr("count(*) AS events"))
-
+def with_user_key(events: DataFrame) -> DataFrame:
+    """Add the columns of ``USER_KEY``."""
+    return events.selectExpr("*", "coalesce(user_id, '') AS user_key", "user_id IS NULL AS anonymous")
 
-def distinct_counts(counts: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
-    """From ``value_counts``, each key's exact number of distinct non-null values per field."""
-    columns = (F.expr(f"count(value) FILTER (WHERE field = '{field}') AS {name}") for field, name in names.items())
-    return counts.groupBy(key).agg(*columns)
 
+class UserTallies(NamedTuple):
+    """All that the user features need to know about a set of events, keyed by ``USER_KEY``.
 
-def commonest_values(counts: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
-    """From ``value_counts``, each key's commonest value per field.
-
-    Null competes like any other value. A tie goes to the lowest value that is not null.
+    Attributes:
+        totals: One row of counts, sums and maxima per user.
+        rare_values: How often each user gave a value that has no counter among the totals.
+        products: The distinct products of each user.
     """
-    standing = "struct(-events, value IS NULL, value)"
-    columns = (F.expr(f"min(IF(field = '{field}', {standing}, NULL)).value AS {name}") for field, name in names.items())
-    return counts.groupBy(key).agg(*columns)
-
-
-def user_totals(events: DataFrame) -> DataFrame:
-    """The counts, sums and maxima per user that the numeric features follow from."""
-    return events.groupBy("user_id").agg(
-        *event_counts(EVENT_TYPES),
-        *(total for field in _MONEY_FIELDS for total in _money_totals(field)),
-        *(F.expr(f"count({field}) AS given_{field}") for field in _WHOLE_FIELDS),
-        *(F.expr(f"sum({field}) AS total_{field}") for field in _WHOLE_FIELDS),
-        *(F.expr(f"max({field}) AS max_{field}") for field in (*_MONEY_FIELDS, "discount_pct")),
-        F.expr("sum(CAST(is_member AS INT)) AS member_events"),
-    )
-
-
-def merge_user_totals(totals: DataFrame) -> DataFrame:
-    """Combine ``user_totals`` of separate sets of events into one row per user."""
-    merged = (
-        F.expr(f"CAST({'max' if name.startswith('max_') else 'sum'}({name}) AS {kind}) AS {name}")
-        for name, kind in totals.drop("user_id").dtypes
-    )
-    return totals.groupBy("user_id").agg(*merged)
 
+    totals: DataFrame
+    rare_values: DataFrame
+    products: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame) -> UserTallies:
+        keyed = with_user_key(events)
+        totals = keyed.groupBy(*USER_KEY).agg(
+            *event_counts(EVENT_TYPES),
+            *value_counts.usual_counts(_COUNTED_FIELDS),
+            *(total for field in _MONEY_FIELDS for total in money_totals(field)),
+            *(F.expr(f"count({field}) AS given_{field}") for field in _WHOLE_FIELDS),
+            *(F.expr(f"sum({field}) AS total_{field}") for field in _WHOLE_FIELDS),
+            *(F.expr(f"max({field}) AS max_{field}") for field in (*_MONEY_FIELDS, "discount_pct")),
+            F.expr("sum(INT(is_member)) AS member_events"),
+        )
+        products = keyed.select(*USER_KEY, "product_id").distinct()
+        return cls(totals, value_counts.rare_counts(keyed, USER_KEY, _COUNTED_FIELDS), products)
+
+    def merged(self) -> UserTallies:
+        """Combine the rows that the tallies of separate sets of events have for the same user."""
+        totals = (
+            F.expr(f"{'max' if name.startswith('max_') else 'sum'}({name}) AS {name}")
+            for name in self.totals.columns
+            if name not in USER_KEY
+        )
+        return UserTallies(
+            self.totals.groupBy(*USER_KEY).agg(*totals),
+            self.rare_values.groupBy(*USER_KEY, "field", "value").agg(F.expr("sum(events) AS events")),
+            self.products.distinct(),
+        )
 
-def features_from_tallies(totals: DataFrame, distinct_tallies: DataFrame, primary_tallies: DataFrame) -> DataFrame:
-    """The feature table from ``user_totals`` and the ``value_counts`` of the distinct and the primary fields."""
-    tallies = join_null_safe(
-        # Events without a user have no habits in common. A plain join leaves their primary values null.
-        totals.join(commonest_values(primary_tallies, "user_id", PRIMARY_FEATURES), "user_id", "left"),
-        distinct_counts(distinct_tallies, "user_id", DISTINCT_FEATURES),
-        ["user_id"],
-    )
-    derived = {
-        **{f"avg_{field}": _money_mean(field) for field in _MONEY_FIELDS},
-        **{f"max_{field}": F.round(f"max_{field}", 2) for field in _MONEY_FIELDS},
-        **{f"avg_{field}": _mean(field) for field in _WHOLE_FIELDS},
-        **funnel_ratios(),
-        "has_discount": F.expr("IF(max_discount_pct > 0, 1, 0)"),
-        "is_member": F.expr("CAST(2 * member_events >= total_events AS INT)"),
-        LABEL: F.expr("IF(purchase_count > 0, 1, 0)"),
-    }
-    return tallies.withColumns(derived).selectExpr(*USER_FEATURE_TYPES)
+    def features(self) -> DataFrame:
+        """The user feature table."""
+        rare = value_counts.summarise_rare(self.rare_values, USER_KEY, _COUNTED_FIELDS)
+        products = self.products.groupBy(*USER_KEY).agg(F.expr("count(product_id) AS unique_products"))
+        derived = {
+            "user_id": F.expr("IF(anonymous, NULL, user_key)"),
+            "unique_categories": value_counts.distinct_count("product_category"),
+            **{f"avg_{field}": money_mean(field) for field in _MONEY_FIELDS},
+            **{f"max_{field}": F.expr(f"round(max_{field}, 2)") for field in _MONEY_FIELDS},
+            **{f"avg_{field}": rounded_ratio(f"total_{field}", f"given_{field}", 2) for field in _WHOLE_FIELDS},
+            "has_discount": F.expr("IF(max_discount_pct > 0, 1, 0)"),
+            "is_member": F.expr("INT(2 * member_events >= total_events)"),
+            **funnel_ratios(),
+            LABEL: F.expr("IF(purchase_count > 0, 1, 0)"),
+            # Events without a user come from many people, who have no habits in common.
+            **{
+                name: F.when(F.expr("NOT anonymous"), value_counts.commonest(field))
+                for field, name in PRIMARY_FEATURES.items()
+            },
+        }
+        tallies = self.totals.join(rare, USER_KEY, "left").join(products, USER_KEY, "left")
+        return tallies.withColumns(derived).selectExpr(*USER_FEATURE_TYPES)
 
 
 def user_features(events: DataFrame) -> DataFrame:
@@ -149,38 +161,27 @@ def user_features(events: DataFrame) -> DataFrame:
 
     Three scans read different columns of ``events``, so store events that are costly to compute first.
     """
-    return features_from_tallies(
-        user_totals(events),
-        value_counts(events, "user_id", DISTINCT_FEATURES),
-        value_counts(events, "user_id", PRIMARY_FEATURES),
-    )
-
-
-def primary_values(events: DataFrame) -> DataFrame:
-    """Just the categorical features of every known user, for callers that need no others."""
-    counts = value_counts(events.where("user_id IS NOT NULL"), "user_id", PRIMARY_FEATURES)
-    return commonest_values(counts, "user_id", PRIMARY_FEATURES)
+    return UserTallies.of(events).features()
 
 
 def product_features(events: DataFrame) -> DataFrame:
     """The search, cart and purchase funnel per product, with its audience, mean price and commonest referral."""
     events = events.where("product_id IS NOT NULL")
-    key = "product_id"
-    totals = events.groupBy(key).agg(*event_counts(FUNNEL_STEPS), *_money_totals("product_price"))
-    audience = distinct_counts(value_counts(events, key, ["user_id"]), key, {"user_id": "unique_users"})
-    referrals = value_counts(events, key, ["referral_source"])
-    return (
-        totals.join(audience, key)
-        .join(commonest_values(referrals, key, {"referral_source": "primary_referral"}), key)
-        .select(
-            key,
-            "total_events",
-            *(f"{step}_count" for step in FUNNEL_STEPS),
-            "unique_users",
-            _money_mean("product_price").alias("avg_product_price"),
-            *(ratio.alias(name) for name, ratio in funnel_ratios().items()),
-            "primary_referral",
-        )
+    key, fields = ["product_id"], ["referral_source"]
+    totals = events.groupBy(*key).agg(
+        *event_counts(FUNNEL_STEPS), *money_totals("product_price"), *value_counts.usual_counts(fields)
+    )
+    audience = events.groupBy(*key).agg(F.expr("count(DISTINCT user_id) AS unique_users"))
+    rare = value_counts.summarise_rare(value_counts.rare_counts(events, key, fields), key, fields)
+    tallies = totals.join(audience, key, "left").join(rare, key, "left")
+    return tallies.select(
+        *key,
+        "total_events",
+        *(f"{step}_count" for step in FUNNEL_STEPS),
+        "unique_users",
+        money_mean("product_price").alias("avg_product_price"),
+        *(ratio.alias(name) for name, ratio in funnel_ratios().items()),
+        value_counts.commonest("referral_source").alias("primary_referral"),
     )
 
 
@@ -190,7 +191,7 @@ def daily_referral_funnel(events: DataFrame) -> DataFrame:
     dated = events.withColumn("event_date", utc_date(parse_instant(F.col("event_time"))))
     per_user = dated.groupBy(*keys, "user_id").agg(*event_counts(FUNNEL_STEPS))
     funnel = per_user.groupBy(*keys).agg(
-        *(F.sum(count).alias(count) for count in per_user.drop(*keys, "user_id").columns),
+        *(F.expr(f"sum({count}) AS {count}") for count in per_user.drop(*keys, "user_id").columns),
         F.expr("count(user_id) AS users"),
         F.expr("count(user_id) FILTER (WHERE purchase_count > 0) AS buyers"),
     )
@@ -203,21 +204,3 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
     hour = window_start(F.col("_instant"), SECONDS_PER_HOUR).alias("hour_start")
     counts = timed.groupBy(hour, "product_category").agg(*event_counts(("page_view", *FUNNEL_STEPS)))
     return counts.where("hour_start IS NOT NULL").withColumn("add_to_cart_ratio", funnel_ratios()["add_to_cart_ratio"])
-
-
-def _money_totals(field: str) -> list[Column]:
-    """The aggregates behind ``_money_mean``. Amounts too large for exact decimals are summed apart, as doubles."""
-    return [
-        F.expr(f"count({field}) AS given_{field}"),
-        F.sum(exact(F.col(field))).alias(f"total_{field}"),
-        F.expr(f"sum({field}) FILTER (WHERE abs({field}) >= {EXACT_LIMIT}) AS outsize_{field}"),
-    ]
-
-
-def _money_mean(field: str) -> Column:
-    outsize_mean = F.expr(f"round(try_divide(outsize_{field} + zeroifnull(total_{field}), given_{field}), 2)")
-    return F.coalesce(outsize_mean, _mean(field))
-
-
-def _mean(field: str) -> Column:
-    return rounded_ratio(F.col(f"total_{field}"), F.col(f"given_{field}"), 2)

@@ -55,7 +55,8 @@ def three_asset_frontier(picks: DataFrame, returns: DataFrame, steps: int = GRID
     """Expected return and risk over the whole triangle of mixes of each triple, and the ``tilt`` from z towards x."""
     last = steps - 1
     moments = mix_moments(picks.where("symbol_z IS NOT NULL"), returns, ["pick_id"])
-    grid = _points(spread(_lines(moments, last), "pick_id", "step_x"), last)
+    lines = spread(_lines(moments, last), "pick_id", "step_x")
+    grid = lines.withColumn("step_y", F.expr(f"explode(sequence(0, {last} - step_x))"))
     tilt = f"(step_x - ({last} - step_x - step_y)) / {last} AS tilt"
     return grid.selectExpr("pick_id", "step_x", "step_y", *_return_and_risk(last), tilt)
 
@@ -63,41 +64,21 @@ def three_asset_frontier(picks: DataFrame, returns: DataFrame, steps: int = GRID
 def tangent_points(moments: DataFrame, keys: Sequence[str], steps: int = GRID_STEPS) -> DataFrame:
     """For each row of ``mix_moments``, the grid point with the highest expected return over risk.
 
-    The result is exact although most points are never looked at. Along a line of constant ``step_x`` the ratio has at
-    most one turning point, so the line's best point lies at an end, beside the turning point, or beside the stretch
-    whose risk is too low to count. That finds the best line, and only this one is then searched in full.
+    The result is exact although only a few points on each line of constant ``step_x`` are looked at. The best line is
+    found by a plain numeric aggregate, and its best point is then worked out once more.
     """
     last = steps - 1
-    # In grid steps, a line has the return r0 + r1 * step_y and the variance v0 + 2 * v1 * step_y + v2 * step_y ** 2.
-    lines = _lines(spread(moments, *keys), last).selectExpr(
-        "*",
-        f"{last} - step_x AS rest",
-        "step_x * mean_x + rest * mean_z AS r0",
-        "mean_y - mean_z AS r1",
-        "step_x * (step_x * cov_xx + 2 * rest * cov_xz) + rest * (rest * cov_zz) AS v0",
-        "step_x * (cov_xy - cov_xz) + rest * (cov_yz - cov_zz) AS v1",
-        "cov_yy - 2 * cov_yz + cov_zz AS v2",
-        "try_divide(r0 * v1 - r1 * v0, r1 * v1 - r0 * v2) AS turn",
-        f"sqrt(greatest(v1 * v1 - v2 * (v0 - {(MIN_RISK * last) ** 2:e}), 0)) AS reach",
+    lines, stops = _with_stops(_lines(spread(moments, *keys), last), last)
+    best_line = lines.groupBy(*keys).agg(
+        *(F.expr(f"any_value({column}) AS {column}") for column in moments.columns if column not in keys),
+        F.expr(f"max_by(step_x, greatest({', '.join(stops.values())}) - {_TIE_BREAK} * step_x) AS step_x"),
     )
-    stops = [
-        "0",
-        "rest",
-        *(f"rint(turn {side} 0.5D)" for side in "-+"),
-        *(f"rint(try_divide(-v1 {side} reach, v2) {side} 0.5D)" for side in "-+"),
-    ]
-    first = "IF(is_pair, rest, 0)"
-    stopped = lines.selectExpr("*", *(f"least(greatest({y}, {first}), rest) AS y{i}" for i, y in enumerate(stops)))
-    measured = stopped.selectExpr("*", *(f"v0 + y{i} * (2 * v1 + y{i} * v2) AS at{i}" for i in range(len(stops))))
-    ratios = (f"IF(at{i} >= {(MIN_RISK * last) ** 2:e}, (r0 + r1 * y{i}) / sqrt(at{i}), NULL)" for i in range(len(stops)))
-    best_line = _best_step(measured.withColumn("ratio", F.greatest(*map(F.expr, ratios))), keys, moments.columns, "step_x")
-
-    points = _points(best_line, last).selectExpr("*", *_return_and_risk(last))
-    rated = points.withColumn("ratio", F.expr(f"IF(risk >= {MIN_RISK}, expected_return / risk, NULL)"))
-    return _best_step(rated, keys, best_line.columns, "step_y").selectExpr(
+    line, stops = _with_stops(best_line.where("step_x IS NOT NULL"), last)
+    rated = (f"named_struct('ratio', {ratio} - {_TIE_BREAK} * {y}, 'y', INT({y}))" for y, ratio in stops.items())
+    return line.selectExpr(
         *keys,
         "step_x",
-        "step_y",
+        f"greatest({', '.join(rated)}).y AS step_y",
         f"{last} - step_x - step_y AS step_z",
         *_return_and_risk(last),
         "expected_return / risk AS ratio",
@@ -119,10 +100,6 @@ def _lines(moments: DataFrame, last: int) -> DataFrame:
     return moments.withColumn("step_x", F.expr(f"explode(sequence(0, {last}))"))
 
 
-def _points(lines: DataFrame, last: int) -> DataFrame:
-    return lines.withColumn("step_y", F.expr(f"explode(sequence(IF(is_pair, {last} - step_x, 0), {last} - step_x))"))
-
-
 def _return_and_risk(last: int) -> list[str]:
     step = {"x": "step_x", "y": "step_y", "z": f"({last} - step_x - step_y)"}
     gain = " + ".join(f"mean_{a} * {step[a]}" for a in "xyz")
@@ -132,8 +109,34 @@ def _return_and_risk(last: int) -> list[str]:
     return [f"({gain}) / {last} AS expected_return", f"sqrt(greatest({variance}, 0)) / {last} AS risk"]
 
 
-def _best_step(rated: DataFrame, keys: Sequence[str], kept: Sequence[str], step: str) -> DataFrame:
-    """Per key, the ``step`` with the highest ``ratio``, along with the columns that are the same on all its rows."""
-    constants = (F.expr(f"any_value({column}) AS {column}") for column in kept if column not in keys)
-    best = rated.groupBy(*keys).agg(*constants, F.expr(f"max_by({step}, ratio - {_TIE_BREAK} * {step}) AS {step}"))
-    return best.where(f"{step} IS NOT NULL")
+def _with_stops(lines: DataFrame, last: int) -> tuple[DataFrame, dict[str, str]]:
+    """Add the values of ``step_y`` at which a line can have its best ratio, and give each one's ratio in SQL.
+
+    In grid steps, a line has the return ``r0 + r1 * y`` and the variance ``v0 + 2 * v1 * y + v2 * y * y``. Their ratio
+    has at most one turning point. So its maximum lies at an end of the line, beside that point, or beside the stretch
+    whose risk is too low to count.
+    """
+    least_variance = f"{(MIN_RISK * last) ** 2:e}"
+    curves = lines.selectExpr(
+        "*",
+        f"{last} - step_x AS rest",
+        "step_x * mean_x + rest * mean_z AS r0",
+        "mean_y - mean_z AS r1",
+        "step_x * (step_x * cov_xx + 2 * rest * cov_xz) + rest * (rest * cov_zz) AS v0",
+        "step_x * (cov_xy - cov_xz) + rest * (cov_yz - cov_zz) AS v1",
+        "cov_yy - 2 * cov_yz + cov_zz AS v2",
+        "try_divide(r0 * v1 - r1 * v0, r1 * v1 - r0 * v2) AS turn",
+        f"sqrt(greatest(v1 * v1 - v2 * (v0 - {least_variance}), 0)) AS reach",
+    )
+    stops = {
+        "line_start": "0D",
+        "line_end": "DOUBLE(rest)",
+        "before_turn": "rint(turn - 0.5D)",
+        "after_turn": "rint(turn - 0.5D) + 1",
+        "before_calm": "rint(try_divide(-v1 - reach, v2) - 0.5D)",
+        "after_calm": "rint(try_divide(-v1 + reach, v2) + 0.5D)",
+    }
+    on_line = (f"least(greatest({y}, IF(is_pair, rest, 0)), rest) AS {name}" for name, y in stops.items())
+    variances = (f"v0 + {y} * (2 * v1 + {y} * v2) AS v_{y}" for y in stops)
+    ratios = {y: f"IF(v_{y} >= {least_variance}, (r0 + r1 * {y}) / sqrt(v_{y}), NULL)" for y in stops}
+    return curves.selectExpr("*", *on_line).selectExpr("*", *variances), ratios

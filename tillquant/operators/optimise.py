@@ -6,7 +6,7 @@ batches. The weight bounds limit the size of a problem: with at least 2% each th
 returns of a larger portfolio are never gathered.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tillquant.functions import mean_variance
 from tillquant.functions.statistics import dot
-from tillquant.operators.alignment import History, latest_days, log_return_arrays, portfolio_calendars
+from tillquant.operators.alignment import History, estimation_calendars, log_return_arrays
 from tillquant.operators.skew import spread
-from tillquant.sources.storage import checkpointed
 
 # The numeric steps travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(mean_variance)
@@ -45,46 +44,24 @@ class Bounds:
 
 
 def build_problems(
-    prices: DataFrame,
-    holdings: DataFrame,
-    history: History = History(),
-    bounds: Bounds = Bounds(),
-    every_month: bool = False,
+    prices: DataFrame, holdings: DataFrame, history: History = History(), bounds: Bounds = Bounds()
 ) -> DataFrame:
-    """The problem of each portfolio with enough history, as of its last common date or of the last one of every month.
+    """The problem of each portfolio with enough history, as of its last common date.
 
-    Expected returns are the log returns on that date, and nothing later enters the covariances. If the bounds cannot be
-    met with the portfolio's number of members, the row stays and its arrays are null.
+    Expected returns are the log returns on that date. If the bounds cannot be met with the portfolio's number of
+    members, the row stays and the arrays of its problem are null. Either way it has the ``best_return`` of any member
+    and the ``member_symbols``, which are gathered only if a later step asks for them.
     """
-    calendars = portfolio_calendars(prices, holdings, history)
-    long_enough = calendars.where(f"size(days) >= {history.dates_needed}")
-    calendars = checkpointed(long_enough if every_month else latest_days(calendars, history))
-    members = log_return_arrays(prices, holdings, calendars.where(bounds.admit(F.col("members"))), history)
-    assets = (
-        spread(members, "portfolio_id")
-        .groupBy("portfolio_id")
-        .agg(F.expr("sort_array(collect_list(struct(symbol, log_returns))) AS assets"))
-    )
+    summaries = {"best_return": "max(element_at(log_returns, -1))", "member_symbols": "sort_array(collect_list(symbol))"}
+    return _problems(prices, holdings, estimation_calendars(prices, holdings, history), history, bounds, summaries)
 
-    month = "last_day(date_from_unix_date(get(days, {} + " + str(history.lag) + ")))"
-    ends = (
-        f"filter(sequence({history.observations - 1}, size(days) - {history.lag + 1}), "
-        f"i -> {month.format('i')} IS DISTINCT FROM {month.format('i + 1')})"
-    )
-    estimate = _covariance_udf(history.observations)
-    estimated = (
-        spread(calendars, "portfolio_id")
-        .join(assets.hint("merge"), "portfolio_id", "left")
-        .withColumn("ends", F.expr(ends))
-        .withColumn("matrices", estimate(F.expr("flatten(assets.log_returns)"), "members", "ends"))
-    )
-    return estimated.selectExpr("*", "posexplode_outer(ends) AS (number, end)").selectExpr(
-        "portfolio_id",
-        f"date_from_unix_date(days[end + {history.lag}]) AS as_of",
-        "assets.symbol AS symbols",
-        "transform(assets, asset -> asset.log_returns[end]) AS expected_returns",
-        "slice(matrices, INT(number * members * members + 1), INT(members * members)) AS covariance",
-    )
+
+def build_monthly_problems(
+    prices: DataFrame, holdings: DataFrame, history: History = History(), bounds: Bounds = Bounds()
+) -> DataFrame:
+    """Each portfolio's problem as of its last common date in every month. Nothing later enters a problem."""
+    calendars = estimation_calendars(prices, holdings, history, latest_only=False)
+    return _problems(prices, holdings, calendars, history, bounds, summaries={})
 
 
 def min_variance(problems: DataFrame, target: float = 0.001, bounds: Bounds = Bounds()) -> DataFrame:
@@ -94,7 +71,7 @@ def min_variance(problems: DataFrame, target: float = 0.001, bounds: Bounds = Bo
 
 def symmetric_frontier(problems: DataFrame, points: int = 100, bounds: Bounds = Bounds()) -> DataFrame:
     """``min_variance`` at evenly spaced targets from minus to plus the highest expected return of any member."""
-    best = F.array_max("expected_returns")
+    best = F.col("best_return")
     return _least_risk(problems, _evenly_spaced(-best, best, points), bounds)
 
 
@@ -147,6 +124,47 @@ def best_weights(
     return portfolios.join(solved, "portfolio_id", "left").fillna({"status": "short_history"})
 
 
+def _problems(
+    prices: DataFrame,
+    holdings: DataFrame,
+    calendars: DataFrame,
+    history: History,
+    bounds: Bounds,
+    summaries: Mapping[str, str],
+) -> DataFrame:
+    """One problem for each last day of a month in ``calendars`` that has enough days before it."""
+
+    def month(index: str) -> str:
+        return f"last_day(date_from_unix_date(get(days, {index} + {history.lag})))"
+
+    candidates = f"sequence({history.observations - 1}, size(days) - {history.lag + 1})"
+    dated = calendars.selectExpr(
+        "*",
+        f"filter({candidates}, i -> {month('i')} IS DISTINCT FROM {month('i + 1')}) AS ends",
+        f"transform(ends, i -> date_from_unix_date(days[i + {history.lag}])) AS dates",
+    )
+    admitted = bounds.admit(F.col("members"))
+    assets = F.sort_array(F.collect_list(F.when(admitted, F.struct("symbol", "log_returns"))))
+    gathered = (
+        log_return_arrays(prices, holdings, dated, history)
+        .groupBy("portfolio_id", "members", "ends", "dates")
+        .agg(
+            F.when(admitted, assets).alias("assets"),
+            *(F.expr(f"{summary} AS {name}") for name, summary in summaries.items()),
+        )
+    )
+    matrices = _covariance_udf(history.observations)(F.expr("flatten(assets.log_returns)"), "members", "ends")
+    estimated = gathered.withColumn("matrices", matrices).selectExpr("*", "posexplode_outer(ends) AS (number, end)")
+    return estimated.selectExpr(
+        "portfolio_id",
+        "dates[number] AS as_of",
+        "assets.symbol AS symbols",
+        "transform(assets, asset -> asset.log_returns[end]) AS expected_returns",
+        "slice(matrices, INT(number * members * members + 1), INT(members * members)) AS covariance",
+        *summaries,
+    )
+
+
 def _least_risk(problems: DataFrame, targets: Column, bounds: Bounds) -> DataFrame:
     low, high = bounds.low, bounds.high
 
@@ -190,9 +208,11 @@ def _covariance_udf(observations: int) -> Callable[..., Column]:
     @F.pandas_udf("array<double>")
     def estimate(returns: pd.Series, members: pd.Series, ends: pd.Series) -> pd.Series:
         def matrices(flat, count, last):
+            if flat is None:
+                return None
             return mean_variance.window_covariances(flat.reshape(count, -1), last, observations).ravel()
 
-        return pd.Series([None if row[0] is None else matrices(*row) for row in zip(returns, members, ends)], dtype=object)
+        return pd.Series(map(matrices, returns, members, ends), dtype=object)
 
     return estimate
 

@@ -4,10 +4,12 @@ Holdings have one row per ``portfolio_id``, ``allocation`` and ``symbol``, with
 portfolios, so joins on the symbol are salted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.operators.prices import BENCHMARK, with_benchmark
+from tillquant.operators.prices import BENCHMARK
 from tillquant.operators.skew import join_salted
 
 ALLOCATION = ("portfolio_id", "allocation")
@@ -26,7 +28,7 @@ def portfolio_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """
     sizes = holdings.groupBy(*ALLOCATION).agg(F.expr("count(*) AS members"))
     months = (
-        join_salted(holdings, returns, ["symbol"], spread_by=ALLOCATION)
+        _member_months(holdings, returns, ALLOCATION)
         .groupBy(*ALLOCATION, "month_end")
         .agg(
             F.expr("count(*) AS priced_members"),
@@ -50,16 +52,21 @@ def return_panel(holdings: DataFrame, returns: DataFrame, benchmark: str = BENCH
     """
     listed = listed_symbols(holdings)
     columns = listed.groupBy("portfolio_id").agg(F.expr("sort_array(collect_list(symbol)) AS symbols"))
-    tracked = listed.union(listed.withColumn("symbol", F.lit(benchmark))).distinct()
+    benchmarks = holdings.select("portfolio_id", F.lit(benchmark).alias("symbol")).distinct()
+    tracked = listed.withColumn("listed", F.lit(True)).union(benchmarks.withColumn("listed", F.lit(False)))
     months = (
-        join_salted(tracked, returns, ["symbol"], spread_by=["portfolio_id"])
+        _member_months(tracked, returns, ["portfolio_id"])
         .groupBy("portfolio_id", "month_end")
-        .agg(F.expr("map_from_entries(collect_list(struct(symbol, monthly_return))) AS known"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(symbol, monthly_return)) FILTER (WHERE listed)) AS known"),
+            F.expr("max(monthly_return) FILTER (WHERE NOT listed) AS benchmark_return"),
+        )
     )
-    panel = months.join(columns, "portfolio_id").selectExpr(
-        "portfolio_id", "month_end", "symbols", "transform(symbols, symbol -> known[symbol]) AS asset_returns"
+    gaps = "map_from_arrays(symbols, array_repeat(DOUBLE(NULL), size(symbols)))"
+    filled = f"sort_array(map_entries(map_zip_with({gaps}, known, (symbol, gap, value) -> value)))"
+    return months.join(columns, "portfolio_id").selectExpr(
+        "portfolio_id", "month_end", "symbols", f"{filled}.value AS asset_returns", "benchmark_return"
     )
-    return with_benchmark(panel, returns, benchmark)
 
 
 def allocation_changes(holdings: DataFrame) -> DataFrame:
@@ -89,3 +96,14 @@ def allocation_changes(holdings: DataFrame) -> DataFrame:
                 WHEN proposed_weight > current_weight THEN 'raised'
                 ELSE 'lowered' END AS move""",
     )
+
+
+def _member_months(members: DataFrame, returns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each member once per month in which its symbol has a return, laid out for aggregating by the keys.
+
+    Histories travel as arrays and are unpacked only after a key's members have been brought together, so most of the
+    aggregation needs no further shuffle. Rebalancing does that, and splits a key that is too large for one task.
+    """
+    histories = returns.groupBy("symbol").agg(F.expr("collect_list(struct(month_end, monthly_return)) AS history"))
+    joined = join_salted(members, histories, ["symbol"], spread_by=keys)
+    return joined.hint("rebalance", *keys).selectExpr(*members.columns, "inline(history)")

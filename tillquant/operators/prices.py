@@ -94,7 +94,7 @@ def shared_months(rows: DataFrame, returns: DataFrame, slots: str) -> DataFrame:
     joined = rows
     for slot in slots:
         history = packed.toDF(*(f"{column}_{slot}" for column in packed.columns))
-        joined = join_salted(joined, history, [f"symbol_{slot}"], rows.columns, "left", sized_like=rows)
+        joined = join_salted(joined, history, [f"symbol_{slot}"], rows.columns, "left", rows, costly=slot == slots[-1])
     values = {slot: f"get(series_{slot}, month - start_{slot})" for slot in slots}
     span = f"sequence(start_{slots[0]}, start_{slots[0]} + size(series_{slots[0]}) - 1)"
     complete = " AND ".join(f"{value} IS NOT NULL" for value in values.values())

@@ -1,5 +1,6 @@
 """What a feed looks like: value frequencies, drift, heavy keys, distinct counts, previews and stage totals."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,25 +32,22 @@ def daily_mix_drift(events: DataFrame, domains: Domains) -> DataFrame:
     Events without a usable time are left out. Null and unlisted values get no row but count towards the day's total.
     """
     listed = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            F.lit(value).alias("field_value"),
-            F.count_if(text == value).alias("row_count"),
-            F.lit(percentage).alias("expected_pct"),
-        )
+        {"field_name": field, "field_value": value, "expected_pct": percentage}
         for field, shares in domains.items()
-        for text in [(F.col(field) if field in events.columns else F.lit(None)).cast("string")]
         for value, percentage in shares.items()
     ]
-    mix = F.array(*listed).cast("array<struct<field_name:string,field_value:string,row_count:bigint,expected_pct:int>>")
+    text = {field: F.expr(f"STRING({field if field in events.columns else 'NULL'})") for field in domains}
+    counts = F.array(*(F.count_if(text[item["field_name"]] == item["field_value"]) for item in listed))
+    declared = F.from_json(F.lit(json.dumps(listed)), "array<struct<field_name:string,field_value:string,expected_pct:int>>")
     days = (
         events.withColumn("_instant", parse_instant(F.col("event_time")))
         .groupBy(utc_date(F.col("_instant")).alias("event_date"))
-        .agg(F.count("_instant").alias("day_rows"), mix.alias("mix"))
+        .agg(F.count("_instant").alias("day_rows"), counts.cast("array<bigint>").alias("counts"))
     )
     return (
         days.where("day_rows > 0")
-        .selectExpr("event_date", "day_rows", "inline(mix)")
+        .select("*", F.posexplode(declared).alias("place", "declared"))
+        .selectExpr("event_date", "day_rows", "declared.*", "counts[place] AS row_count")
         .selectExpr(
             "event_date",
             "field_name",

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 TILE_SIZE = 128
 
@@ -24,13 +24,11 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input bytes, and would hand a few small but costly rows to a single task.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *columns)
+    return df.repartition(_task_count(df), *columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key."""
+    """A join that keeps the left keys, in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = reduce(lambda a, b: a & b, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -43,6 +41,7 @@ def join_salted(
     spread_by: Sequence[str],
     how: str = "inner",
     sized_like: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """An inner or left join that splits the busiest keys of ``rows`` over as many tasks as their size calls for.
 
@@ -53,18 +52,22 @@ def join_salted(
     Args:
         spread_by: Columns of ``rows`` that differ within a key. Their hash is the salt, so retries are repeatable.
         sized_like: A table with about the same key counts as ``rows`` that is cheaper to scan.
+        costly: Much work follows for each joined row, so the join is ``spread`` however small its inputs are.
     """
     counts = (rows if sized_like is None else sized_like).groupBy(*keys).count()
     hot_keys = F.broadcast(
         counts.where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"ceil(count / {ROWS_PER_SALT}) AS _salts")
+        .selectExpr(*keys, f"least(ceil(count / {ROWS_PER_SALT}), {4 * _task_count(rows)}) AS _salts")
     )
-    salts = F.expr("coalesce(_salts, 1)")
-    salted = rows.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = lookup.join(hot_keys, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salt, on = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)) AS _salt", [*keys, "_salt"]
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    salted = rows.join(hot_keys, list(keys), "left").selectExpr(*rows.columns, salt)
+    copies = lookup.join(hot_keys, list(keys), "left").selectExpr(*lookup.columns, every_salt)
+    if costly:
+        salted, copies = spread(salted, *on), spread(copies, *on).hint("merge")
+    return salted.join(copies, on, how).drop("_salt")
 
 
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -101,3 +104,8 @@ def matrix_cells(members: DataFrame, keys: Sequence[str], name: str) -> DataFram
     tile = [*keys, "_row", "_column"]
     cells = spread(down, *tile).join(spread(across, *tile).hint("merge"), tile)
     return cells.where(f"{name}_a <= {name}_b").drop("_row", "_column")
+
+
+def _task_count(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -71,7 +71,7 @@ def passes(rules: Rules) -> Column:
 
 def failed_rules(rules: Rules) -> Column:
     """The names of the rules that a row breaks, in rule order."""
-    return F.array_compact(F.array(*(F.when(rule, None).otherwise(name) for name, rule in rules.items())))
+    return F.array_remove(F.array(*(F.when(rule, "").otherwise(name) for name, rule in rules.items())), "")
 
 
 def check_rules(df: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from tillquant.operators.validation import Rules, feed_domains, feed_rules
 from tillquant.sources.messages import POSITION_COLUMNS, decode_events
 from tillquant.sources.storage import scratch_path
 from tillquant.sources.tables import read_table, stream_table
-from tillquant.sources.topics import FolderTopic
+from tillquant.sources.topics import FolderTopic, archived_topic
 from tillquant.streaming import feeds as streams
 from tillquant.streaming.runner import StreamTarget
 
@@ -26,17 +26,17 @@ def publish_gold_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_session_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the shop topic, streamed into a table of typed columns."""
-    return streams.consume(stream_table(spark, data_dir, "session_messages"), SESSIONS, _target(spark)).result()
+    return streams.consume(archived_topic(data_dir, SESSIONS).follow(spark), SESSIONS, _target(spark)).result()
 
 
 def consume_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the tick topic, streamed into a table of typed columns."""
-    return streams.consume(stream_table(spark, data_dir, "tick_messages"), TICKS, _target(spark)).result()
+    return streams.consume(archived_topic(data_dir, TICKS).follow(spark), TICKS, _target(spark)).result()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events of the shop topic, each landed once."""
-    return streams.land_once(stream_table(spark, data_dir, "session_messages"), SESSIONS, _target(spark)).result()
+    return streams.land_once(archived_topic(data_dir, SESSIONS).follow(spark), SESSIONS, _target(spark)).result()
 
 
 def first_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def quarantine_gold_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per rule and hour, kept current from the shop topic."""
-    messages = stream_table(spark, data_dir, "session_messages")
+    messages = archived_topic(data_dir, SESSIONS).follow(spark)
     return streams.watch_rules(messages, SESSIONS, _rules(spark, data_dir, SESSIONS), _target(spark)).result()
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and users remain at each stage between the shop topic and the feature table."""
-    decoded = decode_events(read_table(spark, data_dir, "session_messages"), SESSIONS)
+    decoded = decode_events(archived_topic(data_dir, SESSIONS).read(spark), SESSIONS)
     return profiling.stage_counts(decoded, _rules(spark, data_dir, SESSIONS))
 
 
@@ -129,13 +129,13 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid quote per market and trade type, kept current from the tick topic."""
-    messages = stream_table(spark, data_dir, "tick_messages")
+    messages = archived_topic(data_dir, TICKS).follow(spark)
     return streams.track_quotes(messages, _rules(spark, data_dir, TICKS), _target(spark)).result()
 
 
 def synthetic_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load-test twin of the shop topic: a valid synthetic event at the arrival time of every real message."""
-    slots = synthesis.traffic_slots(read_table(spark, data_dir, "session_messages"))
+    slots = synthesis.traffic_slots(archived_topic(data_dir, SESSIONS).read(spark))
     return synthesis.synthetic_sessions(slots, feed_domains(read_table(spark, data_dir, "field_domains"), SESSIONS))
 
 
@@ -154,12 +154,12 @@ def _target(spark: SparkSession) -> StreamTarget:
     return StreamTarget(scratch_path(spark, "feed-stream"))
 
 
-def _published(events: DataFrame, feed: Feed, *fields: str) -> DataFrame:
+def _published(events: DataFrame, feed: Feed, *headers: str) -> DataFrame:
     spark = events.sparkSession
     topic = FolderTopic(scratch_path(spark, f"{feed.name}-topic"))
-    jobs.publish(events, feed, topic)
-    return decode_events(topic.read(spark), feed.only(*fields)).selectExpr(
-        "STRING(msg_key) AS msg_key", "STRING(msg_value) AS msg_value", "msg_partition", *fields
+    jobs.publish(events, feed, topic, headers)
+    return spark.read.parquet(topic.path).selectExpr(
+        "STRING(msg_key) AS msg_key", "STRING(msg_value) AS msg_value", "msg_partition", *headers
     )
 
 

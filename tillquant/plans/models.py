@@ -5,17 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillquant.feeds import SESSIONS
 from tillquant.jobs import models as jobs
 from tillquant.model import calls
 from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.model.encoding import FeatureEncoding, known_users, label_balance
 from tillquant.model.registry import ModelRegistry
-from tillquant.operators.features import LABEL, primary_values, user_features
+from tillquant.operators.features import LABEL, user_features
 from tillquant.operators.split import stratified_split
+from tillquant.session import use_all_cores
 from tillquant.sources.files import write_csv
 from tillquant.sources.storage import checkpointed, scratch_path
-from tillquant.sources.tables import read_table, stream_table, table_path
-from tillquant.sources.topics import FolderTopic
+from tillquant.sources.tables import read_table, stream_table
+from tillquant.sources.topics import archived_topic
 from tillquant.streaming.models import serve_calls
 from tillquant.streaming.runner import StreamTarget
 
@@ -87,19 +89,18 @@ def model_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of the scoring calls in the feature order of the archive's users."""
-    encoding = FeatureEncoding.fit(primary_values(read_table(spark, data_dir, "session_events")))
-    return calls.align_inputs(read_table(spark, data_dir, "scoring_requests"), encoding)
+    encoding = FeatureEncoding.fit(_users(spark, data_dir))
+    return calls.align_inputs(_calls(spark, data_dir), encoding)
 
 
 def request_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels of the scoring calls against those of the archive's users."""
-    users = primary_values(read_table(spark, data_dir, "session_events"))
-    return calls.level_drift(read_table(spark, data_dir, "scoring_requests"), users)
+    return calls.level_drift(_calls(spark, data_dir), _users(spark, data_dir))
 
 
 def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a model, then score every input of the scoring calls with the newest version."""
-    requests = read_table(spark, data_dir, "scoring_requests")
+    requests = _calls(spark, data_dir)
     return jobs.score_calls(requests, _registry_with_model(spark, data_dir), scratch_path(spark, "predictions"))
 
 
@@ -113,7 +114,7 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_topic_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the archive, then score the users of the live topic."""
     archive = read_table(spark, data_dir, "session_events")
-    topic = FolderTopic(table_path(data_dir, "session_messages"))
+    topic = archived_topic(data_dir, SESSIONS)
     output = scratch_path(spark, "topic-scores")
     return jobs.learn_and_score_topic(archive, topic, _new_registry(spark), output, QUICK_BOOSTING)
 
@@ -122,6 +123,10 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_users(user_features(read_table(spark, data_dir, "session_events")))
 
 
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "scoring_requests"))
+
+
 def _split_through_csv(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     write_csv(_users(spark, data_dir), f"{folder}/features")
     return jobs.split_feature_file(spark, f"{folder}/features", folder)

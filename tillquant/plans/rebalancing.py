@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillquant.jobs import portfolios as jobs
 from tillquant.operators import alignment, optimise
@@ -18,11 +19,11 @@ def load_held_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of all held symbols over the standard range. Held symbols without any are reported."""
     prices, holdings = _inputs(spark, data_dir)
     history = History()
-    held = load_prices(prices, holdings, history.start, history.end)
+    in_range = prices.where(F.col("trade_date").between(history.start, history.end))
     report = scratch_path(spark, "unpriced-symbols")
-    missing = write_table(unpriced_symbols(held, holdings), report)
+    missing = write_table(unpriced_symbols(in_range, holdings), report)
     log.info("%d held symbols have no prices in the range; they are listed in %s", missing.count(), report)
-    return held
+    return load_prices(prices, holdings, history.start, history.end)
 
 
 def price_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +43,8 @@ def optimiser_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's least risky weights for a return of 0.1%."""
-    prices, holdings = _inputs(spark, data_dir)
-    solved = optimise.min_variance(optimise.build_problems(prices, holdings))
-    members = alignment.member_symbols(prices, holdings)
-    return members.join(solved.select("portfolio_id", "feasible", "risk", "weights"), "portfolio_id")
+    solved = optimise.min_variance(optimise.build_problems(*_inputs(spark, data_dir)))
+    return solved.selectExpr("portfolio_id", "member_symbols AS symbols", "feasible", "risk", "weights")
 
 
 def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def max_sharpe_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best weights that each portfolio would have been given at every past month end."""
-    solved = optimise.max_sharpe(optimise.build_problems(*_inputs(spark, data_dir), every_month=True))
+    solved = optimise.max_sharpe(optimise.build_monthly_problems(*_inputs(spark, data_dir)))
     return solved.select("portfolio_id", "as_of", "status", "symbols", "weights", "ratio")
 
 

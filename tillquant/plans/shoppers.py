@@ -8,8 +8,8 @@ from tillquant.operators import features, profiling
 from tillquant.operators.validation import feed_rules
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.storage import scratch_path
-from tillquant.sources.tables import read_table, stream_table, table_path
-from tillquant.sources.topics import FolderTopic
+from tillquant.sources.tables import read_table
+from tillquant.sources.topics import archived_topic
 from tillquant.streaming.features import maintain_user_features
 from tillquant.streaming.feeds import watch_funnel
 from tillquant.streaming.runner import StreamTarget
@@ -28,8 +28,7 @@ def clean_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features from the whole shop topic, as exported to CSV."""
-    topic = FolderTopic(table_path(data_dir, "session_messages"))
-    return jobs.export_topic_features(spark, topic, scratch_path(spark, "topic-features"))
+    return jobs.export_topic_features(spark, archived_topic(data_dir, SESSIONS), scratch_path(spark, "topic-features"))
 
 
 def feature_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def feature_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that starts from the archive, once the topic has been streamed into it."""
-    archive, messages = read_table(spark, data_dir, "session_events"), stream_table(spark, data_dir, "session_messages")
+    archive, messages = read_table(spark, data_dir, "session_events"), archived_topic(data_dir, SESSIONS).follow(spark)
     return maintain_user_features(archive, messages, StreamTarget(scratch_path(spark, "live-features"))).result()
 
 
@@ -57,7 +56,7 @@ def daily_referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per hour and category, kept current from the shop topic."""
-    messages = stream_table(spark, data_dir, "session_messages")
+    messages = archived_topic(data_dir, SESSIONS).follow(spark)
     return watch_funnel(messages, StreamTarget(scratch_path(spark, "hourly-funnel"))).result()
 
 

@@ -1,8 +1,13 @@
-"""The Spark session that the command line starts. The library itself works with any session."""
+"""Starting a Spark session and keeping its cores busy. The library works with any session, not just this one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,3 +21,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tillquant").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan's rows out to all cores if its files give fewer tasks than that, ahead of costly work per row.
+
+    A scan that is large enough to fill the cluster is left alone. A stream is judged by the table ``sized_like``.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if (df if sized_like is None else sized_like).rdd.getNumPartitions() < cores else df
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 4) -> list[Result]:
+    """Run independent Spark actions a few at a time, so that the short stages of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,6 +1,6 @@
 """Events to JSON messages and back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,50 +15,52 @@ _WIRE_NAMES = {"event_time": "timestamp"}
 _DAMAGE = "_damaged_text"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
-# How to get each column type from a parsed field. Anything but text is parsed as a variant, which remembers its JSON
-# type, so that a quoted number or a 1 for true nulls that field alone instead of being coerced.
-_TYPED_VALUE = {
-    "string": "{0}",
-    "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', TRY_CAST({0} AS BOOLEAN), NULL)",
-    "int": "IF(schema_of_variant({0}) = 'BIGINT', TRY_CAST({0} AS INT), NULL)",
-    "double": (
-        "IF(schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(TRY_CAST({0} AS DOUBLE)) < DOUBLE('inf'), "
-        "TRY_CAST({0} AS DOUBLE), NULL)"
-    ),
-}
-
-
-def with_json_object(df: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
-    """Add a struct of the given fields, which is null unless ``text`` is exactly one complete UTF-8 JSON object."""
+
+def with_json_object(df: DataFrame, name: str, source: str, fields: Mapping[str, str]) -> DataFrame:
+    """Add a struct of the given fields, which is null unless the column ``source`` is one complete UTF-8 JSON object.
+
+    A field of another JSON type than the one asked for is null and leaves the others intact.
+    """
     schema = ", ".join(f"`{field}` {kind}" for field, kind in {**fields, _DAMAGE: "string"}.items())
-    # Spark's parser stops after the first value, so whatever follows it shows only when the text is read as a list.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    parsed = F.when(F.is_valid_utf8(text) & is_one_value, F.from_json(text, schema, _STRICT_JSON))
-    # Catalyst does not copy a generator into later filters and projections, so each text is parsed only once.
-    once = df.withColumn(name, F.explode(F.array(parsed)))
-    return once.withColumn(name, F.when(F.col(name)[_DAMAGE].isNull(), F.col(name)))
+    parsed = F.from_json(F.expr(f"try_validate_utf8(STRING({source}))"), schema, _STRICT_JSON)
+    # Spark's parser reports bad syntax and mistyped fields alike, and it overlooks text after the object. The common
+    # message raises no complaint and has its only closing brace at the very end. Any other gets a second, strict look.
+    text, raw = f"STRING({source})", f"BINARY({source})"
+    common = f"""{name} IS NOT NULL AND {name}.{_DAMAGE} IS NULL
+                 AND NOT contains(STRING(substring({raw}, 1, length({raw}) - 1)), '}}')"""
+    one_object = rf"{text} RLIKE r'\A\s*\{{' AND json_array_length(concat('[', {text}, ',0]')) = 2"
+    checked = F.expr(f"IF(({common}) OR ({one_object}), {name}, NULL)")
+    return with_evaluated(with_evaluated(df, name, parsed), name, checked)
+
+
+def with_evaluated(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row. Catalyst would copy a plain expression into every later filter."""
+    return df.withColumn(name, F.explode(F.array(costly)))
 
 
 def decode_events(messages: DataFrame, feed: Feed, value: str = "msg_value") -> DataFrame:
     """Add ``readable`` and the feed's typed columns to a table or stream of messages.
 
     No row is dropped. A message that is not one complete JSON object is unreadable and has only null fields. In a
-    readable one, an absent or mistyped field is null, extra fields are ignored, and text is taken as it is.
+    readable one, an absent, mistyped or overflowing field is null, extra fields are ignored, and text is kept as it is.
     """
     wire_names = {column: _WIRE_NAMES.get(column, column) for column in feed.columns}
-    fields = {wire_names[column]: "string" if kind == "string" else "variant" for column, kind in feed.types.items()}
-    typed = (
-        f"{_TYPED_VALUE[kind].format(f'_event.`{wire_names[column]}`')} AS {column}"
-        for column, kind in feed.types.items()
-    )
-    parsed = with_json_object(messages, "_event", F.col(value).cast("string"), fields)
-    return parsed.selectExpr("*", "_event IS NOT NULL AS readable", *typed).drop("_event")
+
+    def field(column: str) -> str:
+        parsed = f"_event.`{wire_names[column]}`"
+        return f"IF(abs({parsed}) < DOUBLE('inf'), {parsed}, NULL)" if feed.types[column] == "double" else parsed
+
+    events = with_json_object(messages, "_event", value, {wire_names[name]: kind for name, kind in feed.types.items()})
+    columns = (f"{field(column)} AS {column}" for column in feed.columns)
+    return events.selectExpr(*messages.columns, "_event IS NOT NULL AS readable", *columns)
 
 
-def encode_events(events: DataFrame, feed: Feed) -> DataFrame:
-    """One message per event: ``msg_key`` is the feed's key and ``msg_value`` a JSON object without the null fields."""
-    fields = (F.col(column).alias(_WIRE_NAMES.get(column, column)) for column in feed.columns)
-    return events.select(
-        F.col(feed.key).cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*fields)).cast("binary").alias("msg_value"),
+def encode_events(events: DataFrame, feed: Feed, headers: Sequence[str] = ()) -> DataFrame:
+    """One message per event: ``msg_key`` is the feed's key and ``msg_value`` a JSON object without the null fields.
+
+    The columns named in ``headers`` are also kept beside the message, where they can be read without parsing it.
+    """
+    fields = ", ".join(f"'{_WIRE_NAMES.get(column, column)}', {column}" for column in feed.columns)
+    return events.selectExpr(
+        f"BINARY({feed.key}) AS msg_key", f"BINARY(to_json(named_struct({fields}))) AS msg_value", *headers
     )

@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillquant.feeds import Feed
+from tillquant.session import use_all_cores
 from tillquant.sources.storage import StoragePath
-from tillquant.sources.tables import MESSAGE_SCHEMA, stream_parquet
+from tillquant.sources.tables import MESSAGE_SCHEMA, stream_parquet, table_path
 
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
@@ -33,26 +35,38 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages between the start and end offsets."""
-        return self._load(spark.read, endingOffsets=self.end)
+        return self._load(spark, spark.read, endingOffsets=self.end)
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the start offset on."""
         limit = {"maxOffsetsPerTrigger": self.messages_per_batch} if self.messages_per_batch else {}
-        return self._load(spark.readStream, **limit)
+        return self._load(spark, spark.readStream, **limit)
 
     def append(self, messages: DataFrame) -> None:
-        """Send ``msg_key`` and ``msg_value``, at least once. A message that the broker refuses fails the write."""
+        """Send ``msg_key`` and ``msg_value`` at least once, with any other columns as headers.
+
+        A message that the broker refuses fails the write.
+        """
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "topic": self.name,
             "kafka.compression.type": "lz4",
             "kafka.linger.ms": 5,
         }
-        messages.selectExpr("msg_key AS key", "msg_value AS value").write.save(format="kafka", **options)
-
-    def _load(self, reader, **options) -> DataFrame:
+        headers = [
+            f"named_struct('key', '{name}', 'value', BINARY(STRING({name})))"
+            for name in messages.columns
+            if name not in ("msg_key", "msg_value")
+        ]
+        record = ["msg_key AS key", "msg_value AS value"]
+        if headers:
+            record.append(f"array({', '.join(headers)}) AS headers")
+        messages.selectExpr(*record).write.save(format="kafka", **options)
+
+    def _load(self, spark: SparkSession, reader, **options) -> DataFrame:
         source = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": self.start}
-        records = reader.load(format="kafka", **source, **options)
+        # A topic has few partitions, and one key can fill one of them, so their offset ranges are split further.
+        records = reader.load(format="kafka", minPartitions=spark.sparkContext.defaultParallelism, **source, **options)
         return records.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
@@ -66,14 +80,14 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return use_all_cores(self._scan(spark))
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the beginning."""
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+        return use_all_cores(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch), self._scan(spark))
 
     def append(self, messages: DataFrame) -> None:
-        """Store ``msg_key`` and ``msg_value`` under offsets that are higher than all earlier ones, with gaps.
+        """Store ``msg_key``, ``msg_value`` and any header columns under offsets above all earlier ones, with gaps.
 
         Equal keys share a partition. A partition is a label rather than a file, so nothing is shuffled and a feed with
         a single key is still written by all tasks.
@@ -82,19 +96,26 @@ class FolderTopic:
             F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
             (F.monotonically_increasing_id() + self._next_offset(messages.sparkSession)).alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
-            "msg_key",
-            "msg_value",
+            "*",
         ).write.parquet(self.path, mode="append", compression="lz4_raw")
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+
     def _next_offset(self, spark: SparkSession) -> int:
         if not StoragePath(spark, self.path).exists():
             return 0
-        return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        return self._scan(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
 
 
 Topic = KafkaTopic | FolderTopic
 
 
+def archived_topic(data_dir: str, feed: Feed) -> FolderTopic:
+    """The copy of a feed's topic that a data folder holds."""
+    return FolderTopic(table_path(data_dir, f"{feed.name}_messages"))
+
+
 def open_topic(topic: str, brokers: str | None = None) -> Topic:
     """The Kafka topic of that name or, without brokers, the folder at that path."""
     return KafkaTopic(brokers, topic) if brokers else FolderTopic(topic)

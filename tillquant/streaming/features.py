@@ -1,12 +1,14 @@
 """Keep the user feature table current from the shop topic, instead of rebuilding it from all events."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillquant.feeds import SESSIONS
-from tillquant.operators import features
-from tillquant.operators.skew import join_null_safe
+from tillquant.operators.features import USER_FEATURE_SCHEMA, USER_KEY, UserTallies, with_user_key
+from tillquant.session import run_together
 from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import StoragePath
 from tillquant.streaming.runner import StreamJob, StreamTarget
@@ -21,51 +23,41 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
     """Start ``user_features`` from archived events, then update the users that each batch of messages touches.
 
     Means, distinct counts and commonest values cannot be updated from their last results. So each batch appends its
-    tallies to ``user_totals`` and ``user_values``, and the touched users' rows are derived afresh from their tallies.
-    The result is exact, and a batch that is run again replaces its own tallies rather than adding to them.
+    ``UserTallies`` to tables of their own, and the touched users' rows are derived afresh from those. The result is
+    exact, and a batch that is run again replaces its own tallies rather than adding to them.
 
-    All three tables are bucketed by user. The first run chooses the number of buckets from the size of the archive and
+    All tables are bucketed by user. The first run chooses the number of buckets from the size of the archive and
     records it once the archive is in; later runs do not read the archive again.
     """
     spark = archive.sparkSession
     record = StoragePath(spark, target.path("buckets"))
     started = record.exists()
     buckets = int(record.read_text()) if started else min(archive.count() // _EVENTS_PER_BUCKET + 1, _MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-    totals = AppendTable(spark, target.path("user_totals"), features.user_totals(archive).schema, bucket)
-    values = AppendTable(spark, target.path("user_values"), _user_values(archive).schema, bucket)
-    schema = StructType.fromDDL(features.USER_FEATURE_SCHEMA)
-    table = KeyedTable(spark, target.path("user_features"), schema, bucket, ["user_id"])
 
-    def absorb(events: DataFrame, batch_id: int) -> None:
-        totals.append(features.user_totals(events), batch_id)
-        values.append(_user_values(events), batch_id)
+    def bucket(user: str) -> Column:
+        return F.expr(f"pmod(xxhash64({user}), {buckets})")
+
+    archived = UserTallies.of(archive)
+    logs = [
+        AppendTable(spark, target.path(f"tallies/{name}"), tally.schema, bucket("user_key"))
+        for name, tally in archived._asdict().items()
+    ]
+    schema = StructType.fromDDL(USER_FEATURE_SCHEMA)
+    table = KeyedTable(spark, target.path("user_features"), schema, bucket("user_id"), ["user_id"])
+
+    def absorb(tallies: UserTallies, batch_id: int) -> None:
+        run_together(spark, [partial(log.append, tally, batch_id) for log, tally in zip(logs, tallies)])
 
     def handle(events: DataFrame, batch_id: int) -> None:
         with cached(events):
-            absorb(events, batch_id)
-            parts, users = totals.parts_of(events), events.select("user_id").distinct()
-            tallies = (
-                join_null_safe(log.before(batch_id + 1, parts), users, ["user_id"], "left_semi")
-                for log in (totals, values)
-            )
-            table.upsert(_derive(*tallies), batch_id)
+            absorb(UserTallies.of(events), batch_id)
+            users = with_user_key(events).select(*USER_KEY)
+            parts = logs[0].parts_of(users)
+            touched = (log.before(batch_id + 1, parts).join(users.distinct(), USER_KEY, "left_semi") for log in logs)
+            table.upsert(UserTallies(*touched).merged().features(), batch_id)
 
     if not started:
-        absorb(archive, _ARCHIVE_BATCH)
-        table.upsert(_derive(totals.read(), values.read()), _ARCHIVE_BATCH)
+        absorb(archived, _ARCHIVE_BATCH)
+        table.upsert(UserTallies(*(log.read() for log in logs)).features(), _ARCHIVE_BATCH)
         record.write_text(str(buckets))
     return target.each_batch(decode_events(messages, SESSIONS).select(*SESSIONS.columns), handle, table.read)
-
-
-def _user_values(events: DataFrame) -> DataFrame:
-    return features.value_counts(events, "user_id", [*features.DISTINCT_FEATURES, *features.PRIMARY_FEATURES])
-
-
-def _derive(totals: DataFrame, values: DataFrame) -> DataFrame:
-    counts = values.groupBy("user_id", "field", "value").agg(F.expr("sum(events) AS events"))
-    return features.features_from_tallies(
-        features.merge_user_totals(totals),
-        counts.where(F.col("field").isin(*features.DISTINCT_FEATURES)),
-        counts.where(F.col("field").isin(*features.PRIMARY_FEATURES)),
-    )

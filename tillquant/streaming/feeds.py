@@ -53,7 +53,7 @@ def watch_rules(messages: DataFrame, feed: Feed, rules: Rules, target: StreamTar
 
 def watch_funnel(messages: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep ``hourly_funnel`` current: views, searches, carts and purchases per category and hour of event time."""
-    funnel = hourly_funnel(decode_events(messages, SESSIONS))
+    funnel = hourly_funnel(decode_events(messages, SESSIONS.only("event_time", "event_type", "product_category")))
     return target.upsert(funnel, "hourly_funnel", ["hour_start", "product_category"], utc_date(F.col("hour_start")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import PurchaseModel
 from tillquant.operators.metrics import confusion_matrix, usable_outcomes
+from tillquant.session import use_all_cores
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
@@ -18,7 +19,7 @@ def serve_calls(calls: DataFrame, model: PurchaseModel, target: StreamTarget) ->
     replies = AppendTable(calls.sparkSession, target.path("replies"), StructType.fromDDL(_REPLY_SCHEMA), F.lit("all"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replies.append(answer_calls(batch, model), batch_id)
+        replies.append(answer_calls(use_all_cores(batch), model), batch_id)
 
     return target.each_batch(calls, handle, replies.read)
 
