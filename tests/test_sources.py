@@ -36,6 +36,7 @@ def test_anything_but_one_complete_object_is_unreadable(spark):
         b'{"os": "iOS"}]',
         b"{'os': 'iOS'}",
         b'{"os": "iOS", "cart_total": NaN}',
+        b'{"os": "raw\nbreak"}',
         b'{"os": "iOS", "device": "\xc3"}',
         b'{"os": "iOS", "extra": "\\q"}',
     ]

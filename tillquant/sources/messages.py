@@ -21,16 +21,20 @@ def with_json_object(df: DataFrame, name: str, source: str, fields: Mapping[str,
 
     A field of another JSON type than the one asked for is null and leaves the others intact.
     """
-    schema = ", ".join(f"`{field}` {kind}" for field, kind in {**fields, _DAMAGE: "string"}.items())
-    parsed = F.from_json(F.expr(f"try_validate_utf8(STRING({source}))"), schema, _STRICT_JSON)
-    # Spark's parser reports bad syntax and mistyped fields alike, and it overlooks text after the object. The common
-    # message raises no complaint and has its only closing brace at the very end. Any other gets a second, strict look.
     text, raw = f"STRING({source})", f"BINARY({source})"
-    common = f"""{name} IS NOT NULL AND {name}.{_DAMAGE} IS NULL
-                 AND NOT contains(STRING(substring({raw}, 1, length({raw}) - 1)), '}}')"""
-    one_object = rf"{text} RLIKE r'\A\s*\{{' AND json_array_length(concat('[', {text}, ',0]')) = 2"
-    checked = F.expr(f"IF(({common}) OR ({one_object}), {name}, NULL)")
-    return with_evaluated(with_evaluated(df, name, parsed), name, checked)
+
+    def parse(wanted: Mapping[str, str]) -> Column:
+        schema = ", ".join(f"`{field}` {kind}" for field, kind in {**wanted, _DAMAGE: "string"}.items())
+        return F.from_json(F.expr(f"try_validate_utf8({text})"), schema, _STRICT_JSON)
+
+    # Spark's parser reports bad syntax and mistyped fields alike, and it overlooks text after the object. The common
+    # message raises no complaint and has its only closing brace at the very end. Only the others need a second look.
+    no_early_brace = f"NOT contains(STRING(substring({raw}, 1, length({raw}) - 1)), '}}')"
+    common = F.expr(f"{name}.{_DAMAGE} IS NULL AND {no_early_brace}")
+    starts_with_object = parse(dict.fromkeys(fields, "string"))[_DAMAGE].isNull()
+    nothing_follows = F.expr(f"json_array_length(concat('[', {text}, ',0]')) = 2")
+    checked = F.when(common | (starts_with_object & nothing_follows), F.col(name))
+    return with_evaluated(with_evaluated(df, name, parse(fields)), name, checked)
 
 
 def with_evaluated(df: DataFrame, name: str, costly: Column) -> DataFrame:
