@@ -33,7 +33,7 @@ def test_the_check_ends_with_a_failure_status_only_for_a_broken_feed(run, odd_ro
 
 
 def test_from_generated_events_to_predictions(run, written, caplog):
-    score = "score --data {data} --registry {out}/models --model shop --output {out}/scores"
+    score = "score --data {data} --registry {out}/models --model shop --output {out}"
     assert run(score) == 2 and "has no versions" in caplog.text
     steps = [
         "generate session --data {data} --topic {out}/topic --count 5000",
@@ -44,7 +44,7 @@ def test_from_generated_events_to_predictions(run, written, caplog):
         "answer-calls --data {data} --registry {out}/models --model shop --version 1 --output {out}/live",
     ]
     assert [run(step) for step in steps] == [0] * len(steps)
-    assert written("scores").where("probability BETWEEN 0 AND 1").count() > 0
+    assert written("predictions").where("probability BETWEEN 0 AND 1").count() > 0
     assert written("live/replies").where("status = 'ok'").count() > 0
     assert run(f"{score} --version 2") == 2
 
@@ -57,13 +57,13 @@ def test_rebalancing_takes_its_range_and_bounds_from_the_options(run, written):
 
 
 def test_the_quota_comes_from_the_options(run, written):
-    assert run("rate-limit --data {data} --output {out}/verdicts --max-requests 3 --window-seconds 86400") == 0
+    assert run("rate-limit --data {data} --output {out} --max-requests 3 --window-seconds 86400") == 0
     assert written("verdicts").where("allowed").count() == 6
 
 
 def test_a_query_can_be_written_to_a_table(run, written, odd_dir):
-    assert run("query asset_moments --data {data} --output {out}/moments") == 0
-    assert_same_rows(written("moments"), duck(odd_dir, returns_sql.ASSET_MOMENTS))
+    assert run("query asset_moments --data {data} --output {out}") == 0
+    assert_same_rows(written("asset_moments"), duck(odd_dir, returns_sql.ASSET_MOMENTS))
 
 
 @pytest.mark.parametrize(
@@ -81,8 +81,8 @@ def test_a_query_can_be_written_to_a_table(run, written, odd_dir):
         ("track-accuracy --data {data} --output {out}", "daily_metrics"),
         ("enforce-quota --data {data} --output {out}", "decisions"),
         ("track-usage --data {data} --output {out}", "quota_usage"),
-        ("asset-risk --data {data} --benchmark A --horizons 6 --risk-free 0.02 --output {out}/risk", "risk"),
-        ("portfolio-risk --data {data} --weights {data}/portfolio_holdings.parquet --output {out}/risk", "risk"),
+        ("asset-risk --data {data} --benchmark A --horizons 6 --risk-free 0.02 --output {out}", "asset_risk"),
+        ("portfolio-risk --data {data} --weights {data}/portfolio_holdings.parquet --output {out}", "portfolio_risk"),
     ],
     ids=lambda value: value.split()[0],
 )

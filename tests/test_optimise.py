@@ -185,3 +185,17 @@ def test_rebalancing_measures_the_weights_that_it_returns(spark, folder, latest)
     holdings = duck(folder, swapped, comparison=comparison.toArrow())
     expected = duck(folder, returns_sql.COMPARE_ALLOCATIONS, portfolio_holdings=holdings).drop_columns("sharpe_change")
     assert_same_rows(comparison.drop("status", "symbols", "weights", "ratio").toDF(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (rebalancing.rebalanced_risk_report, returns_sql.PORTFOLIO_RISK_REPORT),
+        (rebalancing.rebalanced_correlations, returns_sql.PORTFOLIO_CORRELATIONS),
+    ],
+    ids=["risk", "correlations"],
+)
+def test_reports_on_the_new_weights(spark, odd_dir, query, sql):
+    unpacked = "SELECT portfolio_id, 'new' AS allocation, unnest(symbols) AS symbol, unnest(weights) AS weight FROM best"
+    holdings = duck(odd_dir, unpacked, best=rebalancing.max_sharpe_weights(spark, odd_dir).toArrow())
+    assert_same_rows(query(spark, odd_dir), duck(odd_dir, sql, portfolio_holdings=holdings).drop_columns("allocation"))

@@ -70,7 +70,11 @@ def load_jsonl(spark: SparkSession, args: Namespace) -> None:
     jobs.load_jsonl(spark, args.source, FEEDS[args.feed], args.output)
 
 
-@commands.add(topic_options, OUTPUT, option("--single-file", "write one file, not a folder", action="store_true"))
+@commands.add(
+    topic_options,
+    option("--output", "the CSV folder or file to write or replace", required=True),
+    option("--single-file", "write one file, not a folder", action="store_true"),
+)
 def export_features(spark: SparkSession, args: Namespace) -> None:
     """Build user features from the whole shop topic and write them as CSV."""
     export_topic_features(spark, chosen_topic(args), args.output, args.single_file)

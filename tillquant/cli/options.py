@@ -44,7 +44,7 @@ def option(name: str, description: str, **settings) -> Option:
 
 
 DATA = option("--data", "folder with the input tables, each as <name>.parquet", required=True)
-OUTPUT = option("--output", "where to write; a batch job replaces what an earlier run wrote", required=True)
+OUTPUT = option("--output", "folder for the tables; those of an earlier run are replaced", required=True)
 
 
 def topic_options(parser: ArgumentParser) -> None:

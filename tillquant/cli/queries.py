@@ -20,7 +20,7 @@ def _query_names(parser: ArgumentParser) -> None:
                 single = names.add_parser(name, help=plan.__doc__.replace("%", "%%"), description=plan.__doc__)
                 single.set_defaults(plan=plan)
                 DATA(single)
-                single.add_argument("--output", help="Parquet table to replace; without it the first rows are shown")
+                single.add_argument("--output", help="folder for the result table; without it the first rows are shown")
 
 
 @commands.add(_query_names)
@@ -28,6 +28,6 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query with the standard settings; 'query --help' lists them."""
     result = args.plan(spark, args.data)
     if args.output:
-        write_table(result, args.output)
+        write_table(result, f"{args.output}/{args.plan.__name__}")
     else:
         result.show()

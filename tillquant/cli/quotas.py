@@ -17,20 +17,22 @@ QUOTA = (
 )
 
 
-@commands.add(DATA, OUTPUT, *QUOTA, option("--per-caller", "a quota for each caller, not one for all", action="store_true"))
+@commands.add(DATA, OUTPUT, *QUOTA, option("--per-caller", "give each caller a quota", action="store_true"))
 def rate_limit(spark: SparkSession, args: Namespace) -> None:
     """Replay the request log through a fixed-window quota and write each verdict."""
     limit = limit_per_caller if args.per_caller else limit_shared
-    write_table(limit(read_table(spark, args.data, "api_requests"), chosen(Quota, args)), args.output)
+    write_table(limit(read_table(spark, args.data, "api_requests"), chosen(Quota, args)), f"{args.output}/verdicts")
 
 
 @commands.add(DATA, stream_options, *QUOTA)
 def enforce_quota(spark: SparkSession, args: Namespace) -> None:
     """Allow or deny requests as they arrive, under a quota for each caller."""
-    streams.enforce_quota(stream_table(spark, args.data, "api_requests"), chosen_target(args), chosen(Quota, args)).wait()
+    requests = stream_table(spark, args.data, "api_requests")
+    streams.enforce_quota(requests, chosen_target(args), chosen(Quota, args)).wait()
 
 
 @commands.add(DATA, stream_options, *QUOTA)
 def track_usage(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of quota used and requests denied per caller and window."""
-    streams.track_usage(stream_table(spark, args.data, "api_requests"), chosen_target(args), chosen(Quota, args)).wait()
+    requests = stream_table(spark, args.data, "api_requests")
+    streams.track_usage(requests, chosen_target(args), chosen(Quota, args)).wait()

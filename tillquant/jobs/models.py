@@ -12,7 +12,7 @@ from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.model.encoding import FeatureEncoding, known_users
 from tillquant.model.registry import ModelRegistry
 from tillquant.operators.features import LABEL, USER_FEATURE_SCHEMA, user_features
-from tillquant.operators.metrics import binary_metrics, per_class_report, ranking_quality
+from tillquant.operators.metrics import CELLS, binary_metrics, per_class_report, ranking_quality
 from tillquant.operators.split import label_counts, stratified_split
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.storage import StoragePath, checkpointed
@@ -88,20 +88,21 @@ def train_and_register(
 
 
 def score_calls(calls: DataFrame, registry: ModelRegistry, output: str, version: int | None = None) -> DataFrame:
-    """Score every input of the calls with a registered version, by default the highest, and write the table."""
+    """Score every input of the calls with a registered version, by default the highest, into ``predictions``."""
     loaded = registry.load(version)
     log.info("Scoring with %s version %d", registry.name, loaded.number)
-    return write_table(score_inputs(calls, loaded.model), output)
+    return write_table(score_inputs(calls, loaded.model), f"{output}/predictions")
 
 
 def learn_and_score_topic(
     archive: DataFrame, topic: Topic, registry: ModelRegistry, output: str, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """Train and register a model on archived events, then score the topic's users with it and write the table."""
+    """Train and register a model on archived events, then score the topic's users with it into ``user_scores``."""
     training = train_and_register(checkpointed(known_users(user_features(archive))), None, registry, settings)
     model = registry.load(training.version).model
     users = known_users(user_features(snapshot_events(archive.sparkSession, topic)))
-    return write_table(model.score(users).select("user_id", "total_events", LABEL, "prediction", "probability"), output)
+    scores = model.score(users).select("user_id", "total_events", LABEL, "prediction", "probability")
+    return write_table(scores, f"{output}/user_scores")
 
 
 def _scored(model: PurchaseModel, users: DataFrame) -> DataFrame:
@@ -119,9 +120,8 @@ def _evaluation_report(model: PurchaseModel, metrics: dict, classes: DataFrame)
         shown = ("" if cell is None else f"{cell:.4f}" if isinstance(cell, float) else str(cell) for cell in cells)
         return f"{title:<32}" + "".join(f"{cell:>16}" for cell in shown)
 
-    cells = ("tn", "fp", "fn", "tp")
     sections = [
-        [str(model.settings), *(line(name, value) for name, value in metrics.items() if name not in cells)],
+        [str(model.settings), *(line(name, value) for name, value in metrics.items() if name not in CELLS)],
         [
             line("Confusion matrix", "predicted 0", "predicted 1"),
             line("label 0", metrics["tn"], metrics["fp"]),

@@ -22,15 +22,17 @@ REBALANCED = "rebalanced"
 
 
 def report_asset_risk(prices: DataFrame, output: str, settings: RiskSettings = RiskSettings()) -> DataFrame:
-    """Replace the table at ``output`` with the risk report per symbol, and return it."""
-    return write_table(risk.asset_risk(checkpointed(monthly_returns(prices)), settings), output)
+    """Replace the table ``asset_risk`` in ``output`` with the report per symbol, and return it."""
+    returns = checkpointed(monthly_returns(prices))
+    return write_table(risk.asset_risk(returns, settings), f"{output}/asset_risk")
 
 
 def report_portfolio_risk(
     prices: DataFrame, holdings: DataFrame, output: str, settings: RiskSettings = RiskSettings()
 ) -> DataFrame:
-    """Replace the table at ``output`` with the risk report per allocation, and return it."""
-    return write_table(risk.portfolio_risk(holdings, checkpointed(monthly_returns(prices)), settings), output)
+    """Replace the table ``portfolio_risk`` in ``output`` with the report per allocation, and return it."""
+    returns = checkpointed(monthly_returns(prices))
+    return write_table(risk.portfolio_risk(holdings, returns, settings), f"{output}/portfolio_risk")
 
 
 def weights_as_holdings(solved: DataFrame, allocation: str = REBALANCED) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillquant.functions.evaluation import with_evaluated
 from tillquant.functions.statistics import share
 from tillquant.model.classifier import PurchaseModel
 from tillquant.model.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureEncoding, category_levels
-from tillquant.sources.messages import with_evaluated, with_json_object
+from tillquant.sources.messages import with_json_object
 from tillquant.sources.storage import checkpointed
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"

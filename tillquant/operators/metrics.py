@@ -16,6 +16,9 @@ from tillquant.operators.running import running_sum, with_running
 THRESHOLD = 0.5
 CLASS_NAMES = ("No Purchase", "Purchase")
 
+# The cells of the confusion matrix, as label and prediction.
+CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
 _SMALLEST_CHANCE = 1e-15
 _SCORE_NAMES = ("precision_score", "recall_score", "f1_score")
 
@@ -39,10 +42,13 @@ def usable_outcomes(outcome_log: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """True and false negatives and positives, and the accuracy that follows from them."""
-    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-    counts = (F.expr(f"count_if(label = {y} AND prediction = {p}) AS {name}") for name, (y, p) in cells.items())
-    accuracy = share(F.expr("tn + tp"), F.expr("tn + fp + fn + tp"))
-    return scored.groupBy(*keys).agg(*counts).withColumn("accuracy", accuracy)
+    counts = (F.expr(f"count_if(label = {y} AND prediction = {p}) AS {name}") for name, (y, p) in CELLS.items())
+    return _with_accuracy(scored.groupBy(*keys).agg(*counts))
+
+
+def sum_confusion_matrices(matrices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the confusion matrices of separate sets of rows."""
+    return _with_accuracy(matrices.groupBy(*keys).agg(*(F.expr(f"sum({cell}) AS {cell}") for cell in CELLS)))
 
 
 def binary_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +131,7 @@ def approx_roc_auc(scored: DataFrame, keys: Sequence[str], max_error: float = 0.
 
 def compare_versions(scored: DataFrame) -> DataFrame:
     """Each ``model_version``'s area and log loss, and their change from the next lower version that was used."""
+    # This window sees one row per version, not the scores.
     by_version = Window.orderBy("model_version")
     return ranking_quality(scored, ["model_version"]).select(
         "model_version",
@@ -137,6 +144,10 @@ def compare_versions(scored: DataFrame) -> DataFrame:
     )
 
 
+def _with_accuracy(matrices: DataFrame) -> DataFrame:
+    return matrices.withColumn("accuracy", share(F.expr("tn + tp"), F.expr("tn + fp + fn + tp")))
+
+
 def _class_scores(hits: str, false_alarms: str, misses: str) -> list[Column]:
     """Precision, recall and F1 of the class for which these cells of the confusion matrix play those parts."""
     return [

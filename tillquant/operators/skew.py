@@ -10,6 +10,8 @@ ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 TILE_SIZE = 128
 
+_EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, and fail instead of running out of memory if it is not."""
@@ -45,26 +47,18 @@ def join_salted(
 ) -> DataFrame:
     """An inner or left join that splits the busiest keys of ``rows`` over as many tasks as their size calls for.
 
-    Only those keys are repeated in ``lookup``. At most ``MAX_HOT_KEYS`` are split, which bounds the broadcast; any
-    other key holds less than one part in ``MAX_HOT_KEYS`` of the rows and is joined as it is. Spark's own skew handling
-    does not help here, as it leaves joins alone whose other side comes straight from an aggregate.
+    Only those keys are repeated in ``lookup``. Spark's own skew handling does not help here, as it leaves joins alone
+    whose other side comes straight from an aggregate.
 
     Args:
         spread_by: Columns of ``rows`` that differ within a key. Their hash is the salt, so retries are repeatable.
         sized_like: A table with about the same key counts as ``rows`` that is cheaper to scan.
         costly: Much work follows for each joined row, so the join is ``spread`` however small its inputs are.
     """
-    counts = (rows if sized_like is None else sized_like).groupBy(*keys).count()
-    hot_keys = F.broadcast(
-        counts.where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(count / {ROWS_PER_SALT}), {4 * _task_count(rows)}) AS _salts")
-    )
-    salt, on = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)) AS _salt", [*keys, "_salt"]
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    salted = rows.join(hot_keys, list(keys), "left").selectExpr(*rows.columns, salt)
-    copies = lookup.join(hot_keys, list(keys), "left").selectExpr(*lookup.columns, every_salt)
+    hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys, ROWS_PER_SALT)
+    on = [*keys, "_salt"]
+    salted = rows.join(hot_keys, list(keys), "left").selectExpr(*rows.columns, f"{_one_salt(spread_by)} AS _salt")
+    copies = lookup.join(hot_keys, list(keys), "left").selectExpr(*lookup.columns, f"{_EVERY_SALT} AS _salt")
     if costly:
         salted, copies = spread(salted, *on), spread(copies, *on).hint("merge")
     return salted.join(copies, on, how).drop("_salt")
@@ -83,29 +77,33 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def matrix_cells(members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The upper triangle of each group's member-by-member matrix, diagonal included.
 
-    Every column other than the keys comes twice, ending in ``_a`` and ``_b``, with ``name`` in ascending order. The
-    matrix is cut into square tiles that are joined separately, so that no task builds a large one alone.
+    Every column other than the keys comes twice, ending in ``_a`` and ``_b``, with ``name`` in ascending order. A large
+    matrix is cut into square tiles that are joined separately, so that no task holds a large group or builds its cells.
     """
-    group = Window.partitionBy(*keys).orderBy(name)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tiled = spread(members, *keys).withColumns(
-        {
-            "_tile": F.floor((F.row_number().over(group) - 1) / TILE_SIZE),
-            "_last_tile": F.floor((F.count("*").over(whole_group) - 1) / TILE_SIZE),
-        }
-    )
-    values = [column for column in members.columns if column not in keys]
-    down = tiled.selectExpr(
-        *keys, "_tile AS _row", "explode(sequence(_tile, _last_tile)) AS _column", *(f"{c} AS {c}_a" for c in values)
-    )
-    across = tiled.selectExpr(
-        *keys, "explode(sequence(0L, _tile)) AS _row", "_tile AS _column", *(f"{c} AS {c}_b" for c in values)
-    )
+    sized = members.join(_hot_keys(members, keys, TILE_SIZE), list(keys), "left")
+    values, own = [column for column in members.columns if column not in keys], _one_salt([name])
+    down = sized.selectExpr(*keys, f"{own} AS _row", f"{_EVERY_SALT} AS _column", *(f"{c} AS {c}_a" for c in values))
+    across = sized.selectExpr(*keys, f"{_EVERY_SALT} AS _row", f"{own} AS _column", *(f"{c} AS {c}_b" for c in values))
     tile = [*keys, "_row", "_column"]
     cells = spread(down, *tile).join(spread(across, *tile).hint("merge"), tile)
     return cells.where(f"{name}_a <= {name}_b").drop("_row", "_column")
 
 
+def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The busiest keys, and as ``_salts`` the number of pieces to cut each into.
+
+    There are at most ``MAX_HOT_KEYS``, which bounds the broadcast. Any other key holds less than one part in
+    ``MAX_HOT_KEYS`` of the rows, and is handled in full as a single piece.
+    """
+    large = df.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    salts = f"least(ceil(count / {rows_per_salt}), {4 * _task_count(df)}) AS _salts"
+    return F.broadcast(large.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
+
+
+def _one_salt(columns: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), coalesce(_salts, 1))"
+
+
 def _task_count(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

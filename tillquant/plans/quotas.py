@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillquant.functions.evaluation import with_evaluated
 from tillquant.functions.times import parse_instant
 from tillquant.operators import quota
 from tillquant.sources.storage import scratch_path
@@ -53,7 +54,7 @@ def quota_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttled_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shoppers whose events come faster than the quota would allow."""
-    events = read_table(spark, data_dir, "session_events")
-    requests = events.select(F.col("user_id").alias("caller"), parse_instant(F.col("event_time")).alias("request_ts"))
+    events = read_table(spark, data_dir, "session_events").selectExpr("user_id AS caller", "event_time")
+    requests = with_evaluated(events, "request_ts", parse_instant(F.col("event_time")))
     names = {"caller": "user_id", "requests": "total_events", "peak_requests": "peak_events"}
     return quota.throttled_callers(requests.dropna()).withColumnsRenamed(names)

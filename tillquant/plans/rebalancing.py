@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillquant.jobs import portfolios as jobs
-from tillquant.operators import alignment, optimise
+from tillquant.operators import alignment, comovement, optimise, risk
 from tillquant.operators.alignment import History
-from tillquant.operators.prices import load_prices, unpriced_symbols
-from tillquant.sources.storage import scratch_path
+from tillquant.operators.prices import load_prices, monthly_returns, unpriced_symbols
+from tillquant.sources.storage import checkpointed, scratch_path
 from tillquant.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -75,11 +75,28 @@ def rebalance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebalance(*_inputs(spark, data_dir), scratch_path(spark, "rebalancing"))
 
 
+def rebalanced_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full risk report of each portfolio under the optimiser's weights."""
+    return risk.portfolio_risk(*_rebalanced(spark, data_dir)).drop("allocation")
+
+
+def rebalanced_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of each portfolio under the optimiser's weights."""
+    return comovement.portfolio_correlations(*_rebalanced(spark, data_dir)).drop("allocation")
+
+
 def portfolio_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole review, and return its summary per portfolio."""
     picks = read_table(spark, data_dir, "frontier_picks")
     return jobs.review(*_inputs(spark, data_dir), picks, scratch_path(spark, "review"))
 
 
+def _rebalanced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The optimiser's weights as holdings, and the monthly returns to measure them on."""
+    prices, holdings = _inputs(spark, data_dir)
+    new_holdings = jobs.weights_as_holdings(optimise.best_weights(prices, holdings))
+    return checkpointed(new_holdings), checkpointed(monthly_returns(prices))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "portfolio_holdings")

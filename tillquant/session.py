@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs more than planning the wide reports does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming batch or a review uses more generated classes than Spark keeps by default, and isolated sessions do
+    # not share them. Without these two, the same code is compiled and warmed up again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

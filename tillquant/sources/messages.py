@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.feeds import Feed
+from tillquant.functions.evaluation import with_evaluated
 
 POSITION_COLUMNS = ("msg_partition", "msg_offset", "msg_ts")
 
@@ -37,11 +38,6 @@ def with_json_object(df: DataFrame, name: str, source: str, fields: Mapping[str,
     return with_evaluated(with_evaluated(df, name, parse(fields)), name, checked)
 
 
-def with_evaluated(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row. Catalyst would copy a plain expression into every later filter."""
-    return df.withColumn(name, F.explode(F.array(costly)))
-
-
 def decode_events(messages: DataFrame, feed: Feed, value: str = "msg_value") -> DataFrame:
     """Add ``readable`` and the feed's typed columns to a table or stream of messages.
 

@@ -1,7 +1,7 @@
 """Streaming jobs on the shop and tick topics.
 
-None of them uses a watermark, so a message counts however late it comes. The aggregates keep one small row per window
-of time; what would grow with the number of messages is kept in tables instead of in state.
+None of them uses a watermark, so a message counts however late it comes and state is never expired. It is kept on disk:
+one small row per window of time for the aggregates, and one per distinct event for ``land_once``.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tillquant.operators.throughput import arrival_windows, throughput_report
 from tillquant.operators.ticks import QUOTE_KEYS, latest_quotes, with_real_time
 from tillquant.operators.validation import Rules, check_rules, failed_rules
 from tillquant.sources.messages import POSITION_COLUMNS, decode_events
+from tillquant.streaming.duplicates import first_sightings
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
@@ -27,21 +28,22 @@ def consume(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJob:
 def land_once(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJob:
     """Append each distinct event to ``events`` once, and unreadable messages to ``quarantine``.
 
-    Ids are reused, so two messages are the same event only if all their fields agree. Copies then share their event
-    time, and a batch is compared only with the days that it touches.
+    Ids are reused, so two messages are the same event only if all their fields agree.
     """
     spark = messages.sparkSession
-    decoded = decode_events(messages, feed)
+    # An unreadable message keeps its position, which tells it apart from all others.
+    unreadable = f"IF(readable, NULL, struct({', '.join(messages.columns)})) AS unreadable"
+    rows = decode_events(messages, feed).selectExpr(*feed.columns, unreadable)
     event_day = utc_date(parse_instant(F.col("event_time")))
-    events = AppendTable(spark, target.path("events"), decoded.select(*feed.columns).schema, event_day)
+    events = AppendTable(spark, target.path("events"), rows.drop("unreadable").schema, event_day)
     quarantine = AppendTable(spark, target.path("quarantine"), messages.schema, utc_date(F.col("msg_ts")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            events.append_new(batch.where("readable").select(*feed.columns), batch_id, feed.columns)
-            quarantine.append(batch.where("NOT readable"), batch_id)
+            events.append(batch.where("unreadable IS NULL"), batch_id)
+            quarantine.append(batch.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id)
 
-    return target.each_batch(decoded.withColumn("msg_value", F.expr("IF(readable, NULL, msg_value)")), handle, events.read)
+    return target.each_batch(first_sightings(rows), handle, events.read)
 
 
 def watch_rules(messages: DataFrame, feed: Feed, rules: Rules, target: StreamTarget) -> StreamJob:

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import PurchaseModel
-from tillquant.operators.metrics import confusion_matrix, usable_outcomes
+from tillquant.operators.metrics import confusion_matrix, sum_confusion_matrices, usable_outcomes
 from tillquant.session import use_all_cores
+from tillquant.streaming.duplicates import first_sightings
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
@@ -27,16 +28,18 @@ def serve_calls(calls: DataFrame, model: PurchaseModel, target: StreamTarget) ->
 def track_accuracy(outcome_log: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep ``daily_metrics`` current: the confusion matrix and accuracy per model version and day.
 
-    Each usable score is landed once in ``scores``, and the days that a batch touches are counted again from there.
+    Each batch appends the counts of its new scores to ``batch_counts``, and the days that it touches are summed again.
     """
     spark, keys, day = outcome_log.sparkSession, ["model_version", "score_date"], F.col("score_date")
     outcomes = usable_outcomes(outcome_log)
-    scores = AppendTable(spark, target.path("scores"), outcomes.schema, day)
-    metrics = KeyedTable(spark, target.path("daily_metrics"), confusion_matrix(outcomes, keys).schema, F.year(day), keys)
+    schema, month = confusion_matrix(outcomes, keys).schema, F.trunc(day, "month")
+    counts = AppendTable(spark, target.path("batch_counts"), schema, month)
+    metrics = KeyedTable(spark, target.path("daily_metrics"), schema, month, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            scores.append_new(batch, batch_id, ["score_id"])
-            metrics.upsert(confusion_matrix(scores.read(scores.parts_of(batch)), keys), batch_id)
+        with cached(confusion_matrix(batch, keys)) as added:
+            counts.append(added, batch_id)
+            touched = counts.read(counts.parts_of(added)).join(added, keys, "left_semi")
+            metrics.upsert(sum_confusion_matrices(touched, keys), batch_id)
 
-    return target.each_batch(outcomes, handle, metrics.read)
+    return target.each_batch(first_sightings(outcomes), handle, metrics.read)

@@ -1,10 +1,10 @@
 """Per-caller request quotas on a stream of requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.functions.times import utc_date
+from tillquant.functions.times import SECONDS_PER_HOUR, window_number
 from tillquant.operators.quota import CALLER_WINDOW, Quota, decide, window_usage, with_windows
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, cached
@@ -15,19 +15,18 @@ _DECISION_SCHEMA = "request_id bigint, caller string, window_start timestamp, al
 def enforce_quota(requests: DataFrame, target: StreamTarget, quota: Quota = Quota()) -> StreamJob:
     """Append a final verdict on each request to ``decisions``. A late request gets what quota its window has left.
 
-    The quota used so far is read back from the decisions themselves, for the span of windows in the batch. Verdicts and
-    their count therefore cannot drift apart on a restart, and no window ever has to be expired.
+    The quota used so far is read back from the decisions themselves, for the hours that a batch touches. Verdicts and
+    their count therefore cannot drift apart on a restart, and a flood from one caller is spread over all tasks, which
+    state that is kept per caller would not allow.
     """
     schema = StructType.fromDDL(_DECISION_SCHEMA)
-    decisions = AppendTable(requests.sparkSession, target.path("decisions"), schema, utc_date(F.col("window_start")))
+    decisions = AppendTable(requests.sparkSession, target.path("decisions"), schema, _window_hour())
 
     def used_before(batch: DataFrame, batch_id: int) -> DataFrame | None:
-        days = decisions.parts_of(batch)
-        if not days:
+        hours = decisions.parts_of(batch)
+        if not hours:
             return None
-        span = batch.selectExpr("unix_seconds(min(window_start))", "unix_seconds(max(window_start))").first()
-        in_span = F.col("window_start").between(*(F.timestamp_seconds(F.lit(second)) for second in span))
-        granted = decisions.before(batch_id, days).where(F.col("allowed") & in_span)
+        granted = decisions.before(batch_id, hours).where("allowed")
         return granted.groupBy(*CALLER_WINDOW).agg(F.expr("count(*) AS used"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,4 +39,8 @@ def enforce_quota(requests: DataFrame, target: StreamTarget, quota: Quota = Quot
 def track_usage(requests: DataFrame, target: StreamTarget, quota: Quota = Quota()) -> StreamJob:
     """Keep ``quota_usage`` current: requests, quota used and denials per caller and window."""
     usage = window_usage(with_windows(requests, quota), CALLER_WINDOW, quota)
-    return target.upsert(usage, "quota_usage", CALLER_WINDOW, utc_date(F.col("window_start")))
+    return target.upsert(usage, "quota_usage", CALLER_WINDOW, _window_hour())
+
+
+def _window_hour() -> Column:
+    return window_number(F.col("window_start"), SECONDS_PER_HOUR)

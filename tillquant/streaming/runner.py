@@ -56,17 +56,15 @@ class StreamTarget:
 
     def upsert(self, aggregate: DataFrame, table: str, keys: Sequence[str], partition: Column) -> StreamJob:
         """Keep one current row per key of a streaming aggregate in a table."""
-        spark = aggregate.sparkSession
-        stored = KeyedTable(spark, self.path(table), aggregate.schema, partition, keys)
-        with _defaults(spark, _STATE_SETTINGS):
-            query = self._start(aggregate.writeStream.outputMode("update").foreachBatch(stored.upsert))
-        return StreamJob(query, stored.read)
+        stored = KeyedTable(aggregate.sparkSession, self.path(table), aggregate.schema, partition, keys)
+        return self.each_batch(aggregate, stored.upsert, stored.read)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
     ) -> StreamJob:
-        """Call ``handle`` with every batch and its number. After a failure it is called again with the same batch."""
-        return StreamJob(self._start(stream.writeStream.foreachBatch(handle)), read)
+        """Call ``handle`` with the new or changed rows of every batch, and its number; after a failure, once more."""
+        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+            return StreamJob(self._start(stream.writeStream.outputMode("update").foreachBatch(handle)), read)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,7 +1,7 @@
 """Parquet tables that a streaming batch can be written to again without harm.
 
-Both kinds are ordinary partitioned tables. The partition, ``part``, is a day or a hash bucket, and a batch reads and
-writes only the partitions that its own rows fall into.
+Both kinds are ordinary partitioned tables. The partition, ``part``, is a span of time or a hash bucket, and a batch
+reads and writes only the partitions that its own rows fall into.
 """
 
 from collections.abc import Iterator, Sequence
@@ -78,15 +78,6 @@ class AppendTable(_PartitionedTable):
         """What earlier batches wrote to these partitions. A failed attempt at this batch is not among it."""
         return self._scan(parts).where(F.col("batch") < batch_id).select(*self.schema.names)
 
-    def append_new(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Append one copy of each row whose keys the table lacks. Rows with equal keys must be equal.
-
-        The table itself is the memory of what has been seen, so copies are caught however far apart they arrive, and
-        no state grows beside it.
-        """
-        seen = self.before(batch_id, self.parts_of(rows)).select(*keys)
-        self.append(join_null_safe(rows.distinct(), seen, keys, "left_anti"), batch_id)
-
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(_PartitionedTable):
