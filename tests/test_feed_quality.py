@@ -103,7 +103,9 @@ def test_spread_quantiles_lie_near_their_rank(spark, request, tables):
             assert first <= last and first - slack <= len(spreads) * percentile / 100 <= last + slack
 
 
-@pytest.mark.parametrize("query, feed", [(feeds.synthetic_session_load, SESSIONS), (feeds.stream_synthetic_ticks, TICKS)])
+@pytest.mark.parametrize(
+    "query, feed", [(feeds.synthetic_session_load, SESSIONS), (feeds.stream_synthetic_ticks, TICKS)]
+)
 def test_synthetic_twins_of_the_topics_meet_every_rule(spark, data_dir, query, feed):
     events = query(spark, data_dir)
     verdicts = check_rules(events, feed_rules(read_table(spark, data_dir, "field_domains"), feed)).collect()

@@ -11,7 +11,8 @@ SCORED = "label int, score double, prediction int"
 
 def test_a_model_that_always_predicts_a_purchase(spark):
     scored = spark.createDataFrame([(1, 0.9, 1)] * 183 + [(0, 0.9, 1)] * 17, SCORED)
-    assert tuple(metrics.binary_metrics(scored).first()) == pytest.approx((0, 17, 0, 183, 0.915, 0.915, 1, 0.9556), abs=1e-4)
+    figures = tuple(metrics.binary_metrics(scored).first())
+    assert figures == pytest.approx((0, 17, 0, 183, 0.915, 0.915, 1, 0.9556), abs=1e-4)
     assert metrics.ranking_quality(scored).first().auc == 0.5
     lines = {row.line: tuple(row)[1:] for row in metrics.per_class_report(scored).collect()}
     assert lines["No Purchase"] == (0, 0, 0, 17)

@@ -191,6 +191,7 @@ def test_logged_inputs_with_a_cart_score_higher(spark, data_dir):
 
 def test_a_model_from_the_archive_ranks_the_users_of_the_topic(spark, data_dir):
     scored = models.score_topic_users(spark, data_dir)
-    sql = f"SELECT user_id, total_events, did_purchase FROM ({shoppers_sql.TOPIC_FEATURE_EXPORT}) WHERE user_id NOT NULL"
+    sql = f"""SELECT user_id, total_events, did_purchase FROM ({shoppers_sql.TOPIC_FEATURE_EXPORT})
+              WHERE user_id IS NOT NULL"""
     assert_same_rows(scored.drop("prediction", "probability"), duck(data_dir, sql))
     assert auc(records(scored)) > 0.7

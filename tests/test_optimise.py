@@ -88,7 +88,8 @@ def test_statuses_of_hand_made_problems(spark):
         (3, None, list("abcd"), [0.0] * 4, [0.0] * 16),
         (4, None, None, None, None),
     ]
-    schema = "portfolio_id long, as_of date, symbols array<string>, expected_returns array<double>, covariance array<double>"
+    schema = """portfolio_id long, as_of date, symbols array<string>, expected_returns array<double>,
+                covariance array<double>"""
     solved = by_key(optimise.max_sharpe(spark.createDataFrame(rows, schema)), "portfolio_id")
     assert [solved[number]["status"] for number in (1, 2, 3, 4)] == ["ok", "no_gain", "no_gain", "infeasible"]
     assert solved[1]["weights"] == pytest.approx([0.3, 0.3, 0.3, 0.1])
@@ -196,6 +197,6 @@ def test_rebalancing_measures_the_weights_that_it_returns(spark, folder, latest)
     ids=["risk", "correlations"],
 )
 def test_reports_on_the_new_weights(spark, odd_dir, query, sql):
-    unpacked = "SELECT portfolio_id, 'new' AS allocation, unnest(symbols) AS symbol, unnest(weights) AS weight FROM best"
-    holdings = duck(odd_dir, unpacked, best=rebalancing.max_sharpe_weights(spark, odd_dir).toArrow())
+    members = "SELECT portfolio_id, 'new' AS allocation, unnest(symbols) AS symbol, unnest(weights) AS weight FROM best"
+    holdings = duck(odd_dir, members, best=rebalancing.max_sharpe_weights(spark, odd_dir).toArrow())
     assert_same_rows(query(spark, odd_dir), duck(odd_dir, sql, portfolio_holdings=holdings).drop_columns("allocation"))

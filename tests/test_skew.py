@@ -8,7 +8,10 @@ from tests.support import assert_same_rows, session_settings
 from tillquant.operators import skew
 from tillquant.operators.running import running_max, running_sum, with_running
 
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def largest_task_share(df):

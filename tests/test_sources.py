@@ -119,8 +119,8 @@ def csv_round_trip(spark, folder, texts):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    awkward = ["first", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "\n", "\r", "\t", "#x", "\0", "\0x", "﻿x", "x" * 50_000]
-    csv_round_trip(spark, tmp_path, [*ODD_TEXT, *awkward])
+    quoting, control = ['"', '""', "\\", '\\"'], ["a\r\nb", "a\rb", "\n", "\r", "\t", "\0", "\0x", "﻿x"]
+    csv_round_trip(spark, tmp_path, [*ODD_TEXT, *quoting, *control, "first", "#x", "x" * 50_000])
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -18,6 +18,7 @@ from tillquant.cli.options import (
 from tillquant.jobs import models as jobs
 from tillquant.model.classifier import Boosting
 from tillquant.model.registry import DEFAULT_MODEL_NAME, ModelRegistry
+from tillquant.session import use_all_cores
 from tillquant.sources.tables import read_table, stream_table
 from tillquant.streaming import models as streams
 
@@ -60,7 +61,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @commands.add(DATA, *REGISTRY, VERSION, OUTPUT)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score every input of the logged scoring calls with a registered model."""
-    jobs.score_calls(read_table(spark, args.data, "scoring_requests"), _registry(spark, args), args.output, args.version)
+    calls = use_all_cores(read_table(spark, args.data, "scoring_requests"))
+    jobs.score_calls(calls, _registry(spark, args), args.output, args.version)
 
 
 @commands.add(DATA, *REGISTRY, VERSION, stream_options)

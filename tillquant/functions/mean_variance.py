@@ -17,7 +17,7 @@ _MAX_STEPS_PER_ASSET = 50
 
 
 def window_covariances(returns: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Sample covariance matrices of the rows of ``returns``, over the ``length`` columns up to each index in ``ends``."""
+    """Sample covariances of the rows of ``returns``, over the ``length`` columns up to each index in ``ends``."""
     windows = np.lib.stride_tricks.sliding_window_view(returns, length, axis=1)[:, ends - length + 1].swapaxes(0, 1)
     swings = windows - windows.mean(axis=2, keepdims=True)
     return swings @ swings.swapaxes(1, 2) / (length - 1)

@@ -56,7 +56,7 @@ def quarantine(events: DataFrame, rules: Rules, output: str) -> DataFrame:
 
 
 def load_jsonl(spark: SparkSession, source: str, feed: Feed, output: str) -> DataFrame:
-    """Load JSON Lines files into the table ``events``, which is returned. Lines that are no object go to ``bad_lines``."""
+    """Load the objects of JSON Lines files into ``events``, which is returned. Other lines go to ``bad_lines``."""
     lines = read_jsonl(spark, source, feed)
     parsed = checkpointed(lines.withColumn("line", F.expr("IF(readable, NULL, line)")))
     write_table(parsed.where("NOT readable").select("line"), f"{output}/bad_lines")

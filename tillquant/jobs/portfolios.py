@@ -54,7 +54,7 @@ def rebalance(
 
     Replaces the tables ``new_weights``, ``skipped_symbols`` and ``comparison`` in ``output``, and returns the last. A
     portfolio that cannot be solved keeps its row, with the reason as its ``status``. Weights are chosen on multi-day
-    log returns but judged on monthly returns, so the new Sharpe ratio can be the lower one.
+    log returns but measured on monthly returns, so the new Sharpe ratio can be the lower one.
 
     Args:
         returns: The monthly returns of ``prices``, if they are already stored.

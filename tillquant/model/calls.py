@@ -59,7 +59,7 @@ def score_inputs(calls: DataFrame, model: PurchaseModel) -> DataFrame:
 
 
 def answer_calls(calls: DataFrame, model: PurchaseModel) -> DataFrame:
-    """One reply per call, with its results in input order. It is ``rejected`` unless it has inputs and all are valid."""
+    """One reply per call, with results in input order. It is ``rejected`` unless it has inputs and all are valid."""
     replies = (
         model.score(unpack_inputs(calls))
         .groupBy("call_id")

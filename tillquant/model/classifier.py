@@ -25,7 +25,7 @@ _MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown. Each sees ``row_share`` of the users, and each split ``feature_share`` of the features."""
+    """How the trees are grown. A tree sees ``row_share`` of the users, a split ``feature_share`` of the features."""
 
     trees: int = 200
     depth: int = 5

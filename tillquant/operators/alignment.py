@@ -169,5 +169,6 @@ def return_estimates(prices: DataFrame, holdings: DataFrame, history: History =
 def _member_closes(prices: DataFrame, holdings: DataFrame, calendars: DataFrame, history: History) -> DataFrame:
     """One row per member, with its portfolio's calendar and its own packed closes."""
     closes = pack_series(usable_prices(prices, history), F.unix_date("trade_date"), "close_price")
-    dated = join_salted(listed_symbols(holdings), calendars, ["portfolio_id"], spread_by=["symbol"], sized_like=holdings)
+    listed = listed_symbols(holdings)
+    dated = join_salted(listed, calendars, ["portfolio_id"], spread_by=["symbol"], sized_like=holdings)
     return join_salted(dated, closes, ["symbol"], spread_by=["portfolio_id"], sized_like=holdings, costly=True)

@@ -45,7 +45,7 @@ def portfolio_correlations(
 
 
 def held_covariances(holdings: DataFrame, returns: DataFrame) -> DataFrame:
-    """The sample covariance over all shared months, once for each pair of symbols that some portfolio lists together."""
+    """The sample covariance over all shared months, once for each pair of symbols that are held together."""
     cells = matrix_cells(listed_symbols(holdings), ["portfolio_id"], "symbol")
     pairs = checkpointed(cells.select("symbol_a", "symbol_b").distinct())
     return (

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillquant.functions import mean_variance
 from tillquant.functions.statistics import dot
 from tillquant.operators.alignment import History, estimation_calendars, log_return_arrays
-from tillquant.operators.skew import spread
 
 # The numeric steps travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(mean_variance)
@@ -52,7 +51,10 @@ def build_problems(
     members, the row stays and the arrays of its problem are null. Either way it has the ``best_return`` of any member
     and the ``member_symbols``, which are gathered only if a later step asks for them.
     """
-    summaries = {"best_return": "max(element_at(log_returns, -1))", "member_symbols": "sort_array(collect_list(symbol))"}
+    summaries = {
+        "best_return": "max(element_at(log_returns, -1))",
+        "member_symbols": "sort_array(collect_list(symbol))",
+    }
     return _problems(prices, holdings, estimation_calendars(prices, holdings, history), history, bounds, summaries)
 
 

@@ -38,7 +38,9 @@ def daily_mix_drift(events: DataFrame, domains: Domains) -> DataFrame:
     ]
     text = {field: F.expr(f"STRING({field if field in events.columns else 'NULL'})") for field in domains}
     counts = F.array(*(F.count_if(text[item["field_name"]] == item["field_value"]) for item in listed))
-    declared = F.from_json(F.lit(json.dumps(listed)), "array<struct<field_name:string,field_value:string,expected_pct:int>>")
+    declared = F.from_json(
+        F.lit(json.dumps(listed)), "array<struct<field_name: string, field_value: string, expected_pct: int>>"
+    )
     days = (
         events.withColumn("_instant", parse_instant(F.col("event_time")))
         .groupBy(utc_date(F.col("_instant")).alias("event_date"))

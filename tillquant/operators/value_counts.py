@@ -52,7 +52,7 @@ def summarise_rare(counts: DataFrame, keys: Sequence[str], fields: Sequence[str]
 
 
 def commonest(field: str) -> Column:
-    """From the joined counts, the key's commonest value. Null competes too, but loses a tie, as does the higher text."""
+    """From the joined counts, the key's commonest value. Null competes too; a tie goes to the lowest text."""
     usual = (_STANDING.format(count=counter, value=repr(value)) for value, counter in _counters(field).items())
     return F.expr(f"least(best_rare_{field}, {', '.join(usual)}).value")
 

@@ -1,4 +1,4 @@
-"""Queries that judge model versions by their logged scores and what the shoppers did next."""
+"""Queries that assess model versions by their logged scores and what the shoppers did next."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -42,8 +42,8 @@ SELECT model_version, 'weighted avg', sum(p * support) / sum(support), sum(r * s
 def _rank_sum_auc(keys: str) -> str:
     return f"""
     WITH ranked AS (
-        SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY score) + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2
-                  AS mid_rank
+        SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY score)
+                  + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2 AS mid_rank
         FROM {SCORES}
     )
     SELECT {keys}, count(*) FILTER (outcome = 1) AS positives, count(*) FILTER (outcome = 0) AS negatives,

@@ -77,42 +77,44 @@ _TICK_RULES = {
 }
 
 
-def _judged(source: str, rules: dict[str, str]) -> str:
+def _flagged(source: str, rules: dict[str, str]) -> str:
     failures = ", ".join(f"CASE WHEN {rule} THEN NULL ELSE '{name}' END" for name, rule in rules.items())
     return f"SELECT *, list_filter([{failures}], lambda name: name IS NOT NULL) AS failed_rules FROM {source}"
 
 
-def _verdicts(judged: str, rules: dict[str, str], group: str = "") -> str:
+def _verdicts(flagged: str, rules: dict[str, str], group: str = "") -> str:
     broken = {**{name: f"list_contains(failed_rules, '{name}')" for name in rules}, "all": "len(failed_rules) > 0"}
     lines = (
         f"SELECT {group} '{name}' AS rule, count(*) AS checked, count(*) FILTER ({test}) AS violations "
-        f"FROM judged {'GROUP BY 1' if group else ''}"
+        f"FROM flagged {'GROUP BY 1' if group else ''}"
         for name, test in broken.items()
     )
-    return f"WITH judged AS MATERIALIZED ({judged}) SELECT *, violations = 0 AS passed FROM ({' UNION ALL '.join(lines)})"
+    return f"""
+    WITH flagged AS MATERIALIZED ({flagged})
+    SELECT *, violations = 0 AS passed FROM ({" UNION ALL ".join(lines)})"""
 
 
-JUDGED_SESSIONS = _judged("session_events", _SESSION_RULES)
-_JUDGED_TICKS = _judged("gold_ticks", _TICK_RULES)
-_JUDGED_SESSION_TOPIC = _judged(f"({CONSUME_SESSION_TOPIC})", _SESSION_RULES)
+FLAGGED_SESSIONS = _flagged("session_events", _SESSION_RULES)
+_FLAGGED_TICKS = _flagged("gold_ticks", _TICK_RULES)
+_FLAGGED_SESSION_TOPIC = _flagged(f"({CONSUME_SESSION_TOPIC})", _SESSION_RULES)
 
-SESSION_FEED_CHECK = _verdicts(JUDGED_SESSIONS, _SESSION_RULES)
-TICK_FEED_CHECK = _verdicts(_JUDGED_TICKS, _TICK_RULES)
+SESSION_FEED_CHECK = _verdicts(FLAGGED_SESSIONS, _SESSION_RULES)
+TICK_FEED_CHECK = _verdicts(_FLAGGED_TICKS, _TICK_RULES)
 STREAM_SESSION_RULE_COUNTS = _verdicts(
-    _JUDGED_SESSION_TOPIC, _SESSION_RULES, "date_trunc('hour', msg_ts) AS hour_start,"
+    _FLAGGED_SESSION_TOPIC, _SESSION_RULES, "date_trunc('hour', msg_ts) AS hour_start,"
 )
 
-QUARANTINE_SESSION_EVENTS = f"SELECT * FROM ({JUDGED_SESSIONS}) WHERE len(failed_rules) > 0"
-QUARANTINE_GOLD_TICKS = f"SELECT * FROM ({_JUDGED_TICKS}) WHERE len(failed_rules) > 0"
+QUARANTINE_SESSION_EVENTS = f"SELECT * FROM ({FLAGGED_SESSIONS}) WHERE len(failed_rules) > 0"
+QUARANTINE_GOLD_TICKS = f"SELECT * FROM ({_FLAGGED_TICKS}) WHERE len(failed_rules) > 0"
 
 _STAGE_ROWS = {
-    "consumed": "FROM judged",
-    "readable": "FROM judged WHERE readable",
-    "valid": "FROM judged WHERE len(failed_rules) = 0",
-    "deduplicated": f"SELECT DISTINCT {SESSION_COLUMNS} FROM judged WHERE len(failed_rules) = 0",
-    "features": "SELECT DISTINCT user_id FROM judged",
+    "consumed": "FROM flagged",
+    "readable": "FROM flagged WHERE readable",
+    "valid": "FROM flagged WHERE len(failed_rules) = 0",
+    "deduplicated": f"SELECT DISTINCT {SESSION_COLUMNS} FROM flagged WHERE len(failed_rules) = 0",
+    "features": "SELECT DISTINCT user_id FROM flagged",
 }
-STAGE_COUNTS = f"WITH judged AS MATERIALIZED ({_JUDGED_SESSION_TOPIC}) " + " UNION ALL ".join(
+STAGE_COUNTS = f"WITH flagged AS MATERIALIZED ({_FLAGGED_SESSION_TOPIC}) " + " UNION ALL ".join(
     f"""SELECT '{stage}' AS stage, count(*) AS row_count, count(DISTINCT user_id) AS users,
                count(*) - count(user_id) AS null_user_rows FROM ({rows})"""
     for stage, rows in _STAGE_ROWS.items()
@@ -169,19 +171,20 @@ FROM quoted
 """
 
 TICK_DAILY_PRICES = f"""
-WITH used AS (SELECT DISTINCT *, {INSTANT}::DATE AS trade_date FROM ({_JUDGED_TICKS}) WHERE len(failed_rules) = 0),
+WITH used AS (SELECT DISTINCT *, {INSTANT}::DATE AS trade_date FROM ({_FLAGGED_TICKS}) WHERE len(failed_rules) = 0),
 days AS (
     SELECT market, trade_date, first(price ORDER BY event_time, price) AS open_price,
            last(price ORDER BY event_time, price) AS close_price, count(*) AS ticks, sum(volume)::BIGINT AS total_volume
     FROM used WHERE trade_date IS NOT NULL GROUP BY market, trade_date
 )
-SELECT *, close_price / lag(close_price, 1, open_price) OVER (PARTITION BY market ORDER BY trade_date) - 1 AS daily_return
+SELECT *, close_price / lag(close_price, 1, open_price) OVER (PARTITION BY market ORDER BY trade_date) - 1
+          AS daily_return
 FROM days
 """
 
 STREAM_LATEST_QUOTES = f"""
 SELECT market, trade_type, event_time, price, bid, ask, volume
-FROM ({_judged(f"({CONSUME_TICK_TOPIC})", _TICK_RULES)})
+FROM ({_flagged(f"({CONSUME_TICK_TOPIC})", _TICK_RULES)})
 WHERE len(failed_rules) = 0 AND {INSTANT} IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY market, trade_type ORDER BY event_time DESC, msg_partition DESC, msg_offset DESC

@@ -8,8 +8,12 @@ WHERE {_IN_RANGE} AND symbol IN (SELECT symbol FROM portfolio_holdings)
 """
 
 _TABLES = f"""
-WITH closes AS (SELECT DISTINCT symbol, trade_date, close_price FROM daily_prices WHERE {_IN_RANGE} AND close_price > 0),
-listed AS (SELECT DISTINCT portfolio_id, symbol, symbol IN (SELECT symbol FROM closes) AS priced FROM portfolio_holdings),
+WITH closes AS (
+    SELECT DISTINCT symbol, trade_date, close_price FROM daily_prices WHERE {_IN_RANGE} AND close_price > 0
+),
+listed AS (
+    SELECT DISTINCT portfolio_id, symbol, symbol IN (SELECT symbol FROM closes) AS priced FROM portfolio_holdings
+),
 sizes AS (
     SELECT portfolio_id, count(*) FILTER (priced) AS members,
            coalesce(list(symbol ORDER BY symbol) FILTER (NOT priced), []) AS skipped_symbols

@@ -82,7 +82,8 @@ def _rolling(keys: str, series: str) -> str:
     aged = f"""(
         SELECT *, last_day(month_end + to_months(age - 1)) AS as_of
         FROM (
-            SELECT {keys}, month_end, r, b, unnest(range(1, 13))::INT AS age FROM {series} JOIN calendar USING (month_end)
+            SELECT {keys}, month_end, r, b, unnest(range(1, 13))::INT AS age
+            FROM {series} JOIN calendar USING (month_end)
         ))"""
     return f"""{_TABLES}
     SELECT {keys}, as_of AS month_end, return_12, sigma, sharpe, tracking_error, beta

@@ -1,6 +1,6 @@
 """The results of the shopper queries in DuckDB's SQL, over views that are named like the tables."""
 
-from tillquant.plans.feeds_sql import CONSUME_SESSION_TOPIC, INSTANT, JUDGED_SESSIONS, SESSION_COLUMNS
+from tillquant.plans.feeds_sql import CONSUME_SESSION_TOPIC, FLAGGED_SESSIONS, INSTANT, SESSION_COLUMNS
 
 
 def _counts(types: str) -> str:
@@ -56,7 +56,7 @@ def _features(events: str) -> str:
 USER_FEATURES = _features("FROM session_events")
 FEATURE_CSV_RELOAD = USER_FEATURES
 TOPIC_FEATURE_EXPORT = _features(CONSUME_SESSION_TOPIC)
-CLEAN_USER_FEATURES = _features(f"SELECT DISTINCT * FROM ({JUDGED_SESSIONS}) WHERE len(failed_rules) = 0")
+CLEAN_USER_FEATURES = _features(f"SELECT DISTINCT * FROM ({FLAGGED_SESSIONS}) WHERE len(failed_rules) = 0")
 STREAM_FEATURE_UPSERT = _features(
     f"SELECT {SESSION_COLUMNS} FROM session_events UNION ALL SELECT {SESSION_COLUMNS} FROM ({CONSUME_SESSION_TOPIC})"
 )
