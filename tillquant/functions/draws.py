@@ -23,9 +23,11 @@ def pick(values: Sequence, draw: Column, weights: Sequence[float] | None = None)
     edges = list(accumulate([1] * len(values) if weights is None else weights))
     if len(edges) != len(values) or not edges or edges[-1] <= 0:
         raise ValueError("pick needs one weight per value, and weights with a positive sum")
-    return F.coalesce(*(F.when(draw < edge / edges[-1], F.lit(value)) for value, edge in zip(values, edges)))
+    passed = sum(((draw >= edge / edges[-1]).cast("int") for edge in edges[:-1]), F.lit(0))
+    return F.get(F.lit(list(values)), passed)
 
 
 def format_id(prefix: str, number: Column, width: int) -> Column:
     """An id such as ``user_0042``. Numbers wider than ``width`` keep all their digits."""
-    return F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number))
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), width - F.length(digits)), digits)

@@ -19,11 +19,9 @@ def parse_instant(text: Column) -> Column:
 
 def iso_timestamp(instant: Column) -> Column:
     """An instant as text like ``2024-06-19T08:05:09.042Z``."""
-    millis = F.unix_millis(instant)
-    units = ((3_600_000, 24), (60_000, 60), (1_000, 60), (1, 1_000))
-    clock = [F.pmod(floor_div(millis, length), F.lit(wrap)) for length, wrap in units]
-    text = F.format_string("%sT%02d:%02d:%02d.%03dZ", utc_date(instant).cast("string"), *clock)
-    return F.when(instant.isNotNull(), text)
+    # Unlike ``date_format``, the CSV formatter can be told the zone.
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))
 
 
 def window_number(instant: Column, seconds: int) -> Column:

@@ -17,6 +17,8 @@ from tillquant.sources.storage import StoragePath
 
 MAX_PARTITIONS = 100_000
 
+_WRITERS_PER_PARTITION = 8
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
@@ -62,8 +64,10 @@ class _PartitionedTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _replace_folders(self, rows: DataFrame, *levels: str) -> None:
-        """Replace just the folders that the rows fall into. Rebalancing merges small ones and splits large ones."""
-        writer = rows.select("*", self._part()).hint("rebalance", "part").write.partitionBy("part", *levels)
+        """Replace just the folders that the rows fall into. Each gets a few writers, and more only if it is large."""
+        lane = F.expr(f"pmod(hash({', '.join(self.schema.names)}), {_WRITERS_PER_PARTITION}) AS _lane")
+        balanced = rows.select("*", self._part(), lane).hint("rebalance", "part", "_lane").drop("_lane")
+        writer = balanced.write.partitionBy("part", *levels)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
 
