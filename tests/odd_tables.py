@@ -182,7 +182,7 @@ def _messages(rng, events, key):
     values += [value.replace(b", ", b",\r\n ") for value in values[:5]]
     rng.shuffle(values)
     return [
-        (number % 3, number // 3 * 2, at(rng.choice([-3_600, 0]) + rng.randint(-60, 60) / 4), None, value)
+        (number // 3 * 2, at(rng.choice([-3_600, 0]) + rng.randint(-60, 60) / 4), None, value, number % 3)
         for number, value in enumerate(values)
     ]
 

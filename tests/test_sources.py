@@ -1,5 +1,6 @@
 import json
 import os
+import random
 from collections import Counter, defaultdict
 from unittest.mock import MagicMock
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_tables import ODD_TEXT, as_json, session_event
-from tests.support import records
+from tests.support import assert_same_rows, records
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.jobs.feeds import DeliveryError, load_jsonl, publish
 from tillquant.plans.feeds import publish_gold_ticks, publish_session_events
@@ -17,6 +18,8 @@ from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import scratch_path, shared_folder
 from tillquant.sources.tables import read_table
 from tillquant.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tillquant.streaming.feeds import consume
+from tillquant.streaming.runner import StreamTarget
 
 
 def decode(spark, *values):
@@ -69,6 +72,34 @@ def test_a_mistyped_field_nulls_only_itself(spark):
         assert (row["readable"], row[field], row["os"], row["device"]) == (True, expected, "iOS", None), text
 
 
+def test_randomly_damaged_messages_decode_as_a_strict_parser_reads_them(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    # Valid messages with a few bytes replaced; made up for this test.
+    rng, messages = random.Random(2), []
+    for _ in range(4_000):
+        message = bytearray(as_json(session_event(**rng.choice([{}, {"debug": {"os": ["}", 1]}}]))))
+        for _ in range(rng.randint(1, 2)):
+            place = rng.choice([0, len(message) - 1, len(message), *rng.sample(range(len(message)), 9)])
+            message[place : place + rng.randint(0, 3)] = rng.choices(b'{}[]",:\\ \n09.-ex\xff', k=rng.randint(0, 2))
+        messages.append(bytes(message))
+
+    accepted = {"int": (int,), "double": (int, float), "boolean": (bool,)}
+    for row in decode(spark, *messages):
+        try:
+            event = json.loads(row["msg_value"].decode(), parse_constant=refuse)
+        except ValueError:
+            event = None
+        assert row["readable"] == isinstance(event, dict), row["msg_value"]
+        for column, kind in SESSIONS.types.items() if row["readable"] else ():
+            sent = event.get("timestamp" if column == "event_time" else column)
+            if kind in accepted:
+                assert row[column] == (sent if type(sent) in accepted[kind] else None), row["msg_value"]
+            elif sent is None or isinstance(sent, str):
+                assert row[column] == sent, row["msg_value"]
+
+
 @pytest.mark.parametrize("query, feed", [(publish_session_events, SESSIONS), (publish_gold_ticks, TICKS)])
 def test_published_messages_parse_back_to_the_archive(spark, odd_dir, odd_rows, query, feed):
     parsed, partitions = Counter(), defaultdict(set)
@@ -90,6 +121,18 @@ def test_a_folder_topic_grows_with_unique_offsets(spark, odd_dir, tmp_path):
     assert topic.read(spark).select("msg_offset").distinct().count() == sum(sent)
 
 
+def test_a_consumer_follows_a_folder_topic_from_before_its_first_message(spark, odd_dir, tmp_path):
+    (tmp_path / "topic").mkdir()
+    ticks, topic = read_table(spark, odd_dir, "gold_ticks"), FolderTopic(str(tmp_path / "topic"))
+    job = consume(topic.follow(spark), TICKS, StreamTarget(str(tmp_path / "out"), interval="1 second"))
+    try:
+        publish(ticks, TICKS, topic)
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert_same_rows(job.result().select(*TICKS.columns), ticks, tolerance=0)
+
+
 def test_a_failed_delivery_is_reported(spark, odd_dir, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(DeliveryError):

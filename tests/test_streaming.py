@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tests.odd_tables import DOMAINS
+from tests.odd_tables import DOMAINS, as_json, at, iso, session_event
 from tests.support import assert_same_rows, by_key, duck, records, write_rows
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.model.calls import answer_calls
@@ -92,7 +92,9 @@ def test_stream_equals_batch(replay, odd_dir, table, start, sql):
     assert_same_rows(replay(table, start), duck(odd_dir, sql))
 
 
-def test_features_stay_exact_across_buckets(spark, replay, odd_dir, monkeypatch):
+@pytest.mark.parametrize("batches_per_base", [2, 50])
+def test_features_stay_exact_across_buckets_and_folding(spark, replay, odd_dir, monkeypatch, batches_per_base):
+    monkeypatch.setattr("tillquant.streaming.features._BATCHES_PER_BASE", batches_per_base)
     monkeypatch.setattr("tillquant.streaming.features._EVENTS_PER_BUCKET", 400)
     archive = read_table(spark, odd_dir, "session_events")
     table = replay("session_messages", lambda stream, target: maintain_user_features(archive, stream, target))
@@ -136,6 +138,32 @@ def test_every_call_is_answered_once(spark, replay, odd_dir):
     assert_same_rows(replies, answer_calls(read_table(spark, odd_dir, "scoring_requests"), model))
 
 
+def _message(number, instant):
+    return number, instant, None, as_json(session_event(event_time=iso(instant), event_id=f"evt_{number}")), 0
+
+
+@pytest.mark.parametrize(
+    "table, row, start, counted",
+    [
+        ("api_requests", lambda number, instant: (number, "x", instant), quota.track_usage, "sum(requests)"),
+        ("outcome_log", lambda number, instant: (number, 1, None, instant, 0.9, 1), models.track_accuracy, "sum(tp)"),
+        ("session_messages", _message, feeds.watch_funnel, "sum(total_events)"),
+        ("session_messages", _message, lambda s, target: feeds.watch_throughput(s, SESSIONS, target), "sum(messages)"),
+        ("session_messages", _message, lambda s, target: feeds.land_once(s, SESSIONS, target), "count(*)"),
+    ],
+    ids=["usage", "accuracy", "funnel", "throughput", "land_once"],
+)
+def test_a_lateness_expires_state_and_drops_only_older_rows(spark, tmp_path, table, row, start, counted):
+    target = StreamTarget(str(tmp_path / "out"), lateness="2 days")
+    for piece, days in enumerate([{1: 0, 2: 10}, {3: 0, 4: 9}]):
+        rows = [row(number, at(day * 86_400)) for number, day in days.items()]
+        write_rows(str(tmp_path / "in" / f"{piece}.parquet"), table, rows)
+        job = start(stream_parquet(spark, str(tmp_path / "in"), SCHEMAS[table]), target)
+        job.wait()
+    assert job.read().selectExpr(counted).first()[0] == 3
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     schema = StructType.fromDDL("day date, name string, value int")

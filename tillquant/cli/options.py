@@ -58,6 +58,7 @@ def topic_options(parser: ArgumentParser) -> None:
 def stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint; reuse it to resume")
     parser.add_argument("--interval", help="keep running with a batch this often, like '30 seconds'; else catch up")
+    parser.add_argument("--lateness", help="expire any state after this long, like '3 days', and drop later rows")
 
 
 def chosen_topic(args: Namespace) -> Topic:
@@ -65,7 +66,7 @@ def chosen_topic(args: Namespace) -> Topic:
 
 
 def chosen_target(args: Namespace) -> StreamTarget:
-    return StreamTarget(args.output, args.interval)
+    return StreamTarget(args.output, args.interval, args.lateness)
 
 
 def chosen(settings: type[Settings], args: Namespace) -> Settings:

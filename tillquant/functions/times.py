@@ -1,6 +1,6 @@
 """Time expressions. All of them work in UTC, whatever the session's time zone is."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.functions.rounding import floor_div
@@ -39,6 +39,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(window_number(instant, SECONDS_PER_DAY).cast("int"))
 
 
+def with_lateness(df: DataFrame, column: str, lateness: str | None) -> DataFrame:
+    """Let a stream forget, and ignore, times in ``column`` that trail its newest by ``lateness``, if that is given."""
+    return df.withWatermark(column, lateness) if lateness else df
+
+
 def month_number(date: Column) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(date) * 12 + F.month(date)

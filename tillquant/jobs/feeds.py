@@ -14,7 +14,7 @@ from tillquant.session import use_all_cores
 from tillquant.sources.files import read_jsonl
 from tillquant.sources.messages import encode_events
 from tillquant.sources.storage import checkpointed
-from tillquant.sources.tables import write_table
+from tillquant.sources.tables import write_tables
 from tillquant.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -50,14 +50,14 @@ def quarantine(events: DataFrame, rules: Rules, output: str) -> DataFrame:
 
     Together they hold every event unchanged. A quarantined one also has the names of its ``failed_rules``.
     """
-    write_table(events.where(passes(rules)), f"{output}/clean")
-    failing = events.where(~passes(rules)).withColumn("failed_rules", failed_rules(rules))
-    return write_table(failing, f"{output}/quarantine")
+    good = passes(rules)
+    failing = events.where(~good).withColumn("failed_rules", failed_rules(rules))
+    return write_tables(output, clean=events.where(good), quarantine=failing)["quarantine"]
 
 
 def load_jsonl(spark: SparkSession, source: str, feed: Feed, output: str) -> DataFrame:
     """Load the objects of JSON Lines files into ``events``, which is returned. Other lines go to ``bad_lines``."""
     lines = read_jsonl(spark, source, feed)
     parsed = checkpointed(lines.withColumn("line", F.expr("IF(readable, NULL, line)")))
-    write_table(parsed.where("NOT readable").select("line"), f"{output}/bad_lines")
-    return write_table(parsed.where("readable").select(*feed.columns), f"{output}/events")
+    events, bad_lines = parsed.where("readable").select(*feed.columns), parsed.where("NOT readable").select("line")
+    return write_tables(output, events=events, bad_lines=bad_lines)["events"]

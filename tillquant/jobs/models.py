@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tillquant.model.registry import ModelRegistry
 from tillquant.operators.features import LABEL, USER_FEATURE_SCHEMA, user_features
 from tillquant.operators.metrics import CELLS, binary_metrics, per_class_report, ranking_quality
 from tillquant.operators.split import label_counts, stratified_split
+from tillquant.session import run_together
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.storage import StoragePath, checkpointed
 from tillquant.sources.tables import write_table
@@ -41,10 +43,13 @@ def split_feature_file(
     users = checkpointed(known_users(read_csv(spark, source, USER_FEATURE_SCHEMA)))
     _log_balance("Read", users)
     assigned = checkpointed(stratified_split(users, LABEL, "user_id", test_size, seed))
-    for name in SPLITS:
+
+    def write(name: str) -> None:
         part = assigned.where(assigned["split"] == name).drop("split")
         write_csv(part, f"{output}/{name}")
         _log_balance(f"Wrote to {name}", part)
+
+    run_together(spark, [partial(write, name) for name in SPLITS])
     return assigned
 
 

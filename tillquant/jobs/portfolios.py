@@ -10,7 +10,7 @@ from tillquant.operators import alignment, comovement, mixes, optimise, portfoli
 from tillquant.operators.alignment import History
 from tillquant.operators.optimise import Bounds
 from tillquant.operators.portfolios import CURRENT, PROPOSED
-from tillquant.operators.prices import asset_moments, monthly_returns, unpriced_symbols
+from tillquant.operators.prices import asset_moments, load_prices, monthly_returns, unpriced_symbols
 from tillquant.operators.risk import RiskSettings
 from tillquant.session import run_together
 from tillquant.sources.storage import checkpointed
@@ -21,6 +21,12 @@ log = logging.getLogger(__name__)
 REBALANCED = "rebalanced"
 
 
+def load_held_prices(prices: DataFrame, holdings: DataFrame, output: str, history: History = History()) -> DataFrame:
+    """The prices of all held symbols in the date range. Held symbols without any are written to ``skipped_symbols``."""
+    _report_skipped(prices.where(F.col("trade_date").between(history.start, history.end)), holdings, output)
+    return load_prices(prices, holdings, history.start, history.end)
+
+
 def report_asset_risk(prices: DataFrame, output: str, settings: RiskSettings = RiskSettings()) -> DataFrame:
     """Replace the table ``asset_risk`` in ``output`` with the report per symbol, and return it."""
     returns = checkpointed(monthly_returns(prices))
@@ -59,17 +65,19 @@ def rebalance(
     Args:
         returns: The monthly returns of ``prices``, if they are already stored.
     """
-    if returns is None:
-        returns = checkpointed(monthly_returns(prices))
-    skipped = unpriced_symbols(alignment.usable_prices(prices, history), holdings)
-    log.info("Skipping %d held symbols without prices", write_table(skipped, f"{output}/skipped_symbols").count())
-
-    solved = checkpointed(optimise.best_weights(prices, holdings, history, bounds))
+    solved, monthly, _ = run_together(
+        prices.sparkSession,
+        [
+            lambda: checkpointed(optimise.best_weights(prices, holdings, history, bounds)),
+            lambda: checkpointed(monthly_returns(prices)) if returns is None else returns,
+            lambda: _report_skipped(alignment.usable_prices(prices, history), holdings, output),
+        ],
+    )
     new_holdings = weights_as_holdings(solved, PROPOSED)
     write_table(new_holdings.drop("allocation"), f"{output}/new_weights")
 
     both = holdings.where(F.col("allocation") == CURRENT).select(*new_holdings.columns).union(new_holdings)
-    comparison = solved.join(risk.compare_allocations(both, returns, settings), "portfolio_id", "left").selectExpr(
+    comparison = solved.join(risk.compare_allocations(both, monthly, settings), "portfolio_id", "left").selectExpr(
         "portfolio_id",
         "status",
         "symbols",
@@ -140,3 +148,9 @@ def review(
         .join(turnover, "portfolio_id", "left")
     )
     return write_table(summary, f"{output}/summary")
+
+
+def _report_skipped(prices: DataFrame, holdings: DataFrame, output: str) -> None:
+    path = f"{output}/skipped_symbols"
+    skipped = write_table(unpriced_symbols(prices, holdings), path)
+    log.info("Skipping %d held symbols without prices, listed in %s", skipped.count(), path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -78,7 +79,7 @@ class FeatureEncoding:
     def design_matrix(self, users: DataFrame) -> DataFrame:
         """Per user: the ``label``, the ``features`` and the names of the indicators that are set."""
         active = (
-            F.when(F.col(column).isin(list(levels[1:])), F.concat(F.lit(f"{column}_"), column))
+            F.when(F.array_contains(_text_array(levels[1:]), F.col(column)), F.concat(F.lit(f"{column}_"), column))
             for column, levels in self.levels.items()
         )
         return users.select(
@@ -90,4 +91,9 @@ class FeatureEncoding:
 
 
 def _indicators(value: Column, levels: Sequence[str]) -> Column:
-    return F.transform(F.lit(list(levels)).cast("array<string>"), lambda level: level.eqNullSafe(value).cast("double"))
+    return F.transform(_text_array(levels), lambda level: level.eqNullSafe(value).cast("double"))
+
+
+def _text_array(values: Sequence[str]) -> Column:
+    """The values as one literal, so that the plan does not grow by an expression per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

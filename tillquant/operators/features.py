@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillquant.functions.evaluation import with_evaluated
 from tillquant.functions.rounding import money_mean, money_totals, rounded_ratio
-from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start
+from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start, with_lateness
 from tillquant.operators import value_counts
 
 # The event types that get a count of their own, in column order.
@@ -198,9 +199,13 @@ def daily_referral_funnel(events: DataFrame) -> DataFrame:
     return funnel.withColumns(funnel_ratios())
 
 
-def hourly_funnel(events: DataFrame) -> DataFrame:
+def hourly_funnel(events: DataFrame, lateness: str | None = None) -> DataFrame:
     """The funnel per hour of event time and category, for a table or a stream. Unusable times are left out."""
-    timed = events.withColumn("_instant", parse_instant(F.col("event_time")))
-    hour = window_start(F.col("_instant"), SECONDS_PER_HOUR).alias("hour_start")
-    counts = timed.groupBy(hour, "product_category").agg(*event_counts(("page_view", *FUNNEL_STEPS)))
+    timed = with_evaluated(events, "_instant", parse_instant(F.col("event_time")))
+    hourly = timed.withColumn("hour_start", window_start(F.col("_instant"), SECONDS_PER_HOUR))
+    counts = (
+        with_lateness(hourly, "hour_start", lateness)
+        .groupBy("hour_start", "product_category")
+        .agg(*event_counts(("page_view", *FUNNEL_STEPS)))
+    )
     return counts.where("hour_start IS NOT NULL").withColumn("add_to_cart_ratio", funnel_ratios()["add_to_cart_ratio"])

@@ -33,6 +33,7 @@ def usable_outcomes(outcome_log: DataFrame) -> DataFrame:
     return outcome_log.where("logged_score BETWEEN 0 AND 1 AND outcome IN (0, 1)").select(
         "score_id",
         "model_version",
+        "scored_ts",
         utc_date(F.col("scored_ts")).alias("score_date"),
         F.col("outcome").alias("label"),
         F.col("logged_score").alias("score"),

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.feeds import Feed
-from tillquant.functions.times import MICROS_PER_SECOND, iso_timestamp, utc_date, window_start
+from tillquant.functions.times import MICROS_PER_SECOND, iso_timestamp, utc_date, window_start, with_lateness
 from tillquant.operators.running import running_min, running_sum, with_running
 from tillquant.sources.messages import decode_events
 
 
-def arrival_windows(messages: DataFrame, seconds: int = 5) -> DataFrame:
+def arrival_windows(messages: DataFrame, seconds: int = 5, lateness: str | None = None) -> DataFrame:
     """Per window of broker time, for a table or a stream: its messages, its first arrival and its last message."""
     window_end = window_start(F.col("msg_ts"), seconds) + F.expr(f"INTERVAL {seconds} SECONDS")
-    return messages.groupBy(window_end.alias("window_end")).agg(
+    windowed = with_lateness(messages.withColumn("window_end", window_end), "window_end", lateness)
+    return windowed.groupBy("window_end").agg(
         F.expr("count(*) AS messages"),
         F.expr("min(msg_ts) AS first_ts"),
         F.expr("max_by(msg_value, struct(msg_ts, msg_partition, msg_offset)) AS msg_value"),

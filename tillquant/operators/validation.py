@@ -79,12 +79,12 @@ def check_rules(df: DataFrame, rules: Rules, keys: Sequence[str] = ()) -> DataFr
 
     The result has the keys, ``rule``, ``checked``, ``violations`` and ``passed``. An empty table passes.
     """
-    conditions = {**rules, OVERALL: passes(rules)}
-    met = F.array(*(F.count_if(condition) for condition in conditions.values()))
-    counts = df.groupBy(*keys).agg(F.expr("count(*) AS checked"), met.alias("met"))
-    per_rule = counts.withColumn("rule", F.lit(list(conditions))).selectExpr(
-        *keys, "checked", "inline(arrays_zip(rule, met))"
-    )
+    flags = [f"_met_{number}" for number in range(len(rules))]
+    flagged = df.withColumns(dict(zip(flags, rules.values())))
+    met = ", ".join(f"count_if({condition})" for condition in (*flags, " AND ".join(flags)))
+    counts = flagged.groupBy(*keys).agg(F.expr("count(*) AS checked"), F.expr(f"array({met}) AS met"))
+    named = counts.withColumn("rule", F.lit([*rules, OVERALL]))
+    per_rule = named.selectExpr(*keys, "checked", "inline(arrays_zip(rule, met))")
     return per_rule.selectExpr(*keys, "rule", "checked", "checked - met AS violations", "checked = met AS passed")
 
 

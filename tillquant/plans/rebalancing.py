@@ -1,29 +1,17 @@
 """Queries that lead from daily prices to new portfolio weights."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillquant.jobs import portfolios as jobs
 from tillquant.operators import alignment, comovement, optimise, risk
-from tillquant.operators.alignment import History
-from tillquant.operators.prices import load_prices, monthly_returns, unpriced_symbols
+from tillquant.operators.prices import monthly_returns
 from tillquant.sources.storage import checkpointed, scratch_path
-from tillquant.sources.tables import read_table, write_table
-
-log = logging.getLogger(__name__)
+from tillquant.sources.tables import read_table
 
 
 def load_held_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices of all held symbols over the standard range. Held symbols without any are reported."""
-    prices, holdings = _inputs(spark, data_dir)
-    history = History()
-    in_range = prices.where(F.col("trade_date").between(history.start, history.end))
-    report = scratch_path(spark, "unpriced-symbols")
-    missing = write_table(unpriced_symbols(in_range, holdings), report)
-    log.info("%d held symbols have no prices in the range; they are listed in %s", missing.count(), report)
-    return load_prices(prices, holdings, history.start, history.end)
+    return jobs.load_held_prices(*_inputs(spark, data_dir), scratch_path(spark, "held-prices"))
 
 
 def price_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:

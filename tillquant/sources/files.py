@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillquant.feeds import Feed
+from tillquant.session import use_all_cores
 from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import StoragePath
 
@@ -45,5 +46,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def read_jsonl(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """One row per non-blank line of JSON Lines files: its text in ``line``, ``readable`` and the feed's columns."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    lines = use_all_cores(spark.read.text(path)).select(F.col("value").alias("line"))
     return decode_events(lines.where(F.col("line").rlike(r"\S")), feed, value="line")

@@ -1,11 +1,14 @@
 """Parquet tables: the inputs of a data folder, and the tables that jobs write."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.feeds import SESSIONS, TICKS
+from tillquant.session import run_together
 from tillquant.sources.storage import StoragePath
 
-MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary"
+MESSAGE_SCHEMA = "msg_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary, msg_partition int"
 
 SCHEMAS = {
     "session_events": SESSIONS.schema,
@@ -54,3 +57,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored, so that later steps do not compute it again."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``write_table`` for several independent tables of one folder, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, df, f"{folder}/{name}") for name, df in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))

@@ -89,15 +89,15 @@ class FolderTopic:
     def append(self, messages: DataFrame) -> None:
         """Store ``msg_key``, ``msg_value`` and any header columns under offsets above all earlier ones, with gaps.
 
-        Equal keys share a partition. A partition is a label rather than a file, so nothing is shuffled and a feed with
-        a single key is still written by all tasks.
+        Equal keys share a partition. That is a folder which any task can add a file to, so a feed with a single key is
+        still written in parallel.
         """
         messages.select(
             F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
             (F.monotonically_increasing_id() + self._next_offset(messages.sparkSession)).alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
             "*",
-        ).write.parquet(self.path, mode="append", compression="lz4_raw")
+        ).write.parquet(self.path, mode="append", partitionBy="msg_partition", compression="lz4_raw")
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)

@@ -15,6 +15,7 @@ from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
 _ARCHIVE_BATCH = -1
+_BATCHES_PER_BASE = 50
 _EVENTS_PER_BUCKET = 50_000_000
 _MAX_BUCKETS = 16_384
 
@@ -24,7 +25,8 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
 
     Means, distinct counts and commonest values cannot be updated from their last results. So each batch appends its
     ``UserTallies`` to tables of their own, and the touched users' rows are derived afresh from those. The result is
-    exact, and a batch that is run again replaces its own tallies rather than adding to them.
+    exact, and a batch that is run again replaces its own tallies rather than adding to them. Now and then a batch folds
+    all earlier tallies into its own, so that the cost of a batch does not grow with the number before it.
 
     All tables are bucketed by user. The first run chooses the number of buckets from the size of the archive and
     records it once the archive is in; later runs do not read the archive again.
@@ -50,10 +52,14 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
 
     def handle(events: DataFrame, batch_id: int) -> None:
         with cached(events):
-            absorb(UserTallies.of(events), batch_id)
-            users = with_user_key(events).select(*USER_KEY)
-            parts = logs[0].parts_of(users)
-            touched = (log.before(batch_id + 1, parts).join(users.distinct(), USER_KEY, "left_semi") for log in logs)
+            users = with_user_key(events).select(*USER_KEY).distinct()
+            parts = logs[0].parts_of(with_user_key(events))
+            tallies, base = UserTallies.of(events), _latest_base(batch_id)
+            if base == batch_id:
+                earlier = (log.batches(_latest_base(batch_id - 1), batch_id - 1) for log in logs)
+                tallies = UserTallies(*(old.unionByName(new) for old, new in zip(earlier, tallies))).merged()
+            absorb(tallies, batch_id)
+            touched = (log.batches(base, batch_id, parts).join(users, USER_KEY, "left_semi") for log in logs)
             table.upsert(UserTallies(*touched).merged().features(), batch_id)
 
     if not started:
@@ -61,3 +67,8 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
         table.upsert(UserTallies(*(log.read() for log in logs)).features(), _ARCHIVE_BATCH)
         record.write_text(str(buckets))
     return target.each_batch(decode_events(messages, SESSIONS).select(*SESSIONS.columns), handle, table.read)
+
+
+def _latest_base(batch_id: int) -> int:
+    """The last batch up to this one whose tallies cover all events before it as well."""
+    return batch_id - (batch_id - _ARCHIVE_BATCH) % _BATCHES_PER_BASE

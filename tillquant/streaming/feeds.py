@@ -1,14 +1,14 @@
 """Streaming jobs on the shop and tick topics.
 
-None of them uses a watermark, so a message counts however late it comes and state is never expired. It is kept on disk:
-one small row per window of time for the aggregates, and one per distinct event for ``land_once``.
+Unless the target sets a ``lateness``, a message counts however late it comes. State is kept on disk: one small row per
+window of time for the aggregates, and one per distinct event for ``land_once``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.feeds import SESSIONS, TICKS, Feed
-from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start
+from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start, with_lateness
 from tillquant.operators.features import hourly_funnel
 from tillquant.operators.throughput import arrival_windows, throughput_report
 from tillquant.operators.ticks import QUOTE_KEYS, latest_quotes, with_real_time
@@ -34,8 +34,8 @@ def land_once(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJo
     # An unreadable message keeps its position, which tells it apart from all others.
     unreadable = f"IF(readable, NULL, struct({', '.join(messages.columns)})) AS unreadable"
     rows = decode_events(messages, feed).selectExpr(*feed.columns, unreadable)
-    event_day = utc_date(parse_instant(F.col("event_time")))
-    events = AppendTable(spark, target.path("events"), rows.drop("unreadable").schema, event_day)
+    instant = parse_instant(F.col("event_time"))
+    events = AppendTable(spark, target.path("events"), rows.drop("unreadable").schema, utc_date(instant))
     quarantine = AppendTable(spark, target.path("quarantine"), messages.schema, utc_date(F.col("msg_ts")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -43,19 +43,21 @@ def land_once(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJo
             events.append(batch.where("unreadable IS NULL"), batch_id)
             quarantine.append(batch.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id)
 
-    return target.each_batch(first_sightings(rows), handle, events.read)
+    timed = with_lateness(rows.withColumn("instant", instant), "instant", target.lateness)
+    return target.each_batch(first_sightings(timed), handle, events.read)
 
 
 def watch_rules(messages: DataFrame, feed: Feed, rules: Rules, target: StreamTarget) -> StreamJob:
     """Keep ``rule_counts`` current: violations and a verdict for each rule and hour of broker time."""
     hourly = decode_events(messages, feed).withColumn("hour_start", window_start(F.col("msg_ts"), SECONDS_PER_HOUR))
-    verdicts = check_rules(hourly, rules, ["hour_start"])
+    verdicts = check_rules(with_lateness(hourly, "hour_start", target.lateness), rules, ["hour_start"])
     return target.upsert(verdicts, "rule_counts", ["hour_start", "rule"], utc_date(F.col("hour_start")))
 
 
 def watch_funnel(messages: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep ``hourly_funnel`` current: views, searches, carts and purchases per category and hour of event time."""
-    funnel = hourly_funnel(decode_events(messages, SESSIONS.only("event_time", "event_type", "product_category")))
+    events = decode_events(messages, SESSIONS.only("event_time", "event_type", "product_category"))
+    funnel = hourly_funnel(events, target.lateness)
     return target.upsert(funnel, "hourly_funnel", ["hour_start", "product_category"], utc_date(F.col("hour_start")))
 
 
@@ -64,7 +66,8 @@ def watch_throughput(messages: DataFrame, feed: Feed, target: StreamTarget, seco
 
     A late message changes the running totals of all later windows, so those are derived when the table is read.
     """
-    job = target.upsert(arrival_windows(messages, seconds), "arrivals", ["window_end"], utc_date(F.col("window_end")))
+    windows = arrival_windows(messages, seconds, target.lateness)
+    job = target.upsert(windows, "arrivals", ["window_end"], utc_date(F.col("window_end")))
     return StreamJob(job.query, lambda: throughput_report(job.read(), feed))
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillquant.functions.times import with_lateness
 from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import PurchaseModel
 from tillquant.operators.metrics import confusion_matrix, sum_confusion_matrices, usable_outcomes
 from tillquant.session import use_all_cores
 from tillquant.streaming.duplicates import first_sightings
 from tillquant.streaming.runner import StreamJob, StreamTarget
-from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
+from tillquant.streaming.sinks import AppendTable, KeyedTable
 
 _REPLY_SCHEMA = "call_id bigint, status string, input_count int, predictions array<int>, probabilities array<double>"
 
@@ -31,15 +32,15 @@ def track_accuracy(outcome_log: DataFrame, target: StreamTarget) -> StreamJob:
     Each batch appends the counts of its new scores to ``batch_counts``, and the days that it touches are summed again.
     """
     spark, keys, day = outcome_log.sparkSession, ["model_version", "score_date"], F.col("score_date")
-    outcomes = usable_outcomes(outcome_log)
+    outcomes = with_lateness(usable_outcomes(outcome_log), "scored_ts", target.lateness)
     schema, month = confusion_matrix(outcomes, keys).schema, F.trunc(day, "month")
     counts = AppendTable(spark, target.path("batch_counts"), schema, month)
     metrics = KeyedTable(spark, target.path("daily_metrics"), schema, month, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(confusion_matrix(batch, keys)) as added:
-            counts.append(added, batch_id)
-            touched = counts.read(counts.parts_of(added)).join(added, keys, "left_semi")
-            metrics.upsert(sum_confusion_matrices(touched, keys), batch_id)
+        counts.append(confusion_matrix(batch, keys), batch_id)
+        added = counts.batches(batch_id, batch_id)
+        touched = counts.read(counts.parts_of(added)).join(added, keys, "left_semi")
+        metrics.upsert(sum_confusion_matrices(touched, keys), batch_id)
 
     return target.each_batch(first_sightings(outcomes), handle, metrics.read)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.functions.times import SECONDS_PER_HOUR, window_number
+from tillquant.functions.times import SECONDS_PER_HOUR, window_number, with_lateness
 from tillquant.operators.quota import CALLER_WINDOW, Quota, decide, window_usage, with_windows
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, cached
@@ -26,7 +26,8 @@ def enforce_quota(requests: DataFrame, target: StreamTarget, quota: Quota = Quot
         hours = decisions.parts_of(batch)
         if not hours:
             return None
-        granted = decisions.before(batch_id, hours).where("allowed")
+        # What a failed attempt at this very batch wrote must not count.
+        granted = decisions.batches(0, batch_id - 1, hours).where("allowed")
         return granted.groupBy(*CALLER_WINDOW).agg(F.expr("count(*) AS used"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +39,8 @@ def enforce_quota(requests: DataFrame, target: StreamTarget, quota: Quota = Quot
 
 def track_usage(requests: DataFrame, target: StreamTarget, quota: Quota = Quota()) -> StreamJob:
     """Keep ``quota_usage`` current: requests, quota used and denials per caller and window."""
-    usage = window_usage(with_windows(requests, quota), CALLER_WINDOW, quota)
+    windowed = with_lateness(with_windows(requests, quota), "window_start", target.lateness)
+    usage = window_usage(windowed, CALLER_WINDOW, quota)
     return target.upsert(usage, "quota_usage", CALLER_WINDOW, _window_hour())
 
 

@@ -37,14 +37,19 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """Where a job keeps its tables and checkpoint, and how often it runs.
-
-    With an ``interval`` such as ``"30 seconds"`` it runs until it is stopped. Without one it works through what has
-    arrived since its last run and then stops.
+    """Where a job writes, how often it runs, and how long it remembers.
+
+    Attributes:
+        folder: Holds the job's tables and checkpoint. A job that is started on it again resumes.
+        interval: With one such as ``"30 seconds"`` the job runs until it is stopped. Without one it works through what
+            has arrived since its last run and then stops.
+        lateness: With one such as ``"3 days"``, a job that keeps state expires it after that long and drops rows that
+            come later still. Without one every row counts, and state grows with the job's age.
     """
 
     folder: str
     interval: str | None = None
+    lateness: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"

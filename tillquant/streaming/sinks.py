@@ -47,7 +47,7 @@ class _PartitionedTable:
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions."""
-        return self._scan(self._stored_parts() if parts is None else parts).select(*self.schema.names)
+        return self._scan(parts).selectExpr(*self.schema.names)
 
     def _part(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("none")).alias("part")
@@ -56,7 +56,8 @@ class _PartitionedTable:
         names = StoragePath(self.spark, self.path).names()
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[str] | None) -> DataFrame:
+        parts = self._stored_parts() if parts is None else parts
         schema = StructType(list(self.schema.fields)).add("part", "string").add("batch", "long")
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -76,11 +77,11 @@ class AppendTable(_PartitionedTable):
     """A table to which each batch adds folders of its own, which it replaces when it is run again."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._replace_folders(rows.select(*self.schema.names, F.lit(batch_id).alias("batch")), "batch")
+        self._replace_folders(rows.selectExpr(*self.schema.names, f"{batch_id} AS batch"), "batch")
 
-    def before(self, batch_id: int, parts: Sequence[str]) -> DataFrame:
-        """What earlier batches wrote to these partitions. A failed attempt at this batch is not among it."""
-        return self._scan(parts).where(F.col("batch") < batch_id).select(*self.schema.names)
+    def batches(self, first: int, last: int, parts: Sequence[str] | None = None) -> DataFrame:
+        """What the batches from ``first`` to ``last`` wrote to the whole table, or to the given partitions."""
+        return self._scan(parts).where(f"batch BETWEEN {first} AND {last}").selectExpr(*self.schema.names)
 
 
 @dataclass(frozen=True, eq=False)
