@@ -32,6 +32,11 @@ def test_the_check_ends_with_a_failure_status_only_for_a_broken_feed(run, odd_ro
     assert "FAIL quantity" in caplog.text and "FAIL all" in caplog.text
 
 
+def test_a_missing_table_is_an_error_rather_than_a_failed_check(run, caplog):
+    assert run("check tick --data {out}/nowhere") == 2
+    assert "Path does not exist" in caplog.text
+
+
 def test_from_generated_events_to_predictions(run, written, caplog):
     score = "score --data {data} --registry {out}/models --model shop --output {out}"
     assert run(score) == 2 and "has no versions" in caplog.text

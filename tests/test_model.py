@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, duck, records
@@ -113,6 +114,15 @@ def test_the_registry_orders_versions_as_numbers_and_keeps_old_ones(spark, users
         ModelRegistry(spark, str(tmp_path), "../elsewhere")
 
 
+def test_of_two_runs_that_race_for_a_version_the_second_fails(spark, model, tmp_path, monkeypatch):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.register(model, {"run": "first"})
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="already exists"):
+        patch.setattr(registry, "versions", list)
+        registry.register(model, {"run": "second"})
+    assert registry.load().metrics == {"run": "first"}
+
+
 def test_the_stored_evaluation_describes_the_test_users(spark, users, tmp_path):
     train, test = users.where("hash(user_id) % 4 != 0"), users.where("hash(user_id) % 4 = 0")
     test = test.withColumn("primary_os", F.lit("only in test"))

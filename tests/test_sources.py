@@ -177,7 +177,7 @@ def test_a_single_csv_file_replaces_the_last_one_and_leaves_nothing_else(spark,
     for rows in (0, 50, 3):
         write_csv(spark.range(rows).selectExpr("id", "id / 2 AS half"), str(target), single_file=True)
         assert len(target.read_text().splitlines()) == rows + 1
-    assert [name for name in os.listdir(tmp_path) if not name.endswith(".crc")] == ["users.csv"]
+    assert os.listdir(tmp_path) == ["users.csv"]
     assert read_csv(spark, str(target)).dtypes == [("id", "int"), ("half", "double")]
 
 

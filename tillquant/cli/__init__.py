@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillquant.cli import feeds, models, portfolios, queries, quotas
@@ -30,6 +31,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except (DeliveryError, ModelNotFoundError, ValueError) as error:
+    except (AnalysisException, DeliveryError, ModelNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2

@@ -67,6 +67,8 @@ class StoragePath:
         rename = self._api.Options.Rename
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
+        # Otherwise Hadoop's hidden checksum moves along with a local file, and rejects it once someone has edited it.
+        self._settings.set("fs.AbstractFileSystem.file.impl", "org.apache.hadoop.fs.local.RawLocalFs")
         context = self._api.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path, target._path, options)
 
