@@ -5,6 +5,7 @@ from tests.odd_tables import DOMAINS, session_event
 from tests.support import assert_same_rows, by_key
 from tillquant.feeds import SESSIONS
 from tillquant.jobs.features import clean_user_features, export_topic_features
+from tillquant.operators import value_counts
 from tillquant.operators.features import USER_FEATURE_TYPES, user_features
 from tillquant.operators.validation import session_rules
 from tillquant.sources.tables import read_table, table_path
@@ -38,6 +39,12 @@ def test_commonest_value_counts_null_but_prefers_the_lowest_text(spark):
     assert primary == {"tie": "Z", "silent": None, "wide": "Ｏ", None: None}
 
 
+def test_value_counts_work_for_a_field_without_usual_values(spark):
+    rows = spark.createDataFrame([(1, tag) for tag in ("b", "b", "a", "a", "c", None)], "key int, tag string")
+    rare = value_counts.summarise_rare(value_counts.rare_counts(rows, ["key"], ["tag"]), ["key"], ["tag"])
+    assert tuple(rare.select(value_counts.commonest("tag"), value_counts.distinct_count("tag")).first()) == ("a", 3)
+
+
 def test_membership_needs_half_of_all_events(spark):
     flags = {"half": [True, False], "outvoted": [True, None, None], "unknown": [None]}
     members = {user: row["is_member"] for user, row in features_of(spark, "is_member", flags).items()}

@@ -87,11 +87,12 @@ def test_statuses_of_hand_made_problems(spark):
         (2, None, list("abcd"), [-0.1, -0.1, -0.1, 0.2], identity),
         (3, None, list("abcd"), [0.0] * 4, [0.0] * 16),
         (4, None, None, None, None),
+        (5, None, list("ab"), [0.1, 0.2], [1.0, 0.0, 0.0, 1.0]),
     ]
     schema = """portfolio_id long, as_of date, symbols array<string>, expected_returns array<double>,
                 covariance array<double>"""
     solved = by_key(optimise.max_sharpe(spark.createDataFrame(rows, schema)), "portfolio_id")
-    assert [solved[number]["status"] for number in (1, 2, 3, 4)] == ["ok", "no_gain", "no_gain", "infeasible"]
+    assert [solved[row[0]]["status"] for row in rows] == ["ok", "no_gain", "no_gain", "infeasible", "infeasible"]
     assert solved[1]["weights"] == pytest.approx([0.3, 0.3, 0.3, 0.1])
 
 

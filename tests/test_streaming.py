@@ -18,7 +18,7 @@ from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.operators.validation import session_rules, tick_rules
 from tillquant.plans import evaluation_sql, feeds_sql, quotas_sql, shoppers, shoppers_sql
 from tillquant.sources.storage import checkpointed
-from tillquant.sources.tables import SCHEMAS, read_table, stream_parquet
+from tillquant.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from tillquant.streaming import feeds, models, quota
 from tillquant.streaming.features import maintain_user_features
 from tillquant.streaming.runner import StreamTarget
@@ -101,6 +101,12 @@ def test_features_stay_exact_across_buckets_and_folding(spark, replay, odd_dir,
     assert_same_rows(table, duck(odd_dir, shoppers_sql.STREAM_FEATURE_UPSERT))
 
 
+def test_features_can_start_from_an_empty_archive(spark, odd_dir, empty_dir, tmp_path):
+    archive, messages = read_table(spark, empty_dir, "session_events"), stream_table(spark, odd_dir, "session_messages")
+    table = maintain_user_features(archive, messages, StreamTarget(str(tmp_path))).result()
+    assert_same_rows(table, duck(odd_dir, shoppers_sql.TOPIC_FEATURE_EXPORT))
+
+
 def test_each_event_lands_once_and_each_unreadable_message_is_kept(spark, replay, odd_dir, tmp_path):
     events = replay("session_messages", lambda stream, target: feeds.land_once(stream, SESSIONS, target))
     assert_same_rows(events, duck(odd_dir, feeds_sql.STREAM_DROP_REDELIVERIES))

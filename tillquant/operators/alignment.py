@@ -109,7 +109,7 @@ def price_coverage(prices: DataFrame, holdings: DataFrame, history: History = Hi
         .agg(F.expr("sort_array(collect_set(skipped)) AS skipped_symbols"))
     )
     spans = portfolio_calendars(prices, holdings, history).selectExpr(
-        "portfolio_id", "members", "any_dates", "BIGINT(size(days)) AS common_dates", "array_max(days) AS last_day"
+        "portfolio_id", "members", "any_dates", "common_dates", "array_max(days) AS last_day"
     )
     return skipped.join(spans, "portfolio_id", "left").selectExpr(
         "portfolio_id",

@@ -79,7 +79,8 @@ def symmetric_frontier(problems: DataFrame, points: int = 100, bounds: Bounds =
 
 def feasible_frontier(problems: DataFrame, points: int = 100, bounds: Bounds = Bounds()) -> DataFrame:
     """``min_variance`` at evenly spaced targets from the lowest to the highest return that the bounds allow."""
-    ranged = problems.where("covariance IS NOT NULL").withColumns(
+    solvable = _within(problems, bounds).where("covariance IS NOT NULL")
+    ranged = solvable.withColumns(
         {"_lowest": _extreme_return(bounds, lowest=True), "_highest": _extreme_return(bounds, lowest=False)}
     )
     targets = _evenly_spaced(F.col("_lowest"), F.col("_highest"), points)
@@ -97,7 +98,9 @@ def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     def solve(expected, covariance):
         return mean_variance.best_ratio_weights(expected, covariance, low, high)[:, None]
 
-    solved = problems.withColumn("solution", _solver_udf(solve)("expected_returns", "covariance")).withColumns(
+    solution = _solver_udf(solve)("expected_returns", "covariance")
+    solved = _within(problems, bounds).withColumn("solution", solution)
+    measured = solved.withColumns(
         {
             "weights": F.col("solution.weights"),
             "portfolio_return": dot(F.col("solution.weights"), F.col("expected_returns")),
@@ -108,7 +111,7 @@ def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
                      WHEN risk IS NULL THEN 'unsolved'
                      WHEN portfolio_return > 0 AND risk > 0 THEN 'ok'
                      ELSE 'no_gain' END"""
-    return solved.withColumn("status", F.expr(status)).selectExpr(
+    return measured.withColumn("status", F.expr(status)).selectExpr(
         "portfolio_id",
         "as_of",
         "status",
@@ -134,7 +137,10 @@ def _problems(
     bounds: Bounds,
     summaries: Mapping[str, str],
 ) -> DataFrame:
-    """One problem for each last day of a month in ``calendars`` that has enough days before it."""
+    """One problem for each last day of a month in ``calendars`` that has enough days before it.
+
+    A portfolio's returns are gathered once. ``ends`` has each such day's index among them, and ``dates`` its date.
+    """
 
     def month(index: str) -> str:
         return f"last_day(date_from_unix_date(get(days, {index} + {history.lag})))"
@@ -167,6 +173,11 @@ def _problems(
     )
 
 
+def _within(problems: DataFrame, bounds: Bounds) -> DataFrame:
+    """Mark, by a null covariance, the problems that were built for other bounds and cannot meet these."""
+    return problems.withColumn("covariance", F.when(bounds.admit(F.size("expected_returns")), F.col("covariance")))
+
+
 def _least_risk(problems: DataFrame, targets: Column, bounds: Bounds) -> DataFrame:
     low, high = bounds.low, bounds.high
 
@@ -174,7 +185,8 @@ def _least_risk(problems: DataFrame, targets: Column, bounds: Bounds) -> DataFra
         return mean_variance.least_risk_weights(expected, covariance, wanted, low, high)
 
     points = (
-        problems.withColumn("targets", targets)
+        _within(problems, bounds)
+        .withColumn("targets", targets)
         .withColumn("solution", _solver_udf(solve)("expected_returns", "covariance", "targets"))
         .selectExpr("*", "posexplode_outer(targets) AS (point, target_return)")
         .withColumn("risk", F.expr("nanvl(solution.risks[point], NULL)"))

@@ -21,8 +21,6 @@ from tillquant.operators.validation import Domains
 MEMBER_PCT = 40
 VOLUME_RANGE = (120, 65_000)
 
-_MAX_TOPIC_PARTITIONS = 10_000
-
 
 @dataclass(frozen=True)
 class Choice:
@@ -72,7 +70,7 @@ def even_slots(spark: SparkSession, count: int, start: datetime, per_second: flo
 
 def traffic_slots(messages: DataFrame) -> DataFrame:
     """One slot per message of a real topic, so that a load test has its bursts and lulls but none of its content."""
-    return messages.selectExpr(f"msg_offset * {_MAX_TOPIC_PARTITIONS} + msg_partition AS id", "msg_ts AS ts")
+    return messages.selectExpr("shiftrightunsigned(xxhash64(msg_partition, msg_offset), 1) AS id", "msg_ts AS ts")
 
 
 def synthesize(slots: DataFrame, blueprint: Blueprint, seed: int = 42) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Exact commonest values and distinct counts per key, for the text fields of shop events.
+"""Exact commonest values and distinct counts of text fields, per key.
 
 One row per key and value would multiply the rows to shuffle, and one map per key could grow without bound. But nearly
 all events use a handful of values. Those get a counter each in the key's own row, and only the rare ones are counted in
 rows of their own. Results do not depend on which values are listed as usual; only the speed does.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def usual_counts(fields: Sequence[str]) -> list[Column]:
 
 def rare_counts(events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """How often each key gave each other value, null included: the keys, ``field``, ``value`` and ``events``."""
-    is_rare = {field: f"({field} IN ({', '.join(map(repr, USUAL_VALUES[field]))})) IS NOT TRUE" for field in fields}
+    is_rare = {field: f"({field} IN ({_sql_list(map(repr, _counters(field)))})) IS NOT TRUE" for field in fields}
     cells = ", ".join(f"'{field}', {field}, {test}" for field, test in is_rare.items())
     values = events.where(" OR ".join(is_rare.values())).selectExpr(
         *keys, f"stack({len(fields)}, {cells}) AS (field, value, is_rare)"
@@ -54,14 +54,18 @@ def summarise_rare(counts: DataFrame, keys: Sequence[str], fields: Sequence[str]
 def commonest(field: str) -> Column:
     """From the joined counts, the key's commonest value. Null competes too; a tie goes to the lowest text."""
     usual = (_STANDING.format(count=counter, value=repr(value)) for value, counter in _counters(field).items())
-    return F.expr(f"least(best_rare_{field}, {', '.join(usual)}).value")
+    return F.expr(f"least(best_rare_{field}, {_sql_list(usual)}).value")
 
 
 def distinct_count(field: str) -> Column:
     """From the joined counts, the key's number of distinct non-null values."""
     usual = (f"least({counter}, 1)" for counter in _counters(field).values())
-    return F.expr(f"zeroifnull(distinct_rare_{field}) + {' + '.join(usual)}")
+    return F.expr(" + ".join([f"zeroifnull(distinct_rare_{field})", *usual]))
 
 
 def _counters(field: str) -> dict[str, str]:
-    return {value: f"{field}_{number}" for number, value in enumerate(USUAL_VALUES[field])}
+    return {value: f"{field}_{number}" for number, value in enumerate(USUAL_VALUES.get(field, ()))}
+
+
+def _sql_list(items: Iterable[str]) -> str:
+    return ", ".join(items) or "NULL"

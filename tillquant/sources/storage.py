@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -12,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillquant.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -101,7 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="tillquant-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -33,8 +33,8 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
     """
     spark = archive.sparkSession
     record = StoragePath(spark, target.path("buckets"))
-    started = record.exists()
-    buckets = int(record.read_text()) if started else min(archive.count() // _EVENTS_PER_BUCKET + 1, _MAX_BUCKETS)
+    recorded = record.read_text() if record.exists() else ""
+    buckets = int(recorded) if recorded else min(archive.count() // _EVENTS_PER_BUCKET + 1, _MAX_BUCKETS)
 
     def bucket(user: str) -> Column:
         return F.expr(f"pmod(xxhash64({user}), {buckets})")
@@ -52,17 +52,18 @@ def maintain_user_features(archive: DataFrame, messages: DataFrame, target: Stre
 
     def handle(events: DataFrame, batch_id: int) -> None:
         with cached(events):
-            users = with_user_key(events).select(*USER_KEY).distinct()
-            parts = logs[0].parts_of(with_user_key(events))
             tallies, base = UserTallies.of(events), _latest_base(batch_id)
             if base == batch_id:
                 earlier = (log.batches(_latest_base(batch_id - 1), batch_id - 1) for log in logs)
                 tallies = UserTallies(*(old.unionByName(new) for old, new in zip(earlier, tallies))).merged()
             absorb(tallies, batch_id)
+
+            keyed = with_user_key(events)
+            users, parts = keyed.select(*USER_KEY).distinct(), logs[0].parts_of(keyed)
             touched = (log.batches(base, batch_id, parts).join(users, USER_KEY, "left_semi") for log in logs)
             table.upsert(UserTallies(*touched).merged().features(), batch_id)
 
-    if not started:
+    if not recorded:
         absorb(archived, _ARCHIVE_BATCH)
         table.upsert(UserTallies(*(log.read() for log in logs)).features(), _ARCHIVE_BATCH)
         record.write_text(str(buckets))
