@@ -54,6 +54,19 @@ def test_from_generated_events_to_predictions(run, written, caplog):
     assert run(f"{score} --version 2") == 2
 
 
+def test_one_command_trains_registers_and_scores_the_topic(run, written, tmp_path):
+    topic = "--topic {data}/session_messages.parquet"
+    assert run("score-topic --data {data} --registry {out}/models --trees 2 --depth 2 --output {out} " + topic) == 0
+    assert (tmp_path / "models" / "purchase" / "1" / "model.json").exists()
+    assert written("user_scores").where("probability IS NULL").isEmpty() and not written("user_scores").isEmpty()
+
+
+def test_json_lines_are_loaded(run, written, tmp_path):
+    (tmp_path / "ticks.jsonl").write_bytes(odd_tables.as_json(odd_tables.gold_tick()))
+    assert run("load-jsonl tick --source {out}/ticks.jsonl --output {out}") == 0
+    assert written("events").first().asDict() == odd_tables.gold_tick()
+
+
 def test_rebalancing_takes_its_range_and_bounds_from_the_options(run, written):
     assert run("rebalance --data {data} --output {out} --end 2024-03-31 --min-weight 0.1 --max-weight 0.6") == 0
     assert all(0.1 <= row.weight <= 0.6 for row in written("new_weights").collect())

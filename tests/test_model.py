@@ -76,6 +76,15 @@ def test_encoding_drops_the_first_level_and_fills_absent_columns(spark):
     assert features == [[1, 0, 0, 1, 0], [2, 0, 0, 0, 0], [None, 0, 0, 0, 0], [4, 0, 0, 0, 0]]
 
 
+def test_the_stored_names_label_the_columns_of_the_design_matrix(users, tmp_path):
+    rows = records(jobs.export_design_matrix(users, str(tmp_path)))
+    names = json.loads((tmp_path / "feature_names.json").read_text())
+    assert tuple(names[:22]) == NUMERIC_FEATURES
+    for row in rows:
+        indicators = zip(names[22:], row["features"][22:], strict=True)
+        assert [name for name, value in indicators if value] == row["active_indicators"]
+
+
 def test_the_purchase_count_never_reaches_the_model(users, model):
     assert len(NUMERIC_FEATURES) == 22
     blind = users.drop("purchase_count", "did_purchase")

@@ -39,6 +39,7 @@ class Feed:
         return replace(self, types={column: self.types[column] for column in columns})
 
 
+# What shoppers do on the site, one event per action.
 SESSIONS = Feed(
     name="session",
     archive="session_events",
@@ -70,6 +71,7 @@ SESSIONS = Feed(
     },
 )
 
+# Gold quotes from several markets, in dollars per ounce.
 TICKS = Feed(
     name="tick",
     archive="gold_ticks",

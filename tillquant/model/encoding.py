@@ -53,6 +53,7 @@ class FeatureEncoding:
 
     @classmethod
     def fit(cls, users: DataFrame) -> FeatureEncoding:
+        """The encoding with the levels that these users have, sorted by code point."""
         present = category_levels(users).where("level IS NOT NULL").distinct()
         found = collect_bounded(present, MAX_LEVELS, "category levels")
         levels = {name: sorted(row.level for row in found if row.feature == name) for name in CATEGORICAL_FEATURES}

@@ -107,6 +107,7 @@ class UserTallies(NamedTuple):
 
     @classmethod
     def of(cls, events: DataFrame) -> UserTallies:
+        """Tally a table of shop events."""
         keyed = with_user_key(events)
         totals = keyed.groupBy(*USER_KEY).agg(
             *event_counts(EVENT_TYPES),

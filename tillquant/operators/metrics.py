@@ -14,6 +14,8 @@ from tillquant.functions.times import utc_date
 from tillquant.operators.running import running_sum, with_running
 
 THRESHOLD = 0.5
+
+# What reports call the labels 0 and 1.
 CLASS_NAMES = ("No Purchase", "Purchase")
 
 # The cells of the confusion matrix, as label and prediction.

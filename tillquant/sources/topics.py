@@ -33,6 +33,9 @@ class KafkaTopic:
     end: str = "latest"
     messages_per_batch: int | None = None
 
+    def __str__(self) -> str:
+        return f"{self.name} at {self.brokers}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages between the start and end offsets."""
         return self._load(spark, spark.read, endingOffsets=self.end)
@@ -78,6 +81,9 @@ class FolderTopic:
     partitions: int = 3
     files_per_batch: int | None = None
 
+    def __str__(self) -> str:
+        return self.path
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
         return use_all_cores(self._scan(spark))

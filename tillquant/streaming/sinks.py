@@ -32,6 +32,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True, eq=False)
 class _PartitionedTable:
+    """A table at ``path`` whose rows lie in the folder that the expression ``partition`` gives them."""
+
     spark: SparkSession
     path: str
     schema: StructType
@@ -77,6 +79,7 @@ class AppendTable(_PartitionedTable):
     """A table to which each batch adds folders of its own, which it replaces when it is run again."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of these rows as the given batch."""
         self._replace_folders(rows.selectExpr(*self.schema.names, f"{batch_id} AS batch"), "batch")
 
     def batches(self, first: int, last: int, parts: Sequence[str] | None = None) -> DataFrame:
