@@ -125,6 +125,29 @@ def test_older_ticks_never_replace_newer_ones(spark, replay, odd_dir, tmp_path):
     assert all(row["reasons"] for row in rejected.values())
 
 
+@pytest.mark.parametrize(
+    "table, start, sql",
+    [
+        pytest.param("api_requests", quota.track_usage, quotas_sql.STREAM_QUOTA_USAGE, id="usage"),
+        pytest.param(
+            "session_messages",
+            lambda stream, target: feeds.land_once(stream, SESSIONS, target),
+            feeds_sql.STREAM_DROP_REDELIVERIES,
+            id="land_once",
+        ),
+        pytest.param(
+            "tick_messages",
+            lambda stream, target: feeds.track_quotes(stream, tick_rules(DOMAINS["tick"]), target),
+            feeds_sql.STREAM_LATEST_QUOTES,
+            id="quotes",
+        ),
+    ],
+)
+def test_a_batch_whose_cache_is_lost_is_computed_again_alike(spark, replay, odd_dir, monkeypatch, table, start, sql):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df: df)
+    assert_same_rows(replay(table, start), duck(odd_dir, sql))
+
+
 def test_requests_in_time_order_get_the_batch_verdicts(replay, odd_dir):
     decisions = replay("api_requests", quota.enforce_quota, order=lambda row: (row[2], row[0]))
     assert_same_rows(decisions, duck(odd_dir, quotas_sql.RATE_LIMIT_PER_CALLER))
