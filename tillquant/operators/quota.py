@@ -62,8 +62,10 @@ def with_lingering_windows(requests: DataFrame, quota: Quota = Quota()) -> DataF
         block=floor_div(F.col("slot"), _WINDOWS_PER_BLOCK),
     )
     after_opened = anchored.where("(slot - last_certain) % 2 = 0").selectExpr("slot + 1 AS slot", "true AS lingers")
-    charged = join_salted(slotted, after_opened, ["slot"], spread_by=["request_id"], how="left")
-    start = f"timestamp_seconds(IF(on_edge AND lingers, slot - 1, slot) * {length}) AS window_start"
+    # Only requests in a slot's first second can go elsewhere, so the others bypass the join.
+    edges = join_salted(slotted.where("on_edge"), after_opened, ["slot"], spread_by=["request_id"], how="left")
+    charged = edges.unionByName(slotted.where("NOT on_edge"), allowMissingColumns=True)
+    start = f"timestamp_seconds(IF(lingers, slot - 1, slot) * {length}) AS window_start"
     return charged.select(*requests.columns, F.expr(start))
 
 
