@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
@@ -24,19 +23,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change some settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def write_rows(path: str, table: str, rows: list) -> None:
     """Write dicts or tuples as a Parquet file with the schema of the named table."""
     fields = (field.split() for field in SCHEMAS[table].split(", "))

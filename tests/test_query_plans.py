@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import session_settings
 from tillquant.plans import evaluation, feeds, quotas, rebalancing, returns, shoppers
+from tillquant.session import session_settings
 
 
 @pytest.fixture

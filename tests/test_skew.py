@@ -4,9 +4,10 @@ from itertools import accumulate, combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 from tillquant.operators import skew
 from tillquant.operators.running import running_max, running_sum, with_running
+from tillquant.session import session_settings
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 TILE_SIZE = 128
+MAX_BROADCAST_ROWS = 200_000
 
 _EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
 
@@ -21,6 +22,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it has few. Otherwise joins shuffle it."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Partition rows over the whole cluster ahead of a step that does much work for each of them.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillquant.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "tillquant.scratch"
 
 
 class StoragePath:
@@ -111,8 +112,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the innermost ``scratch_scope`` ends, if there is one."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of a block into a new folder, and remove that folder when the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with StoragePath(spark, _scratch_folder(spark)).temporary_folder() as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.feeds import SESSIONS, TICKS
-from tillquant.session import run_together
-from tillquant.sources.storage import StoragePath
+from tillquant.session import run_together, session_settings
+from tillquant.sources.storage import StoragePath, scratch_path
 
 MESSAGE_SCHEMA = "msg_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary, msg_partition int"
 
@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
 }
 
+# Small row groups let the next step split a scratch file among tasks, and keep the buffers of writers small.
+_SCRATCH_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: ``<name>.parquet``, which is one file or a folder of files."""
@@ -59,6 +62,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute a step of a long job once and keep it as a scratch table, where it survives the loss of executors.
+
+    The shuffle files of the step are released at once, so the job needs disk for its largest step and not for all.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """``write_table`` for several independent tables of one folder, side by side."""
     spark = next(iter(tables.values())).sparkSession
