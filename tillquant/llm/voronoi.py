@@ -55,7 +55,8 @@ class MetricSpace:
         the triangle inequality, a visitor can only be linked to it if that pivot is at most two radii further away than
         the visitor's own nearest, and for the inner part at most two radii away in all.
 
-        Returns the parts by the pivot's number and whether they are inner, and the links to pivots as two rows.
+        Returns the parts by the pivot's number and whether they are inner, and the links to pivots as two rows. Parts
+        that lack a side are included, as another task's share of the region may supply it.
         """
         members = np.union1d(*region)
         to_pivots = self.distances(members, pivots)
@@ -72,7 +73,7 @@ class MetricSpace:
             for inner, window in windows.items()
         }
         linked, pivot = np.nonzero(to_pivots <= self.radius)
-        return {name: part for name, part in parts.items() if part.pairs}, np.stack([members[linked], pivots[pivot]])
+        return parts, np.stack([members[linked], pivots[pivot]])
 
     def links(self, region: Region) -> Iterator[np.ndarray]:
         """The links of a region in blocks of two rows. With ``every_link``, each visitor and resident pair comes once."""
