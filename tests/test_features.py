@@ -57,6 +57,18 @@ def test_mean_prices_are_exact_and_survive_absurd_amounts(spark):
     assert means == {"up": 1.01, "down": -1.01, "none": None, "large": 9e15, "huge": 5e299}
 
 
+def test_a_mean_price_is_rounded_only_once_at_any_size(spark):
+    prices = {
+        "billion": [1000000000.01, 0.06],
+        "fine": [1.0049996],
+        "finest": [-1.0049999999999997],
+        "cancelling": [1e15, -1e15, 0.015],
+        "overflowing": [1.7e308] * 2,
+    }
+    means = {user: row["avg_product_price"] for user, row in features_of(spark, "product_price", prices).items()}
+    assert means == {"billion": 500000000.04, "fine": 1.0, "finest": -1.0, "cancelling": 0.01, "overflowing": 1.7e308}
+
+
 def test_features_have_the_declared_types_under_any_partitioning(spark, odd_dir):
     events = read_table(spark, odd_dir, "session_events")
     assert user_features(events).dtypes == list(USER_FEATURE_TYPES.items())

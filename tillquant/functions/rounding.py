@@ -7,13 +7,15 @@ run. These expressions work in whole numbers and decimals instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No real amount is this large. Those that are get summed as doubles, so that they cannot overflow the exact sums.
-_OUTSIZE = "1e9"
+# Decimals with 17 places hold every digit of an amount from ten cents up, and totals of up to 20 digits.
+_MONEY = "DECIMAL(37, 17)"
+# Doubles are summed in units of 2 ** 64, about 1.8e19, so that not even the largest can overflow.
+_VAST = "pow(2, 64)"
 
 
 def exact(amount: Column) -> Column:
-    """The amount as a decimal with six places, or null if it has more than 22 digits before the point."""
-    return amount.try_cast("decimal(28,6)")
+    """The amount as a decimal with 15 places, or null if it is too large for a double to have any."""
+    return amount.try_cast("decimal(33,15)")
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -28,18 +30,27 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
 
 
 def money_totals(column: str) -> list[Column]:
-    """The additive aggregates behind ``money_mean``. Whole units and millionths are summed apart, as integers."""
-    ordinary = f"FILTER (WHERE abs({column}) < {_OUTSIZE})"
+    """The additive aggregates behind ``money_mean``.
+
+    Amounts in whole cents are added as integers, which is far quicker, and all others as decimals. Together they are the
+    exact sum. The sums of doubles serve only if that has more digits than a decimal holds.
+    """
+    cents = f"rint({column} * 100)"
+    in_cents = f"abs({column}) < 1e5 AND {cents} / 100 = {column}"
     return [
         F.expr(f"count({column}) AS given_{column}"),
-        F.expr(f"sum(floor({column})) {ordinary} AS units_{column}"),
-        F.expr(f"sum(floor(({column} - floor({column})) * 1e6 + 0.5)) {ordinary} AS millionths_{column}"),
-        F.expr(f"sum({column}) FILTER (WHERE abs({column}) >= {_OUTSIZE}) AS outsize_{column}"),
+        F.expr(f"sum(BIGINT({cents})) FILTER (WHERE {in_cents}) AS cents_{column}"),
+        F.expr(f"try_sum(TRY_CAST({column} AS {_MONEY})) FILTER (WHERE NOT ({in_cents})) AS decimals_{column}"),
+        F.expr(f"sum({column} / {_VAST}) AS rough_{column}"),
+        F.expr(f"sum(abs({column}) / {_VAST}) AS magnitude_{column}"),
     ]
 
 
 def money_mean(column: str) -> Column:
-    """From ``money_totals``, the mean of the non-null amounts, rounded half away from zero to cents."""
-    total = f"(units_{column} + millionths_{column} * 0.000001BD)"
-    with_outsize = F.expr(f"round(try_divide(outsize_{column} + zeroifnull({total}), given_{column}), 2)")
-    return F.coalesce(with_outsize, rounded_ratio(total, f"given_{column}", 2))
+    """From ``money_totals``, the mean of the non-null amounts, rounded once, half away from zero, to cents."""
+    total = f"(zeroifnull(cents_{column}) * 0.01BD + CAST(zeroifnull(decimals_{column}) AS {_MONEY}))"
+    # A mean is at half a cent when the total is a multiple of 0.005, so places after the third cannot tip it.
+    thousandths = f"IF({total} < 0, ceil({total}, 3), floor({total}, 3))"
+    overflowing = F.expr(f"round(try_divide(rough_{column}, given_{column}) * {_VAST}, 2)")
+    fits = F.expr(f"magnitude_{column} < 1")
+    return F.when(fits, rounded_ratio(thousandths, f"given_{column}", 2)).otherwise(overflowing)

@@ -124,7 +124,7 @@ class UserTallies(NamedTuple):
     def merged(self) -> UserTallies:
         """Combine the rows that the tallies of separate sets of events have for the same user."""
         totals = (
-            F.expr(f"{'max' if name.startswith('max_') else 'sum'}({name}) AS {name}")
+            F.expr(f"{'max' if name.startswith('max_') else 'try_sum'}({name}) AS {name}")
             for name in self.totals.columns
             if name not in USER_KEY
         )

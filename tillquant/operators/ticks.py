@@ -17,27 +17,27 @@ def with_real_time(rules: Rules) -> Rules:
     return {**rules, "real_time": parse_instant(F.col("event_time")).isNotNull()}
 
 
-def symmetric_quote(price: Column, half_spread: Column) -> tuple[Column, Column]:
-    """The bid and the ask at the same distance from a price, rounded to cents."""
-    return F.round(price - half_spread, 2), F.round(price + half_spread, 2)
-
-
 def quote_spread(ticks: DataFrame) -> DataFrame:
     """Centre each tick's spread on its price, and flag the ticks whose own quote lies elsewhere.
 
-    An incomplete or crossed quote gives nulls.
+    An incomplete or crossed quote gives nulls. Amounts too large for a decimal have no cents, and are used as they are.
     """
-    amounts = ticks.withColumns({f"_{name}": exact(F.col(name)) for name in ("price", "bid", "ask")})
-    bid, ask = symmetric_quote(F.col("_price"), F.expr("IF(bid <= ask, (_ask - _bid) * 0.5, NULL)"))
-    return amounts.withColumns({"_quoted_bid": bid, "_quoted_ask": ask}).selectExpr(
-        "event_time",
-        "market",
-        "price",
-        "CAST(_quoted_bid AS DOUBLE) AS quoted_bid",
-        "CAST(_quoted_ask AS DOUBLE) AS quoted_ask",
-        "CAST(_quoted_ask - _quoted_bid AS DOUBLE) AS spread",
-        "_quoted_bid != _bid OR _quoted_ask != _ask AS off_centre",
-    )
+
+    def centred(price: Column, bid: Column, ask: Column) -> Column:
+        half_spread = F.when(bid <= ask, (ask - bid) * F.expr("0.5BD"))
+        low, high = F.round(price - half_spread, 2), F.round(price + half_spread, 2)
+        quote = F.struct(
+            low.cast("double").alias("quoted_bid"),
+            high.cast("double").alias("quoted_ask"),
+            (high - low).cast("double").alias("spread"),
+            ((low != bid) | (high != ask)).alias("off_centre"),
+        )
+        return F.when(low.isNotNull(), quote)
+
+    names = ("price", "bid", "ask")
+    amounts = ticks.withColumns({f"_{name}": exact(F.col(name)) for name in names})
+    quote = F.coalesce(centred(*(F.col(f"_{name}") for name in names)), centred(*map(F.col, names)))
+    return amounts.withColumn("_quote", quote).select("event_time", "market", "price", "_quote.*")
 
 
 def daily_tick_prices(ticks: DataFrame, rules: Rules) -> DataFrame:
