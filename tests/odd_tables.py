@@ -263,6 +263,11 @@ def _calls(rng):
     bodies = [json.dumps({"inputs": [one]}) for one in inputs]
     bodies += [json.dumps({"inputs": rng.choices(inputs[:4], k=12)}), json.dumps({"inputs": inputs})] * 2
     bodies += [None, "", "[]", '{"inputs": []}', '{"inputs": {}}', '{"inputs": null}', '{"inputs": [{}', '{"x": [{}]}']
+    bodies += [
+        '{"inputs": [{"total_events": 1}, {"total_events": 2, "note": 1, "note": 2}, {"total_events": 3}]}',
+        '{"trace": 1, "trace": {"a": 1, "a": 2}, "inputs": [{"primary_os": "iOS", "debug": [{"b": 1, "b": 1}]}]}',
+        json.dumps({"inputs": [{"primary_os": '~"\\', "total_events": "~1"}, {"primary_referral": "é\n" * 20_000}]}),
+    ]
     return [(number, at(number), body) for number, body in enumerate(bodies)]
 
 

@@ -10,31 +10,39 @@ from tillquant.model.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Fea
 from tillquant.sources.messages import with_json_object
 from tillquant.sources.storage import checkpointed
 
-_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"\A~?[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def unpack_inputs(calls: DataFrame) -> DataFrame:
     """One row per input: ``call_id``, ``input_index``, ``is_object``, ``valid`` and the columns that the model takes.
 
     A numeric feature may be a number or a quoted number, and is 0 if absent. Anything else, null included, makes the
-    input invalid, as does an input that is no object. A category that is not text is null. A call without a readable
-    list of inputs gives a single row with a null ``input_index``.
+    input invalid, as does an input that is no object. A category that is not text is null. Of a key that is given twice,
+    the last value counts. A call without a readable list of inputs gives a single row with a null ``input_index``.
     """
-    bodies = with_json_object(calls, "parsed", "body", {"inputs": "array<variant>"})
-    inputs = bodies.selectExpr("call_id", "posexplode_outer(parsed.inputs) AS (input_index, input)")
-    objects = with_evaluated(inputs, "fields", F.expr("TRY_CAST(input AS map<string, variant>)"))
-    given = ", ".join(f"fields['{name}']" for name in NUMERIC_FEATURES)
-    number = f"""CASE WHEN value IS NULL THEN 0D
-                      WHEN schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN')
-                        OR STRING(value) RLIKE r'{_DECIMAL_NUMBER}' THEN TRY_CAST(value AS DOUBLE) END"""
-    return with_evaluated(objects, "numbers", F.expr(f"transform(array({given}), value -> {number})")).selectExpr(
+    # Variants refuse repeated keys, and values that are read as text lose their quotes. So every JSON string, keys
+    # included, first gets a tilde in front, which tells it from the text of a number or an object afterwards.
+    marked = with_evaluated(calls, "body", F.regexp_replace(F.try_validate_utf8("body"), _JSON_STRING, '"~$1"'))
+    bodies = with_json_object(marked, "parsed", "body", {"~inputs": "array<string>"})
+    inputs = bodies.selectExpr("call_id", "posexplode_outer(parsed.`~inputs`) AS (input_index, input)")
+
+    schema = ", ".join(f"`~{name}` string" for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
+    parsed = F.struct(F.from_json("input", schema).alias("fields"), F.json_object_keys("input").alias("keys"))
+    objects = with_evaluated(inputs, "object", F.when(F.col("input").startswith("{"), parsed))
+    values = ", ".join(f"object.fields.`~{name}`" for name in NUMERIC_FEATURES)
+    keys = ", ".join(f"'~{name}'" for name in NUMERIC_FEATURES)
+    number = f"""CASE WHEN value RLIKE r'{_DECIMAL_NUMBER}' THEN TRY_CAST(replace(value, '~') AS DOUBLE)
+                      WHEN NOT array_contains(object.keys, key) THEN 0D END"""
+    numbers = F.expr(f"zip_with(array({values}), array({keys}), (value, key) -> {number})")
+    return with_evaluated(objects, "numbers", numbers).selectExpr(
         "call_id",
         "input_index",
-        "fields IS NOT NULL AS is_object",
-        "fields IS NOT NULL AND forall(numbers, value -> (abs(value) < DOUBLE('inf')) IS TRUE) AS valid",
+        "object IS NOT NULL AS is_object",
+        "object IS NOT NULL AND forall(numbers, value -> (abs(value) < DOUBLE('inf')) IS TRUE) AS valid",
         *(f"numbers[{place}] AS {name}" for place, name in enumerate(NUMERIC_FEATURES)),
         *(
-            f"IF(schema_of_variant(fields['{name}']) = 'STRING', STRING(fields['{name}']), NULL) AS {name}"
+            f"IF(startswith(object.fields.`~{name}`, '~'), substr(object.fields.`~{name}`, 2), NULL) AS {name}"
             for name in CATEGORICAL_FEATURES
         ),
     )
