@@ -111,7 +111,7 @@ def learn_and_score_topic(
 
 
 def _scored(model: PurchaseModel, users: DataFrame) -> DataFrame:
-    return model.score(users).selectExpr(f"{LABEL} AS label", "probability AS score", "prediction")
+    return model.score(users, rounded=False).selectExpr(f"{LABEL} AS label", "probability AS score", "prediction")
 
 
 def _log_balance(step: str, users: DataFrame) -> int:

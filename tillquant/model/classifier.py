@@ -6,8 +6,8 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.model.encoding import FeatureEncoding
@@ -15,11 +15,9 @@ from tillquant.operators.features import LABEL
 from tillquant.operators.metrics import predicted_class
 from tillquant.sources.storage import checkpointed
 
-# MLlib's trees take no nulls. One value far below all real ones lets a split set the missing ones apart.
-_MISSING = -1e30
-
-# Every level of every tree is a Spark job over all partitions, so their number follows the size of the training set.
-_MIN_ROWS_PER_TASK = 2_000
+# Every level of every tree is a Spark job over all partitions, so small training sets get few. Their number grows with
+# the square root of the rows until tasks are full. It must not depend on the cluster, as rows are sampled per partition.
+_ROWS_FOR_ONE_TASK = 2_500
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -50,8 +48,7 @@ class PurchaseModel:
         if not rows:
             raise ValueError("Cannot fit a purchase model without users")
         encoding = FeatureEncoding.fit(users)
-        cores = users.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+        tasks = math.ceil(max(math.sqrt(rows / _ROWS_FOR_ONE_TASK), rows / _MAX_ROWS_PER_TASK))
         # Rows are sampled by position, so a fixed layout makes the fit repeatable.
         laid_out = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
         learner = GBTClassifier(
@@ -65,14 +62,15 @@ class PurchaseModel:
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
         )
-        trees = learner.fit(checkpointed(laid_out.select(LABEL, _vector(encoding, users).alias("_vector"))))
+        trees = learner.fit(checkpointed(encoding.with_vector(laid_out, "_vector").select(LABEL, "_vector")))
         return cls(encoding, settings, trees.setRawPredictionCol("").setProbabilityCol("_chances"))
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add the predicted class as ``prediction``, and the chance of a purchase to four places as ``probability``."""
+    def score(self, df: DataFrame, rounded: bool = True) -> DataFrame:
+        """Add the predicted class as ``prediction``, and the chance of a purchase as ``probability``, to four places."""
         chance = vector_to_array(F.col("_chances"))[1]
+        probability = F.round(chance, 4) if rounded else chance
         return self.trees.transform(self._encoded(df)).select(
-            *df.columns, predicted_class(chance).alias("prediction"), F.round(chance, 4).alias("probability")
+            *df.columns, predicted_class(chance).alias("prediction"), probability.alias("probability")
         )
 
     def loss_curve(self, users: DataFrame) -> list[float]:
@@ -86,8 +84,4 @@ class PurchaseModel:
         return sorted(shares, key=lambda item: item[1], reverse=True)
 
     def _encoded(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_vector", _vector(self.encoding, df))
-
-
-def _vector(encoding: FeatureEncoding, df: DataFrame) -> Column:
-    return array_to_vector(F.transform(encoding.features(df), lambda value: F.coalesce(value, F.lit(_MISSING))))
+        return self.encoding.with_vector(df, "_vector")

@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ NUMERIC_FEATURES = tuple(
     name for name, kind in USER_FEATURE_TYPES.items() if kind != "string" and name not in ("purchase_count", LABEL)
 )
 
-# Every level widens every row of the design matrix, so a column with more levels than this is not a category.
-MAX_LEVELS = 100_000
+# A model holds the names of all its levels, so they must fit into the memory of one machine.
+MAX_LEVELS = 2_000_000
+
+# MLlib's trees take no nulls. One value far below all real ones lets a split set the missing ones apart.
+_MISSING = -1e30
 
 
 def known_users(features: DataFrame) -> DataFrame:
@@ -77,6 +81,22 @@ class FeatureEncoding:
         )
         return F.concat(F.expr(f"array({numbers})"), *indicators)
 
+    def with_vector(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the same features as an MLlib vector. Levels are looked up, and many of them make the vector sparse."""
+        present = set(df.columns)
+        numbers = {
+            f"_number_{column}": F.expr(f"coalesce(DOUBLE({column}), {_MISSING}D)" if column in present else "0D")
+            for column in self.numeric
+        }
+        encoded, parts = df.withColumns(numbers), list(numbers)
+        for column, levels in self.levels.items():
+            if len(levels) > 1:
+                value = F.col(column) if column in present else F.lit(None).cast("string")
+                encoded = _with_one_hot(encoded, f"_levels_{column}", value, levels[1:])
+                parts.append(f"_levels_{column}")
+        assembled = VectorAssembler(inputCols=parts, outputCol=name).transform(encoded)
+        return assembled.select(*df.columns, F.col(name).alias(name, metadata={"features": len(self.feature_names)}))
+
     def design_matrix(self, users: DataFrame) -> DataFrame:
         """Per user: the ``label``, the ``features`` and the names of the indicators that are set."""
         active = (
@@ -91,6 +111,15 @@ class FeatureEncoding:
         )
 
 
+def _with_one_hot(df: DataFrame, name: str, value: Column, levels: Sequence[str]) -> DataFrame:
+    """Add a vector with a 1 at the value's level. All other values share the index after the levels, which is dropped."""
+    indexer = StringIndexerModel.from_labels(list(levels), "_level", "_index", handleInvalid="keep")
+    # Told the number of indices, the encoder needs no pass over the data.
+    size = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+    indexed = indexer.transform(df.withColumn("_level", value)).withMetadata("_index", size)
+    return OneHotEncoder(inputCol="_index", outputCol=name).fit(indexed).transform(indexed).drop("_level", "_index")
+
+
 def _indicators(value: Column, levels: Sequence[str]) -> Column:
     return F.transform(_text_array(levels), lambda level: level.eqNullSafe(value).cast("double"))
 
