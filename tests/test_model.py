@@ -91,6 +91,26 @@ def test_the_purchase_count_never_reaches_the_model(users, model):
     assert_same_rows(model.score(blind), model.score(users).drop("purchase_count", "did_purchase"), tolerance=0)
 
 
+def test_vectors_equal_the_design_matrix_and_stay_sparse_under_thousands_of_levels(users):
+    copies = users.withColumn("copy", F.explode(F.lit(list(range(4)))))
+    linked = checkpointed(copies.withColumn("primary_referral", F.expr("IF(copy = 0, '', concat(user_id, copy))")))
+    fitted = PurchaseModel.fit(linked, Boosting(trees=1, depth=2))
+    assert len(fitted.encoding.feature_names) > 2_000
+    encoded = fitted.encoding.with_vector(linked.limit(40), "vector")
+    for vector, features in encoded.select("vector", fitted.encoding.features(linked)).collect():
+        assert len(vector.values) <= 26
+        assert vector.toArray().tolist() == [-1e30 if value is None else value for value in features]
+
+
+def test_the_model_does_not_depend_on_the_cores_or_on_how_the_users_arrive(spark, users, monkeypatch):
+    monkeypatch.setattr("tillquant.model.classifier._ROWS_FOR_ONE_TASK", 100)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(PurchaseModel.fit(users.repartition(cores), SMALL).score(users, rounded=False))
+    assert_same_rows(*scores)
+
+
 def test_the_loss_curve_ends_at_the_log_loss_of_the_finished_model(users, model):
     rows = records(model.score(users))
     losses = [-math.log(row["probability"] if row["did_purchase"] else 1 - row["probability"]) for row in rows]
@@ -123,6 +143,16 @@ def test_the_registry_orders_versions_as_numbers_and_keeps_old_ones(spark, users
         ModelRegistry(spark, str(tmp_path), "../elsewhere")
 
 
+def test_the_history_lists_versions_in_numeric_order_without_their_trees(spark, model, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.register(model, {"auc": 0.5})
+    (tmp_path / "purchase" / "9").mkdir()
+    (tmp_path / "purchase" / "9" / "model.json").write_text(json.dumps({"settings": {"trees": 9}}))
+    registry.register(model, {"auc": 0.75})
+    listed = registry.history().select("model_version", "is_latest", "rounds", "auc").collect()
+    assert list(map(tuple, listed)) == [(1, False, 4, 0.5), (9, False, 9, None), (10, True, 4, 0.75)]
+
+
 def test_of_two_runs_that_race_for_a_version_the_second_fails(spark, model, tmp_path, monkeypatch):
     registry = ModelRegistry(spark, str(tmp_path))
     registry.register(model, {"run": "first"})
@@ -137,7 +167,7 @@ def test_the_stored_evaluation_describes_the_test_users(spark, users, tmp_path):
     test = test.withColumn("primary_os", F.lit("only in test"))
     training = jobs.train_and_register(train, test, ModelRegistry(spark, str(tmp_path)), SMALL)
     stored = json.loads((tmp_path / "purchase" / "1" / "model.json").read_text())
-    rows = records(training.model.score(test))
+    rows = records(training.model.score(test, rounded=False))
     assert stored["metrics"]["auc"] == pytest.approx(auc(rows))
     assert stored["metrics"]["accuracy"] == np.mean([row["prediction"] == row["did_purchase"] for row in rows])
     assert stored["metrics"]["test_rows"] == len(rows)
@@ -161,6 +191,13 @@ def test_replies_equal_batch_scores(spark, odd_dir, model):
         assert list(reply.values())[1:] == expected
 
 
+def test_a_repeated_key_loses_no_input_and_its_last_value_counts(spark, model):
+    body = '{"inputs": [{"a": {"b": 1, "b": 2}}, {"total_events": null, "total_events": 2}], "c": 1, "c": 2}'
+    requests = spark.newSession().createDataFrame([(1, body)], "call_id bigint, body string")
+    assert [(row.valid, row.total_events) for row in calls.unpack_inputs(requests).collect()] == [(True, 0), (True, 2)]
+    assert calls.answer_calls(requests, model).first()[1:3] == ("ok", 2)
+
+
 def test_the_standard_model_ranks_held_out_users(spark, data_dir):
     scored = models.train_purchase_model(spark, data_dir)
     assert_same_rows(scored.select("user_id", "did_purchase", "split"), models.split_feature_table(spark, data_dir))
@@ -183,6 +220,29 @@ def test_the_top_features_are_ranked_shares(spark, tiny_dir):
     assert shares == sorted(shares, reverse=True) and 0.5 < sum(shares) <= 1 + 1e-12
 
 
+def test_the_standard_model_is_good_from_thousands_of_users_on(spark, data_root, tmp_path, monkeypatch):
+    registry, folder = ModelRegistry(spark, str(tmp_path)), f"{data_root}/sf0.1"
+    monkeypatch.setattr(models, "_new_registry", lambda spark: registry)
+    history = records(models.model_version_history(spark, folder))
+    assert [(row["model_version"], row["is_latest"], row["rounds"]) for row in history] == [
+        (1, False, 10),
+        (2, False, 40),
+        (3, True, 200),
+    ]
+    everyone = checkpointed(known_users(shoppers.user_features(spark, folder)))
+    test = checkpointed(stratified_split(everyone, "did_purchase", "user_id").where("split = 'test'"))
+    for row in history:
+        scored = records(registry.load(row["model_version"]).model.score(test, rounded=False))
+        cells = Counter((one["did_purchase"], one["prediction"]) for one in scored)
+        assert [row[name] for name in ("tn", "fp", "fn", "tp")] == [cells[y, p] for y in (0, 1) for p in (0, 1)]
+        assert (row["test_size"], row["auc"]) == (len(scored), pytest.approx(auc(scored)))
+
+    standard = registry.load().model
+    assert history[-1]["train_size"] > 5_000 and history[-1]["auc"] >= 0.8
+    assert min(standard.loss_curve(test)) < 0.55
+    assert {"total_events", "add_to_cart_count"} & {name for name, _ in standard.importances()[:15]}
+
+
 def test_a_rollback_gives_the_first_model_back(spark, data_dir, users):
     rows = records(models.model_version_rollback(spark, data_dir))
     deployments = Counter((row["deployment"], row["model_version"]) for row in rows)

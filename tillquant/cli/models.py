@@ -58,6 +58,13 @@ def train(spark: SparkSession, args: Namespace) -> None:
     jobs.train_and_register(parts["train"], parts["test"], _registry(spark, args), chosen(Boosting, args))
 
 
+@commands.add(*REGISTRY)
+def versions(spark: SparkSession, args: Namespace) -> None:
+    """List every registered version of a model with its settings and test metrics."""
+    registry = _registry(spark, args)
+    registry.history().show(len(registry.versions()), truncate=False)
+
+
 @commands.add(DATA, *REGISTRY, VERSION, OUTPUT)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score every input of the logged scoring calls with a registered model."""

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.model.encoding import FeatureEncoding
@@ -14,6 +15,18 @@ from tillquant.sources.storage import StoragePath
 
 DEFAULT_MODEL_NAME = "purchase"
 
+_LISTED_FIELDS = """
+    settings struct<trees int, depth int, learning_rate double, row_share double, feature_share double, seed int>,
+    metrics struct<train_rows bigint, test_rows bigint, features int, tn bigint, fp bigint, fn bigint, tp bigint,
+                   accuracy double, precision_score double, recall_score double, f1_score double, auc double>"""
+_LISTED_AS = {
+    "trees": "rounds",
+    "depth": "max_depth",
+    "train_rows": "train_size",
+    "test_rows": "test_size",
+    "features": "feature_count",
+}
+
 
 class ModelNotFoundError(LookupError):
     """The registry has no such model or version."""
@@ -40,12 +53,26 @@ class ModelRegistry:
         if not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"A model name consists of letters, digits, dots and dashes, not {name!r}")
         self.name = name
+        self._spark = spark
         self._folder = StoragePath(spark, root) / name
 
     def versions(self) -> list[int]:
         """The version numbers in ascending order."""
         return sorted(int(name) for name in self._folder.names() if name.isdecimal())
 
+    def history(self) -> DataFrame:
+        """One row per version with its settings, sizes and test metrics, for choosing a rollback. No model is loaded.
+
+        A version that was registered without test users has null metrics.
+        """
+        versions = self._existing_versions()
+        files = [f"{self._folder}/{number}/model.json" for number in versions]
+        number = F.regexp_extract("_metadata.file_path", r"(\d+)/model\.json$", 1).cast("int")
+        described = self._spark.read.json(files, _LISTED_FIELDS, multiLine=True).select(
+            number.alias("model_version"), (number == versions[-1]).alias("is_latest"), "settings.*", "metrics.*"
+        )
+        return described.withColumnsRenamed(_LISTED_AS).orderBy("model_version")
+
     def register(self, model: PurchaseModel, metrics: Mapping, report: str | None = None) -> int:
         """Store a model as the next version and return its number."""
         description = {
@@ -66,9 +93,7 @@ class ModelRegistry:
 
     def load(self, number: int | None = None) -> ModelVersion:
         """Load the given version, or else the highest."""
-        versions = self.versions()
-        if not versions:
-            raise ModelNotFoundError(f"Model {self.name!r} has no versions in {self._folder}; train one first")
+        versions = self._existing_versions()
         if number is None:
             number = versions[-1]
         elif number not in versions:
@@ -81,3 +106,9 @@ class ModelRegistry:
             GBTClassificationModel.load(str(folder / "trees")),
         )
         return ModelVersion(number, model, description["metrics"])
+
+    def _existing_versions(self) -> list[int]:
+        versions = self.versions()
+        if not versions:
+            raise ModelNotFoundError(f"Model {self.name!r} has no versions in {self._folder}; train one first")
+        return versions

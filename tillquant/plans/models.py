@@ -87,6 +87,16 @@ def model_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return deploy("latest", None, second.model).union(deploy("rollback", first.version, first.model))
 
 
+def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register ever larger models on one split, and list the versions with their settings and metrics."""
+    folder, registry = scratch_path(spark, "split"), _new_registry(spark)
+    _split_through_csv(spark, data_dir, folder)
+    parts = jobs.read_split(spark, folder)
+    for trees in (10, 40, Boosting.trees):
+        jobs.train_and_register(parts["train"], parts["test"], registry, Boosting(trees=trees))
+    return registry.history()
+
+
 def align_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of the scoring calls in the feature order of the archive's users."""
     encoding = FeatureEncoding.fit(_users(spark, data_dir))
