@@ -13,7 +13,8 @@ import numpy as np
 _RIDGE = 1e-10
 _NOISE = 1e-13
 _TARGET_SLACK = 1e-10
-_MAX_STEPS_PER_ASSET = 50
+# A path with more events than this is suspected of cycling among bounds that it meets at the same moment.
+_PATIENCE_PER_ASSET = 50
 
 
 def window_covariances(returns: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -40,12 +41,16 @@ def least_risk_weights(
     start, rise = reached[problem, after - 1], np.diff(reached, axis=1)[problem, after - 1]
     along = _fraction(targets - start, rise)[..., None]
     weights = corners[problem, after - 1] * (1 - along) + corners[problem, after] * along
-    reachable = (targets >= reached[:, :1] - _TARGET_SLACK) & (targets <= reached[:, -1:] + _TARGET_SLACK)
+    lowest, highest = _lowest_return(expected, low, high), -_lowest_return(-expected, low, high)
+    reachable = (targets >= lowest[:, None] - _TARGET_SLACK) & (targets <= highest[:, None] + _TARGET_SLACK)
     return np.where(reachable[..., None], weights, np.nan)
 
 
 def best_ratio_weights(expected: np.ndarray, covariance: np.ndarray, low: float, high: float) -> np.ndarray:
-    """Each problem's weights with the highest return over risk, given that a positive ratio can be had."""
+    """Each problem's weights with the highest return over risk, given that a positive ratio can be had.
+
+    A gain without risk beats any ratio.
+    """
     (corners,) = _corners(expected, covariance, low, high, directions=(1,))
     start, step = corners[:, :-1], np.diff(corners, axis=1)
     start_return, step_return = (np.einsum("pca,pa->pc", weights, expected) for weights in (start, step))
@@ -57,10 +62,16 @@ def best_ratio_weights(expected: np.ndarray, covariance: np.ndarray, low: float,
     candidates = np.concatenate([corners, start + peak[..., None] * step], axis=1)
     risk = risks(candidates, covariance)
     gain = np.einsum("pca,pa->pc", candidates, expected)
-    ratio = np.divide(gain, risk, out=np.full_like(gain, -np.inf), where=risk != 0)
+    ratio = np.divide(gain, risk, out=np.where(gain > _TARGET_SLACK, np.inf, -np.inf), where=risk != 0)
     return candidates[np.arange(len(candidates)), ratio.argmax(axis=1)]
 
 
+def _lowest_return(expected, low, high):
+    """The return when every asset has its least weight and the rest goes to the worst ones first."""
+    assets = expected.shape[1]
+    return np.sort(expected) @ (low + np.clip(1 - assets * low - np.arange(assets) * (high - low), 0, high - low))
+
+
 def _corners(expected, covariance, low, high, directions):
     """The corner portfolios from the least risky one towards the lowest (-1) or the highest (1) return."""
     assets = expected.shape[1]
@@ -84,13 +95,20 @@ def _follow(curvature, weights, pinned, reward, drift, duration, low, high):
 
     ``pinned`` is -1 or 1 for a weight held at its lower or upper bound, and 0 for a free one. The weights move in a
     straight line until a free one meets a bound or a pinned one stops pressing against its own. Returns the weights at
-    each such event, ending in NaN if the path does not finish, and the final ``pinned``.
+    each such event, and the final ``pinned``.
+
+    Every path is followed to its end. Whenever the number of events has doubled again without that, simultaneous ones are
+    drawn apart by a tiny random pressure, and slower approaches to a bound are put down to rounding.
     """
     weights, pinned, reward = weights.copy(), pinned.copy(), reward.copy()
     time_left = np.full(len(weights), duration)
     moving = np.arange(len(weights))
     path = [weights.copy()]
-    for _ in range(_MAX_STEPS_PER_ASSET * weights.shape[1]):
+    patience, noise = _PATIENCE_PER_ASSET * weights.shape[1], _NOISE
+    while moving.size:
+        if len(path) > patience:
+            patience, noise = 2 * len(path), 2 * noise
+            reward[moving] += pinned[moving] * noise * np.random.default_rng(patience).random(weights.shape[1])
         matrix, now, side = curvature[moving], weights[moving], pinned[moving]
         free, rows = side == 0, np.arange(len(moving))
         # Only differences between assets matter, as the weights have a fixed sum. Take them from the first free asset.
@@ -102,7 +120,7 @@ def _follow(curvature, weights, pinned, reward, drift, duration, low, high):
 
         distance = np.where(free, np.where(velocity > 0, high - now, now - low), side * (slope[base] - slope))
         speed = np.where(free, np.abs(velocity), side * (slope_change - slope_change[base]))
-        closing = speed > _NOISE * (1 + np.abs(velocity).max(axis=1, keepdims=True))
+        closing = speed > noise * (1 + np.abs(velocity).max(axis=1, keepdims=True))
         waits = np.divide(np.maximum(distance, 0), speed, out=np.full_like(speed, np.inf), where=closing)
         asset = waits.argmin(axis=1)
         happens = waits[rows, asset] < time_left[moving]
@@ -113,10 +131,7 @@ def _follow(curvature, weights, pinned, reward, drift, duration, low, high):
         time_left[moving] -= elapsed
         path.append(weights.copy())
         moving = moving[happens]
-        if not moving.size:
-            break
         pinned[moving, asset[happens]] = np.sign(velocity[rows, asset])[happens]
-    path[-1][moving] = np.nan
     return np.stack(path, axis=1), pinned
 
 
