@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 REBALANCED = "rebalanced"
 
+# While a review runs, a first letter keeps the optimiser's allocation apart from given ones, whatever they are called.
+_GIVEN_MARK, _OPTIMISED_MARK = "g", "o"
+
 
 def load_held_prices(prices: DataFrame, holdings: DataFrame, output: str, history: History = History()) -> DataFrame:
     """The prices of all held symbols in the date range. Held symbols without any are written to ``skipped_symbols``."""
@@ -55,6 +58,7 @@ def rebalance(
     bounds: Bounds = Bounds(),
     settings: RiskSettings = RiskSettings(),
     returns: DataFrame | None = None,
+    problems: DataFrame | None = None,
 ) -> DataFrame:
     """Find each portfolio's best bounded weights, and compare it before and after.
 
@@ -64,11 +68,12 @@ def rebalance(
 
     Args:
         returns: The monthly returns of ``prices``, if they are already stored.
+        problems: The optimisation problems, if they are already stored.
     """
     solved, monthly, _ = run_together(
         prices.sparkSession,
         [
-            lambda: checkpointed(optimise.best_weights(prices, holdings, history, bounds)),
+            lambda: checkpointed(optimise.best_weights(prices, holdings, history, bounds, problems)),
             lambda: checkpointed(monthly_returns(prices)) if returns is None else returns,
             lambda: _report_skipped(alignment.usable_prices(prices, history), holdings, output),
         ],
@@ -103,20 +108,24 @@ def review(
 ) -> DataFrame:
     """The whole review: measure, rebalance, measure again, and write every report and the table behind every chart.
 
-    The reports on allocations cover the given ones and the optimiser's, which is named ``rebalanced``. Returns the
-    table ``summary``, with each portfolio's price coverage, its figures before and after, and the turnover needed.
+    The reports on allocations cover the given ones and the optimiser's. That is named ``rebalanced``, and the
+    column ``optimised`` tells it from a given one of the same name. Returns the table ``summary``, with each portfolio's
+    price coverage, its figures before and after, and the turnover needed.
     """
     spark = prices.sparkSession
     returns = write_table(monthly_returns(prices), f"{output}/monthly_returns")
     assets = write_table(risk.asset_risk(returns, settings), f"{output}/asset_risk")
-    comparison = rebalance(prices, holdings, output, history, bounds, settings, returns)
-    new_holdings = weights_as_holdings(comparison)
-    given = holdings.where(F.col("allocation") != REBALANCED).select(*new_holdings.columns)
-    allocations = checkpointed(given.union(new_holdings))
+    calendars = checkpointed(alignment.portfolio_calendars(prices, holdings, history))
+    problems = checkpointed(optimise.build_problems(prices, holdings, history, bounds, calendars).drop("member_symbols"))
+    comparison = rebalance(prices, holdings, output, history, bounds, settings, returns, problems)
+    new_holdings = weights_as_holdings(comparison, _OPTIMISED_MARK + REBALANCED)
+    given = holdings.select(*new_holdings.columns)
+    marked = given.withColumn("allocation", F.concat(F.lit(_GIVEN_MARK), "allocation"))
+    allocations = checkpointed(marked.union(new_holdings))
     change = given.where(F.col("allocation") == CURRENT).union(weights_as_holdings(comparison, PROPOSED))
 
     def frontier() -> DataFrame:
-        points = optimise.feasible_frontier(optimise.build_problems(prices, holdings, history, bounds), bounds=bounds)
+        points = optimise.feasible_frontier(problems, bounds=bounds)
         return points.select("portfolio_id", "point", "target_return", "risk", "weights")
 
     reports = {
@@ -134,7 +143,7 @@ def review(
 
     def write(name: str) -> DataFrame:
         log.info("Writing %s/%s", output, name)
-        return write_table(reports[name](), f"{output}/{name}")
+        return write_table(_unmarked(reports[name]()), f"{output}/{name}")
 
     written = dict(zip(reports, run_together(spark, [partial(write, name) for name in reports])))
 
@@ -150,6 +159,13 @@ def review(
     return write_table(summary, f"{output}/summary")
 
 
+def _unmarked(report: DataFrame) -> DataFrame:
+    if "allocation" not in report.columns:
+        return report
+    name = report["allocation"]
+    return report.withColumns({"optimised": name.startswith(_OPTIMISED_MARK), "allocation": F.substr(name, F.lit(2))})
+
+
 def _report_skipped(prices: DataFrame, holdings: DataFrame, output: str) -> None:
     path = f"{output}/skipped_symbols"
     skipped = write_table(unpriced_symbols(prices, holdings), path)

@@ -90,27 +90,29 @@ def portfolio_calendars(prices: DataFrame, holdings: DataFrame, history: History
     )
 
 
-def estimation_calendars(
-    prices: DataFrame, holdings: DataFrame, history: History = History(), latest_only: bool = True
-) -> DataFrame:
-    """The ``members`` and ``days`` of the portfolios with enough history, by default only the latest days needed."""
+def estimation_calendars(calendars: DataFrame, history: History = History(), latest_only: bool = True) -> DataFrame:
+    """Of ``portfolio_calendars``, the ``members`` and ``days`` where history is enough; by default just the days needed."""
     needed = history.dates_needed
-    calendars = portfolio_calendars(prices, holdings, history).where(f"common_dates >= {needed}")
     days = f"slice(days, -{needed}, {needed}) AS days" if latest_only else "days"
-    return calendars.selectExpr("portfolio_id", "members", days)
+    return calendars.where(f"common_dates >= {needed}").selectExpr("portfolio_id", "members", days)
+
 
+def price_coverage(
+    prices: DataFrame, holdings: DataFrame, history: History = History(), calendars: DataFrame | None = None
+) -> DataFrame:
+    """Per portfolio: the symbols that are skipped, the dates that alignment loses, and whether enough are left.
 
-def price_coverage(prices: DataFrame, holdings: DataFrame, history: History = History()) -> DataFrame:
-    """Per portfolio: the symbols that are skipped, the dates that alignment loses, and whether enough are left."""
+    Args:
+        calendars: The ``portfolio_calendars``, if they are already stored.
+    """
+    calendars = portfolio_calendars(prices, holdings, history) if calendars is None else calendars
     missing = unpriced_symbols(usable_prices(prices, history), holdings).withColumn("skipped", F.col("symbol"))
     skipped = (
         join_salted(holdings, missing, ["symbol"], spread_by=["portfolio_id"], how="left")
         .groupBy("portfolio_id")
         .agg(F.expr("sort_array(collect_set(skipped)) AS skipped_symbols"))
     )
-    spans = portfolio_calendars(prices, holdings, history).selectExpr(
-        "portfolio_id", "members", "any_dates", "common_dates", "array_max(days) AS last_day"
-    )
+    spans = calendars.selectExpr("portfolio_id", "members", "any_dates", "common_dates", "array_max(days) AS last_day")
     return skipped.join(spans, "portfolio_id", "left").selectExpr(
         "portfolio_id",
         "zeroifnull(members) AS members",
@@ -145,7 +147,7 @@ def return_estimates(prices: DataFrame, holdings: DataFrame, history: History =
 
     The expected return is the single latest log return. Portfolios with too short a history are left out.
     """
-    calendars = estimation_calendars(prices, holdings, history)
+    calendars = estimation_calendars(portfolio_calendars(prices, holdings, history), history)
     members = log_return_arrays(prices, holdings, calendars, history).select(
         "portfolio_id",
         F.expr("date_from_unix_date(element_at(days, -1)) AS as_of"),

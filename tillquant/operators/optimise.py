@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tillquant.functions import mean_variance
 from tillquant.functions.statistics import dot
-from tillquant.operators.alignment import History, estimation_calendars, log_return_arrays
+from tillquant.operators.alignment import History, estimation_calendars, log_return_arrays, portfolio_calendars
 
 # The numeric steps travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(mean_variance)
 
 _CELLS_PER_STACK = 50_000
 _SUM_SLACK = 1e-12
+# What rounding leaves of the risk of a perfect hedge stays below this.
+_NO_RISK = 1e-7
 
 
 @dataclass(frozen=True)
@@ -43,26 +45,34 @@ class Bounds:
 
 
 def build_problems(
-    prices: DataFrame, holdings: DataFrame, history: History = History(), bounds: Bounds = Bounds()
+    prices: DataFrame,
+    holdings: DataFrame,
+    history: History = History(),
+    bounds: Bounds = Bounds(),
+    calendars: DataFrame | None = None,
 ) -> DataFrame:
     """The problem of each portfolio with enough history, as of its last common date.
 
     Expected returns are the log returns on that date. If the bounds cannot be met with the portfolio's number of
     members, the row stays and the arrays of its problem are null. Either way it has the ``best_return`` of any member
     and the ``member_symbols``, which are gathered only if a later step asks for them.
+
+    Args:
+        calendars: The ``portfolio_calendars``, if they are already stored.
     """
+    calendars = portfolio_calendars(prices, holdings, history) if calendars is None else calendars
     summaries = {
         "best_return": "max(element_at(log_returns, -1))",
         "member_symbols": "sort_array(collect_list(symbol))",
     }
-    return _problems(prices, holdings, estimation_calendars(prices, holdings, history), history, bounds, summaries)
+    return _problems(prices, holdings, estimation_calendars(calendars, history), history, bounds, summaries)
 
 
 def build_monthly_problems(
     prices: DataFrame, holdings: DataFrame, history: History = History(), bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Each portfolio's problem as of its last common date in every month. Nothing later enters a problem."""
-    calendars = estimation_calendars(prices, holdings, history, latest_only=False)
+    calendars = estimation_calendars(portfolio_calendars(prices, holdings, history), history, latest_only=False)
     return _problems(prices, holdings, calendars, history, bounds, summaries={})
 
 
@@ -90,8 +100,8 @@ def feasible_frontier(problems: DataFrame, points: int = 100, bounds: Bounds = B
 def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """Per problem, the ``weights`` with the highest ``ratio`` of ``portfolio_return`` to ``risk``.
 
-    These and ``symbols`` are null unless ``status`` is ``ok``. It is ``infeasible`` if the bounds cannot be met,
-    ``no_gain`` if no weights have a positive return and risk, and ``unsolved`` if the search does not finish.
+    These and ``symbols`` are null unless ``status`` is ``ok``. It is ``infeasible`` if the bounds cannot be met, and
+    ``no_gain`` if there is no best ratio: no weights have a positive return, or some have one without any risk.
     """
     low, high = bounds.low, bounds.high
 
@@ -104,13 +114,12 @@ def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
         {
             "weights": F.col("solution.weights"),
             "portfolio_return": dot(F.col("solution.weights"), F.col("expected_returns")),
-            "risk": F.expr("nanvl(solution.risks[0], NULL)"),
+            "risk": F.expr("solution.risks[0]"),
         }
     )
-    status = """CASE WHEN covariance IS NULL THEN 'infeasible'
-                     WHEN risk IS NULL THEN 'unsolved'
-                     WHEN portfolio_return > 0 AND risk > 0 THEN 'ok'
-                     ELSE 'no_gain' END"""
+    status = f"""CASE WHEN covariance IS NULL THEN 'infeasible'
+                      WHEN portfolio_return > 0 AND risk >= {_NO_RISK} THEN 'ok'
+                      ELSE 'no_gain' END"""
     return measured.withColumn("status", F.expr(status)).selectExpr(
         "portfolio_id",
         "as_of",
@@ -121,10 +130,19 @@ def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
 
 
 def best_weights(
-    prices: DataFrame, holdings: DataFrame, history: History = History(), bounds: Bounds = Bounds()
+    prices: DataFrame,
+    holdings: DataFrame,
+    history: History = History(),
+    bounds: Bounds = Bounds(),
+    problems: DataFrame | None = None,
 ) -> DataFrame:
-    """``max_sharpe`` for every portfolio as of its last common date, or the status ``short_history``."""
-    solved = max_sharpe(build_problems(prices, holdings, history, bounds), bounds).drop("as_of")
+    """``max_sharpe`` for every portfolio as of its last common date, or the status ``short_history``.
+
+    Args:
+        problems: The result of ``build_problems``, if it is already stored.
+    """
+    problems = build_problems(prices, holdings, history, bounds) if problems is None else problems
+    solved = max_sharpe(problems, bounds).drop("as_of")
     portfolios = holdings.select("portfolio_id").distinct()
     return portfolios.join(solved, "portfolio_id", "left").fillna({"status": "short_history"})
 
