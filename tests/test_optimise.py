@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import assert_same_rows, by_key, duck, records
 from tillquant.functions import mean_variance
+from tillquant.jobs.portfolios import review
 from tillquant.operators import optimise
 from tillquant.plans import rebalancing, rebalancing_sql, returns_sql
+from tillquant.sources.tables import read_table
 
 LOW, HIGH = 0.02, 0.3
 
@@ -67,7 +69,9 @@ def awkward_returns(rng, kind, assets):
 
 @pytest.mark.parametrize("kind", ["plain", "copies", "riskless", "tied", "tied riskless copies"])
 @pytest.mark.parametrize("assets, low", [(4, LOW), (6, -0.2), (8, LOW), (8, 0.0), (22, LOW), (50, LOW)])
-def test_solutions_are_optimal_on_degenerate_problems(kind, assets, low):
+@pytest.mark.parametrize("patience", [0, 50])
+def test_solutions_are_optimal_on_degenerate_problems(monkeypatch, kind, assets, low, patience):
+    monkeypatch.setattr(mean_variance, "_PATIENCE_PER_ASSET", patience)
     rng = np.random.default_rng(assets)
     histories = [awkward_returns(rng, kind, assets) for _ in range(15)]
     expected, covariance = np.array([h[:, -1] for h in histories]), np.array([np.cov(h) for h in histories])
@@ -81,18 +85,20 @@ def test_solutions_are_optimal_on_degenerate_problems(kind, assets, low):
 
 
 def test_statuses_of_hand_made_problems(spark):
-    identity = np.eye(4).ravel().tolist()
+    identity, hedge = np.eye(4).ravel().tolist(), [0.1, -0.11, 0.2, -0.2]
     rows = [
         (1, None, list("abcd"), [0.1, 0.1, 0.1, 0.0], identity),
         (2, None, list("abcd"), [-0.1, -0.1, -0.1, 0.2], identity),
         (3, None, list("abcd"), [0.0] * 4, [0.0] * 16),
         (4, None, None, None, None),
         (5, None, list("ab"), [0.1, 0.2], [1.0, 0.0, 0.0, 1.0]),
+        (6, None, list("abcd"), [0.1, 0.2, 0.1, 0.1], np.outer(hedge, hedge).ravel().tolist()),
     ]
     schema = """portfolio_id long, as_of date, symbols array<string>, expected_returns array<double>,
                 covariance array<double>"""
     solved = by_key(optimise.max_sharpe(spark.createDataFrame(rows, schema)), "portfolio_id")
-    assert [solved[row[0]]["status"] for row in rows] == ["ok", "no_gain", "no_gain", "infeasible", "infeasible"]
+    statuses = [solved[row[0]]["status"] for row in rows]
+    assert statuses == ["ok", "no_gain", "no_gain", "infeasible", "infeasible", "no_gain"]
     assert solved[1]["weights"] == pytest.approx([0.3, 0.3, 0.3, 0.1])
 
 
@@ -177,6 +183,32 @@ def test_month_end_rebalancing_uses_nothing_later(spark, folder, problems):
         check_best(row, problems[portfolio][as_of])
 
 
+def test_the_backtest_compounds_the_months_that_all_three_series_have(spark, folder):
+    returns = records(duck(folder, returns_sql.MONTHLY_RETURNS))
+    monthly = {(row["symbol"], row["month_end"]): row["monthly_return"] for row in returns}
+    current = by_key(duck(folder, returns_sql.PORTFOLIO_MONTHLY_RETURNS), "portfolio_id", "allocation", "month_end")
+    months = {month.year * 12 + month.month: month for _, month in monthly}
+    solved = records(rebalancing.month_end_rebalancing(spark, folder).where("status = 'ok'"))
+    held = {(row["portfolio_id"], months.get(row["as_of"].year * 12 + row["as_of"].month + 1)): row for row in solved}
+    rows = by_key(rebalancing.rebalancing_backtest(spark, folder), "portfolio_id", "month_end")
+    assert rows.keys() == {key for key in held if key[1]}
+
+    factors = defaultdict(list)
+    for (portfolio, month), row in sorted(rows.items()):
+        assert row["weights"] == pytest.approx(held[portfolio, month]["weights"])
+        members = [monthly.get((symbol, month)) for symbol in row["symbols"]]
+        expected = {
+            "rebalanced": None if None in members else np.dot(members, row["weights"]),
+            "current": current.get((portfolio, "current", month), {}).get("portfolio_return"),
+            "benchmark": monthly.get(("BENCH", month)),
+        }
+        factors[portfolio] += [expected] * (None not in expected.values())
+        assert row["compared_months"] == len(factors[portfolio])
+        for name, value in expected.items():
+            assert row[f"{name}_return"] == pytest.approx(value)
+            assert row[f"{name}_growth"] == pytest.approx(np.prod([1 + one[name] for one in factors[portfolio]]))
+
+
 def test_rebalancing_measures_the_weights_that_it_returns(spark, folder, latest):
     comparison = rebalancing.rebalance_portfolios(spark, folder)
     for row in records(comparison.where("status != 'short_history'")):
@@ -201,3 +233,12 @@ def test_reports_on_the_new_weights(spark, odd_dir, query, sql):
     members = "SELECT portfolio_id, 'new' AS allocation, unnest(symbols) AS symbol, unnest(weights) AS weight FROM best"
     holdings = duck(odd_dir, members, best=rebalancing.max_sharpe_weights(spark, odd_dir).toArrow())
     assert_same_rows(query(spark, odd_dir), duck(odd_dir, sql, portfolio_holdings=holdings).drop_columns("allocation"))
+
+
+def test_the_review_keeps_a_given_allocation_that_is_named_like_the_optimisers(spark, odd_dir, tmp_path):
+    prices, holdings, picks = (read_table(spark, odd_dir, n) for n in ("daily_prices", "portfolio_holdings", "frontier_picks"))
+    holdings = holdings.replace("proposed", "rebalanced", "allocation")
+    summary = review(prices, holdings, picks.limit(0), str(tmp_path))
+    report = spark.read.parquet(str(tmp_path / "portfolio_risk")).select("portfolio_id", "allocation", "optimised")
+    given = holdings.selectExpr("portfolio_id", "allocation", "false AS optimised").distinct()
+    assert_same_rows(report, given.union(summary.where("status = 'ok'").selectExpr("portfolio_id", "'rebalanced'", "true")))

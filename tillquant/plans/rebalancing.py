@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.jobs import portfolios as jobs
 from tillquant.operators import alignment, comovement, optimise, risk
+from tillquant.operators.backtest import backtest
 from tillquant.operators.prices import monthly_returns
 from tillquant.sources.storage import checkpointed, scratch_path
 from tillquant.sources.tables import read_table
@@ -58,6 +59,13 @@ def month_end_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved.select("portfolio_id", "as_of", "status", "symbols", "weights", "ratio")
 
 
+def rebalancing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth of each portfolio under every month end's best weights, its current weights and the benchmark."""
+    prices, holdings = _inputs(spark, data_dir)
+    solved = checkpointed(optimise.max_sharpe(optimise.build_monthly_problems(prices, holdings)))
+    return backtest(solved, holdings, checkpointed(monthly_returns(prices)))
+
+
 def rebalance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rebalancing job, and return each portfolio's new weights and its figures before and after."""
     return jobs.rebalance(*_inputs(spark, data_dir), scratch_path(spark, "rebalancing"))
