@@ -6,13 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.operators.skew import spread
 
 # Work on bytes needs tens of bytes of arrays for each of them. Slices of this size keep those in the processor's cache.
 SLICE_BYTES = 2**18
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let texts travel to Python in batches of 4 MB, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default of 64 MB can end an executor.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut rows into consecutive slices with about ``SLICE_BYTES`` of text each. A text is never divided."""

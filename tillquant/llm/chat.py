@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillquant.llm.batches import prefer_small_batches
 from tillquant.llm.chat_template import ChatCodec, ChatTemplate, Turn
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -118,6 +119,7 @@ def _map_rows(
     """Run a function over the rows of each partition, with a codec that is built only where there are rows."""
     if vocabulary_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Give the path of a vocabulary, or set TOKENIZER_DIR to the folder with {VOCABULARY_FILE}")
+    prefer_small_batches(df.sparkSession)
     path = Path(vocabulary_path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     vocabulary, result = df.sparkSession.sparkContext.broadcast(path.read_bytes()), _with_conversation_id(df, schema)
 

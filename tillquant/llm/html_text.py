@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillquant.llm.batches import prefer_small_batches
 from tillquant.llm.html_style import StyleSheet
 from tillquant.llm.html_tree import CELLS, HEADINGS, ROW_GROUPS, Element, parse_html
 
@@ -34,6 +35,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     visible gives an empty text. Pages of any length or depth are read whole, however broken their markup is, and an
     empty table gives no rows.
     """
+    prefer_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def visible_text(html: pa.Array) -> pa.Array:

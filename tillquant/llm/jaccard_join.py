@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import group_slices, list_array, list_values, map_whole_groups
+from tillquant.llm.batches import group_slices, list_array, list_values, map_whole_groups, prefer_small_batches
 from tillquant.llm.components import component_roots
 from tillquant.llm.documents import KEY, filter_by_key
 from tillquant.llm.shingle_sets import distinct_sets, neighbourhoods, profiles
@@ -68,6 +68,7 @@ def _classes(docs: DataFrame, width: int, similarity: float, every_link: bool) -
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("Shingles need a word or more, and the threshold must be above 0 and at most 1")
     spark, threshold = docs.sparkSession, Fraction(similarity).limit_denominator(1_000_000)
+    prefer_small_batches(spark)
     result_path = scratch_path(spark, "similarity-classes")
     with scratch_scope(spark):
         profiled = profiles(docs, width, threshold)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillquant.functions.draws import uniform
 from tillquant.llm import gru
-from tillquant.llm.batches import expand, text_bytes
+from tillquant.llm.batches import expand, prefer_small_batches, text_bytes
 from tillquant.operators.skew import collect_bounded
 
 UNDETERMINED = "und"
@@ -65,6 +65,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row comes back once with all its columns, whatever is null or repeated. Texts of any length are read whole, and
     an empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     codes = np.array([*model.languages, UNDETERMINED], object)
 
     @F.arrow_udf("code string, score double, probabilities array<double>")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import text_batches, text_slices
+from tillquant.llm.batches import prefer_small_batches, text_batches, text_slices
 from tillquant.llm.kneser_ney import Counts, Level, estimate, ngrams, probabilities, word_pieces
 from tillquant.operators.skew import spread
 from tillquant.sources.storage import scratch_scope
@@ -51,6 +51,7 @@ def fit_toxicity(
         rows_per_class: The bound on the training sample, which is drawn by a hash of the id.
         max_ngrams: The bound on the model. It keeps the n-grams in most documents, and backs off for the others.
     """
+    prefer_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         sample = stored(_training_sample(docs, labels, rows_per_class), "toxicity-sample")
         counts = stored(_ngram_counts(spread(sample), order), "toxicity-counts")
@@ -81,6 +82,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    prefer_small_batches(spark)
     evidence = _evidence(spark, [model.levels], F.lit(0))
     return (1 + F.tanh((model.slope * F.asinh(evidence / model.scale) + model.intercept) / 2)) / 2
 
