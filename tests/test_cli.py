@@ -37,14 +37,15 @@ def test_a_missing_table_is_an_error_rather_than_a_failed_check(run, caplog):
     assert "Path does not exist" in caplog.text
 
 
-def test_from_generated_events_to_predictions(run, written, caplog):
+def test_from_published_events_to_predictions(run, written, caplog):
     score = "score --data {data} --registry {out}/models --model shop --output {out}"
     assert run(score) == 2 and "has no versions" in caplog.text
     steps = [
-        "generate session --data {data} --topic {out}/topic --count 5000",
+        "publish session --data {data} --topic {out}/topic",
         "export-features --topic {out}/topic --output {out}/users.csv --single-file",
         "split --features {out}/users.csv --output {out}/split",
         "train --split {out}/split --registry {out}/models --model shop --trees 2 --depth 2",
+        "versions --registry {out}/models --model shop",
         score,
         "answer-calls --data {data} --registry {out}/models --model shop --version 1 --output {out}/live",
     ]

@@ -7,7 +7,8 @@ from tests.odd_tables import DOMAINS, MIDNIGHT, gold_tick, session_event
 from tests.support import assert_same_rows, by_key, duck, records
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.jobs.feeds import quarantine
-from tillquant.operators import profiling, synthesis
+from tillquant.operators import profiling
+from tillquant.operators.ticks import quote_spread
 from tillquant.operators.validation import check_rules, failed_rules, feed_rules, session_rules, tick_rules
 from tillquant.plans import feeds, shoppers
 from tillquant.sources.tables import read_table
@@ -103,22 +104,8 @@ def test_spread_quantiles_lie_near_their_rank(spark, request, tables):
             assert first <= last and first - slack <= len(spreads) * percentile / 100 <= last + slack
 
 
-@pytest.mark.parametrize(
-    "query, feed", [(feeds.synthetic_session_load, SESSIONS), (feeds.stream_synthetic_ticks, TICKS)]
-)
-def test_synthetic_twins_of_the_topics_meet_every_rule(spark, data_dir, query, feed):
-    events = query(spark, data_dir)
-    verdicts = check_rules(events, feed_rules(read_table(spark, data_dir, "field_domains"), feed)).collect()
-    messages = read_table(spark, data_dir, f"{feed.name}_messages").count()
-    assert events.dtypes == list(feed.types.items())
-    assert {(verdict.checked, verdict.violations) for verdict in verdicts} == {(messages, 0)}
-
-
-def test_synthetic_events_follow_the_declared_shares_and_only_the_seed(spark):
-    slots = synthesis.even_slots(spark, 20_000, MIDNIGHT, per_second=100)
-    events = synthesis.synthetic_sessions(slots, DOMAINS["session"])
-    drift = profiling.daily_mix_drift(events, DOMAINS["session"]).collect()
-    assert drift and all(abs(row.drift) < 1.5 for row in drift)
-    assert events.first()[:2] == ("2024-07-18T00:00:00.000Z", "evt_000001")
-    assert events.exceptAll(synthesis.synthetic_sessions(slots.repartition(5), DOMAINS["session"])).isEmpty()
-    assert events.intersect(synthesis.synthetic_sessions(slots, DOMAINS["session"], seed=1)).isEmpty()
+def test_a_quote_is_centred_exactly_and_at_any_size(spark):
+    quotes = [(2000.0, 1999.99, 2000.0), (1.0049996, 1.0, 1.0), (1e22, 0.0, 2e22), (1e22, 2.0, 1.0)]
+    ticks = [gold_tick(price=price, bid=bid, ask=ask) for price, bid, ask in quotes]
+    centred = [tuple(row)[3:] for row in quote_spread(spark.createDataFrame(ticks, TICKS.schema)).collect()]
+    assert centred == [(2000.0, 2000.01, 0.01, True), (1.0, 1.0, 0.0, False), (0.0, 2e22, 2e22, False), (None,) * 4]

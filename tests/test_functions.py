@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records
-from tillquant.functions.draws import format_id, pick, uniform
+from tillquant.functions.draws import uniform
 from tillquant.functions.rounding import floor_div, rounded_ratio
 from tillquant.functions.statistics import centred, compound_return, dot, two_sided_t_probability
 from tillquant.functions.times import iso_timestamp, parse_instant, utc_date, window_start
@@ -68,11 +68,7 @@ def test_return_and_vector_arithmetic(spark):
     assert results == [pytest.approx(0.3864, abs=1e-4), [-2.0, -1.0, 3.0], 41.0]
 
 
-def test_picks_follow_their_weights(spark):
-    choice = pick(["a", "never", "b"], uniform(F.col("id"), seed=1), [80, 0, 20])
-    counts = Counter(row[0] for row in spark.range(20_000).select(choice).collect())
-    assert counts == {"a": pytest.approx(16_000, abs=300), "b": pytest.approx(4_000, abs=300)}
-
-
-def test_long_numbers_keep_their_digits_in_an_id(spark):
-    assert evaluate(spark, format_id("u_", F.lit(7), 4), format_id("u_", F.lit(123456), 4)) == ["u_0007", "u_123456"]
+def test_uniform_draws_fill_their_range_evenly(spark):
+    tenth = F.floor(uniform(F.col("id"), seed=1, low=10, high=20))
+    counts = Counter(row[0] for row in spark.range(20_000).select(tenth).collect())
+    assert counts == {value: pytest.approx(2_000, abs=150) for value in range(10, 20)}

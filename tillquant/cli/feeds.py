@@ -1,7 +1,6 @@
 """Commands for the event feeds and the user features."""
 
 from argparse import Namespace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +17,7 @@ from tillquant.cli.options import (
 from tillquant.feeds import FEEDS, SESSIONS, TICKS, Feed
 from tillquant.jobs import feeds as jobs
 from tillquant.jobs.features import export_topic_features
-from tillquant.operators.synthesis import even_slots, synthetic_events
-from tillquant.operators.validation import Rules, feed_domains, feed_rules
+from tillquant.operators.validation import Rules, feed_rules
 from tillquant.sources.tables import read_table
 from tillquant.streaming import feeds as streams
 from tillquant.streaming.features import maintain_user_features
@@ -35,22 +33,6 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     jobs.publish(_archive(spark, args), FEEDS[args.feed], chosen_topic(args))
 
 
-@commands.add(
-    FEED,
-    DATA,
-    topic_options,
-    option("--count", "number of events", type=int, required=True),
-    option("--per-second", "events per second of event time, from now on", type=float, default=1000.0),
-    option("--seed", "seed of the draws", type=int, default=42),
-)
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Send synthetic events to a topic, with values in the shares that field_domains declares."""
-    feed = FEEDS[args.feed]
-    slots = even_slots(spark, args.count, datetime.now(timezone.utc), args.per_second)
-    domains = feed_domains(read_table(spark, args.data, "field_domains"), feed)
-    jobs.publish(synthetic_events(slots, feed, domains, args.seed), feed, chosen_topic(args))
-
-
 @commands.add(FEED, DATA)
 def check(spark: SparkSession, args: Namespace) -> int:
     """Check a feed's archive against its rules; the status is 1 if any fails."""

@@ -3,9 +3,6 @@
 A draw is a hash of the row's key, so it is the same under any partitioning and when a lost task is run again.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,18 +13,3 @@ def uniform(key: Column, seed: int | str, low: float = 0.0, high: float = 1.0) -
     """A number from ``low`` up to but excluding ``high``, fixed by the key and the seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), key), 64 - _MANTISSA_BITS)
     return bits * ((high - low) / 2**_MANTISSA_BITS) + low
-
-
-def pick(values: Sequence, draw: Column, weights: Sequence[float] | None = None) -> Column:
-    """The value that a uniform draw from 0 to 1 selects. Without weights all values are equally likely."""
-    edges = list(accumulate([1] * len(values) if weights is None else weights))
-    if len(edges) != len(values) or not edges or edges[-1] <= 0:
-        raise ValueError("pick needs one weight per value, and weights with a positive sum")
-    passed = sum(((draw >= edge / edges[-1]).cast("int") for edge in edges[:-1]), F.lit(0))
-    return F.get(F.lit(list(values)), passed)
-
-
-def format_id(prefix: str, number: Column, width: int) -> Column:
-    """An id such as ``user_0042``. Numbers wider than ``width`` keep all their digits."""
-    digits = number.cast("string")
-    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), width - F.length(digits)), digits)
