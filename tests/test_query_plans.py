@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tillquant.operators.quota import Quota
+from tillquant.operators.shared_quota import limit_shared
 from tillquant.plans import evaluation, feeds, quotas, rebalancing, returns, shoppers
 from tillquant.session import session_settings
+from tillquant.sources.tables import read_table
 
 
 @pytest.fixture
@@ -64,7 +67,21 @@ def test_the_optimiser_runs_in_arrow_batches_and_gathers_only_solvable_portfolio
 
 
 def test_quota_ranking_is_limited_before_the_shuffle(plan):
-    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan(quotas.rate_limit_replay))
+    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan(quotas.rate_limit_per_caller))
+    assert re.search(r"WindowGroupLimit .*, 6, Partial", plan(quotas.rate_limit_replay))
+
+
+def test_a_large_quota_is_ranked_in_salted_pieces_first(plan):
+    text = plan(lambda spark, folder: limit_shared(read_table(spark, folder, "api_requests"), Quota(5_000)))
+    assert re.search(r"Filter \(place#\d+ <= 5001\)(\n.*){3}hashpartitioning\(second#\w+, _w0", text)
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [(quotas.rate_limit_replay, 2), (quotas.rate_limit_shared_quota, 2), (quotas.rate_limit_window_usage, 1)],
+)
+def test_the_shared_limiter_scans_the_log_at_most_twice_after_counting_it(plan, query, scans):
+    assert plan(query).count("api_requests") == scans
 
 
 def test_rule_filters_do_not_parse_a_message_again(plan):

@@ -7,17 +7,16 @@ then of their unique id; a denied request uses no quota. Anonymous callers share
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillquant.functions.rounding import floor_div
 from tillquant.functions.times import MICROS_PER_SECOND, window_number, window_start
-from tillquant.operators.running import running_max, with_running
-from tillquant.operators.skew import first_rows, join_null_safe, join_salted
+from tillquant.operators.skew import first_rows, join_null_safe
 
 CALLER_WINDOW = ("caller", "window_start")
+ARRIVAL_ORDER = ("request_ts", "request_id")
 
-_ARRIVAL_ORDER = ("request_ts", "request_id")
 _WINDOWS_PER_BLOCK = 1024
 
 
@@ -38,37 +37,6 @@ def with_windows(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     return requests.withColumn("window_start", window_start(F.col("request_ts"), quota.window_seconds))
 
 
-def with_lingering_windows(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
-    """Add ``window_start`` for a shared limiter whose window stays current through the second in which it ends.
-
-    Such a limiter opens a window only for a request that the current one cannot take. So a request in the first second
-    of a time slot goes to the slot before if that one was opened, which looks like a job for a sequential replay. It is
-    not: a slot is certainly opened if it has a request after its first second or follows an empty slot, and from such a
-    slot on, those with requests only in their first second are skipped and opened in turn.
-    """
-    length = quota.window_seconds
-    slotted = requests.withColumns(
-        {
-            "slot": window_number(F.col("request_ts"), length),
-            "on_edge": F.pmod(window_number(F.col("request_ts"), 1), F.lit(length)) == 0,
-        }
-    )
-    busy = slotted.groupBy("slot").agg(F.expr("bool_and(on_edge) AS edge_only"))
-    slots = busy.join(busy.selectExpr("slot + 1 AS slot", "edge_only AS previous"), "slot", "left")
-    anchored = with_running(
-        slots,
-        {"last_certain": running_max(F.expr("IF(NOT edge_only OR previous IS NULL, slot, NULL)"))},
-        order=["slot"],
-        block=floor_div(F.col("slot"), _WINDOWS_PER_BLOCK),
-    )
-    after_opened = anchored.where("(slot - last_certain) % 2 = 0").selectExpr("slot + 1 AS slot", "true AS lingers")
-    # Only requests in a slot's first second can go elsewhere, so the others bypass the join.
-    edges = join_salted(slotted.where("on_edge"), after_opened, ["slot"], spread_by=["request_id"], how="left")
-    charged = edges.unionByName(slotted.where("NOT on_edge"), allowMissingColumns=True)
-    start = f"timestamp_seconds(IF(lingers, slot - 1, slot) * {length}) AS window_start"
-    return charged.select(*requests.columns, F.expr(start))
-
-
 def decide(windowed: DataFrame, keys: Sequence[str], quota: Quota, used: DataFrame | None = None) -> DataFrame:
     """Add ``allowed`` to requests whose ``keys`` name the window that they are charged to.
 
@@ -78,7 +46,7 @@ def decide(windowed: DataFrame, keys: Sequence[str], quota: Quota, used: DataFra
     Args:
         used: The keys and ``used``, for windows that have spent part of their quota before.
     """
-    admitted = first_rows(windowed.select(*keys, *_ARRIVAL_ORDER), keys, _ARRIVAL_ORDER, quota.max_requests)
+    admitted = first_rows(windowed.select(*keys, *ARRIVAL_ORDER), keys, ARRIVAL_ORDER, quota.max_requests)
     if used is not None:
         admitted = join_null_safe(admitted, used, keys, "left")
         admitted = admitted.where(f"place + zeroifnull(used) <= {quota.max_requests}")
@@ -91,33 +59,19 @@ def limit_per_caller(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     return decide(with_windows(requests, quota), CALLER_WINDOW, quota)
 
 
-def limit_shared(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
-    """Add ``window_start`` and ``allowed`` under one quota for all callers, with lingering windows."""
-    return decide(with_lingering_windows(requests, quota), ["window_start"], quota)
+def usage_columns(quota: Quota) -> list[Column]:
+    """From a window's start and its number of ``requests``: its end, that number, the quota used and the denials."""
+    return [
+        F.expr(f"window_start + INTERVAL {quota.window_seconds} SECONDS AS window_end"),
+        F.col("requests"),
+        F.expr(f"least(requests, {quota.max_requests}) AS used"),
+        F.expr(f"greatest(requests - {quota.max_requests}, 0) AS denied"),
+    ]
 
 
 def window_usage(windowed: DataFrame, keys: Sequence[str], quota: Quota = Quota()) -> DataFrame:
-    """Per window of a table or stream: its end, its requests, the quota used and the requests denied."""
-    return (
-        windowed.groupBy(*keys)
-        .agg(F.expr("count(*) AS requests"))
-        .selectExpr(
-            *keys,
-            f"window_start + INTERVAL {quota.window_seconds} SECONDS AS window_end",
-            "requests",
-            f"least(requests, {quota.max_requests}) AS used",
-            f"greatest(requests - {quota.max_requests}, 0) AS denied",
-        )
-    )
-
-
-def shared_window_log(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
-    """The ``window_usage`` of the shared limiter, with the time of each window's first denial."""
-    windowed = with_lingering_windows(requests, quota)
-    first_over = quota.max_requests + 1
-    denials = first_rows(windowed, ["window_start"], _ARRIVAL_ORDER, first_over).where(F.col("place") == first_over)
-    first_denials = denials.selectExpr("window_start", "request_ts AS first_denied_ts")
-    return window_usage(windowed, ["window_start"], quota).join(first_denials, "window_start", "left")
+    """The ``usage_columns`` for each window of a table or stream."""
+    return windowed.groupBy(*keys).agg(F.expr("count(*) AS requests")).select(*keys, *usage_columns(quota))
 
 
 def boundary_bursts(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
@@ -127,7 +81,7 @@ def boundary_bursts(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     boundary this reaches twice the quota. Loads are counted per block of time, and the last window of a block is copied
     into the next one, so that no task holds a caller's whole history.
     """
-    allowed = first_rows(with_windows(requests, quota), CALLER_WINDOW, _ARRIVAL_ORDER, quota.max_requests)
+    allowed = first_rows(with_windows(requests, quota), CALLER_WINDOW, ARRIVAL_ORDER, quota.max_requests)
     slot = window_number(F.col("request_ts"), quota.window_seconds)
     home, reach = floor_div(slot, _WINDOWS_PER_BLOCK), floor_div(slot + 1, _WINDOWS_PER_BLOCK)
     sliding = (

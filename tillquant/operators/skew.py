@@ -50,6 +50,7 @@ def join_salted(
     how: str = "inner",
     sized_like: DataFrame | None = None,
     costly: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that splits the busiest keys of ``rows`` over as many tasks as their size calls for.
 
@@ -60,8 +61,11 @@ def join_salted(
         spread_by: Columns of ``rows`` that differ within a key. Their hash is the salt, so retries are repeatable.
         sized_like: A table with about the same key counts as ``rows`` that is cheaper to scan.
         costly: Much work follows for each joined row, so the join is ``spread`` however small its inputs are.
+        key_counts: The keys with the ``count`` of their rows, if that is known already.
     """
-    hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys, ROWS_PER_SALT)
+    if key_counts is None:
+        key_counts = (rows if sized_like is None else sized_like).groupBy(*keys).count()
+    hot_keys = _hot_keys(key_counts, keys, ROWS_PER_SALT)
     on = [*keys, "_salt"]
     salted = rows.join(hot_keys, list(keys), "left").selectExpr(*rows.columns, f"{_one_salt(spread_by)} AS _salt")
     copies = lookup.join(hot_keys, list(keys), "left").selectExpr(*lookup.columns, f"{_EVERY_SALT} AS _salt")
@@ -73,11 +77,17 @@ def join_salted(
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every task before the shuffle, so a huge group arrives as a few rows per task. It does so
-    for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+    A huge group is never sorted whole. For small counts Spark applies the limit in every task before the shuffle. For
+    larger ones, the group is first dealt over all tasks, each of which keeps its own first rows.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= count)
+
+    def limited(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = limited(df, *keys, F.pmod(F.xxhash64(*df.columns), F.lit(4 * _task_count(df))))
+    return limited(df, *keys)
 
 
 def matrix_cells(members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -86,7 +96,7 @@ def matrix_cells(members: DataFrame, keys: Sequence[str], name: str) -> DataFram
     Every column other than the keys comes twice, ending in ``_a`` and ``_b``, with ``name`` in ascending order. A large
     matrix is cut into square tiles that are joined separately, so that no task holds a large group or builds its cells.
     """
-    sized = members.join(_hot_keys(members, keys, TILE_SIZE), list(keys), "left")
+    sized = members.join(_hot_keys(members.groupBy(*keys).count(), keys, TILE_SIZE), list(keys), "left")
     values, own = [column for column in members.columns if column not in keys], _one_salt([name])
     down = sized.selectExpr(*keys, f"{own} AS _row", f"{_EVERY_SALT} AS _column", *(f"{c} AS {c}_a" for c in values))
     across = sized.selectExpr(*keys, f"{_EVERY_SALT} AS _row", f"{own} AS _column", *(f"{c} AS {c}_b" for c in values))
@@ -95,14 +105,14 @@ def matrix_cells(members: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return cells.where(f"{name}_a <= {name}_b").drop("_row", "_column")
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The busiest keys, and as ``_salts`` the number of pieces to cut each into.
 
     There are at most ``MAX_HOT_KEYS``, which bounds the broadcast. Any other key holds less than one part in
     ``MAX_HOT_KEYS`` of the rows, and is handled in full as a single piece.
     """
-    large = df.groupBy(*keys).count().where(f"count > {rows_per_salt}")
-    salts = f"least(ceil(count / {rows_per_salt}), {4 * _task_count(df)}) AS _salts"
+    large = counts.where(f"count > {rows_per_salt}")
+    salts = f"least(ceil(count / {rows_per_salt}), {4 * _task_count(counts)}) AS _salts"
     return F.broadcast(large.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
 
 

@@ -28,6 +28,13 @@ _USAGE = """window_start + INTERVAL 10 SECOND AS window_end, count(*) AS request
 
 RATE_LIMIT_REPLAY = f"SELECT request_id, window_start, place <= 5 AS allowed FROM {_CHARGED}"
 
+RATE_LIMIT_SHARED_QUOTA = f"""
+SELECT request_id, plain.window_start, plain.allowed, plain.allowed != replay.allowed AS differs_from_replay
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY ts, request_id) <= 5 AS allowed FROM {_REQUESTS}
+) plain JOIN ({RATE_LIMIT_REPLAY}) replay USING (request_id)
+"""
+
 RATE_LIMIT_WINDOW_USAGE = f"""
 SELECT window_start, {_USAGE}, min(ts) FILTER (place > 5) AS first_denied_ts FROM {_CHARGED} GROUP BY window_start
 """
