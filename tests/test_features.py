@@ -1,13 +1,14 @@
 import csv
 import logging
 
-from tests.odd_tables import DOMAINS, session_event
+from tests.odd_tables import DOMAINS, at, iso, session_event
 from tests.support import assert_same_rows, by_key
 from tillquant.feeds import SESSIONS
 from tillquant.jobs.features import clean_user_features, export_topic_features
 from tillquant.operators import value_counts
 from tillquant.operators.features import USER_FEATURE_TYPES, user_features
 from tillquant.operators.validation import session_rules
+from tillquant.operators.visits import shop_visits
 from tillquant.sources.tables import read_table, table_path
 from tillquant.sources.topics import FolderTopic
 
@@ -75,6 +76,16 @@ def test_features_have_the_declared_types_under_any_partitioning(spark, odd_dir)
     assert_same_rows(user_features(events.repartition(13)), user_features(events), tolerance=0)
 
 
+def test_a_visit_ends_only_after_more_than_half_an_hour(spark):
+    steps = [(0, "add_to_cart"), (1_800, "purchase"), (3_600.001, "add_to_cart"), (3_600.001, None), (5_400, "search")]
+    events = [session_event(event_time=iso(at(second)), event_type=kind) for second, kind in steps]
+    visits = shop_visits(spark.createDataFrame(events, SESSIONS.schema)).orderBy("visit_number")
+    assert [(row.visit_number, row.total_events, row.abandoned_cart) for row in visits.collect()] == [
+        (1, 2, False),
+        (2, 3, True),
+    ]
+
+
 def test_cleaning_reports_each_step(spark, caplog):
     events = [session_event(), session_event(), session_event(quantity=2), session_event(device="toaster")]
     with caplog.at_level(logging.INFO, "tillquant"):

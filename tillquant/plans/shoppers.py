@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillquant.feeds import SESSIONS
 from tillquant.jobs import features as jobs
-from tillquant.operators import features, profiling
+from tillquant.operators import features, profiling, visits
 from tillquant.operators.validation import feed_rules
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.storage import scratch_path
@@ -54,6 +54,11 @@ def daily_referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.daily_referral_funnel(read_table(spark, data_dir, "session_events"))
 
 
+def shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits, cut at pauses of over half an hour, with their funnel and abandoned carts."""
+    return visits.shop_visits(read_table(spark, data_dir, "session_events"))
+
+
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per hour and category, kept current from the shop topic."""
     messages = archived_topic(data_dir, SESSIONS).follow(spark)

@@ -78,6 +78,22 @@ SELECT {INSTANT}::DATE AS event_date, referral_source, count(*) AS total_events,
 FROM session_events GROUP BY 1, 2
 """
 
+SHOP_VISITS = f"""
+WITH timed AS (
+    SELECT *, {INSTANT} AS instant FROM session_events WHERE user_id IS NOT NULL AND {INSTANT} IS NOT NULL
+), paused AS (
+    SELECT *, instant - lag(instant) OVER (PARTITION BY user_id ORDER BY instant) AS pause FROM timed
+), numbered AS (
+    SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE)
+              OVER (PARTITION BY user_id ORDER BY instant) AS visit_number
+    FROM paused
+)
+SELECT user_id, visit_number, min(instant) AS visit_start, max(instant) AS visit_end, count(*) AS total_events,
+       {_counts("search add_to_cart purchase")}, count(DISTINCT product_id) AS unique_products,
+       add_to_cart_count > 0 AND purchase_count = 0 AS abandoned_cart
+FROM numbered GROUP BY user_id, visit_number
+"""
+
 STREAM_HOURLY_FUNNEL = f"""
 SELECT date_trunc('hour', {INSTANT}) AS hour_start, product_category, count(*) AS total_events,
        {_counts("page_view search add_to_cart purchase")}, {_CART_RATIO}
