@@ -98,6 +98,8 @@ def test_a_query_can_be_written_to_a_table(run, written, odd_dir):
         ("track-quotes --data {data} --topic {data}/tick_messages.parquet --output {out}", "quotes"),
         ("maintain-features --data {data} --topic {data}/session_messages.parquet --output {out}", "user_features"),
         ("track-accuracy --data {data} --output {out}", "daily_metrics"),
+        ("rate-limit --data {data} --boundary half_open --output {out}", "verdicts"),
+        ("compare-limiters --data {data} --max-requests 3 --output {out}", "strategy_verdicts"),
         ("enforce-quota --data {data} --output {out}", "decisions"),
         ("track-usage --data {data} --output {out}", "quota_usage"),
         ("asset-risk --data {data} --benchmark A --horizons 6 --risk-free 0.02 --output {out}", "asset_risk"),

@@ -1,12 +1,18 @@
+import math
 import random
+from fractions import Fraction
+from itertools import groupby
 
 import pytest
 
 from tests.odd_tables import at
-from tests.support import assert_same_rows, by_key, duck
-from tillquant.operators import quota
+from tests.support import assert_same_rows, by_key, duck, records
+from tillquant.operators import quota, shared_quota
 from tillquant.operators.quota import Quota
+from tillquant.operators.shared_quota import Boundary, limit_shared
+from tillquant.operators.strategies import replay_strategies
 from tillquant.plans import quotas_sql
+from tillquant.session import session_settings
 from tillquant.sources.tables import SCHEMAS, read_table
 
 
@@ -30,25 +36,60 @@ def verdicts(decided):
 def test_worked_examples(spark, limit, seconds, plain, lingering):
     requests = requests_at(spark, seconds)
     assert verdicts(quota.limit_per_caller(requests, Quota(limit))) == plain
-    assert verdicts(quota.limit_shared(requests, Quota(limit))) == lingering
+    assert verdicts(limit_shared(requests, Quota(limit))) == lingering
 
 
+@pytest.mark.parametrize("boundary", list(Boundary))
 @pytest.mark.parametrize("length", [1, 2, 10])
-def test_shared_limiter_equals_a_sequential_replay(spark, monkeypatch, length):
-    monkeypatch.setattr(quota, "_WINDOWS_PER_BLOCK", 5)
+def test_shared_limiter_equals_a_sequential_replay(spark, monkeypatch, length, boundary):
+    monkeypatch.setattr(shared_quota, "_WINDOWS_PER_BLOCK", 5)
     rng = random.Random(length)
     offsets = [0] * 12 + [0.5, 1, length - 0.001]
     seconds = sorted(length * rng.randint(0, 250) + rng.choice(offsets) for _ in range(700))
-    decided = by_key(quota.limit_shared(requests_at(spark, seconds).repartition(4), Quota(2, length)), "request_id")
+    decided = by_key(limit_shared(requests_at(spark, seconds).repartition(4), Quota(2, length), boundary), "request_id")
 
     starts = []
     for second in map(int, seconds):
-        still_current = starts and second <= starts[-1] + length
+        still_current = starts and second < starts[-1] + length + (boundary == Boundary.LINGERING)
         starts.append(starts[-1] if still_current else second // length * length)
     expected = [(at(start), starts[:number].count(start) < 2) for number, start in enumerate(starts)]
     assert [(row["window_start"], row["allowed"]) for _, row in sorted(decided.items())] == expected
 
 
+def test_a_large_quota_is_exact_under_a_flood_in_one_second(spark):
+    flood = spark.range(30_000).selectExpr("id AS request_id", "timestamp_millis(3000 + id DIV 100) AS request_ts")
+    allowed = limit_shared(flood, Quota(5_000)).where("allowed")
+    assert tuple(allowed.selectExpr("count(*)", "max(request_id)").first()) == (5_000, 4_999)
+
+
+def replayed_by_hand(times, limit, window):
+    """The three verdicts and the release time for one caller's requests, in microseconds."""
+    fixed, sliding, tokens, last, release = [], [], Fraction(limit), times[0], -math.inf
+    for time in times:
+        fixed = [earlier for earlier in fixed if earlier // window == time // window]
+        sliding = [earlier for earlier in sliding if time - earlier < window]
+        tokens, last = min(limit, tokens + Fraction((time - last) * limit, window)), time
+        allowed = len(fixed) < limit, len(sliding) < limit, tokens >= 1
+        fixed, sliding, tokens = fixed + [time] * allowed[0], sliding + [time] * allowed[1], tokens - allowed[2]
+        release = max(time, release + Fraction(window, limit)) if allowed[2] else release
+        yield *allowed, math.ceil(release) if allowed[2] else None
+
+
+@pytest.mark.parametrize(
+    "tables, setting", [("data_dir", Quota()), ("odd_dir", Quota()), ("odd_dir", Quota(3, 7)), ("empty_dir", Quota())]
+)
+def test_all_strategies_equal_a_sequential_replay(spark, request, tables, setting):
+    folder, expected = request.getfixturevalue(tables), {}
+    log = duck(folder, "SELECT caller, epoch_us(request_ts) AS time, request_id FROM api_requests ORDER BY ALL")
+    for _, rows in groupby(records(log), lambda row: row["caller"]):
+        ids, times = zip(*((row["request_id"], row["time"]) for row in rows))
+        expected.update(zip(ids, replayed_by_hand(times, setting.max_requests, setting.window_seconds * 1_000_000)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        replayed = replay_strategies(read_table(spark, folder, "api_requests"), setting)
+        rows = replayed.selectExpr("* EXCEPT (caller, release_ts)", "unix_micros(release_ts)").collect()
+    assert len(rows) == len(expected) and {row[0]: row[1:] for row in rows} == expected
+
+
 def test_bursts_are_counted_across_block_edges(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(quota, "_WINDOWS_PER_BLOCK", 1)
     bursts = quota.boundary_bursts(read_table(spark, odd_dir, "api_requests"))

@@ -1,11 +1,13 @@
 """Commands for request quotas."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
 from tillquant.cli.options import DATA, OUTPUT, Commands, chosen, chosen_target, option, stream_options
-from tillquant.operators.quota import Quota, limit_per_caller, limit_shared
+from tillquant.operators.quota import Quota, limit_per_caller
+from tillquant.operators.shared_quota import Boundary, limit_shared
+from tillquant.operators.strategies import replay_strategies
 from tillquant.sources.tables import read_table, stream_table, write_table
 from tillquant.streaming import quota as streams
 
@@ -17,11 +19,27 @@ QUOTA = (
 )
 
 
-@commands.add(DATA, OUTPUT, *QUOTA, option("--per-caller", "give each caller a quota", action="store_true"))
+def _whose_quota(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--per-caller", action="store_true", help="give each caller a quota, with half-open windows")
+    either.add_argument(
+        "--boundary", type=Boundary, choices=list(Boundary), default=Boundary.LINGERING, help="rule of a shared quota"
+    )
+
+
+@commands.add(DATA, OUTPUT, *QUOTA, _whose_quota)
 def rate_limit(spark: SparkSession, args: Namespace) -> None:
     """Replay the request log through a fixed-window quota and write each verdict."""
-    limit = limit_per_caller if args.per_caller else limit_shared
-    write_table(limit(read_table(spark, args.data, "api_requests"), chosen(Quota, args)), f"{args.output}/verdicts")
+    requests, quota = read_table(spark, args.data, "api_requests"), chosen(Quota, args)
+    verdicts = limit_per_caller(requests, quota) if args.per_caller else limit_shared(requests, quota, args.boundary)
+    write_table(verdicts, f"{args.output}/verdicts")
+
+
+@commands.add(DATA, OUTPUT, *QUOTA)
+def compare_limiters(spark: SparkSession, args: Namespace) -> None:
+    """Replay the request log through fixed and sliding windows and token and leaky buckets, and write the verdicts."""
+    verdicts = replay_strategies(read_table(spark, args.data, "api_requests"), chosen(Quota, args))
+    write_table(verdicts, f"{args.output}/strategy_verdicts")
 
 
 @commands.add(DATA, stream_options, *QUOTA)

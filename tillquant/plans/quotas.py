@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillquant.functions.evaluation import with_evaluated
 from tillquant.functions.times import parse_instant
-from tillquant.operators import quota
+from tillquant.operators import quota, shared_quota
+from tillquant.operators.strategies import replay_strategies
 from tillquant.sources.storage import scratch_path
 from tillquant.sources.tables import read_table, stream_table
 from tillquant.streaming.quota import enforce_quota, track_usage
@@ -14,13 +15,19 @@ from tillquant.streaming.runner import StreamTarget
 
 def rate_limit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every request under one shared quota whose windows keep their ending second."""
-    decided = quota.limit_shared(read_table(spark, data_dir, "api_requests"))
+    decided = shared_quota.limit_shared(read_table(spark, data_dir, "api_requests"))
     return decided.select("request_id", "window_start", "allowed")
 
 
+def rate_limit_shared_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every request under one shared quota with half-open windows, and where the replay differs."""
+    decided = shared_quota.compare_boundaries(read_table(spark, data_dir, "api_requests"))
+    return decided.selectExpr("request_id", "window_start", "allowed", "differs_when_lingering AS differs_from_replay")
+
+
 def rate_limit_window_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window that the shared limiter opened, with its use and its first denial."""
-    return quota.shared_window_log(read_table(spark, data_dir, "api_requests"))
+    return shared_quota.shared_window_log(read_table(spark, data_dir, "api_requests"))
 
 
 def rate_limit_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,11 @@ def rate_limit_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("request_id", "caller", "window_start", "allowed")
 
 
+def limiter_strategy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every request under a fixed and a sliding window and a token and a leaky bucket per caller."""
+    return replay_strategies(read_table(spark, data_dir, "api_requests"))
+
+
 def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-caller verdicts, reached while the requests stream in."""
     requests = stream_table(spark, data_dir, "api_requests")
