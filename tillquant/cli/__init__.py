@@ -11,6 +11,7 @@ from tillquant.cli import feeds, models, portfolios, queries, quotas
 from tillquant.jobs.feeds import DeliveryError
 from tillquant.model.registry import ModelNotFoundError
 from tillquant.session import build_session
+from tillquant.sources.storage import scratch_scope
 
 log = logging.getLogger("tillquant")
 
@@ -29,8 +30,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+        with scratch_scope(spark):
+            return args.run(spark, args) or 0
     except (AnalysisException, DeliveryError, ModelNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2

@@ -28,10 +28,11 @@ def snapshot_events(spark: SparkSession, topic: Topic) -> DataFrame:
 
 def export_topic_features(spark: SparkSession, topic: Topic, output: str, single_file: bool = False) -> DataFrame:
     """Build user features from every message of the topic, replace the CSV at ``output``, and return its rows."""
-    events = snapshot_events(spark, topic)
-    log.info("Consumed %d events from %s", events.count(), topic)
     written = Observation()
-    write_csv(user_features(events).observe(written, F.expr("count(*) AS users")), output, single_file)
+    with scratch_scope(spark):
+        events = snapshot_events(spark, topic)
+        log.info("Consumed %d events from %s", events.count(), topic)
+        write_csv(user_features(events).observe(written, F.expr("count(*) AS users")), output, single_file)
     log.info("Wrote %d users to %s", written.get["users"], output)
     return read_csv(spark, output, USER_FEATURE_SCHEMA)
 
@@ -39,8 +40,10 @@ def export_topic_features(spark: SparkSession, topic: Topic, output: str, single
 def clean_user_features(events: DataFrame, rules: Rules) -> DataFrame:
     """User features from the valid events, with exact repeats counted once. Logs how many rows each step removed."""
     distinct = events.where(passes(rules)).groupBy(*SESSIONS.columns).agg(F.expr("count(*) AS copies"))
-    kept = write_table(distinct.drop(*_UNUSED_FIELDS), scratch_path(events.sparkSession, "clean-events"))
-    read = events.count()
-    valid, unique = kept.selectExpr("zeroifnull(sum(copies))", "count(*)").first()
-    log.info("Read %d events: %d invalid, %d repeated, %d kept", read, read - valid, valid - unique, unique)
-    return user_features(kept)
+    result_path = scratch_path(events.sparkSession, "clean-features")
+    with scratch_scope(events.sparkSession):
+        kept = write_table(distinct.drop(*_UNUSED_FIELDS), scratch_path(events.sparkSession, "clean-events"))
+        read = events.count()
+        valid, unique = kept.selectExpr("zeroifnull(sum(copies))", "count(*)").first()
+        log.info("Read %d events: %d invalid, %d repeated, %d kept", read, read - valid, valid - unique, unique)
+        return write_table(user_features(kept), result_path)

@@ -13,8 +13,8 @@ from tillquant.operators.validation import Rules, check_rules, failed_rules, pas
 from tillquant.session import use_all_cores
 from tillquant.sources.files import read_jsonl
 from tillquant.sources.messages import encode_events
-from tillquant.sources.storage import checkpointed
-from tillquant.sources.tables import write_tables
+from tillquant.sources.storage import checkpointed, scratch_scope
+from tillquant.sources.tables import stored, write_tables
 from tillquant.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -27,13 +27,17 @@ class DeliveryError(RuntimeError):
 def publish(events: DataFrame, feed: Feed, topic: Topic, headers: Sequence[str] = ()) -> int:
     """Send every event as a keyed JSON message, with the named columns as headers, and return how many were sent."""
     sent = Observation()
-    messages = encode_events(use_all_cores(events), feed, headers).observe(sent, F.expr("count(*) AS messages"))
+    deliver(encode_events(use_all_cores(events), feed, headers).observe(sent, F.expr("count(*) AS messages")), topic)
+    log.info("Sent %d messages to %s, none failed", sent.get["messages"], topic)
+    return sent.get["messages"]
+
+
+def deliver(messages: DataFrame, topic: Topic, receipt: str = "") -> None:
+    """Append messages to a topic, and raise a ``DeliveryError`` unless all arrive."""
     try:
-        topic.append(messages)
+        topic.append(messages, receipt)
     except (Py4JJavaError, PySparkException) as error:
         raise DeliveryError(f"Could not deliver all messages to {topic}: {error}") from error
-    log.info("Sent %d messages to %s, none failed", sent.get["messages"], topic)
-    return sent.get["messages"]
 
 
 def check_feed(events: DataFrame, rules: Rules) -> DataFrame:
@@ -58,6 +62,7 @@ def quarantine(events: DataFrame, rules: Rules, output: str) -> DataFrame:
 def load_jsonl(spark: SparkSession, source: str, feed: Feed, output: str) -> DataFrame:
     """Load the objects of JSON Lines files into ``events``, which is returned. Other lines go to ``bad_lines``."""
     lines = read_jsonl(spark, source, feed)
-    parsed = checkpointed(lines.withColumn("line", F.expr("IF(readable, NULL, line)")))
-    events, bad_lines = parsed.where("readable").select(*feed.columns), parsed.where("NOT readable").select("line")
-    return write_tables(output, events=events, bad_lines=bad_lines)["events"]
+    with scratch_scope(spark):
+        parsed = stored(lines.withColumn("line", F.expr("IF(readable, NULL, line)")), "parsed-lines")
+        events, bad_lines = parsed.where("readable").select(*feed.columns), parsed.where("NOT readable").select("line")
+        return write_tables(output, events=events, bad_lines=bad_lines)["events"]

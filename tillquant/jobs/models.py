@@ -17,7 +17,7 @@ from tillquant.operators.metrics import CELLS, binary_metrics, per_class_report,
 from tillquant.operators.split import label_counts, stratified_split
 from tillquant.session import run_together
 from tillquant.sources.files import read_csv, write_csv
-from tillquant.sources.storage import StoragePath, checkpointed
+from tillquant.sources.storage import StoragePath, checkpointed, scratch_scope
 from tillquant.sources.tables import write_table
 from tillquant.sources.topics import Topic
 
@@ -105,9 +105,10 @@ def learn_and_score_topic(
     """Train and register a model on archived events, then score the topic's users with it into ``user_scores``."""
     training = train_and_register(checkpointed(known_users(user_features(archive))), None, registry, settings)
     model = registry.load(training.version).model
-    users = known_users(user_features(snapshot_events(archive.sparkSession, topic)))
-    scores = model.score(users).select("user_id", "total_events", LABEL, "prediction", "probability")
-    return write_table(scores, f"{output}/user_scores")
+    with scratch_scope(archive.sparkSession):
+        users = known_users(user_features(snapshot_events(archive.sparkSession, topic)))
+        scores = model.score(users).select("user_id", "total_events", LABEL, "prediction", "probability")
+        return write_table(scores, f"{output}/user_scores")
 
 
 def _scored(model: PurchaseModel, users: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning the wide reports does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A streaming batch or a review uses more generated classes than Spark keeps by default, and isolated sessions do

@@ -74,23 +74,30 @@ class StoragePath:
         context = self._api.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path, target._path, options)
 
+    def make(self) -> None:
+        """Create this folder, and any above it that are missing."""
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete a folder with all that it holds. Only for one that the caller has made itself, in this run."""
+        self._system.delete(self._path, True)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[StoragePath]:
         """Make a uniquely named folder inside this one, and remove that folder when the block ends."""
         folder = self / f"tmp-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder.make()
         try:
             yield folder
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()
 
     @contextmanager
-    def recovery_folder(self, label: str) -> Iterator[StoragePath]:
-        """Like ``temporary_folder``, but if the block fails the folder stays, so that a later run can use it."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        yield folder
-        self._system.delete(folder._path, True)
+    def published(self, replace: bool = False) -> Iterator[StoragePath]:
+        """Give an unused path where Spark's readers do not look, and move what the block writes there to this one."""
+        with (self.parent / "_drafts").temporary_folder() as folder:
+            yield folder / "draft"
+            (folder / "draft").move_to(self, replace)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.session import run_together, session_settings
@@ -45,9 +46,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a Parquet file or folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, nested: bool = False
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream, oldest files first. ``nested`` folders are not taken as partitions."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if StoragePath(spark, path).is_file():

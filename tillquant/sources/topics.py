@@ -4,9 +4,10 @@ Both kinds give rows of ``msg_partition``, ``msg_offset``, ``msg_ts``, ``msg_key
 unchanged against a broker or against an archived copy of its topic.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillquant.feeds import Feed
@@ -45,10 +46,10 @@ class KafkaTopic:
         limit = {"maxOffsetsPerTrigger": self.messages_per_batch} if self.messages_per_batch else {}
         return self._load(spark, spark.readStream, **limit)
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame, receipt: str = "") -> None:
         """Send ``msg_key`` and ``msg_value`` at least once, with any other columns as headers.
 
-        A message that the broker refuses fails the write.
+        A message that the broker refuses fails the write. Kafka has no place for a ``receipt``, so none is kept.
         """
         options = {
             "kafka.bootstrap.servers": self.brokers,
@@ -75,11 +76,16 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet, for archived topics and for work without a broker. It takes one writer at a time."""
+    """A topic kept as Parquet, for archived topics and for work without a broker. It takes one writer at a time.
+
+    Attributes:
+        headers: The header columns to read along with the messages, each like ``"event_id string"``.
+    """
 
     path: str
     partitions: int = 3
     files_per_batch: int | None = None
+    headers: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return self.path
@@ -90,25 +96,41 @@ class FolderTopic:
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the beginning."""
-        return use_all_cores(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch), self._scan(spark))
+        stream = stream_parquet(spark, self.path, self._schema(), self.files_per_batch, nested=True)
+        return use_all_cores(stream, self._scan(spark))
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame, receipt: str = "") -> None:
         """Store ``msg_key``, ``msg_value`` and any header columns under offsets above all earlier ones, with gaps.
 
-        Equal keys share a partition. That is a folder which any task can add a file to, so a feed with a single key is
-        still written in parallel.
+        The messages appear all at once, as a folder of their own. Nothing is added if an earlier append had the same
+        ``receipt``. Equal keys share a partition. That is a subfolder which any task can add a file to, so a feed with a
+        single key is still written in parallel.
         """
-        messages.select(
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-            (F.monotonically_increasing_id() + self._next_offset(messages.sparkSession)).alias("msg_offset"),
+        folder = StoragePath(messages.sparkSession, self.path)
+        appends = [match for name in folder.names() if (match := re.fullmatch(r"until-(\d+)-(.*)", name))]
+        if receipt and any(match[2] == receipt for match in appends):
+            return
+        first = max(int(match[1]) for match in appends) if appends else self._offset_after_archive(messages.sparkSession)
+        partition, written = F.pmod(F.hash("msg_key"), F.lit(self.partitions)), Observation()
+        placed = messages.select(
+            partition.alias("msg_partition"),
+            (F.monotonically_increasing_id() + first).alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
             "*",
-        ).write.parquet(self.path, mode="append", partitionBy="msg_partition", compression="lz4_raw")
+            partition.alias("partition"),
+        ).observe(written, F.expr(f"coalesce(max(msg_offset), {first}) + 1 AS next_offset"))
+        with (folder / "_drafts").temporary_folder() as drafts:
+            placed.write.parquet(str(drafts / "append"), partitionBy="partition", compression="lz4_raw")
+            (drafts / "append").move_to(folder / f"until-{written.get['next_offset']}-{receipt}")
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spark.read.schema(self._schema()).parquet(self.path, recursiveFileLookup=True)
+
+    def _schema(self) -> str:
+        return ", ".join([MESSAGE_SCHEMA, *self.headers])
 
-    def _next_offset(self, spark: SparkSession) -> int:
+    def _offset_after_archive(self, spark: SparkSession) -> int:
+        """Where to go on in a folder that holds at most an archived topic. Appends note that in their names."""
         if not StoragePath(spark, self.path).exists():
             return 0
         return self._scan(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
