@@ -4,6 +4,7 @@ from tests import odd_tables
 from tests.support import assert_same_rows, duck
 from tillquant.cli import build_parser, main
 from tillquant.plans import returns_sql
+from tillquant.sources.storage import StoragePath, shared_folder
 
 
 @pytest.fixture
@@ -14,7 +15,7 @@ def run(spark, odd_dir, tmp_path, monkeypatch):
 
 @pytest.fixture
 def written(spark, tmp_path):
-    return lambda name: spark.read.parquet(str(tmp_path / name))
+    return lambda name: spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
 
 
 @pytest.mark.parametrize("line", ["--help", "query --help", "review --help"])
@@ -62,6 +63,15 @@ def test_one_command_trains_registers_and_scores_the_topic(run, written, tmp_pat
     assert written("user_scores").where("probability IS NULL").isEmpty() and not written("user_scores").isEmpty()
 
 
+def test_a_command_leaves_no_scratch_tables_behind(spark, run):
+    def scratch():
+        return {name for name in StoragePath(spark, shared_folder(spark)).names() if not name.startswith("rdd-")}
+
+    before = scratch()
+    assert run("query topic_feature_export --data {data} --output {out}") == 0
+    assert scratch() == before
+
+
 def test_json_lines_are_loaded(run, written, tmp_path):
     (tmp_path / "ticks.jsonl").write_bytes(odd_tables.as_json(odd_tables.gold_tick()))
     assert run("load-jsonl tick --source {out}/ticks.jsonl --output {out}") == 0
@@ -89,6 +99,7 @@ def test_a_query_can_be_written_to_a_table(run, written, odd_dir):
     "line, table",
     [
         ("publish tick --data {data} --topic {out}/topic", "topic"),
+        ("forward tick --data {data} --topic {out}/topic --output {out}", "topic"),
         ("quarantine tick --data {data} --output {out}", "quarantine"),
         ("consume tick --topic {data}/tick_messages.parquet --output {out}", "events"),
         ("consume tick --distinct --topic {data}/tick_messages.parquet --output {out}", "events"),

@@ -1,11 +1,12 @@
 import csv
 import logging
 
+import pytest
+
 from tests.odd_tables import DOMAINS, at, iso, session_event
 from tests.support import assert_same_rows, by_key
 from tillquant.feeds import SESSIONS
 from tillquant.jobs.features import clean_user_features, export_topic_features
-from tillquant.operators import value_counts
 from tillquant.operators.features import USER_FEATURE_TYPES, user_features
 from tillquant.operators.validation import session_rules
 from tillquant.operators.visits import shop_visits
@@ -40,10 +41,10 @@ def test_commonest_value_counts_null_but_prefers_the_lowest_text(spark):
     assert primary == {"tie": "Z", "silent": None, "wide": "Ｏ", None: None}
 
 
-def test_value_counts_work_for_a_field_without_usual_values(spark):
-    rows = spark.createDataFrame([(1, tag) for tag in ("b", "b", "a", "a", "c", None)], "key int, tag string")
-    rare = value_counts.summarise_rare(value_counts.rare_counts(rows, ["key"], ["tag"]), ["key"], ["tag"])
-    assert tuple(rare.select(value_counts.commonest("tag"), value_counts.distinct_count("tag")).first()) == ("a", 3)
+@pytest.mark.parametrize("usual", [{}, {"device": ["mobile", "it's \\ odd", ""], "os": ["iOS"]}])
+def test_features_do_not_depend_on_which_values_are_usual(spark, odd_dir, usual):
+    events = read_table(spark, odd_dir, "session_events")
+    assert_same_rows(user_features(events, usual), user_features(events), tolerance=0)
 
 
 def test_membership_needs_half_of_all_events(spark):

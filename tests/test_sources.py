@@ -12,7 +12,7 @@ from tests.odd_tables import ODD_TEXT, as_json, session_event
 from tests.support import assert_same_rows, records
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.jobs.feeds import DeliveryError, load_jsonl, publish
-from tillquant.plans.feeds import publish_gold_ticks, publish_session_events
+from tillquant.plans.feeds import publish_gold_ticks, publish_session_events, stream_publish_session_events
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import scratch_path, shared_folder
@@ -100,7 +100,10 @@ def test_randomly_damaged_messages_decode_as_a_strict_parser_reads_them(spark):
                 assert row[column] == sent, row["msg_value"]
 
 
-@pytest.mark.parametrize("query, feed", [(publish_session_events, SESSIONS), (publish_gold_ticks, TICKS)])
+@pytest.mark.parametrize(
+    "query, feed",
+    [(publish_session_events, SESSIONS), (stream_publish_session_events, SESSIONS), (publish_gold_ticks, TICKS)],
+)
 def test_published_messages_parse_back_to_the_archive(spark, odd_dir, odd_rows, query, feed):
     parsed, partitions = Counter(), defaultdict(set)
     for message in records(query(spark, odd_dir)):

@@ -1,12 +1,13 @@
 """Streaming jobs must give the batch answer when rows come out of order, in pieces, and across stops and crashes."""
 
+import json
 import random
 from collections import Counter
-from datetime import date
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -17,60 +18,109 @@ from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.operators.validation import session_rules, tick_rules
 from tillquant.plans import evaluation_sql, feeds_sql, quotas_sql, shoppers, shoppers_sql
+from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import checkpointed
 from tillquant.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
-from tillquant.streaming import feeds, models, quota
+from tillquant.sources.topics import FolderTopic
+from tillquant.streaming import feeds, models, quota, sinks
 from tillquant.streaming.features import maintain_user_features
 from tillquant.streaming.runner import StreamTarget
 from tillquant.streaming.sinks import KeyedTable
 
 
 @pytest.fixture
-def replay(spark, odd_rows, tmp_path, monkeypatch):
+def deliver(spark, tmp_path):
+    """Add a file of rows to a job's input, and run the job until it has caught up."""
+
+    def run(table, start, rows):
+        write_rows(str(tmp_path / "in" / f"{len(list(tmp_path.glob('in/*')))}.parquet"), table, rows)
+        stream = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS[table], files_per_batch=1)
+        job = start(stream, StreamTarget(str(tmp_path / "out")))
+        job.wait()
+        return job
+
+    return run
+
+
+@pytest.fixture
+def replay(deliver, odd_rows, monkeypatch):
     """Feed a table to a job in three files. The job is stopped after the first, and dies on the second.
 
     It dies after writing its output but before Spark records the batch as done, so that batch is run twice.
     """
 
-    def run(table, start, order=None):
+    def run(table, start, order=None, dying_query=0):
         rows = odd_rows[table]
         rows = sorted(rows, key=order) if order else random.Random(5).sample(rows, len(rows))
-        third = len(rows) // 3
-
-        def deliver_and_run(number, piece):
-            write_rows(str(tmp_path / "in" / f"{number}.parquet"), table, piece)
-            stream = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS[table], files_per_batch=1)
-            return start(stream, StreamTarget(str(tmp_path / "out"))).result()
+        third, started = len(rows) // 3, []
 
         def dying(writer, handle):
             def handle_then_die(batch, batch_id):
                 handle(batch, batch_id)
                 raise RuntimeError("planned crash")
 
-            return for_each_batch(writer, handle_then_die)
+            started.append(writer)
+            return for_each_batch(writer, handle_then_die if len(started) > dying_query else handle)
 
         for_each_batch = DataStreamWriter.foreachBatch
-        deliver_and_run(1, rows[:third])
-        with monkeypatch.context() as patch:
+        deliver(table, start, rows[:third])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
             patch.setattr(DataStreamWriter, "foreachBatch", dying)
-            try:
-                deliver_and_run(2, rows[third : 2 * third])
-            except StreamingQueryException as error:
-                assert "planned crash" in str(error)
-        return deliver_and_run(3, rows[2 * third :])
+            deliver(table, start, rows[third : 2 * third])
+        return deliver(table, start, rows[2 * third :]).read()
 
     return run
 
 
+def rows_in(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_consuming_a_batch_twice_lands_its_messages_once(deliver, odd_rows, odd_dir, tmp_path):
+    def start(stream, target):
+        return feeds.consume(stream, TICKS, target)
+
+    deliver("tick_messages", start, odd_rows["tick_messages"][:100])
+    # This is what a crash between writing the batch and recording it leaves behind.
+    for record in (tmp_path / "out" / "checkpoint" / "commits").iterdir():
+        record.unlink()
+    job = deliver("tick_messages", start, odd_rows["tick_messages"][100:])
+    assert [progress.batchId for progress in job.query.recentProgress] == [0, 1]
+    assert_same_rows(job.read(), duck(odd_dir, feeds_sql.CONSUME_TICK_TOPIC))
+
+
+def test_forwarding_survives_a_crash_after_the_topic_took_a_batch(spark, deliver, odd_rows, odd_dir, tmp_path, monkeypatch):
+    rows, topic, append = odd_rows["session_events"], FolderTopic(str(tmp_path / "topic")), FolderTopic.append
+
+    def start(stream, target):
+        return feeds.forward(stream, SESSIONS, topic, target)
+
+    def append_then_die(*arguments):
+        append(*arguments)
+        raise RuntimeError("planned crash")
+
+    first = records(deliver("session_events", start, rows[:200]).read().orderBy("msg_offset"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        patch.setattr(FolderTopic, "append", append_then_die)
+        deliver("session_events", start, rows[200:400])
+    messages = deliver("session_events", start, rows[400:]).read()
+
+    events = decode_events(messages, SESSIONS).select(*SESSIONS.columns)
+    assert_same_rows(events, read_table(spark, odd_dir, "session_events"), tolerance=0)
+    assert [row for _, row in sorted(by_key(messages, "msg_offset").items())][:200] == first
+    assert json.loads((tmp_path / "out" / "sent.json").read_text()) == {"batch": 2, "messages": len(rows)}
+
+
+def test_two_producers_in_turn_both_reach_a_folder_topic(spark, odd_dir, odd_rows, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for name in ("one", "other"):
+        feeds.forward(stream_table(spark, odd_dir, "gold_ticks"), TICKS, topic, StreamTarget(str(tmp_path / name))).wait()
+    assert len(by_key(topic.read(spark), "msg_offset")) == 2 * len(odd_rows["gold_ticks"])
+
+
 @pytest.mark.parametrize(
     "table, start, sql",
     [
-        pytest.param(
-            "tick_messages",
-            lambda stream, target: feeds.consume(stream, TICKS, target),
-            feeds_sql.CONSUME_TICK_TOPIC,
-            id="consume",
-        ),
         pytest.param(
             "session_messages",
             lambda stream, target: feeds.watch_rules(stream, SESSIONS, session_rules(DOMAINS["session"]), target),
@@ -92,15 +142,33 @@ def test_stream_equals_batch(replay, odd_dir, table, start, sql):
     assert_same_rows(replay(table, start), duck(odd_dir, sql))
 
 
-@pytest.mark.parametrize("batches_per_base", [2, 50])
-def test_features_stay_exact_across_buckets_and_folding(spark, replay, odd_dir, monkeypatch, batches_per_base):
-    monkeypatch.setattr("tillquant.streaming.features._BATCHES_PER_BASE", batches_per_base)
-    monkeypatch.setattr("tillquant.streaming.features._EVENTS_PER_BUCKET", 400)
-    archive = read_table(spark, odd_dir, "session_events")
-    table = replay("session_messages", lambda stream, target: maintain_user_features(archive, stream, target))
+@pytest.mark.parametrize("dying_query", [0, 1])
+def test_features_stay_exact_whichever_query_crashes(spark, replay, odd_dir, monkeypatch, dying_query):
+    monkeypatch.setattr(sinks, "SEGMENTS_PER_MERGE", 2 + dying_query)
+    start = partial(maintain_user_features, read_table(spark, odd_dir, "session_events"))
+    table = replay("session_messages", start, dying_query=dying_query)
     assert_same_rows(table, duck(odd_dir, shoppers_sql.STREAM_FEATURE_UPSERT))
 
 
+def test_one_message_costs_one_user(spark, odd_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    messages, out = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS["session_messages"]), tmp_path / "out"
+    job = maintain_user_features(read_table(spark, odd_dir, "session_events"), messages, StreamTarget(str(out), "1 second"))
+    try:
+        for rows in ([], [_message(1, at(0))]):
+            written = rows_in(out / "user_features")
+            write_rows(str(tmp_path / "draft.parquet"), "session_messages", rows)
+            (tmp_path / "draft.parquet").rename(tmp_path / "in" / f"{len(rows)}.parquet")
+            job.feeder.processAllAvailable()
+            job.query.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_in(out / "user_features") == written + 1
+    for query in (job.feeder, job.query):
+        last = [progress for progress in query.recentProgress if progress.numInputRows][-1]
+        assert last.numInputRows <= 2 and last.stateOperators[0].numRowsUpdated == 1 < last.stateOperators[0].numRowsTotal
+
+
 def test_features_can_start_from_an_empty_archive(spark, odd_dir, empty_dir, tmp_path):
     archive, messages = read_table(spark, empty_dir, "session_events"), stream_table(spark, odd_dir, "session_messages")
     table = maintain_user_features(archive, messages, StreamTarget(str(tmp_path))).result()
@@ -113,7 +181,14 @@ def test_each_event_lands_once_and_each_unreadable_message_is_kept(spark, replay
     unreadable = f"""FROM session_messages SEMI JOIN (FROM ({feeds_sql.CONSUME_SESSION_TOPIC}) WHERE NOT readable)
                      USING (msg_partition, msg_offset)"""
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
-    assert_same_rows(quarantine.drop("part", "batch"), duck(odd_dir, unreadable))
+    assert_same_rows(quarantine.drop("batch"), duck(odd_dir, unreadable))
+
+
+def test_only_a_digest_of_each_readable_event_is_kept_as_state(spark, deliver, tmp_path):
+    rows = [_message(1, at(0)), (2, *_message(1, at(0))[1:]), (3, at(0), None, b"no JSON", 0)]
+    deliver("session_messages", lambda stream, target: feeds.land_once(stream, SESSIONS, target), rows)
+    (state,) = spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint")).collect()
+    assert [len(field) for field in state.key] == [32] and len(state.value) == 2
 
 
 def test_older_ticks_never_replace_newer_ones(spark, replay, odd_dir, tmp_path):
@@ -182,45 +257,52 @@ def _message(number, instant):
     ],
     ids=["usage", "accuracy", "funnel", "throughput", "land_once"],
 )
-def test_a_lateness_expires_state_and_drops_only_older_rows(spark, tmp_path, table, row, start, counted):
-    target = StreamTarget(str(tmp_path / "out"), lateness="2 days")
-    for piece, days in enumerate([{1: 0, 2: 10}, {3: 0, 4: 9}]):
-        rows = [row(number, at(day * 86_400)) for number, day in days.items()]
-        write_rows(str(tmp_path / "in" / f"{piece}.parquet"), table, rows)
-        job = start(stream_parquet(spark, str(tmp_path / "in"), SCHEMAS[table]), target)
-        job.wait()
-    assert job.read().selectExpr(counted).first()[0] == 3
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_row_counts_after_any_later_one(deliver, table, row, start, counted):
+    in_2099 = 75 * 365 * 86_400
+    deliver(table, start, [row(1, at(3_598)), row(2, at(3_600)), row(3, at(in_2099))])
+    job = deliver(table, start, [row(4, at(3_599)), row(5, at(-86_400))])
+    assert job.read().selectExpr(counted).first()[0] == 5
+
+
+@pytest.mark.parametrize("start, table", [(quota.enforce_quota, "decisions"), (quota.track_usage, "quota_usage")])
+def test_the_batches_of_an_hour_all_cost_the_same(spark, tmp_path, start, table):
+    for number in range(6):
+        rows = [(10 * number + caller, str(caller), at(10 * number)) for caller in range(10)]
+        write_rows(str(tmp_path / "in" / f"{number}.parquet"), "api_requests", rows)
+    stream = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS["api_requests"], files_per_batch=1)
+    job = start(stream, StreamTarget(str(tmp_path / "out")))
+    job.wait()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in job.query.recentProgress] == [10] * 6
+    assert [rows_in(folder) for folder in (tmp_path / "out" / table).glob("*=*")] == [10] * 6
 
 
 @pytest.fixture
-def keyed(spark, tmp_path):
-    schema = StructType.fromDDL("day date, name string, value int")
-    table = KeyedTable(spark, str(tmp_path / "table"), schema, F.col("day"), ["day", "name"])
-    rows = [(date(2024, 1, 1), "kept", 1), (date(2024, 1, 1), None, 2), (date(2024, 1, 2), "other day", 3)]
-    table.upsert(spark.createDataFrame(rows, schema), 0)
-    return table
-
-
-def test_an_upsert_leaves_other_partitions_alone(spark, keyed, tmp_path):
-    other_day = tmp_path / "table" / "part=2024-01-02"
-    files = sorted(other_day.iterdir())
-    keyed.upsert(spark.createDataFrame([(date(2024, 1, 1), None, 20), (None, "new", 4)], keyed.schema), 1)
-    stored = spark.read.parquet(keyed.path).collect()
-    assert sorted(row.value for row in stored) == [1, 3, 4, 20]
-    assert sorted(other_day.iterdir()) == files and not list((tmp_path / "table" / "_staging").iterdir())
-
-
-def test_an_upsert_recovers_from_a_crash_that_damaged_a_partition(spark, keyed, monkeypatch):
-    changes = spark.createDataFrame([(date(2024, 1, 1), None, 20)], keyed.schema)
-
-    def install_half(table, merged):
-        table._replace_folders(changes)
-        raise OSError("planned crash")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_install", install_half)
-        keyed.upsert(changes, 1)
-    assert sorted(row.value for row in keyed.read().collect()) == [3, 20]
-    keyed.upsert(changes, 1)
-    assert sorted(row.value for row in keyed.read().collect()) == [1, 3, 20]
+def open_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SEGMENTS_PER_MERGE", 2)
+    return partial(KeyedTable, spark, str(tmp_path), StructType.fromDDL("name string, value int"), ["name"])
+
+
+def upsert(spark, table, batch_id, name):
+    table.upsert(spark.sql("SELECT STRING(?) AS name, ? AS value", [name, batch_id]), batch_id)
+
+
+def test_merging_keeps_the_newest_rows_and_lets_running_reads_finish(spark, open_table, tmp_path):
+    table, expected = open_table(), {}
+    for batch_id, name in enumerate(["a", None, "b", None, "a", "c"]):
+        planned = table.read()
+        upsert(spark, table, batch_id, name)
+        assert dict(planned.collect()) == expected
+        expected[name] = batch_id
+    upsert(spark, table, 5, "a batch that is run again")
+    assert dict(table.read().collect()) == expected
+    folders = {folder.name.removeprefix("segment=") for folder in tmp_path.glob("segment=*")}
+    assert folders == {"0_3_2", "4_5_1", "4_4_0", "5_5_0"}
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, open_table, tmp_path):
+    upsert(spark, open_table(), 0, "a")
+    table = open_table()
+    for batch_id in (1, 2, 3):
+        upsert(spark, table, batch_id, "a")
+    assert dict(table.read().collect()) == {"a": 3}
+    assert f"{tmp_path}/segment=0_0_0" in table.superseded() and not (tmp_path / "segment=1_1_0").exists()

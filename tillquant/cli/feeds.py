@@ -18,7 +18,7 @@ from tillquant.feeds import FEEDS, SESSIONS, TICKS, Feed
 from tillquant.jobs import feeds as jobs
 from tillquant.jobs.features import export_topic_features
 from tillquant.operators.validation import Rules, feed_rules
-from tillquant.sources.tables import read_table
+from tillquant.sources.tables import read_table, stream_table
 from tillquant.streaming import feeds as streams
 from tillquant.streaming.features import maintain_user_features
 
@@ -33,6 +33,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     jobs.publish(_archive(spark, args), FEEDS[args.feed], chosen_topic(args))
 
 
+@commands.add(FEED, DATA, topic_options, stream_options)
+def forward(spark: SparkSession, args: Namespace) -> None:
+    """Send a feed's events to a topic as their files arrive in its archive."""
+    feed = FEEDS[args.feed]
+    streams.forward(stream_table(spark, args.data, feed.archive), feed, chosen_topic(args), chosen_target(args)).wait()
+
+
 @commands.add(FEED, DATA)
 def check(spark: SparkSession, args: Namespace) -> int:
     """Check a feed's archive against its rules; the status is 1 if any fails."""

@@ -94,6 +94,15 @@ TICKS = Feed(
 
 FEEDS = {feed.name: feed for feed in (SESSIONS, TICKS)}
 
+# The values that the shop's senders normally use. Features are counted faster for these, and alike for any others.
+USUAL_SHOP_VALUES = {
+    "product_category": ("Electronics", "Clothing", "Home & Kitchen", "Books", "Sports", "Beauty", "Toys", "Grocery"),
+    "device": ("mobile", "desktop", "tablet"),
+    "os": ("iOS", "Android", "Windows", "macOS", "Linux"),
+    "browser": ("Chrome", "Safari", "Firefox", "Edge", "Other"),
+    "referral_source": ("direct", "google_search", "social_media", "email_campaign", "affiliate", "paid_ad"),
+}
+
 # What the ids of shop events start with.
 ID_PREFIXES = {"event_id": "evt_", "user_id": "user_", "product_id": "prod_"}
 

@@ -5,18 +5,16 @@ key's values is ever gathered, so a user with a large share of the events needs
 tallies can be added up later, which is how the streaming job keeps the user table current.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillquant.feeds import USUAL_SHOP_VALUES
 from tillquant.functions.evaluation import with_evaluated
 from tillquant.functions.rounding import money_mean, money_totals, rounded_ratio
-from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start, with_lateness
-from tillquant.operators import value_counts
+from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start
+from tillquant.operators.value_counts import UsualValues, ValueCounter, summarise_rare
 
 # The event types that get a count of their own, in column order.
 EVENT_TYPES = (
@@ -68,7 +66,8 @@ USER_FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in USER_FEATURE_
 # A user as two columns that are never null. Tallies grouped by them join on the partitioning that they already have.
 USER_KEY = ["user_key", "anonymous"]
 
-_COUNTED_FIELDS = ("product_category", *PRIMARY_FEATURES)
+COUNTED_FIELDS = ("product_category", *PRIMARY_FEATURES)
+
 _MONEY_FIELDS = ("product_price", "cart_total")
 _WHOLE_FIELDS = ("page_duration_sec", "quantity")
 
@@ -92,89 +91,68 @@ def with_user_key(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "coalesce(user_id, '') AS user_key", "user_id IS NULL AS anonymous")
 
 
-class UserTallies(NamedTuple):
-    """All that the user features need to know about a set of events, keyed by ``USER_KEY``.
+def user_totals(keyed: DataFrame, counter: ValueCounter) -> DataFrame:
+    """One row of counts, sums and maxima for each ``USER_KEY`` of the events."""
+    return keyed.groupBy(*USER_KEY).agg(
+        *event_counts(EVENT_TYPES),
+        *counter.usual_counts(COUNTED_FIELDS),
+        *(total for field in _MONEY_FIELDS for total in money_totals(field)),
+        *(F.expr(f"count({field}) AS given_{field}") for field in _WHOLE_FIELDS),
+        *(F.expr(f"sum({field}) AS total_{field}") for field in _WHOLE_FIELDS),
+        *(F.expr(f"max({field}) AS max_{field}") for field in (*_MONEY_FIELDS, "discount_pct")),
+        F.expr("sum(INT(is_member)) AS member_events"),
+    )
 
-    Attributes:
-        totals: One row of counts, sums and maxima per user.
-        rare_values: How often each user gave a value that has no counter among the totals.
-        products: The distinct products of each user.
-    """
 
-    totals: DataFrame
-    rare_values: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def of(cls, events: DataFrame) -> UserTallies:
-        """Tally a table of shop events."""
-        keyed = with_user_key(events)
-        totals = keyed.groupBy(*USER_KEY).agg(
-            *event_counts(EVENT_TYPES),
-            *value_counts.usual_counts(_COUNTED_FIELDS),
-            *(total for field in _MONEY_FIELDS for total in money_totals(field)),
-            *(F.expr(f"count({field}) AS given_{field}") for field in _WHOLE_FIELDS),
-            *(F.expr(f"sum({field}) AS total_{field}") for field in _WHOLE_FIELDS),
-            *(F.expr(f"max({field}) AS max_{field}") for field in (*_MONEY_FIELDS, "discount_pct")),
-            F.expr("sum(INT(is_member)) AS member_events"),
-        )
-        products = keyed.select(*USER_KEY, "product_id").distinct()
-        return cls(totals, value_counts.rare_counts(keyed, USER_KEY, _COUNTED_FIELDS), products)
-
-    def merged(self) -> UserTallies:
-        """Combine the rows that the tallies of separate sets of events have for the same user."""
-        totals = (
-            F.expr(f"{'max' if name.startswith('max_') else 'try_sum'}({name}) AS {name}")
-            for name in self.totals.columns
-            if name not in USER_KEY
-        )
-        return UserTallies(
-            self.totals.groupBy(*USER_KEY).agg(*totals),
-            self.rare_values.groupBy(*USER_KEY, "field", "value").agg(F.expr("sum(events) AS events")),
-            self.products.distinct(),
-        )
-
-    def features(self) -> DataFrame:
-        """The user feature table."""
-        rare = value_counts.summarise_rare(self.rare_values, USER_KEY, _COUNTED_FIELDS)
-        products = self.products.groupBy(*USER_KEY).agg(F.expr("count(product_id) AS unique_products"))
-        derived = {
-            "user_id": F.expr("IF(anonymous, NULL, user_key)"),
-            "unique_categories": value_counts.distinct_count("product_category"),
-            **{f"avg_{field}": money_mean(field) for field in _MONEY_FIELDS},
-            **{f"max_{field}": F.expr(f"round(max_{field}, 2)") for field in _MONEY_FIELDS},
-            **{f"avg_{field}": rounded_ratio(f"total_{field}", f"given_{field}", 2) for field in _WHOLE_FIELDS},
-            "has_discount": F.expr("IF(max_discount_pct > 0, 1, 0)"),
-            "is_member": F.expr("INT(2 * member_events >= total_events)"),
-            **funnel_ratios(),
-            LABEL: F.expr("IF(purchase_count > 0, 1, 0)"),
-            # Events without a user come from many people, who have no habits in common.
-            **{
-                name: F.when(F.expr("NOT anonymous"), value_counts.commonest(field))
-                for field, name in PRIMARY_FEATURES.items()
-            },
-        }
-        tallies = self.totals.join(rare, USER_KEY, "left").join(products, USER_KEY, "left")
-        return tallies.withColumns(derived).selectExpr(*USER_FEATURE_TYPES)
-
-
-def user_features(events: DataFrame) -> DataFrame:
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the rows that the tallies of separate sets of events have for the same user."""
+    combiners = {"max": F.max, "best": F.min, "decimals": F.try_sum}
+    names = [name for name in tallies.columns if name not in USER_KEY]
+    return tallies.groupBy(*USER_KEY).agg(*(combiners.get(name.split("_")[0], F.sum)(name).alias(name) for name in names))
+
+
+def features_from_tallies(tallies: DataFrame, counter: ValueCounter) -> DataFrame:
+    """The user feature table from each user's ``user_totals``, summary of rare values and ``unique_products``."""
+    derived = {
+        "user_id": F.expr("IF(anonymous, NULL, user_key)"),
+        "unique_categories": counter.distinct_count("product_category"),
+        **{f"avg_{field}": money_mean(field) for field in _MONEY_FIELDS},
+        **{f"max_{field}": F.expr(f"round(max_{field}, 2)") for field in _MONEY_FIELDS},
+        **{f"avg_{field}": rounded_ratio(f"total_{field}", f"given_{field}", 2) for field in _WHOLE_FIELDS},
+        "has_discount": F.expr("IF(max_discount_pct > 0, 1, 0)"),
+        "is_member": F.expr("INT(2 * member_events >= total_events)"),
+        **funnel_ratios(),
+        LABEL: F.expr("IF(purchase_count > 0, 1, 0)"),
+        # Events without a user come from many people, who have no habits in common.
+        **{name: F.when(F.expr("NOT anonymous"), counter.commonest(field)) for field, name in PRIMARY_FEATURES.items()},
+    }
+    return tallies.withColumns(derived).selectExpr(*USER_FEATURE_TYPES)
+
+
+def user_features(events: DataFrame, usual: UsualValues = USUAL_SHOP_VALUES) -> DataFrame:
     """One labelled row of behaviour features per user. Events without a user form one row of their own.
 
     Three scans read different columns of ``events``, so store events that are costly to compute first.
+
+    Args:
+        usual: The values that each text field normally has. They affect only the speed.
     """
-    return UserTallies.of(events).features()
+    keyed, counter = with_user_key(events), ValueCounter(usual)
+    rare = summarise_rare(counter.rare_counts(keyed, USER_KEY, COUNTED_FIELDS), USER_KEY, COUNTED_FIELDS)
+    products = keyed.groupBy(*USER_KEY).agg(F.expr("count(DISTINCT product_id) AS unique_products"))
+    tallies = user_totals(keyed, counter).join(rare, USER_KEY, "left").join(products, USER_KEY, "left")
+    return features_from_tallies(tallies, counter)
 
 
-def product_features(events: DataFrame) -> DataFrame:
+def product_features(events: DataFrame, usual: UsualValues = USUAL_SHOP_VALUES) -> DataFrame:
     """The search, cart and purchase funnel per product, with its audience, mean price and commonest referral."""
-    events = events.where("product_id IS NOT NULL")
+    events, counter = events.where("product_id IS NOT NULL"), ValueCounter(usual)
     key, fields = ["product_id"], ["referral_source"]
     totals = events.groupBy(*key).agg(
-        *event_counts(FUNNEL_STEPS), *money_totals("product_price"), *value_counts.usual_counts(fields)
+        *event_counts(FUNNEL_STEPS), *money_totals("product_price"), *counter.usual_counts(fields)
     )
     audience = events.groupBy(*key).agg(F.expr("count(DISTINCT user_id) AS unique_users"))
-    rare = value_counts.summarise_rare(value_counts.rare_counts(events, key, fields), key, fields)
+    rare = summarise_rare(counter.rare_counts(events, key, fields), key, fields)
     tallies = totals.join(audience, key, "left").join(rare, key, "left")
     return tallies.select(
         *key,
@@ -183,7 +161,7 @@ def product_features(events: DataFrame) -> DataFrame:
         "unique_users",
         money_mean("product_price").alias("avg_product_price"),
         *(ratio.alias(name) for name, ratio in funnel_ratios().items()),
-        value_counts.commonest("referral_source").alias("primary_referral"),
+        counter.commonest("referral_source").alias("primary_referral"),
     )
 
 
@@ -200,13 +178,9 @@ def daily_referral_funnel(events: DataFrame) -> DataFrame:
     return funnel.withColumns(funnel_ratios())
 
 
-def hourly_funnel(events: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_funnel(events: DataFrame) -> DataFrame:
     """The funnel per hour of event time and category, for a table or a stream. Unusable times are left out."""
     timed = with_evaluated(events, "_instant", parse_instant(F.col("event_time")))
     hourly = timed.withColumn("hour_start", window_start(F.col("_instant"), SECONDS_PER_HOUR))
-    counts = (
-        with_lateness(hourly, "hour_start", lateness)
-        .groupBy("hour_start", "product_category")
-        .agg(*event_counts(("page_view", *FUNNEL_STEPS)))
-    )
+    counts = hourly.groupBy("hour_start", "product_category").agg(*event_counts(("page_view", *FUNNEL_STEPS)))
     return counts.where("hour_start IS NOT NULL").withColumn("add_to_cart_ratio", funnel_ratios()["add_to_cart_ratio"])

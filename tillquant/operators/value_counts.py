@@ -2,69 +2,75 @@
 
 One row per key and value would multiply the rows to shuffle, and one map per key could grow without bound. But nearly
 all events use a handful of values. Those get a counter each in the key's own row, and only the rare ones are counted in
-rows of their own. Results do not depend on which values are listed as usual; only the speed does.
+rows of their own. Results do not depend on which values are given as usual; only the speed does.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The values that the shop's senders normally use.
-USUAL_VALUES = {
-    "product_category": ("Electronics", "Clothing", "Home & Kitchen", "Books", "Sports", "Beauty", "Toys", "Grocery"),
-    "device": ("mobile", "desktop", "tablet"),
-    "os": ("iOS", "Android", "Windows", "macOS", "Linux"),
-    "browser": ("Chrome", "Safari", "Firefox", "Edge", "Other"),
-    "referral_source": ("direct", "google_search", "social_media", "email_campaign", "affiliate", "paid_ad"),
-}
+UsualValues = Mapping[str, Iterable[str]]
 
 # Sorts the value that should win first: the most frequent, then any text before null, then the lowest text.
 _STANDING = "named_struct('rarity', -{count}, 'missing', {value} IS NULL, 'value', {value})"
 
 
-def usual_counts(fields: Sequence[str]) -> list[Column]:
-    """Aggregates that count each usual value of the fields."""
-    return [
-        F.expr(f"count_if({field} = '{value}') AS {counter}")
-        for field in fields
-        for value, counter in _counters(field).items()
-    ]
+@dataclass(frozen=True)
+class ValueCounter:
+    """Builds the two kinds of counts for the ``usual`` values of each field, and reads results from them."""
 
+    usual: UsualValues
 
-def rare_counts(events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """How often each key gave each other value, null included: the keys, ``field``, ``value`` and ``events``."""
-    is_rare = {field: f"({field} IN ({_sql_list(map(repr, _counters(field)))})) IS NOT TRUE" for field in fields}
-    cells = ", ".join(f"'{field}', {field}, {test}" for field, test in is_rare.items())
-    values = events.where(" OR ".join(is_rare.values())).selectExpr(
-        *keys, f"stack({len(fields)}, {cells}) AS (field, value, is_rare)"
-    )
-    return values.where("is_rare").groupBy(*keys, "field", "value").agg(F.expr("count(*) AS events"))
+    def usual_counts(self, fields: Sequence[str]) -> list[Column]:
+        """Aggregates that count each usual value of the fields."""
+        return [
+            F.expr(f"count_if({field} = {literal}) AS {counter}")
+            for field in fields
+            for literal, counter in self._counters(field).items()
+        ]
 
+    def rare_cells(self, events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        """One row of the keys, ``field`` and ``value`` for each other value that an event gives, null included."""
+        is_rare = {field: f"({field} IN ({_sql_list(self._counters(field))})) IS NOT TRUE" for field in fields}
+        cells = ", ".join(f"'{field}', {field}, {test}" for field, test in is_rare.items())
+        values = events.where(" OR ".join(is_rare.values())).selectExpr(
+            *keys, f"stack({len(fields)}, {cells}) AS (field, value, is_rare)"
+        )
+        return values.where("is_rare").drop("is_rare")
 
-def summarise_rare(counts: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Reduce ``rare_counts`` to one row per key, to be left-joined to the ``usual_counts``."""
-    standing = _STANDING.format(count="events", value="value")
-    return counts.groupBy(*keys).agg(
-        *(F.expr(f"min({standing}) FILTER (WHERE field = '{field}') AS best_rare_{field}") for field in fields),
-        *(F.expr(f"count(value) FILTER (WHERE field = '{field}') AS distinct_rare_{field}") for field in fields),
-    )
+    def rare_counts(self, events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        """The distinct ``rare_cells`` with their number of ``events``."""
+        return self.rare_cells(events, keys, fields).groupBy(*keys, "field", "value").agg(F.expr("count(*) AS events"))
 
+    def commonest(self, field: str) -> Column:
+        """From the joined counts, the key's commonest value. Null competes too; a tie goes to the lowest text."""
+        usual = (_STANDING.format(count=counter, value=literal) for literal, counter in self._counters(field).items())
+        return F.expr(f"least(best_rare_{field}, {_sql_list(usual)}).value")
 
-def commonest(field: str) -> Column:
-    """From the joined counts, the key's commonest value. Null competes too; a tie goes to the lowest text."""
-    usual = (_STANDING.format(count=counter, value=repr(value)) for value, counter in _counters(field).items())
-    return F.expr(f"least(best_rare_{field}, {_sql_list(usual)}).value")
+    def distinct_count(self, field: str) -> Column:
+        """From the joined counts, the key's number of distinct non-null values."""
+        usual = (f"least({counter}, 1)" for counter in self._counters(field).values())
+        return F.expr(" + ".join([f"zeroifnull(distinct_rare_{field})", *usual]))
 
+    def _counters(self, field: str) -> dict[str, str]:
+        """The name of the counter for each usual value, which is written as an SQL literal."""
+        escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in self.usual.get(field, ()))
+        return {f"'{value}'": f"{field}_{number}" for number, value in enumerate(escaped)}
 
-def distinct_count(field: str) -> Column:
-    """From the joined counts, the key's number of distinct non-null values."""
-    usual = (f"least({counter}, 1)" for counter in _counters(field).values())
-    return F.expr(" + ".join([f"zeroifnull(distinct_rare_{field})", *usual]))
 
+def summarise_rare(counts: DataFrame, keys: Sequence[str], fields: Sequence[str], only: str = "true") -> DataFrame:
+    """Reduce rare counts to one row per key, to be joined to the usual counts.
 
-def _counters(field: str) -> dict[str, str]:
-    return {value: f"{field}_{number}" for number, value in enumerate(USUAL_VALUES.get(field, ()))}
+    Args:
+        only: An SQL condition on the values that add to the distinct counts.
+    """
+    standing = _STANDING.format(count="events", value="value")
+    return counts.groupBy(*keys).agg(
+        *(F.expr(f"min({standing}) FILTER (WHERE field = '{name}') AS best_rare_{name}") for name in fields),
+        *(F.expr(f"count(value) FILTER (WHERE field = '{name}' AND {only}) AS distinct_rare_{name}") for name in fields),
+    )
 
 
 def _sql_list(items: Iterable[str]) -> str:

@@ -7,18 +7,28 @@ from tillquant.jobs import feeds as jobs
 from tillquant.operators import profiling, ticks
 from tillquant.operators.validation import Rules, feed_domains, feed_rules
 from tillquant.sources.messages import POSITION_COLUMNS, decode_events
-from tillquant.sources.storage import scratch_path
+from tillquant.sources.storage import StoragePath, scratch_path
 from tillquant.sources.tables import read_table, stream_table
 from tillquant.sources.topics import FolderTopic, archived_topic
 from tillquant.streaming import feeds as streams
 from tillquant.streaming.runner import StreamTarget
 
+_AS_TEXT = ("STRING(msg_key) AS msg_key", "STRING(msg_value) AS msg_value")
+
 
 def publish_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shop archive to a topic, and return the messages as the topic holds them."""
     return _published(read_table(spark, data_dir, "session_events"), SESSIONS, "event_id", "event_time")
 
 
+def stream_publish_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the shop events while they stream in, and return the messages as the topic holds them."""
+    headers = ("event_id", "event_time")
+    topic = _new_topic(spark, SESSIONS, headers)
+    job = streams.forward(stream_table(spark, data_dir, "session_events"), SESSIONS, topic, _target(spark), headers)
+    return job.result().selectExpr("msg_partition", "msg_offset", *_AS_TEXT, *headers)
+
+
 def publish_gold_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tick archive to a topic, and return the messages as the topic holds them."""
     return _published(read_table(spark, data_dir, "gold_ticks"), TICKS, "event_time", "price")
@@ -141,13 +151,16 @@ def _target(spark: SparkSession) -> StreamTarget:
     return StreamTarget(scratch_path(spark, "feed-stream"))
 
 
+def _new_topic(spark: SparkSession, feed: Feed, headers: tuple[str, ...]) -> FolderTopic:
+    folder = StoragePath(spark, scratch_path(spark, f"{feed.name}-topic"))
+    folder.make()
+    return FolderTopic(str(folder), headers=tuple(f"{name} {feed.types[name]}" for name in headers))
+
+
 def _published(events: DataFrame, feed: Feed, *headers: str) -> DataFrame:
-    spark = events.sparkSession
-    topic = FolderTopic(scratch_path(spark, f"{feed.name}-topic"))
+    topic = _new_topic(events.sparkSession, feed, headers)
     jobs.publish(events, feed, topic, headers)
-    return spark.read.parquet(topic.path).selectExpr(
-        "STRING(msg_key) AS msg_key", "STRING(msg_value) AS msg_value", "msg_partition", *headers
-    )
+    return topic.read(events.sparkSession).selectExpr(*_AS_TEXT, "msg_partition", *headers)
 
 
 def _first_messages(messages: DataFrame, feed: Feed) -> DataFrame:

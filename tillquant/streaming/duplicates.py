@@ -1,16 +1,28 @@
-"""Dropping repeated rows from a stream."""
+"""Telling the first copy of a row in a stream from its repeats, however far apart they come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SEEN = "_seen"
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, however far apart its copies come.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one row does not land on one
-    task. The clock stands still within a batch, and is restored when the batch is run again, so a row is new exactly if
-    it has only ever been seen at one time. The result is for a query in update mode.
+def with_seen(stream: DataFrame) -> DataFrame:
+    """Add the time of the row's batch as ``SEEN``."""
+    return stream.withColumn(SEEN, F.current_timestamp())
+
+
+def is_new() -> Column:
+    """An aggregate in update mode that tells whether the current batch is the first to bring its group.
+
+    The clock stands still within a batch, and is restored when the batch is run again. So a group is new exactly if it
+    has only ever been seen at one time.
+    """
+    return F.min(SEEN) == F.max(SEEN)
+
+
+def new_keys(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of the key once, in the batch that first brings it. Nothing else of a row is kept as state.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one does not land on one task.
     """
-    seen = stream.withColumn("_seen", F.current_timestamp())
-    sightings = seen.groupBy(*stream.columns).agg(F.expr("min(_seen) = max(_seen) AS _is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    return with_seen(stream).groupBy(key).agg(is_new().alias("is_new")).where("is_new").select(key)

@@ -1,75 +1,78 @@
 """Keep the user feature table current from the shop topic, instead of rebuilding it from all events."""
 
-from functools import partial
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.feeds import SESSIONS
-from tillquant.operators.features import USER_FEATURE_SCHEMA, USER_KEY, UserTallies, with_user_key
-from tillquant.session import run_together
+from tillquant.feeds import SESSIONS, USUAL_SHOP_VALUES
+from tillquant.operators.features import (
+    COUNTED_FIELDS,
+    USER_FEATURE_SCHEMA,
+    USER_KEY,
+    features_from_tallies,
+    merge_tallies,
+    user_totals,
+    with_user_key,
+)
+from tillquant.operators.value_counts import UsualValues, ValueCounter, summarise_rare
 from tillquant.sources.messages import decode_events
-from tillquant.sources.storage import StoragePath
+from tillquant.streaming.duplicates import SEEN, is_new, with_seen
 from tillquant.streaming.runner import StreamJob, StreamTarget
-from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
+from tillquant.streaming.sinks import AppendTable, KeyedTable
 
 _ARCHIVE_BATCH = -1
-_BATCHES_PER_BASE = 50
-_EVENTS_PER_BUCKET = 50_000_000
-_MAX_BUCKETS = 16_384
+_REMEMBERED_FIELDS = (*COUNTED_FIELDS, "product_id")
 
 
-def maintain_user_features(archive: DataFrame, messages: DataFrame, target: StreamTarget) -> StreamJob:
+def maintain_user_features(
+    archive: DataFrame, messages: DataFrame, target: StreamTarget, usual: UsualValues = USUAL_SHOP_VALUES
+) -> StreamJob:
     """Start ``user_features`` from archived events, then update the users that each batch of messages touches.
 
-    Means, distinct counts and commonest values cannot be updated from their last results. So each batch appends its
-    ``UserTallies`` to tables of their own, and the touched users' rows are derived afresh from those. The result is
-    exact, and a batch that is run again replaces its own tallies rather than adding to them. Now and then a batch folds
-    all earlier tallies into its own, so that the cost of a batch does not grow with the number before it.
+    Two queries in a row keep the result exact at the cost of the batch alone. The first holds a count for each user and
+    product or rare value. With it, a batch becomes ``increments``: tallies that can simply be added up, distinct counts
+    included. The second holds their sum for each user, and writes the features of those who changed.
 
-    All tables are bucketed by user. The first run chooses the number of buckets from the size of the archive and
-    records it once the archive is in; later runs do not read the archive again.
+    The archive is read only by the first run. ``usual`` shapes the state, so it must stay the same from run to run.
     """
-    spark = archive.sparkSession
-    record = StoragePath(spark, target.path("buckets"))
-    recorded = record.read_text() if record.exists() else ""
-    buckets = int(recorded) if recorded else min(archive.count() // _EVENTS_PER_BUCKET + 1, _MAX_BUCKETS)
-
-    def bucket(user: str) -> Column:
-        return F.expr(f"pmod(xxhash64({user}), {buckets})")
-
-    archived = UserTallies.of(archive)
-    logs = [
-        AppendTable(spark, target.path(f"tallies/{name}"), tally.schema, bucket("user_key"))
-        for name, tally in archived._asdict().items()
-    ]
-    schema = StructType.fromDDL(USER_FEATURE_SCHEMA)
-    table = KeyedTable(spark, target.path("user_features"), schema, bucket("user_id"), ["user_id"])
-
-    def absorb(tallies: UserTallies, batch_id: int) -> None:
-        run_together(spark, [partial(log.append, tally, batch_id) for log, tally in zip(logs, tallies)])
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            tallies, base = UserTallies.of(events), _latest_base(batch_id)
-            if base == batch_id:
-                earlier = (log.batches(_latest_base(batch_id - 1), batch_id - 1) for log in logs)
-                tallies = UserTallies(*(old.unionByName(new) for old, new in zip(earlier, tallies))).merged()
-            absorb(tallies, batch_id)
-
-            keyed = with_user_key(events)
-            users, parts = keyed.select(*USER_KEY).distinct(), logs[0].parts_of(keyed)
-            touched = (log.batches(base, batch_id, parts).join(users, USER_KEY, "left_semi") for log in logs)
-            table.upsert(UserTallies(*touched).merged().features(), batch_id)
-
-    if not recorded:
-        absorb(archived, _ARCHIVE_BATCH)
-        table.upsert(UserTallies(*(log.read() for log in logs)).features(), _ARCHIVE_BATCH)
-        record.write_text(str(buckets))
-    return target.each_batch(decode_events(messages, SESSIONS).select(*SESSIONS.columns), handle, table.read)
-
-
-def _latest_base(batch_id: int) -> int:
-    """The last batch up to this one whose tallies cover all events before it as well."""
-    return batch_id - (batch_id - _ARCHIVE_BATCH) % _BATCHES_PER_BASE
+    spark, counter, archive = archive.sparkSession, ValueCounter(usual), with_user_key(archive)
+    archived_counts = counter.rare_counts(archive, USER_KEY, _REMEMBERED_FIELDS)
+    archived_values = AppendTable(spark, target.path("archived_values"), archived_counts.schema)
+    archived_values.append(archived_counts, _ARCHIVE_BATCH)
+
+    start = _increments(archive, archived_values.read().withColumn("is_new", F.lit(True)), counter)
+    increments = AppendTable(spark, target.path("increments"), start.schema)
+    increments.append(start, _ARCHIVE_BATCH)
+    table = KeyedTable(spark, target.path("user_features"), StructType.fromDDL(USER_FEATURE_SCHEMA), ["user_id"])
+    if not table.has(_ARCHIVE_BATCH):
+        table.upsert(features_from_tallies(merge_tallies(increments.read()), counter), _ARCHIVE_BATCH)
+
+    def tally(events: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        increments.append(_increments(events, counts, counter), batch_id)
+
+    events = with_user_key(decode_events(messages, SESSIONS).select(*SESSIONS.columns))
+    counts = _running_counts(counter.rare_cells(events, USER_KEY, _REMEMBERED_FIELDS), archived_values.follow())
+    feeder = replace(target, folder=target.path("tallying")).each_batch_with_state(events, counts, tally, increments.read)
+    if not target.interval:
+        feeder.wait()
+    features = features_from_tallies(merge_tallies(increments.follow()), counter)
+    return replace(target.each_batch(features, table.upsert, table.read), feeder=feeder.query)
+
+
+def _running_counts(cells: DataFrame, archived: DataFrame) -> DataFrame:
+    """The count so far of each value that a batch's messages bring. The archive's only enter the state, as seen in 1970."""
+    long_ago = F.timestamp_seconds(F.lit(0))
+    both = with_seen(cells.withColumn("events", F.lit(1))).unionByName(archived.withColumn(SEEN, long_ago))
+    counts = both.groupBy(*cells.columns).agg(
+        F.expr("sum(events) AS events"), is_new().alias("is_new"), (F.max(SEEN) > long_ago).alias("streamed")
+    )
+    return counts.where("streamed").drop("streamed")
+
+
+def _increments(events: DataFrame, counts: DataFrame, counter: ValueCounter) -> DataFrame:
+    """Counts never fall, so the best standing that any batch has reported for a value is its current one."""
+    values = summarise_rare(counts, USER_KEY, _REMEMBERED_FIELDS, only="is_new").drop("best_rare_product_id")
+    values = values.withColumnRenamed("distinct_rare_product_id", "unique_products")
+    return user_totals(events, counter).unionByName(values, allowMissingColumns=True)

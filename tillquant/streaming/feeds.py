@@ -1,23 +1,57 @@
 """Streaming jobs on the shop and tick topics.
 
-Unless the target sets a ``lateness``, a message counts however late it comes. State is kept on disk: one small row per
-window of time for the aggregates, and one per distinct event for ``land_once``.
+A message counts however late it comes. State is kept on disk: one small row per window of time for the aggregates, and
+one digest per distinct event for ``land_once``.
 """
 
+import json
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillquant.feeds import SESSIONS, TICKS, Feed
-from tillquant.functions.times import SECONDS_PER_HOUR, parse_instant, utc_date, window_start, with_lateness
+from tillquant.functions.times import SECONDS_PER_HOUR, window_start
+from tillquant.jobs.feeds import deliver
 from tillquant.operators.features import hourly_funnel
 from tillquant.operators.throughput import arrival_windows, throughput_report
 from tillquant.operators.ticks import QUOTE_KEYS, latest_quotes, with_real_time
 from tillquant.operators.validation import Rules, check_rules, failed_rules
-from tillquant.sources.messages import POSITION_COLUMNS, decode_events
-from tillquant.streaming.duplicates import first_sightings
+from tillquant.session import use_all_cores
+from tillquant.sources.messages import POSITION_COLUMNS, decode_events, encode_events
+from tillquant.sources.storage import StoragePath
+from tillquant.sources.topics import Topic
+from tillquant.streaming.duplicates import new_keys
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
+log = logging.getLogger(__name__)
+
+
+def forward(events: DataFrame, feed: Feed, topic: Topic, target: StreamTarget, headers: Sequence[str] = ()) -> StreamJob:
+    """Publish a stream of events as keyed JSON messages, and keep the running number sent in ``sent.json``.
+
+    A failed delivery stops the job, and the next run sends that batch again. A folder topic recognises a batch that it
+    has, so it gets every message exactly once. Kafka gets it at least once.
+    """
+    spark = events.sparkSession
+    ledger = StoragePath(spark, target.path("sent.json"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sent = json.loads(ledger.read_text()) if ledger.exists() else {"batch": -1, "messages": 0}
+        if batch_id <= sent["batch"]:
+            return
+        # Batches are numbered per checkpoint, and the query's id lasts as long as that does.
+        receipt = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        deliver(encode_events(use_all_cores(batch), feed, headers), topic, receipt)
+        sent = {"batch": batch_id, "messages": sent["messages"] + batch.count()}
+        with ledger.published(replace=True) as draft:
+            draft.write_text(json.dumps(sent))
+        log.info("Sent %d messages to %s so far, none failed", sent["messages"], topic)
+
+    return target.each_batch(events, handle, lambda: topic.read(spark))
+
 
 def consume(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJob:
     """Append every message, decoded and with its position in the topic, to the table ``events``."""
@@ -30,35 +64,36 @@ def land_once(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJo
 
     Ids are reused, so two messages are the same event only if all their fields agree.
     """
-    spark = messages.sparkSession
-    # An unreadable message keeps its position, which tells it apart from all others.
-    unreadable = f"IF(readable, NULL, struct({', '.join(messages.columns)})) AS unreadable"
-    rows = decode_events(messages, feed).selectExpr(*feed.columns, unreadable)
-    instant = parse_instant(F.col("event_time"))
-    events = AppendTable(spark, target.path("events"), rows.drop("unreadable").schema, utc_date(instant))
-    quarantine = AppendTable(spark, target.path("quarantine"), messages.schema, utc_date(F.col("msg_ts")))
+    spark, decoded = messages.sparkSession, decode_events(messages, feed)
+    # JSON names each value and leaves out nulls, so equal texts mean equal events. Adding 0 makes -0.0 equal to 0.0.
+    fields = ", ".join(f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in feed.types.items())
+    rows = decoded.selectExpr(
+        f"unhex(sha2(to_json(struct({fields})), 256)) AS digest",
+        *feed.columns,
+        f"IF(readable, NULL, struct({', '.join(messages.columns)})) AS unreadable",
+    )
+    events = AppendTable(spark, target.path("events"), decoded.select(*feed.columns).schema)
+    quarantine = AppendTable(spark, target.path("quarantine"), messages.schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            events.append(batch.where("unreadable IS NULL"), batch_id)
-            quarantine.append(batch.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id)
+    def handle(batch: DataFrame, new: DataFrame, batch_id: int) -> None:
+        events.append(batch.where("unreadable IS NULL").drop("unreadable").distinct().join(new, "digest"), batch_id)
+        quarantine.append(batch.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id)
 
-    timed = with_lateness(rows.withColumn("instant", instant), "instant", target.lateness)
-    return target.each_batch(first_sightings(timed), handle, events.read)
+    return target.each_batch_with_state(rows, new_keys(rows.where("unreadable IS NULL"), "digest"), handle, events.read)
 
 
 def watch_rules(messages: DataFrame, feed: Feed, rules: Rules, target: StreamTarget) -> StreamJob:
     """Keep ``rule_counts`` current: violations and a verdict for each rule and hour of broker time."""
     hourly = decode_events(messages, feed).withColumn("hour_start", window_start(F.col("msg_ts"), SECONDS_PER_HOUR))
-    verdicts = check_rules(with_lateness(hourly, "hour_start", target.lateness), rules, ["hour_start"])
-    return target.upsert(verdicts, "rule_counts", ["hour_start", "rule"], utc_date(F.col("hour_start")))
+    verdicts = check_rules(hourly, rules, ["hour_start"])
+    return target.upsert(verdicts, "rule_counts", ["hour_start", "rule"])
 
 
 def watch_funnel(messages: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep ``hourly_funnel`` current: views, searches, carts and purchases per category and hour of event time."""
     events = decode_events(messages, SESSIONS.only("event_time", "event_type", "product_category"))
-    funnel = hourly_funnel(events, target.lateness)
-    return target.upsert(funnel, "hourly_funnel", ["hour_start", "product_category"], utc_date(F.col("hour_start")))
+    funnel = hourly_funnel(events)
+    return target.upsert(funnel, "hourly_funnel", ["hour_start", "product_category"])
 
 
 def watch_throughput(messages: DataFrame, feed: Feed, target: StreamTarget, seconds: int = 5) -> StreamJob:
@@ -66,8 +101,8 @@ def watch_throughput(messages: DataFrame, feed: Feed, target: StreamTarget, seco
 
     A late message changes the running totals of all later windows, so those are derived when the table is read.
     """
-    windows = arrival_windows(messages, seconds, target.lateness)
-    job = target.upsert(windows, "arrivals", ["window_end"], utc_date(F.col("window_end")))
+    windows = arrival_windows(messages, seconds)
+    job = target.upsert(windows, "arrivals", ["window_end"])
     return StreamJob(job.query, lambda: throughput_report(job.read(), feed))
 
 
@@ -76,9 +111,9 @@ def track_quotes(messages: DataFrame, rules: Rules, target: StreamTarget) -> Str
     spark = messages.sparkSession
     reasons = F.when(F.col("readable"), failed_rules(with_real_time(rules))).otherwise(F.lit(["unreadable"]))
     checked = decode_events(messages, TICKS).withColumn("reasons", reasons)
-    quotes = KeyedTable(spark, target.path("quotes"), latest_quotes(checked).schema, F.lit("all"), QUOTE_KEYS)
+    quotes = KeyedTable(spark, target.path("quotes"), latest_quotes(checked).schema, QUOTE_KEYS)
     rejected = checked.select(*messages.columns, "reasons")
-    quarantine = AppendTable(spark, target.path("quarantine"), rejected.schema, utc_date(F.col("msg_ts")))
+    quarantine = AppendTable(spark, target.path("quarantine"), rejected.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -1,15 +1,13 @@
 """Streaming jobs around the purchase model: answering calls, and following its accuracy."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.functions.times import with_lateness
 from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import PurchaseModel
 from tillquant.operators.metrics import confusion_matrix, sum_confusion_matrices, usable_outcomes
 from tillquant.session import use_all_cores
-from tillquant.streaming.duplicates import first_sightings
+from tillquant.streaming.duplicates import new_keys
 from tillquant.streaming.runner import StreamJob, StreamTarget
 from tillquant.streaming.sinks import AppendTable, KeyedTable
 
@@ -18,7 +16,7 @@ _REPLY_SCHEMA = "call_id bigint, status string, input_count int, predictions arr
 
 def serve_calls(calls: DataFrame, model: PurchaseModel, target: StreamTarget) -> StreamJob:
     """Append one reply per call to ``replies``, all from the same model. A malformed call is rejected, not fatal."""
-    replies = AppendTable(calls.sparkSession, target.path("replies"), StructType.fromDDL(_REPLY_SCHEMA), F.lit("all"))
+    replies = AppendTable(calls.sparkSession, target.path("replies"), StructType.fromDDL(_REPLY_SCHEMA))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         replies.append(answer_calls(use_all_cores(batch), model), batch_id)
@@ -29,18 +27,15 @@ def serve_calls(calls: DataFrame, model: PurchaseModel, target: StreamTarget) ->
 def track_accuracy(outcome_log: DataFrame, target: StreamTarget) -> StreamJob:
     """Keep ``daily_metrics`` current: the confusion matrix and accuracy per model version and day.
 
-    Each batch appends the counts of its new scores to ``batch_counts``, and the days that it touches are summed again.
+    The state is the ids of the scores that have been counted. Each batch adds its new ones to the days that they touch.
     """
-    spark, keys, day = outcome_log.sparkSession, ["model_version", "score_date"], F.col("score_date")
-    outcomes = with_lateness(usable_outcomes(outcome_log), "scored_ts", target.lateness)
-    schema, month = confusion_matrix(outcomes, keys).schema, F.trunc(day, "month")
-    counts = AppendTable(spark, target.path("batch_counts"), schema, month)
-    metrics = KeyedTable(spark, target.path("daily_metrics"), schema, month, keys)
+    keys, outcomes = ["model_version", "score_date"], usable_outcomes(outcome_log)
+    schema = confusion_matrix(outcomes, keys).schema
+    metrics = KeyedTable(outcome_log.sparkSession, target.path("daily_metrics"), schema, keys)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts.append(confusion_matrix(batch, keys), batch_id)
-        added = counts.batches(batch_id, batch_id)
-        touched = counts.read(counts.parts_of(added)).join(added, keys, "left_semi")
-        metrics.upsert(sum_confusion_matrices(touched, keys), batch_id)
+    def handle(batch: DataFrame, new: DataFrame, batch_id: int) -> None:
+        added = confusion_matrix(batch.distinct().join(new, "score_id"), keys)
+        touched = metrics.read().join(added, keys, "left_semi")
+        metrics.upsert(sum_confusion_matrices(touched.unionByName(added), keys), batch_id)
 
-    return target.each_batch(first_sightings(outcomes), handle, metrics.read)
+    return target.each_batch_with_state(outcomes, new_keys(outcomes, "score_id"), handle, metrics.read)

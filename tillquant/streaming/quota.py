@@ -1,48 +1,30 @@
-"""Per-caller request quotas on a stream of requests."""
+"""Per-caller request quotas on a stream of requests. The state is one counter per caller and window."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.functions.times import SECONDS_PER_HOUR, window_number, with_lateness
 from tillquant.operators.quota import CALLER_WINDOW, Quota, decide, window_usage, with_windows
 from tillquant.streaming.runner import StreamJob, StreamTarget
-from tillquant.streaming.sinks import AppendTable, cached
+from tillquant.streaming.sinks import AppendTable
 
 _DECISION_SCHEMA = "request_id bigint, caller string, window_start timestamp, allowed boolean"
 
 
 def enforce_quota(requests: DataFrame, target: StreamTarget, quota: Quota = Quota()) -> StreamJob:
-    """Append a final verdict on each request to ``decisions``. A late request gets what quota its window has left.
+    """Append a final verdict on each request to ``decisions``. A late request gets what quota its window has left."""
+    decisions = AppendTable(requests.sparkSession, target.path("decisions"), StructType.fromDDL(_DECISION_SCHEMA))
 
-    The quota used so far is read back from the decisions themselves, for the hours that a batch touches. Verdicts and
-    their count therefore cannot drift apart on a restart, and a flood from one caller is spread over all tasks, which
-    state that is kept per caller would not allow.
-    """
-    schema = StructType.fromDDL(_DECISION_SCHEMA)
-    decisions = AppendTable(requests.sparkSession, target.path("decisions"), schema, _window_hour())
+    def handle(batch: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        without_batch = so_far.unionByName(batch.select(*CALLER_WINDOW, F.lit(-1).alias("count")))
+        before = without_batch.groupBy(*CALLER_WINDOW).agg(F.expr("sum(count) AS used")).where("used > 0")
+        decisions.append(decide(batch, CALLER_WINDOW, quota, before), batch_id)
 
-    def used_before(batch: DataFrame, batch_id: int) -> DataFrame | None:
-        hours = decisions.parts_of(batch)
-        if not hours:
-            return None
-        # What a failed attempt at this very batch wrote must not count.
-        granted = decisions.batches(0, batch_id - 1, hours).where("allowed")
-        return granted.groupBy(*CALLER_WINDOW).agg(F.expr("count(*) AS used"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            decisions.append(decide(batch, CALLER_WINDOW, quota, used_before(batch, batch_id)), batch_id)
-
-    return target.each_batch(with_windows(requests, quota), handle, decisions.read)
+    windowed = with_windows(requests, quota)
+    return target.each_batch_with_state(windowed, windowed.groupBy(*CALLER_WINDOW).count(), handle, decisions.read)
 
 
 def track_usage(requests: DataFrame, target: StreamTarget, quota: Quota = Quota()) -> StreamJob:
     """Keep ``quota_usage`` current: requests, quota used and denials per caller and window."""
-    windowed = with_lateness(with_windows(requests, quota), "window_start", target.lateness)
-    usage = window_usage(windowed, CALLER_WINDOW, quota)
-    return target.upsert(usage, "quota_usage", CALLER_WINDOW, _window_hour())
-
-
-def _window_hour() -> Column:
-    return window_number(F.col("window_start"), SECONDS_PER_HOUR)
+    usage = window_usage(with_windows(requests, quota), CALLER_WINDOW, quota)
+    return target.upsert(usage, "quota_usage", CALLER_WINDOW)

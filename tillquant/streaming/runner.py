@@ -1,13 +1,14 @@
-"""Starting streaming jobs and reading what they have written."""
+"""Starting streaming jobs and reading what they have written. Every job counts a row however late it comes."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillquant.streaming.sinks import KeyedTable
+from tillquant.session import session_settings
+from tillquant.streaming.sinks import KeyedTable, cached
 
 # RocksDB keeps state off the heap, and its change log makes a checkpoint cost as much as the batch, not as the state.
 _STATE_SETTINGS = {
@@ -20,14 +21,24 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job: its Spark query, and a function that reads its main table as it is now."""
+    """A started job: its Spark query, a function that reads its main table as it is now, and any query that feeds it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
 
     def wait(self) -> None:
         """Wait until the job has stopped, and raise its error if it failed."""
-        self.query.awaitTermination()
+        try:
+            while not self.query.awaitTermination(1):
+                if self.feeder and self.feeder.exception():
+                    raise self.feeder.exception()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in filter(None, (self.feeder, self.query)):
+            query.stop()
 
     def result(self) -> DataFrame:
         """Wait until the job has stopped, and return its main table."""
@@ -37,19 +48,16 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """Where a job writes, how often it runs, and how long it remembers.
+    """Where a job writes, and how often it runs.
 
     Attributes:
         folder: Holds the job's tables and checkpoint. A job that is started on it again resumes.
         interval: With one such as ``"30 seconds"`` the job runs until it is stopped. Without one it works through what
             has arrived since its last run and then stops.
-        lateness: With one such as ``"3 days"``, a job that keeps state expires it after that long and drops rows that
-            come later still. Without one every row counts, and state grows with the job's age.
     """
 
     folder: str
     interval: str | None = None
-    lateness: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -59,31 +67,40 @@ class StreamTarget:
         query = self._start(stream.writeStream.format("parquet").option("path", self.path(table)))
         return StreamJob(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(self.path(table)))
 
-    def upsert(self, aggregate: DataFrame, table: str, keys: Sequence[str], partition: Column) -> StreamJob:
+    def upsert(self, aggregate: DataFrame, table: str, keys: Sequence[str]) -> StreamJob:
         """Keep one current row per key of a streaming aggregate in a table."""
-        stored = KeyedTable(aggregate.sparkSession, self.path(table), aggregate.schema, partition, keys)
+        stored = KeyedTable(aggregate.sparkSession, self.path(table), aggregate.schema, keys)
         return self.each_batch(aggregate, stored.upsert, stored.read)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
     ) -> StreamJob:
         """Call ``handle`` with the new or changed rows of every batch, and its number; after a failure, once more."""
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        spark = stream.sparkSession
+        # A query keeps the settings that it was started with.
+        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}):
             return StreamJob(self._start(stream.writeStream.outputMode("update").foreachBatch(handle)), read)
 
+    def each_batch_with_state(
+        self,
+        stream: DataFrame,
+        aggregate: DataFrame,
+        handle: Callable[[DataFrame, DataFrame, int], None],
+        read: Callable[[], DataFrame],
+    ) -> StreamJob:
+        """Like ``each_batch``, but ``handle`` gets the batch's rows and then what they changed in an aggregate of them.
+
+        The aggregate serves as keyed state. Tasks merge the rows of a key before the shuffle, and a batch looks up only
+        its own keys, however many there are.
+        """
+
+        def split(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                handle(*(batch.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("row", "state")), batch_id)
+
+        state, rows = aggregate.select(F.struct("*").alias("state")), stream.select(F.struct("*").alias("row"))
+        return self.each_batch(state.unionByName(rows, allowMissingColumns=True), split, read)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no opinion on. A query keeps those that it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

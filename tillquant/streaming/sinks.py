@@ -1,122 +1,149 @@
-"""Parquet tables that a streaming batch can be written to again without harm.
+"""Parquet tables to which a streaming batch adds just its own rows.
 
-Both kinds are ordinary partitioned tables. The partition, ``part``, is a span of time or a hash bucket, and a batch
-reads and writes only the partitions that its own rows fall into.
+Every write is a new folder that appears in one step and never changes. So a reader never sees part of a batch, and a
+batch that is run again finds its folder and leaves it alone.
 """
 
+import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillquant.operators.skew import collect_bounded, join_null_safe
+from tillquant.operators.skew import first_rows
 from tillquant.sources.storage import StoragePath
+from tillquant.sources.tables import stream_parquet
 
-MAX_PARTITIONS = 100_000
+SEGMENTS_PER_MERGE = 8
 
-_WRITERS_PER_PARTITION = 8
+_ROWS_PER_FILE = 1_000_000
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand for several writes. Its lineage stays, so lost blocks are computed again."""
+def cached(df: DataFrame) -> Iterator[int]:
+    """Compute a batch, keep it at hand for several writes, and give its number of rows.
+
+    A stateful query saves its state only when all of its batch is computed. The lineage stays, for lost blocks.
+    """
     df.persist()
     try:
-        yield df
+        yield df.count()
     finally:
         df.unpersist()
 
 
-@dataclass(frozen=True, eq=False)
-class _PartitionedTable:
-    """A table at ``path`` whose rows lie in the folder that the expression ``partition`` gives them."""
+class AppendTable:
+    """An ordinary table with a folder ``batch=<number>`` for each batch."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: Column
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._folder, self._schema = spark, StoragePath(spark, path), schema
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that these rows fall into."""
-        stored = self._stored_parts()
-        if not stored:
-            return []
-        touched = collect_bounded(rows.select(self._part()).distinct(), MAX_PARTITIONS, "partitions in one batch")
-        return sorted(set(stored).intersection(part for (part,) in touched))
+    def has(self, batch_id: int) -> bool:
+        return (self._folder / f"batch={batch_id}").exists()
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or the given partitions."""
-        return self._scan(parts).selectExpr(*self.schema.names)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of these rows as the given batch, unless that is there already."""
+        if not self.has(batch_id):
+            with (self._folder / f"batch={batch_id}").published() as draft:
+                rows.select(*self._schema.names).write.parquet(str(draft))
 
-    def _part(self) -> Column:
-        return F.coalesce(self.partition.cast("string"), F.lit("none")).alias("part")
+    def read(self) -> DataFrame:
+        return _read(self._spark, self._schema, [str(self._folder)] if self._folder.exists() else [])
 
-    def _stored_parts(self) -> list[str]:
-        names = StoragePath(self.spark, self.path).names()
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def follow(self) -> DataFrame:
+        """The rows as a stream, batch by batch. The table must exist."""
+        return stream_parquet(self._spark, str(self._folder), self._schema, nested=True)
 
-    def _scan(self, parts: Sequence[str] | None) -> DataFrame:
-        parts = self._stored_parts() if parts is None else parts
-        schema = StructType(list(self.schema.fields)).add("part", "string").add("batch", "long")
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = (f"{self.path}/part={part}" for part in parts)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _replace_folders(self, rows: DataFrame, *levels: str) -> None:
-        """Replace just the folders that the rows fall into. Each gets a few writers, and more only if it is large."""
-        lane = F.expr(f"pmod(hash({', '.join(self.schema.names)}), {_WRITERS_PER_PARTITION}) AS _lane")
-        balanced = rows.select("*", self._part(), lane).hint("rebalance", "part", "_lane").drop("_lane")
-        writer = balanced.write.partitionBy("part", *levels)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+class _Segment(NamedTuple):
+    """The folder with the newest rows of the batches from ``first`` to ``last``, after ``merges`` rounds of merging."""
 
+    first: int
+    last: int
+    merges: int
 
-@dataclass(frozen=True, eq=False)
-class AppendTable(_PartitionedTable):
-    """A table to which each batch adds folders of its own, which it replaces when it is run again."""
+    @property
+    def name(self) -> str:
+        return f"segment={self.first}_{self.last}_{self.merges}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the table's columns of these rows as the given batch."""
-        self._replace_folders(rows.selectExpr(*self.schema.names, f"{batch_id} AS batch"), "batch")
+    def supersedes(self, other: "_Segment") -> bool:
+        return self.merges > other.merges and self.first <= other.first <= self.last
 
-    def batches(self, first: int, last: int, parts: Sequence[str] | None = None) -> DataFrame:
-        """What the batches from ``first`` to ``last`` wrote to the whole table, or to the given partitions."""
-        return self._scan(parts).where(f"batch BETWEEN {first} AND {last}").selectExpr(*self.schema.names)
 
+class KeyedTable:
+    """A table with one current row per key: of the stored rows of a key, the one with the highest ``batch``.
 
-@dataclass(frozen=True, eq=False)
-class KeyedTable(_PartitionedTable):
-    """A table with one row per key. The partition must follow from the keys."""
+    Segments that have been merged equally often are merged again once there are ``SEGMENTS_PER_MERGE`` of them. The
+    number of segments to read, and the number of times that a row is written, both grow with the logarithm of the age.
+    """
 
-    keys: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        self.schema = schema
+        self._spark, self._folder, self._keys = spark, StoragePath(spark, path), keys
+        self._written: set[_Segment] = set()
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the rows with the keys of ``changes``, and insert those that are new.
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self._live()).drop("batch")
+
+    def has(self, batch_id: int) -> bool:
+        return any(segment.last >= batch_id for segment in self._segments())
 
-        Replacing a partition is not atomic, so the merged rows are first written aside. If the job dies while they are
-        put in place, the next attempt at this batch finishes from that copy instead of from the damaged table.
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Make these the current rows of their keys, unless the table has this batch already."""
+        with cached(changes) as count:
+            if count and not self.has(batch_id):
+                rows = changes.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch"))
+                self._write(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), _Segment(batch_id, batch_id, 0))
+        self._compact()
+
+    def superseded(self) -> list[str]:
+        """The folders that readers no longer use.
+
+        A job removes those that it wrote itself at the next merge, which gives running reads time to finish. What earlier
+        runs wrote is never removed, and can be deleted by whoever looks after the storage.
         """
-        table = StoragePath(self.spark, self.path)
-        if not table.exists():
-            self._replace_folders(changes)
-            return
-        with cached(changes):
-            # A stateful query saves its state only when its batch is computed, even if the rows are not needed.
-            if not changes.count():
-                return
-            staging, label = table / "_staging", f"batch-{batch_id}"
-            for name in staging.names():
-                if name.startswith(f"{label}-") and (staging / name / "_complete").exists():
-                    self._install(staging / name)
-                    return
-            kept = join_null_safe(self.read(self.parts_of(changes)), changes.select(*self.keys), self.keys, "left_anti")
-            with staging.recovery_folder(label) as merged:
-                changes.unionByName(kept).write.parquet(str(merged), mode="append")
-                (merged / "_complete").write_text("")
-                self._install(merged)
-
-    def _install(self, merged: StoragePath) -> None:
-        self._replace_folders(self.spark.read.schema(self.schema).parquet(str(merged)))
+        return [f"{self._folder}/{segment.name}" for segment in sorted(set(self._segments()) - set(self._live()))]
+
+    def _compact(self) -> None:
+        if self._ripe():
+            for segment in self._written - set(self._live()):
+                (self._folder / segment.name).remove()
+                self._written.remove(segment)
+        while ripe := self._ripe():
+            merged = _Segment(ripe[0].first, ripe[-1].last, ripe[0].merges + 1)
+            self._write(self._newest(ripe), merged)
+
+    def _ripe(self) -> list[_Segment]:
+        live = self._live()
+        alike = [segment for segment in live if segment.merges == live[-1].merges]
+        return alike if len(alike) >= SEGMENTS_PER_MERGE else []
+
+    def _write(self, rows: DataFrame, segment: _Segment) -> None:
+        with (self._folder / segment.name).published() as draft:
+            rows.write.parquet(str(draft))
+        self._written.add(segment)
+
+    def _newest(self, segments: Sequence[_Segment]) -> DataFrame:
+        schema = StructType(list(self.schema.fields)).add("batch", "long")
+        rows = _read(self._spark, schema, [f"{self._folder}/{segment.name}" for segment in segments])
+        return first_rows(rows, self._keys, [F.desc("batch")], 1).drop("place") if len(segments) > 1 else rows
+
+    def _live(self) -> list[_Segment]:
+        segments = self._segments()
+        merged = [segment for segment in segments if segment.merges]
+        return [segment for segment in segments if not any(other.supersedes(segment) for other in merged)]
+
+    def _segments(self) -> list[_Segment]:
+        names = (re.fullmatch(r"segment=(-?\d+)_(-?\d+)_(\d+)", name) for name in self._folder.names())
+        return sorted(_Segment(*map(int, name.groups())) for name in names if name)
+
+
+def _read(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
