@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose, table
+from tests.llm.corpora import edited, prose, table
 from tests.support import records
 from tillquant.llm.kneser_ney import Counts, estimate, ngrams, probabilities, word_pieces
 from tillquant.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -65,6 +65,16 @@ def test_odd_rows_stay_and_score_by_their_text_alone(spark, model):
     assert records(score_toxicity(table(spark, []), model)) == []
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    generator = random.Random(23)
+    harmless = prose(generator, 300)
+    texts = [text(generator, i % 5 == 0) for i in range(200)]
+    copies = [edited(generator, f"{harmless} grubnik snarfle", 1) for _ in range(60)]
+    labels = [(i, int(i % 5 == 0 or i >= 200)) for i in range(260)]
+    fitted = fit_toxicity(table(spark, list(enumerate(texts + copies))), table(spark, labels, LABELS))
+    assert score_toxicity(table(spark, [(1, harmless)]), fitted).first().toxicity < 0.7
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     docs = table(spark, [(1, "some words"), (2, "some more words")])

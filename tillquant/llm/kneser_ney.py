@@ -21,7 +21,9 @@ DISCOUNT = 0.75
 # A longer word is two pieces, its stem and its ending, so that the forms of a word share their evidence.
 STEM_BYTES = 6
 
-# The G statistic at which an n-gram's own counts and the inherited division weigh the same; about p = 0.001.
+# Odds within a factor of 1.5 of the inherited ones say more about the length or language of texts than about their class.
+_SLIGHT_LIFT = np.log(1.5)
+# The G statistic against such odds at which an n-gram's own counts are half trusted; about p = 0.001.
 _EVEN_TRUST = 11.0
 _UNKNOWN_PIECES = 2.0**24
 
@@ -120,11 +122,12 @@ def _continuation_counts(own: Counts, grams: pd.Index, longer: Counts | None) ->
 def _class_odds(own: Counts, inherited_odds: np.ndarray) -> np.ndarray:
     """The log odds by which each gram's count is divided between the positive and the negative class."""
     documents = np.stack([own.negative_documents, own.positive_documents])
-    expected = _divide(documents.sum(axis=0), inherited_odds)
-    g_statistic = 2 * (documents * np.log(np.maximum(documents, 1) / expected)).sum(axis=0)
     negative, positive = documents + _divide(1, inherited_odds)
+    lift = np.log(positive / negative) - inherited_odds
+    expected = _divide(documents.sum(axis=0), inherited_odds + np.clip(lift, -_SLIGHT_LIFT, _SLIGHT_LIFT))
+    g_statistic = 2 * (documents * np.log(np.maximum(documents, 1) / expected)).sum(axis=0)
     trust = _divide(1, (g_statistic - _EVEN_TRUST) / 2)[1]
-    return inherited_odds + trust * (np.log(positive / negative) - inherited_odds)
+    return inherited_odds + trust * lift
 
 
 def _divide(amount: np.ndarray | float, log_odds: np.ndarray) -> np.ndarray:

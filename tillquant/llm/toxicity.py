@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import prefer_small_batches, text_batches, text_slices
+from tillquant.llm.batches import list_array, prefer_small_batches, text_batches, text_slices
 from tillquant.llm.kneser_ney import Counts, Level, estimate, ngrams, probabilities, word_pieces
+from tillquant.llm.shingle_sets import shingle_sets
 from tillquant.operators.skew import spread
 from tillquant.sources.storage import scratch_scope
 from tillquant.sources.tables import stored
@@ -23,6 +24,7 @@ from tillquant.sources.tables import stored
 THRESHOLD = 0.7
 
 _FOLDS = 4
+_MIN_HASHES, _SHINGLE_WORDS = 3, 5
 # Every text is taken to have this many more pieces that say nothing, so that one odd word cannot condemn a short one.
 _NEUTRAL_PIECES = 20
 _MEASURES = ("occurrences", "negative_documents", "positive_documents")
@@ -43,7 +45,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Ids only connect texts to labels. Rows with a null id, text or label are left out, and equal texts count once. Both
+    Ids only connect texts to labels. Rows with a null id, text or label are left out, and copies count once. Both
     classes weigh the same in the score. Unless both have texts, the model gives every text 0.5.
 
     Args:
@@ -53,7 +55,7 @@ def fit_toxicity(
     """
     prefer_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        sample = stored(_training_sample(docs, labels, rows_per_class), "toxicity-sample")
+        sample = stored(_without_near_copies(_training_sample(docs, labels, rows_per_class)), "toxicity-sample")
         counts = stored(_ngram_counts(spread(sample), order), "toxicity-counts")
         pieces = counts.where("n = 1").agg(*(F.zeroifnull(F.sum(f"occurrences_{k}")) for k in range(_FOLDS))).first()
         kept = counts.where("documents > 1").orderBy(F.desc("documents"), "n", "gram").limit(max_ngrams).toArrow()
@@ -120,6 +122,26 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     return distinct.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep the texts that are the first to have each of their min-hashes.
+
+    Otherwise every rare word of a text that was copied with small changes would seem borne out by many documents.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        lowest = []
+        for part in text_slices(texts):
+            lowest += [shingles[:_MIN_HASHES] for shingles in shingle_sets(texts[part], _SHINGLE_WORDS)]
+        return list_array(lowest)
+
+    signed = spread(sample).withColumns({"key": F.xxhash64("text"), "hashes": min_hashes("text")})
+    signed = stored(signed, "toxicity-min-hashes")
+    holders = signed.select("key", F.explode("hashes").alias("hash"))
+    later = holders.join(holders.groupBy("hash").agg(F.min("key").alias("first")), "hash").where("key > first")
+    return signed.join(later, "key", "left_anti").select(sample.columns)
+
+
 def _ngram_counts(sample: DataFrame, order: int) -> DataFrame:
     """Each piece, and each longer n-gram of several documents, with ``_MEASURES`` for every fold."""
     schema = "fold int, toxic boolean, n int, gram bigint, context bigint, backoff bigint, occurrences bigint"
