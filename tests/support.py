@@ -35,8 +35,8 @@ def write_rows(path: str, table: str, rows: list) -> None:
 def duck(data_dir: str, sql: str, **frames) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables, and any further frames, as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS.keys() - frames.keys():
-            if os.path.exists(table_path(data_dir, name)):
+        for name in {entry.removesuffix(".parquet") for entry in os.listdir(data_dir)} - frames.keys():
+            if name in sql and os.path.exists(table_path(data_dir, name)):
                 connection.read_parquet(table_path(data_dir, name)).create_view(name)
         for name, frame in frames.items():
             connection.register(name, frame)
