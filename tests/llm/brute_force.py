@@ -115,7 +115,7 @@ def source_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -
     while open_sources := sizes.keys() - targets.keys():
         total = sum(weights[source] for source in open_sources)
         shares = {source: left * weights[source] / total for source in open_sources}
-        capped = {source: max_epochs * sizes[source] for source in shares if shares[source] > max_epochs * sizes[source]}
+        capped = {name: max_epochs * sizes[name] for name in shares if shares[name] > max_epochs * sizes[name]}
         targets |= capped or shares
         left -= sum(capped.values())
     return targets
@@ -124,7 +124,7 @@ def source_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -
 def top_inner_products(queries: list, vectors: list, k: int) -> list[dict]:
     rows = []
     for query_id, query in queries:
-        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(math.prod, zip(query, vector))), i) for i, vector in vectors if i != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
             rows.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score})
     return rows

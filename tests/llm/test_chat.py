@@ -17,7 +17,8 @@ from tillquant.llm.chat_template import ChatCodec, ChatTemplate
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
 CONTROLS = [*TEMPLATE.markers, *TEMPLATE.foreign]
-AWKWARD = st.lists(st.sampled_from([*CONTROLS, "<", "[", "\\", "/s>", "INST]", "|im_end|>", "é😀", "\n", " "])).map("".join)
+PIECES = [*CONTROLS, "<", "[", "\\", "/s>", "INST]", "|im_end|>", "é😀", "\n", " "]
+AWKWARD = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def sha256(text: str) -> str:

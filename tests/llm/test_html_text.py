@@ -41,7 +41,7 @@ PAGES = {
     "self-closing": ("<svg><title/><text>a</text></svg><div hidden/>b</div>c", "ac"),
 }
 TAGS = "a b br blockquote caption dd div dl h1 li ol option p pre select table tbody td tfoot tr ul".split()
-MARKUP = st.lists(st.sampled_from([*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *"x" * 12]), max_size=60)
+MARKUP = st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["x"] * 12), max_size=60)
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -66,9 +66,11 @@ def test_endless_nesting_keeps_all_text(opening):
 
 
 def test_every_row_stays_and_gets_its_text(spark):
-    texts = {None: None, "": "", "<script>x</script>": "", "<p>a": "a", "<p>word" * 100_000: "\n\n".join(["word"] * 100_000)}
+    texts = {None: None, "": "", "<script>x</script>": "", "<p>a": "a"}
+    texts["<p>word" * 100_000] = "\n\n".join(["word"] * 100_000)
     rows = [*enumerate(texts), (None, "<p>a"), (None, "<p>a")]
     pages = table(spark, rows, "page_id bigint, html string").withColumn("text", F.lit("old"))
     assert extract_text(pages).columns == pages.columns
-    assert_rows(extract_text(pages).select("page_id", "text"), [{"page_id": i, "text": texts[html]} for i, html in rows])
+    expected = [{"page_id": page_id, "text": texts[html]} for page_id, html in rows]
+    assert_rows(extract_text(pages).select("page_id", "text"), expected)
     assert records(extract_text(pages.limit(0))) == []

@@ -46,7 +46,8 @@ def staged(spark, data_dir):
 
 def test_each_filter_removes_just_what_was_planted_for_it(staged):
     left = Counter([*range(1, 11), 10, None])
-    for name, removed in {"toxicity": [2], "near_duplicates": [3, 4, 10], "decontamination": [5], "secrets": []}.items():
+    planted = {"toxicity": [2], "near_duplicates": [3, 4, 10], "decontamination": [5], "secrets": []}
+    for name, removed in planted.items():
         left -= Counter(removed)
         assert Counter(row["doc_id"] for row in staged[name]) == left, name
 

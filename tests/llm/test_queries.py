@@ -26,7 +26,10 @@ def is_held_out(doc_id: int) -> bool:
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP), (queries.nearest_vectors, queries_sql.NEAREST_VECTORS)],
+    [
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
+    ],
     ids=["benchmark_overlap", "nearest_vectors"],
 )
 def test_query_agrees_with_sql(spark, data_dir, query, sql):

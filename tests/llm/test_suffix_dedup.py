@@ -14,8 +14,8 @@ from tillquant.llm.suffix_dedup import remove_repeats
 
 
 def assert_sorts_all_suffixes(content: bytes) -> None:
-    starts = np.arange(len(content))
-    found = suffix_sort.suffix_array(np.frombuffer(content, np.uint8), starts, len(content) - starts, np.array([len(content)]))
+    data, starts = np.frombuffer(content, np.uint8), np.arange(len(content))
+    found = suffix_sort.suffix_array(data, starts, len(data) - starts, np.array([len(data)]))
     ordered = sorted(content[start:] for start in starts)
     assert [content[start:] for start in np.argsort(found.rank)] == ordered
     assert found.common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:])]

@@ -14,11 +14,12 @@ from tillquant.llm.kneser_ney import Counts, estimate, ngrams, probabilities, wo
 from tillquant.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
+INSULTS = [stem + ending for stem in ("grubnik", "snarfle") for ending in ("", "s", "ish")]
 VOCABULARY = prose(random.Random(6), 400).split()
 
 
 def text(generator: random.Random, toxic: bool, words: int = 80) -> str:
-    insults = [generator.choice(["grubnik", "snarfle"]) + generator.choice(["", "s", "ish"]) for _ in range(words // 25)]
+    insults = generator.choices(INSULTS, k=words // 25)
     mixed = generator.choices(VOCABULARY, k=words) + insults * toxic
     return " ".join(generator.sample(mixed, len(mixed)))
 
@@ -29,8 +30,8 @@ def bigram_model(texts: list[str], positive: list[bool]):
     counts = []
     for keys in ([(gram, 0, 0) for gram in singles], list(zip(pairs, np.roll(singles, 1), singles))):
         documents = Counter((key, positive[row]) for key, row in set(zip(keys, rows)))
-        table_rows = [(*key, n, documents[key, False], documents[key, True]) for key, n in Counter(keys).items() if key[0]]
-        counts.append(Counts(*np.array(table_rows).T))
+        lines = [(*key, n, documents[key, False], documents[key, True]) for key, n in Counter(keys).items() if key[0]]
+        counts.append(Counts(*np.array(lines).T))
     return estimate(counts, len(pieces))
 
 
@@ -43,7 +44,8 @@ def model(spark):
     generator = random.Random(7)
     docs = [(i, text(generator, i % 5 == 0)) for i in range(300)]
     labels = [(i, int(i % 5 == 0)) for i in range(303)] + [(None, 1), (1, None), (5, 1)]
-    return fit_toxicity(table(spark, [*docs, *docs[:9], (300, None), (301, ""), (None, "x")]), table(spark, labels, LABELS))
+    docs += [*docs[:9], (300, None), (301, ""), (None, "x")]
+    return fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
 
 
 def test_unseen_texts_are_classified_whatever_their_length(spark, model):

@@ -31,16 +31,17 @@ def format_conversations(
     """Assemble ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) into training sequences.
 
     The columns are ``conv_id``, ``section``, ``part``, ``input_ids``, ``loss_mask`` and the ``formatted`` text. An
-    ordinary conversation is one row. So that an endless one fills neither a task nor a row, turn numbers are divided into
-    sections of ``TURNS_PER_SECTION``, and a section into parts of about ``CHARACTERS_PER_PART``. No turn is cut or lost.
+    ordinary conversation is one row. So that an endless one fills neither a task nor a row, turn numbers are divided
+    into sections of ``TURNS_PER_SECTION``, and a section into parts of about ``CHARACTERS_PER_PART``. No turn is cut or
+    lost.
 
-    A null role or text is empty, and a null ``conv_id`` is an id. Turns without a number come last, in a section of their
-    own. Turns with the same number, repeated rows included, all appear, ordered by role and text. Other columns are
-    ignored, and an empty table gives no rows.
+    A null role or text is empty, and a null ``conv_id`` is an id. Turns without a number come last, in a section of
+    their own. Turns with the same number, repeated rows included, all appear, ordered by role and text. Other columns
+    are ignored, and an empty table gives no rows.
 
     Args:
-        vocabulary_path: A ``.tiktoken`` file; by default ``VOCABULARY_FILE`` in the folder ``TOKENIZER_DIR``. It is sent
-            to the executors.
+        vocabulary_path: A ``.tiktoken`` file; by default ``VOCABULARY_FILE`` in the folder ``TOKENIZER_DIR``. It is
+            sent to the executors.
     """
     rows = turns.select(
         "conv_id",

@@ -26,8 +26,8 @@ class ChatTemplate:
     """A turn is ``turn_start``, the role, ``role_end``, the text and ``turn_end``.
 
     The three markers get the ids that follow the vocabulary, in that order. Where a marker or one of the ``foreign``
-    control strings of other templates stands in a role or a text, a backslash is put after its first character. One that
-    already has backslashes there gets one more, so escaping can be undone exactly.
+    control strings of other templates stands in a role or a text, a backslash is put after its first character. One
+    that already has backslashes there gets one more, so escaping can be undone exactly.
 
     Attributes:
         trained_roles: The roles whose text is under the loss mask.
@@ -45,7 +45,7 @@ class ChatTemplate:
         controls = [*self.markers, *self.foreign]
         reserved = {"\\", *(control[:1] for control in controls)}
         if any(len(control) < 2 or control[0] == "\\" or reserved & set(control[1:]) for control in controls):
-            raise ValueError("Control strings need two characters, no backslash, and a first one that occurs only first")
+            raise ValueError("Control strings need two characters, no backslash, and a first one not used inside")
 
     @property
     def markers(self) -> tuple[str, str, str]:
@@ -72,10 +72,12 @@ class ChatCodec:
         reserved = {marker: max(ranks.values()) + number for number, marker in enumerate(template.markers, start=1)}
         self._template = template
         self._turn_start, self._role_end, self._turn_end = reserved.values()
-        self._encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=reserved)
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=reserved
+        )
 
     def assemble(self, turns: Sequence[Turn]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the turns and their loss mask. Segments are encoded apart, so no token straddles the mask's edge."""
+        """The ids of the turns and their loss mask. Segments are encoded apart, so no token is half masked."""
         segments = []
         for role, text in turns:
             segments += [[self._turn_start], self._encode(role), [self._role_end], self._encode(text), [self._turn_end]]
@@ -104,7 +106,8 @@ class ChatCodec:
         return self._template.unescape(self.render(ids))
 
     def _encode(self, content: str) -> list[int]:
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _stretches(self._template.escape(content)))))
+        stretches = _stretches(self._template.escape(content))
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
 
 
 def _stretches(text: str) -> Iterator[str]:

@@ -58,7 +58,7 @@ def words(text: Column) -> Column:
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """One row for each row of ``docs`` (``doc_id``, ``text``) with its overlap with ``benchmark`` (``item_id``, ``text``).
+    """The overlap of each row of ``docs`` (``doc_id``, ``text``) with ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``doc_id``, ``n_words``, ``n_hit``, ``contaminated``, the sorted ``item_ids`` that have a window in
     the document, and ``hit_spans``, the maximal runs of hit words.
@@ -113,7 +113,7 @@ def _item_windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
 
 
 def _document_shingles(docs: DataFrame, widths: Sequence[int], rule: ContaminationRule) -> DataFrame:
-    """Every shingle with its position, and as ``context`` the words from ``origin`` that a window around it can reach."""
+    """Every shingle with its position, and as ``context`` the words from ``origin`` that a window can reach."""
     position = F.col("position")
     origin = F.greatest(position - (rule.window_words - 1), F.lit(0))
     return (

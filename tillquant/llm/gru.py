@@ -117,9 +117,8 @@ def _through_time(
     before = np.stack([np.zeros_like(state_errors[0]), *(state for state, _ in trace[:-1])])
     update, reset, candidate = np.stack([gates for _, gates in trace], axis=1)
     # These start as each gate's local derivative, and are multiplied by the error that reaches it.
-    errors = np.stack(
-        [(candidate - before) * 2 * update * (1 - update), before * 2 * reset * (1 - reset), update * (1 - candidate**2)]
-    )
+    of_update, of_reset = (candidate - before) * 2 * update * (1 - update), before * 2 * reset * (1 - reset)
+    errors = np.stack([of_update, of_reset, update * (1 - candidate**2)])
     carried = np.zeros_like(before[0])
     for t in reversed(range(len(symbols))):
         carried = carried + state_errors[t]

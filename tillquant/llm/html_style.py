@@ -6,7 +6,8 @@ from tillquant.llm.html_tree import BLOCKS, CELLS, Element
 
 # Elements whose content a browser does not show as text.
 _UNRENDERED = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
+    "video".split()
 )
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
@@ -28,7 +29,7 @@ class StyleSheet:
             depth = depth + 1 if pieces[place] == "{" else max(depth - 1, 0)
 
     def style_of(self, element: Element) -> dict[str, str]:
-        """The browser's defaults, overridden by the rules in the order of the cascade and by the ``style`` attribute."""
+        """The browser's defaults, overridden by the rules in cascade order and by the ``style`` attribute."""
         tag, attributes = element.tag, element.attributes
         if tag in _UNRENDERED:
             return {"display": "none"}

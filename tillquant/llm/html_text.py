@@ -31,9 +31,9 @@ _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the result of ``render_html``, to ``pages`` (``html``), replacing any column of that name.
 
-    Every row comes back once with all its columns, whatever is null or repeated. Null gives null, and a page with nothing
-    visible gives an empty text. Pages of any length or depth are read whole, however broken their markup is, and an
-    empty table gives no rows.
+    Every row comes back once with all its columns, whatever is null or repeated. Null gives null, and a page with
+    nothing visible gives an empty text. Pages of any length or depth are read whole, however broken their markup is,
+    and an empty table gives no rows.
     """
     prefer_small_batches(pages.sparkSession)
 
@@ -178,7 +178,7 @@ class _Flow:
         self._indented(list(_aligned(rows)), "")
 
     def _rows(self, parent: Element, inherited: _Inherited) -> Iterator[list[tuple[Element, list[str]]]]:
-        """Each row's cells with their lines. Captions, and whatever else stands outside the cells, go above the table."""
+        """Each row's cells with their lines. Captions and all else outside the cells go above the table."""
         cells = []
         for child in sorted(parent.children, key=lambda node: isinstance(node, Element) and node.tag == "tfoot"):
             if isinstance(child, str) or not (child.tag in CELLS or child.tag in ROW_GROUPS or child.tag == "tr"):

@@ -105,7 +105,7 @@ class _TreeBuilder(HTMLParser):
             current.children.append(data)
 
     def _open_table_part(self, tag: str, attributes: dict[str, str | None]) -> None:
-        """End what is open in the table down to the part's parent, and supply a missing row. Outside a table, do nothing."""
+        """End what is open down to the part's parent, and supply a missing row. Outside a table, do nothing."""
         parents = _TABLE_FRAME if tag in CELLS else ROW_GROUPS | {"table"} if tag == "tr" else {"table"}
         depth = self._depth_of(parents, {"template"})
         if depth:

@@ -1,10 +1,10 @@
 """An exact similarity join on word shingles, as a join in the metric space of the Jaccard distance.
 
-Documents with equal sets are one point, and ``shingle_sets`` finds the neighbourhoods in which points can be close. Each
-is then joined recursively (after Jacox and Samet, 2008): pivots divide it into Voronoi regions, every point resides in
-one of them, and points in a boundary window also visit the neighbouring ones. Spark runs the recursion while a region
-is too large for a task, and ``voronoi`` goes on inside the tasks. A large region that pivots no longer divide is cut
-into tiles. Tasks return link counts and a spanning forest, never the pairs of a group.
+Documents with equal sets are one point, and ``shingle_sets`` finds the neighbourhoods in which points can be close.
+Each is then joined recursively (after Jacox and Samet, 2008): pivots divide it into Voronoi regions, every point
+resides in one of them, and points in a boundary window also visit the neighbouring ones. Spark runs the recursion while
+a region is too large for a task, and ``voronoi`` goes on inside the tasks. A large region that pivots no longer divide
+is cut into tiles. Tasks return link counts and a spanning forest, never the pairs of a group.
 """
 
 from collections.abc import Iterator
@@ -39,13 +39,13 @@ _SPLIT_SCHEMA = (
 def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``) with its class of similar documents.
 
-    Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is ``threshold`` or more.
-    The columns are ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id reachable by links, and
+    Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is ``threshold`` or
+    more. The columns are ``doc_id``, ``n_shingles``, ``component_id``, which is the smallest id reachable by links, and
     ``n_links``, the number of other rows linked directly. Shingles are compared by 64-bit hashes; nothing is estimated.
 
-    Null and blank texts have an empty set and no links. Repeated rows are copies and linked to each other. A row without
-    an id takes part, and its class has no id unless another member has. Texts of any length are read whole, other
-    columns are ignored, and an empty table gives no rows.
+    Null and blank texts have an empty set and no links. Repeated rows are copies and linked to each other. A row
+    without an id takes part, and its class has no id unless another member has. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, width, threshold, every_link=True).select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -99,8 +99,8 @@ def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _metric_join(members: DataFrame, radius: float, every_link: bool) -> DataFrame:
-    """Edges from set ``a`` to set ``b`` that connect all linked sets. Per ``a``, ``linked_rows`` add up to its links."""
-    # A pair that shares several leaders counts in the first of those neighbourhoods, so each set notes the earlier ones.
+    """Edges from ``a`` to ``b`` that connect all linked sets. Per ``a``, ``linked_rows`` add up to its links."""
+    # A pair that shares several leaders counts only under the first, so each set notes the earlier ones.
     points = members.select("*", F.posexplode("leaders").alias("place", "region")).selectExpr(
         "region",
         "set_id",

@@ -21,7 +21,7 @@ DISCOUNT = 0.75
 # A longer word is two pieces, its stem and its ending, so that the forms of a word share their evidence.
 STEM_BYTES = 6
 
-# Odds within a factor of 1.5 of the inherited ones say more about the length or language of texts than about their class.
+# Odds within a factor of 1.5 of the inherited ones say more about the length or language of texts than their class.
 _SLIGHT_LIFT = np.log(1.5)
 # The G statistic against such odds at which an n-gram's own counts are half trusted; about p = 0.001.
 _EVEN_TRUST = 11.0
@@ -42,8 +42,8 @@ class Counts(NamedTuple):
 class Level(NamedTuple):
     """One order of both models; the two rows of each array are the negative and the positive class.
 
-    ``direct`` is the discounted probability of each gram, and ``backoff_weight`` belongs to each gram of the order below
-    as a context. Both have a last column for what is not in the model.
+    ``direct`` is the discounted probability of each gram, and ``backoff_weight`` belongs to each gram of the order
+    below as a context. Both have a last column for what is not in the model.
     """
 
     grams: pd.Index

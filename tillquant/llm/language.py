@@ -38,8 +38,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit a model to ``docs`` (``text``, ``lang``).
 
-    Rows without a language or without a letter are left out, and equal texts count once. If none remain, the model knows
-    no language.
+    Rows without a language or without a letter are left out, and equal texts count once. If none remain, the model
+    knows no language.
 
     Args:
         max_windows: The bound on the training sample, in windows of 64 bytes shared evenly among the languages.
@@ -58,12 +58,12 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language`` to ``docs``, replacing any column of that name. It depends on ``text`` alone.
 
-    It is a struct of the likeliest ``code``, its probability as ``score``, and the ``probabilities`` of all languages in
-    the model's order. A tie goes to the first. Null texts, texts without a letter, and all texts under a model without
-    languages get ``UNDETERMINED`` with the score 0.
+    It is a struct of the likeliest ``code``, its probability as ``score``, and the ``probabilities`` of all languages
+    in the model's order. A tie goes to the first. Null texts, texts without a letter, and all texts under a model
+    without languages get ``UNDETERMINED`` with the score 0.
 
-    Every row comes back once with all its columns, whatever is null or repeated. Texts of any length are read whole, and
-    an empty table gives no rows.
+    Every row comes back once with all its columns, whatever is null or repeated. Texts of any length are read whole,
+    and an empty table gives no rows.
     """
     prefer_small_batches(docs.sparkSession)
     codes = np.array([*model.languages, UNDETERMINED], object)

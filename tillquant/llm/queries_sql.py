@@ -1,9 +1,10 @@
-"""The results of the corpus queries that SQL can state, in DuckDB's dialect, over views that are named like the tables."""
+"""The results of some corpus queries in DuckDB's SQL, over views that are named like the tables."""
 
 import string
 
 _WORDS = rf"""regexp_extract_all(
-    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
 )"""
 
 BENCHMARK_OVERLAP = f"""
@@ -21,7 +22,7 @@ stretches AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS places, list_sort(list_distinct(list(item_id::TEXT))) AS found
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (passage))
+    FROM (SELECT *, unnest(range(start, start + size)) AS place FROM stretches JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(found), 0) AS n_items,

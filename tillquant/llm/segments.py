@@ -1,9 +1,9 @@
 """Cutting texts into segments around anchors, so that equal strings meet wherever in the corpus they stand.
 
 A *window* is a string of the minimum length of a repeat. Its *anchor* is the core inside it with the lowest hash, which
-depends on nothing outside the window (Schleimer, Wilkerson and Aiken, 2003). Equal windows therefore have equal cores at
-the same offset. A *segment* is the text of consecutive windows with one anchor, and ``lead`` is the offset of the core in
-it. Each window of a text belongs to exactly one segment.
+depends on nothing outside the window (Schleimer, Wilkerson and Aiken, 2003). Equal windows therefore have equal cores
+at the same offset. A *segment* is the text of consecutive windows with one anchor, and ``lead`` is the offset of the
+core in it. Each window of a text belongs to exactly one segment.
 """
 
 from collections.abc import Iterator
@@ -70,8 +70,8 @@ def repeated_spans(
     """For segments laid end to end in groups, the start and end within each of what its repeated windows cover.
 
     One suffix array sorts the text from each anchor onwards, and another the text before it read backwards. Two windows
-    are equal if they fall into the same class of both. A segment's windows all overlap, so the result is one span; where
-    nothing repeats, its end is not above its start.
+    are equal if they fall into the same class of both. A segment's windows all overlap, so the result is one span;
+    where nothing repeats, its end is not above its start.
     """
     anchors = offsets[:-1] + leads
     after = suffix_array(data, anchors, offsets[1:] - anchors, group_sizes)

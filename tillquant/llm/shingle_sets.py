@@ -82,8 +82,9 @@ def distinct_sets(profiled: DataFrame, threshold: Fraction) -> DataFrame:
     sets = profiled.where("size > 0").groupBy("digest", "size").agg(F.count("*").alias("copies"), first.alias("first"))
     isolated = F.col("size") - F.zeroifnull("private") < _least_overlap(threshold)
     # The ids are fixed by being stored before anything reads them.
-    numbered = sets.select("*", owner).join(private, "owner", "left").withColumn("set_id", F.monotonically_increasing_id())
-    return stored(numbered.select("set_id", *sets.columns, isolated.alias("isolated")), "distinct-sets")
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    counted = sets.select("*", owner).join(private, "owner", "left")
+    return stored(counted.select(set_id, *sets.columns, isolated.alias("isolated")), "distinct-sets")
 
 
 def neighbourhoods(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Suffix arrays by mergesort, with suffixes compared through prefix polynomial hashes and the order verified on bytes."""
+"""Suffix arrays by mergesort, comparing through prefix polynomial hashes and verifying the order on bytes."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from tillquant.llm.hashing import read_blocks, scramble
 
 
 class SuffixArray(NamedTuple):
-    """``rank[i]`` is the place of suffix i, and ``common[r]`` how many bytes place r shares with the place before it."""
+    """``rank[i]`` is the place of suffix i, and ``common[r]`` how many bytes place r shares with the one before."""
 
     rank: np.ndarray
     common: np.ndarray

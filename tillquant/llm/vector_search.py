@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with a ball tree for each shard of the vectors.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one block.
-Each block first searches a single shard. The k-th scores found there are shared with the searches of all other shards,
-which use them to prune from the start and return only what can still enter the result.
+Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one
+block. Each block first searches a single shard. The k-th scores found there are shared with the searches of all other
+shards, which use them to prune from the start and return only what can still enter the result.
 """
 
 import math
@@ -43,9 +43,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     the vector with its own id. Ranks start at 1, ties go to the smaller id, and there are fewer than ``k`` rows only if
     there are fewer vectors.
 
-    Rows take no part if the id, the vector or a component is null, or if the vector is so long that a score could exceed
-    64 bits. Rows with the same id count once, with the least of their vectors. Vectors with fewer components than others
-    are padded with zeros. Other columns are ignored, and if either table is empty so is the result.
+    Rows take no part if the id, the vector or a component is null, or if the vector is so long that a score could
+    exceed 64 bits. Rows with the same id count once, with the least of their vectors. Vectors with fewer components
+    than others are padded with zeros. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -1,4 +1,4 @@
-"""The geometry of the Jaccard join: distances, Voronoi regions with their windows, and the recursion inside one task."""
+"""The geometry of the Jaccard join: distances, Voronoi regions with their windows, and the recursion in a task."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -76,7 +76,7 @@ class MetricSpace:
         return parts, np.stack([members[linked], pivots[pivot]])
 
     def links(self, region: Region) -> Iterator[np.ndarray]:
-        """The links of a region in blocks of two rows. With ``every_link``, each visitor and resident pair comes once."""
+        """The links of a region in blocks of two rows. With ``every_link``, each linked pair comes exactly once."""
         if region.pairs > _LEAF_PAIRS and len(region.residents) > PIVOTS:
             pivots = np.random.default_rng(region.pairs).choice(region.residents, PIVOTS, replace=False)
             parts, pivot_links = self.split(region, pivots)
