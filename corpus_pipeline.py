@@ -1,8 +1,9 @@
 """From raw documents to a training mix: ``python corpus_pipeline.py --data DATA --output FOLDER``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents``, ``labels`` and
-``benchmark``. All stages accept nulls in any column, empty and very long texts, repeated rows and empty tables, and pass
-further columns through whatever they are called. The operators that they call state the result of each case in full.
+``benchmark``. All stages accept nulls in any column, empty and very long texts, repeated rows and empty tables, and
+pass further columns through whatever they are called. The operators that they call state the result of each case in
+full.
 """
 
 import argparse
@@ -57,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, over_all_cores(docs), sf_dir), name)
