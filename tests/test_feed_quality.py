@@ -3,13 +3,13 @@ from collections import Counter
 
 import pytest
 
-from tests.odd_tables import DOMAINS, MIDNIGHT, gold_tick, session_event
+from tests.odd_tables import DOMAINS, gold_tick, session_event
 from tests.support import assert_same_rows, by_key, duck, records
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.jobs.feeds import quarantine
 from tillquant.operators import profiling
 from tillquant.operators.ticks import quote_spread
-from tillquant.operators.validation import check_rules, failed_rules, feed_rules, session_rules, tick_rules
+from tillquant.operators.validation import failed_rules, session_rules, tick_rules
 from tillquant.plans import feeds, shoppers
 from tillquant.sources.tables import read_table
 

@@ -236,9 +236,10 @@ def test_reports_on_the_new_weights(spark, odd_dir, query, sql):
 
 
 def test_the_review_keeps_a_given_allocation_that_is_named_like_the_optimisers(spark, odd_dir, tmp_path):
-    prices, holdings, picks = (read_table(spark, odd_dir, n) for n in ("daily_prices", "portfolio_holdings", "frontier_picks"))
-    holdings = holdings.replace("proposed", "rebalanced", "allocation")
+    prices, picks = read_table(spark, odd_dir, "daily_prices"), read_table(spark, odd_dir, "frontier_picks")
+    holdings = read_table(spark, odd_dir, "portfolio_holdings").replace("proposed", "rebalanced", "allocation")
     summary = review(prices, holdings, picks.limit(0), str(tmp_path))
     report = spark.read.parquet(str(tmp_path / "portfolio_risk")).select("portfolio_id", "allocation", "optimised")
     given = holdings.selectExpr("portfolio_id", "allocation", "false AS optimised").distinct()
-    assert_same_rows(report, given.union(summary.where("status = 'ok'").selectExpr("portfolio_id", "'rebalanced'", "true")))
+    optimised = summary.where("status = 'ok'").selectExpr("portfolio_id", "'rebalanced'", "true")
+    assert_same_rows(report, given.union(optimised))

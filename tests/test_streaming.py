@@ -89,7 +89,7 @@ def test_consuming_a_batch_twice_lands_its_messages_once(deliver, odd_rows, odd_
     assert_same_rows(job.read(), duck(odd_dir, feeds_sql.CONSUME_TICK_TOPIC))
 
 
-def test_forwarding_survives_a_crash_after_the_topic_took_a_batch(spark, deliver, odd_rows, odd_dir, tmp_path, monkeypatch):
+def test_forwarding_survives_a_crash_after_a_delivery(spark, deliver, odd_rows, odd_dir, tmp_path, monkeypatch):
     rows, topic, append = odd_rows["session_events"], FolderTopic(str(tmp_path / "topic")), FolderTopic.append
 
     def start(stream, target):
@@ -114,7 +114,8 @@ def test_forwarding_survives_a_crash_after_the_topic_took_a_batch(spark, deliver
 def test_two_producers_in_turn_both_reach_a_folder_topic(spark, odd_dir, odd_rows, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for name in ("one", "other"):
-        feeds.forward(stream_table(spark, odd_dir, "gold_ticks"), TICKS, topic, StreamTarget(str(tmp_path / name))).wait()
+        target = StreamTarget(str(tmp_path / name))
+        feeds.forward(stream_table(spark, odd_dir, "gold_ticks"), TICKS, topic, target).wait()
     assert len(by_key(topic.read(spark), "msg_offset")) == 2 * len(odd_rows["gold_ticks"])
 
 
@@ -153,7 +154,8 @@ def test_features_stay_exact_whichever_query_crashes(spark, replay, odd_dir, mon
 def test_one_message_costs_one_user(spark, odd_dir, tmp_path):
     (tmp_path / "in").mkdir()
     messages, out = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS["session_messages"]), tmp_path / "out"
-    job = maintain_user_features(read_table(spark, odd_dir, "session_events"), messages, StreamTarget(str(out), "1 second"))
+    archive = read_table(spark, odd_dir, "session_events")
+    job = maintain_user_features(archive, messages, StreamTarget(str(out), "1 second"))
     try:
         for rows in ([], [_message(1, at(0))]):
             written = rows_in(out / "user_features")
@@ -166,7 +168,8 @@ def test_one_message_costs_one_user(spark, odd_dir, tmp_path):
     assert rows_in(out / "user_features") == written + 1
     for query in (job.feeder, job.query):
         last = [progress for progress in query.recentProgress if progress.numInputRows][-1]
-        assert last.numInputRows <= 2 and last.stateOperators[0].numRowsUpdated == 1 < last.stateOperators[0].numRowsTotal
+        (state,) = last.stateOperators
+        assert last.numInputRows <= 2 and state.numRowsUpdated == 1 < state.numRowsTotal
 
 
 def test_features_can_start_from_an_empty_archive(spark, odd_dir, empty_dir, tmp_path):

@@ -18,7 +18,7 @@ class Limiter(ABC):
         self.opens = -math.inf
 
     def admitted(self, times: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int]]:
-        """Of a stretch of ascending times, the places that are admitted, each with the time at which it is passed on."""
+        """Of a stretch of ascending times, the places that are admitted, each with its time of release."""
         while (start := bisect_left(times, self.opens, start, stop)) < stop:
             yield start, self.take(times[start])
             start += 1

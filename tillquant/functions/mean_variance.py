@@ -97,8 +97,8 @@ def _follow(curvature, weights, pinned, reward, drift, duration, low, high):
     straight line until a free one meets a bound or a pinned one stops pressing against its own. Returns the weights at
     each such event, and the final ``pinned``.
 
-    Every path is followed to its end. Whenever the number of events has doubled again without that, simultaneous ones are
-    drawn apart by a tiny random pressure, and slower approaches to a bound are put down to rounding.
+    Every path is followed to its end. Whenever the number of events has doubled again without that, simultaneous ones
+    are drawn apart by a tiny random pressure, and slower approaches to a bound are put down to rounding.
     """
     weights, pinned, reward = weights.copy(), pinned.copy(), reward.copy()
     time_left = np.full(len(weights), duration)

@@ -32,8 +32,8 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
 def money_totals(column: str) -> list[Column]:
     """The additive aggregates behind ``money_mean``.
 
-    Amounts in whole cents are added as integers, which is far quicker, and all others as decimals. Together they are the
-    exact sum. The sums of doubles serve only if that has more digits than a decimal holds.
+    Amounts in whole cents are added as integers, which is far quicker, and all others as decimals. Together they are
+    the exact sum. The sums of doubles serve only if that has more digits than a decimal holds.
     """
     cents = f"rint({column} * 100)"
     in_cents = f"abs({column}) < 1e5 AND {cents} / 100 = {column}"

@@ -109,14 +109,15 @@ def review(
     """The whole review: measure, rebalance, measure again, and write every report and the table behind every chart.
 
     The reports on allocations cover the given ones and the optimiser's. That is named ``rebalanced``, and the
-    column ``optimised`` tells it from a given one of the same name. Returns the table ``summary``, with each portfolio's
-    price coverage, its figures before and after, and the turnover needed.
+    column ``optimised`` tells it from a given one of the same name. Returns the table ``summary``, with each
+    portfolio's price coverage, its figures before and after, and the turnover needed.
     """
     spark = prices.sparkSession
     returns = write_table(monthly_returns(prices), f"{output}/monthly_returns")
     assets = write_table(risk.asset_risk(returns, settings), f"{output}/asset_risk")
     calendars = checkpointed(alignment.portfolio_calendars(prices, holdings, history))
-    problems = checkpointed(optimise.build_problems(prices, holdings, history, bounds, calendars).drop("member_symbols"))
+    estimated = optimise.build_problems(prices, holdings, history, bounds, calendars)
+    problems = checkpointed(estimated.drop("member_symbols"))
     comparison = rebalance(prices, holdings, output, history, bounds, settings, returns, problems)
     new_holdings = weights_as_holdings(comparison, _OPTIMISED_MARK + REBALANCED)
     given = holdings.select(*new_holdings.columns)

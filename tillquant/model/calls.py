@@ -18,8 +18,9 @@ def unpack_inputs(calls: DataFrame) -> DataFrame:
     """One row per input: ``call_id``, ``input_index``, ``is_object``, ``valid`` and the columns that the model takes.
 
     A numeric feature may be a number or a quoted number, and is 0 if absent. Anything else, null included, makes the
-    input invalid, as does an input that is no object. A category that is not text is null. Of a key that is given twice,
-    the last value counts. A call without a readable list of inputs gives a single row with a null ``input_index``.
+    input invalid, as does an input that is no object. A category that is not text is null. Of a key that is given
+    twice, the last value counts. A call without a readable list of inputs gives a single row with a null
+    ``input_index``.
     """
     # Variants refuse repeated keys, and values that are read as text lose their quotes. So every JSON string, keys
     # included, first gets a tilde in front, which tells it from the text of a number or an object afterwards.

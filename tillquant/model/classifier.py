@@ -16,7 +16,8 @@ from tillquant.operators.metrics import predicted_class
 from tillquant.sources.storage import checkpointed
 
 # Every level of every tree is a Spark job over all partitions, so small training sets get few. Their number grows with
-# the square root of the rows until tasks are full. It must not depend on the cluster, as rows are sampled per partition.
+# the square root of the rows until tasks are full. It must not depend on the cluster, as rows are sampled per
+# partition.
 _ROWS_FOR_ONE_TASK = 2_500
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -66,7 +67,7 @@ class PurchaseModel:
         return cls(encoding, settings, trees.setRawPredictionCol("").setProbabilityCol("_chances"))
 
     def score(self, df: DataFrame, rounded: bool = True) -> DataFrame:
-        """Add the predicted class as ``prediction``, and the chance of a purchase as ``probability``, to four places."""
+        """Add the class as ``prediction``, and the chance of a purchase as ``probability``, rounded to four places."""
         chance = vector_to_array(F.col("_chances"))[1]
         probability = F.round(chance, 4) if rounded else chance
         return self.trees.transform(self._encoded(df)).select(

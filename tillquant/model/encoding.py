@@ -112,7 +112,7 @@ class FeatureEncoding:
 
 
 def _with_one_hot(df: DataFrame, name: str, value: Column, levels: Sequence[str]) -> DataFrame:
-    """Add a vector with a 1 at the value's level. All other values share the index after the levels, which is dropped."""
+    """Add a vector with a 1 at the value's level. All other values share the last index, which is dropped."""
     indexer = StringIndexerModel.from_labels(list(levels), "_level", "_index", handleInvalid="keep")
     # Told the number of indices, the encoder needs no pass over the data.
     size = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}

@@ -91,7 +91,7 @@ def portfolio_calendars(prices: DataFrame, holdings: DataFrame, history: History
 
 
 def estimation_calendars(calendars: DataFrame, history: History = History(), latest_only: bool = True) -> DataFrame:
-    """Of ``portfolio_calendars``, the ``members`` and ``days`` where history is enough; by default just the days needed."""
+    """The ``members`` and ``days`` of the calendars with enough history, by default only the latest days needed."""
     needed = history.dates_needed
     days = f"slice(days, -{needed}, {needed}) AS days" if latest_only else "days"
     return calendars.where(f"common_dates >= {needed}").selectExpr("portfolio_id", "members", days)

@@ -11,13 +11,14 @@ _SERIES = ("rebalanced", "current", "benchmark")
 
 
 def backtest(solved: DataFrame, holdings: DataFrame, returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """Hold each set of solved weights through the month after its ``as_of``, beside the current weights and the benchmark.
+    """Hold solved weights through the month after its ``as_of``, beside the current weights and the benchmark.
 
-    A return is null if any of its members lacks one. So that the three growth figures can be compared, they compound only
-    the months in which all three returns are known. Trading is taken to be free.
+    A return is null if any of its members lacks one. So that the three growth figures can be compared, they compound
+    only the months in which all three returns are known. Trading is taken to be free.
 
     Args:
-        solved: ``max_sharpe`` of the monthly problems. Like ``returns``, it is read more than once and should be stored.
+        solved: ``max_sharpe`` of the monthly problems. Like ``returns``, it is read more than once and should be
+            stored.
     """
     keys = ["portfolio_id", "month_end"]
     # One row per calendar month is broadcast.

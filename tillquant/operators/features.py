@@ -108,7 +108,8 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Combine the rows that the tallies of separate sets of events have for the same user."""
     combiners = {"max": F.max, "best": F.min, "decimals": F.try_sum}
     names = [name for name in tallies.columns if name not in USER_KEY]
-    return tallies.groupBy(*USER_KEY).agg(*(combiners.get(name.split("_")[0], F.sum)(name).alias(name) for name in names))
+    combined = (combiners.get(name.split("_")[0], F.sum)(name).alias(name) for name in names)
+    return tallies.groupBy(*USER_KEY).agg(*combined)
 
 
 def features_from_tallies(tallies: DataFrame, counter: ValueCounter) -> DataFrame:

@@ -1,8 +1,8 @@
 """One fixed-window quota shared by all callers.
 
 Everything but the last few verdicts of a window follows from the number of requests in each second, a table that is
-bounded by the calendar. Requests are ranked only in the second in which a window's quota runs out. So the log is scanned
-three times at most: to count, to find each window's first denial, and to compare every request with it.
+bounded by the calendar. Requests are ranked only in the second in which a window's quota runs out. So the log is
+scanned three times at most: to count, to find each window's first denial, and to compare every request with it.
 """
 
 from collections.abc import Sequence

@@ -17,15 +17,17 @@ from tillquant.operators.spells import with_spell
 # The rules travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(limiters)
 
+_REPLAYED_SCHEMA = "request_id bigint, caller string, fixed bigint, sliding bigint, bucket bigint"
+
 
 def replay_strategies(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     """Each request's verdict under a fixed window, a sliding window and a token bucket, and its ``release_ts``.
 
     The leaky bucket admits what the token bucket does, and releases those requests evenly spaced.
 
-    Under the sliding window and the buckets, every verdict depends on the one before. But a pause of one window makes all
-    limiters forget, so each of a caller's spells of activity is replayed on its own. A spell streams through its task in
-    constant memory.
+    Under the sliding window and the buckets, every verdict depends on the one before. But a pause of one window makes
+    all limiters forget, so each of a caller's spells of activity is replayed on its own. A spell streams through its
+    task in constant memory.
     """
     limit, window = quota.max_requests, quota.window_seconds * MICROS_PER_SECOND
     rules = {"fixed": limiters.FixedWindow, "sliding": limiters.SlidingWindow, "bucket": limiters.Bucket}
@@ -48,9 +50,8 @@ def replay_strategies(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     spells = with_spell(requests, "caller", "request_ts", quota.window_seconds, spread_by=["request_id"])
     place = F.row_number().over(Window.partitionBy("caller", "spell").orderBy(*ARRIVAL_ORDER))
     ordered = spells.withColumn("opens_spell", place == 1).sortWithinPartitions("caller", "spell", *ARRIVAL_ORDER)
-    replayed = ordered.selectExpr("request_id", "caller", "unix_micros(request_ts) AS micros", "opens_spell").mapInArrow(
-        replay, "request_id bigint, caller string, fixed bigint, sliding bigint, bucket bigint"
-    )
+    narrow = ordered.selectExpr("request_id", "caller", "unix_micros(request_ts) AS micros", "opens_spell")
+    replayed = narrow.mapInArrow(replay, _REPLAYED_SCHEMA)
     return replayed.selectExpr(
         "request_id",
         "caller",

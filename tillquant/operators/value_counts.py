@@ -66,10 +66,10 @@ def summarise_rare(counts: DataFrame, keys: Sequence[str], fields: Sequence[str]
     Args:
         only: An SQL condition on the values that add to the distinct counts.
     """
-    standing = _STANDING.format(count="events", value="value")
+    standing, counted = _STANDING.format(count="events", value="value"), f"IF({only}, value, NULL)"
     return counts.groupBy(*keys).agg(
         *(F.expr(f"min({standing}) FILTER (WHERE field = '{name}') AS best_rare_{name}") for name in fields),
-        *(F.expr(f"count(value) FILTER (WHERE field = '{name}' AND {only}) AS distinct_rare_{name}") for name in fields),
+        *(F.expr(f"count({counted}) FILTER (WHERE field = '{name}') AS distinct_rare_{name}") for name in fields),
     )
 
 

@@ -3,7 +3,6 @@
 from tillquant.feeds import SESSIONS, TICKS, Feed
 
 SESSION_COLUMNS = ", ".join(SESSIONS.columns)
-TICK_COLUMNS = ", ".join(TICKS.columns)
 
 # The event time as a UTC timestamp, if writing that timestamp out gives the same text again.
 _PARSED = "try_strptime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ')"

@@ -103,14 +103,15 @@ class FolderTopic:
         """Store ``msg_key``, ``msg_value`` and any header columns under offsets above all earlier ones, with gaps.
 
         The messages appear all at once, as a folder of their own. Nothing is added if an earlier append had the same
-        ``receipt``. Equal keys share a partition. That is a subfolder which any task can add a file to, so a feed with a
-        single key is still written in parallel.
+        ``receipt``. Equal keys share a partition. That is a subfolder which any task can add a file to, so a feed with
+        a single key is still written in parallel.
         """
-        folder = StoragePath(messages.sparkSession, self.path)
+        spark = messages.sparkSession
+        folder = StoragePath(spark, self.path)
         appends = [match for name in folder.names() if (match := re.fullmatch(r"until-(\d+)-(.*)", name))]
         if receipt and any(match[2] == receipt for match in appends):
             return
-        first = max(int(match[1]) for match in appends) if appends else self._offset_after_archive(messages.sparkSession)
+        first = max(int(match[1]) for match in appends) if appends else self._offset_after_archive(spark)
         partition, written = F.pmod(F.hash("msg_key"), F.lit(self.partitions)), Observation()
         placed = messages.select(
             partition.alias("msg_partition"),

@@ -23,6 +23,7 @@ def is_new() -> Column:
 def new_keys(stream: DataFrame, key: str) -> DataFrame:
     """Each value of the key once, in the batch that first brings it. Nothing else of a row is kept as state.
 
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one does not land on one task.
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one does not land on one
+    task.
     """
     return with_seen(stream).groupBy(key).agg(is_new().alias("is_new")).where("is_new").select(key)

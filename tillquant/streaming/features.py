@@ -54,7 +54,8 @@ def maintain_user_features(
 
     events = with_user_key(decode_events(messages, SESSIONS).select(*SESSIONS.columns))
     counts = _running_counts(counter.rare_cells(events, USER_KEY, _REMEMBERED_FIELDS), archived_values.follow())
-    feeder = replace(target, folder=target.path("tallying")).each_batch_with_state(events, counts, tally, increments.read)
+    tallying = replace(target, folder=target.path("tallying"))
+    feeder = tallying.each_batch_with_state(events, counts, tally, increments.read)
     if not target.interval:
         feeder.wait()
     features = features_from_tallies(merge_tallies(increments.follow()), counter)
@@ -62,7 +63,7 @@ def maintain_user_features(
 
 
 def _running_counts(cells: DataFrame, archived: DataFrame) -> DataFrame:
-    """The count so far of each value that a batch's messages bring. The archive's only enter the state, as seen in 1970."""
+    """The count so far of each value that a batch's messages bring. The archive's counts only enter the state."""
     long_ago = F.timestamp_seconds(F.lit(0))
     both = with_seen(cells.withColumn("events", F.lit(1))).unionByName(archived.withColumn(SEEN, long_ago))
     counts = both.groupBy(*cells.columns).agg(

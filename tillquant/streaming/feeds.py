@@ -29,7 +29,9 @@ from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 log = logging.getLogger(__name__)
 
 
-def forward(events: DataFrame, feed: Feed, topic: Topic, target: StreamTarget, headers: Sequence[str] = ()) -> StreamJob:
+def forward(
+    events: DataFrame, feed: Feed, topic: Topic, target: StreamTarget, headers: Sequence[str] = ()
+) -> StreamJob:
     """Publish a stream of events as keyed JSON messages, and keep the running number sent in ``sent.json``.
 
     A failed delivery stops the job, and the next run sends that batch again. A folder topic recognises a batch that it

@@ -21,7 +21,7 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job: its Spark query, a function that reads its main table as it is now, and any query that feeds it."""
+    """A started job: its Spark query, a function that reads its main table, and any query that feeds the first."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]

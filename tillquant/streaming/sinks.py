@@ -104,8 +104,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that readers no longer use.
 
-        A job removes those that it wrote itself at the next merge, which gives running reads time to finish. What earlier
-        runs wrote is never removed, and can be deleted by whoever looks after the storage.
+        A job removes those that it wrote itself at the next merge, which gives running reads time to finish. What
+        earlier runs wrote is never removed, and can be deleted by whoever looks after the storage.
         """
         return [f"{self._folder}/{segment.name}" for segment in sorted(set(self._segments()) - set(self._live()))]
 
