@@ -43,7 +43,7 @@ class BallTree:
         """
         points = queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
-        scores, rows = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
+        scores, rows = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), len(self._ids))
         kth, ticket = floors.copy(), count()
         waiting = [(0.0, next(ticket), self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
@@ -60,7 +60,7 @@ class BallTree:
                 found[query_ids[active, None] == self._ids[ball.rows]] = NO_SCORE
                 _improve(scores, rows, active, found, ball.rows, kth[active])
                 kth[active] = np.maximum(kth[active], scores[active, -1])
-        return self._ids[rows], scores
+        return self._ids.take(rows, mode="clip"), scores
 
     def _ball(self, rows: np.ndarray) -> Ball:
         """Halve the rows along the line between two points that lie far apart."""
@@ -86,8 +86,9 @@ class BallTree:
 def _improve(
     scores: np.ndarray, rows: np.ndarray, active: np.ndarray, found: np.ndarray, found_rows: np.ndarray, kth: np.ndarray
 ) -> None:
-    """Merge the scores of a leaf that reach a query's k-th into its best scores and rows."""
-    hit, column = np.nonzero(found >= kth[:, None])
+    """Merge the scores of a leaf that beat a query's k-th, or win the tie with it, into its best ones."""
+    wins_tie = (found == kth[:, None]) & (found_rows < rows[active, -1:])
+    hit, column = np.nonzero((found > kth[:, None]) | wins_tie)
     changed, k = active[np.unique(hit)], scores.shape[1]
     owners = np.concatenate([np.repeat(changed, k), active[hit]])
     all_scores = np.concatenate([scores[changed].ravel(), found[hit, column]])

@@ -22,6 +22,8 @@ from tillquant.sources.tables import stored
 SHARD_SIZE = 32_768
 BLOCK_SIZE = 4_096
 
+# Few vectors are dealt into smaller shards, down to this size, so that all cores have one.
+_SMALLEST_SHARD = 2_048
 # Between vectors whose squared length is below this, every inner product fits into 64 bits.
 _MAX_SQUARED_LENGTH = 9e18
 
@@ -50,7 +52,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = stored(_usable(vectors), "vectors"), stored(_usable(queries), "queries")
-    shards = max(math.ceil(vectors.count() / SHARD_SIZE), 1)
+    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(count / SHARD_SIZE), min(cores, count // _SMALLEST_SHARD), 1)
     blocks = max(math.ceil(queries.count() / BLOCK_SIZE), 1)
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
