@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import expand, map_whole_groups, offsets_of, run_starts, text_batches, text_bytes
+from tillquant.llm.batches import (
+    expand,
+    map_whole_groups,
+    offsets_of,
+    prefer_small_batches,
+    run_starts,
+    text_batches,
+    text_bytes,
+)
 from tillquant.llm.documents import KEY, KEY_SCHEMA, document_key
 from tillquant.llm.hashing import span_hashes
 from tillquant.llm.segments import Segments, core_lengths, cut_segments, narrow_segments, repeated_spans
@@ -49,6 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long")
+    prefer_small_batches(docs.sparkSession)
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", *document_key(docs), content.alias("content"))
     marked = texts.join(_repeats_by_document(texts.drop("doc_id"), min_bytes), KEY, "left")
