@@ -153,7 +153,8 @@ def _sorted_out(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
 def _segment_rows(source: pa.RecordBatch, data: np.ndarray, found: Segments, shifts: np.ndarray) -> pa.RecordBatch:
     """Segments as rows. ``shifts`` turns a position in ``data`` into one in the document, for each row of the source."""
     shift, whole = shifts[found.row], data.data
-    content = [whole[start:end] for start, end in zip(found.start.tolist(), found.end.tolist())]
+    # Arrow never releases a memory view that it is given, and with it the whole batch. So it gets copies.
+    content = [bytes(whole[start:end]) for start, end in zip(found.start.tolist(), found.end.tolist())]
     keys = source.select(KEY).take(found.row)
     rows = _with_numbers(keys, start=found.start + shift, end=found.end + shift, lead=found.anchor - found.start)
     return rows.append_column("content", pa.array(content, pa.binary()))
