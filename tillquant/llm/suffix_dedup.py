@@ -2,10 +2,10 @@
 
 1. Texts are cut into segments around content-defined anchors (``segments``). A core that occurs only once cannot lie in
    a repeat, which a count of hashes settles for most of the corpus.
-2. The other segments are shuffled by their core. Each task sorts the suffixes at its anchors (``suffix_sort``) and reads
-   the repeats off their common prefixes.
-3. A core that too many segments share, as in boilerplate, is not sorted in one task. Its segments are narrowed to pieces
-   with longer cores, again and again, until they part or are whole windows that can simply be counted.
+2. The other segments are shuffled by their core. Each task sorts the suffixes at its anchors (``suffix_sort``) and
+   reads the repeats off their common prefixes.
+3. A core that too many segments share, as in boilerplate, is not sorted in one task. Its segments are narrowed to
+   pieces with longer cores, again and again, until they part or are whole windows that can simply be counted.
 
 Hashes only bring candidates together. Every byte that is removed was compared with its repeat.
 """
@@ -47,10 +47,10 @@ _SPAN = [*KEY, "start", "end"]
 def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``) without the strings that repeat.
 
-    A byte of a text's UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in any document
-    including its own. All occurrences go, they may overlap, and none runs from one document into another. The columns
-    are ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed_spans``, and ``kept``. That is binary, because a
-    span can end inside a character.
+    A byte of a text's UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in any
+    document including its own. All occurrences go, they may overlap, and none runs from one document into another. The
+    columns are ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``removed_spans``, and ``kept``. That is binary,
+    because a span can end inside a character.
 
     A null text is empty and a null id is an id. Repeated rows are repeats of each other. Texts of any length are read
     whole, other columns are ignored, and an empty table gives no rows.
@@ -151,7 +151,7 @@ def _sorted_out(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
 
 
 def _segment_rows(source: pa.RecordBatch, data: np.ndarray, found: Segments, shifts: np.ndarray) -> pa.RecordBatch:
-    """Segments as rows. ``shifts`` turns a position in ``data`` into one in the document, for each row of the source."""
+    """Segments as rows. Per source row, ``shifts`` turns a position in ``data`` into one in the document."""
     shift, whole = shifts[found.row], data.data
     # Arrow never releases a memory view that it is given, and with it the whole batch. So it gets copies.
     content = [bytes(whole[start:end]) for start, end in zip(found.start.tolist(), found.end.tolist())]
@@ -161,7 +161,7 @@ def _segment_rows(source: pa.RecordBatch, data: np.ndarray, found: Segments, shi
 
 
 def _collapsed(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """Pre-aggregate: the spans of the segments that have an exact copy in the batch, and one segment of each content."""
+    """Pre-aggregate: the spans of the segments with an exact copy in the batch, and one segment of each content."""
     codes = pc.dictionary_encode(segments["content"]).indices.to_numpy()
     _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
     copies = segments.select(_SPAN).filter(counts[codes] > 1)
@@ -169,7 +169,8 @@ def _collapsed(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     ids, texts, starts, ends = (copies[name].to_numpy() for name in _SPAN)
     extends = (np.diff(ids) == 0) & (np.diff(texts) == 0) & (np.diff(starts) > 0) & (starts[1:] <= ends[:-1])
     openers = run_starts(offsets_of(~extends)[: len(copies)])
-    spans = _with_numbers(copies.select(KEY).take(openers), start=starts[openers], end=np.maximum.reduceat(ends, openers))
+    run_ends = np.maximum.reduceat(ends, openers)
+    spans = _with_numbers(copies.select(KEY).take(openers), start=starts[openers], end=run_ends)
     for name in ("lead", "content"):
         spans = spans.append_column(name, pa.nulls(len(spans), segments[name].type))
     return spans, segments.take(firsts)
