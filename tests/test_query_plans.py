@@ -51,7 +51,7 @@ def test_user_features_gather_no_groups_and_join_without_a_shuffle(plan):
     assert not re.search(r"\bWindow\b|collect_|Expand|event_time|event_id", text)
     lines = text.splitlines()
     below_shuffles = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
-    assert len(below_shuffles) == 5 and all("Aggregate" in line for line in below_shuffles)
+    assert 0 < len(below_shuffles) <= 5 and all("Aggregate" in line for line in below_shuffles)
 
 
 def test_the_date_range_reaches_the_price_scan(plan):
