@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, table
 from tests.support import records
 from tillquant.llm import vector_search
-from tillquant.llm.ball_tree import NO_SCORE, BallTree
+from tillquant.llm.ball_tree import LEAF_SIZE, NO_SCORE, BallTree, Hits
 from tillquant.llm.vector_search import quantize, top_inner_products
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -17,8 +17,8 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 @pytest.mark.parametrize("shard_size, block_size, k", [(10_000, 1_000, 5), (300, 15, 5), (100, 1_000, 2_000)])
 def test_search_equals_brute_force_however_it_is_sharded(spark, monkeypatch, shard_size, block_size, k):
-    monkeypatch.setattr(vector_search, "SHARD_SIZE", shard_size)
-    monkeypatch.setattr(vector_search, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(vector_search, "SHARD_VALUES", 4 * shard_size)
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 4 * block_size)
     generator = random.Random(21)
     usable = [(i, [2, 1, 0] if i % 3 == 0 else [generator.randint(-3, 3) for _ in range(3)]) for i in range(800)]
     usable += [(-20, [0, 0, 0]), (-40, []), (-60, [1, 1, 1, 9]), (-80, [2**31 + 1, 3]), (-81, [2**31 - 1, -1])]
@@ -45,10 +45,16 @@ def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
     queries, query_ids = vectors[::256], np.full(64, -1)
     tree = BallTree(np.arange(len(vectors)), vectors)
 
-    _, scores = tree.search(query_ids, queries, np.full(64, NO_SCORE), 10)
+    _, scores = tree.search(query_ids, queries, Hits(query_ids, np.full(64, NO_SCORE)), 10)
     unaided = tree.scored_pairs
     assert (scores == -np.sort(-queries @ vectors.T)[:, :10]).all()
     assert unaided < len(queries) * len(vectors) / 2
 
-    _, scores = tree.search(query_ids, queries, 2 * scores[:, 0], 10)
+    _, scores = tree.search(query_ids, queries, Hits(query_ids, 2 * scores[:, 0]), 10)
     assert (scores == NO_SCORE).all() and tree.scored_pairs - unaided < unaided / 4
+
+
+def test_of_a_hot_vector_only_the_copies_that_can_win_the_tie_are_scored():
+    tree, query = BallTree(2 * np.arange(10_000), np.tile([3, -1, 2], (10_000, 1))), np.array([[1, 1, 1]])
+    found = tree.search(np.array([0]), query, Hits(np.array([7]), np.array([4])), 5)
+    assert found.ids[found.scores == 4].tolist() == [2, 4, 6] and tree.scored_pairs <= LEAF_SIZE

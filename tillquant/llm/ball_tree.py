@@ -12,8 +12,15 @@ LEAF_SIZE = 256
 _ROUNDING_SLACK = 1e-9
 
 
+class Hits(NamedTuple):
+    """Vector ids and their scores, with a row or a single entry for each query."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 class Ball(NamedTuple):
-    """The rows of the vectors within ``radius`` of ``centre``. A leaf has no children."""
+    """The ascending rows of the vectors within ``radius`` of ``centre``. A leaf has no children."""
 
     rows: np.ndarray
     centre: np.ndarray
@@ -31,36 +38,33 @@ class BallTree:
         self._root = self._ball(np.arange(len(ids)))
         self.scored_pairs = 0
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k`` vectors, best first and with ties to the smaller id.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, to_beat: Hits, k: int) -> Hits:
+        """Each query's best ``k`` vectors, best first and with ties to the smaller id.
 
-        A query's own id is skipped, and so are scores below its floor. Places that stay empty have ``NO_SCORE``.
+        A query's own id is skipped, and so is all that does not rank above its hit in ``to_beat``, the k-th that it has
+        found elsewhere. Places that stay empty have ``NO_SCORE``.
 
         No vector in a ball scores above ``q · centre + |q| radius``. Balls are opened in the order of that bound, each
-        only for the queries whose current k-th score it can still reach.
+        only for the queries whose current k-th hit it can still beat.
         """
         points = queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
-        scores, rows = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), len(self._ids))
-        kth, ticket = floors.copy(), count()
+        best, ticket = _Leaderboard(to_beat.scores, np.searchsorted(self._ids, to_beat.ids), k), count()
         waiting = [(0.0, next(ticket), self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
             *_, ball, active, bounds = heapq.heappop(waiting)
-            active = active[bounds >= kth[active]]
+            active = active[best.is_beaten(active, bounds[:, None], ball.rows[:1])[:, 0]]
             if not len(active):
                 continue
             for child in ball.children:
                 reach = child.radius + _ROUNDING_SLACK * (child.radius + np.linalg.norm(child.centre))
-                bounds = points[active] @ child.centre + norms[active] * reach
+                bounds = np.floor(points[active] @ child.centre + norms[active] * reach)
                 heapq.heappush(waiting, (-bounds.mean(), next(ticket), child, active, bounds))
             if not ball.children:
                 found = self._scores(queries[active], norms[active].max(), ball)
                 found[query_ids[active, None] == self._ids[ball.rows]] = NO_SCORE
-                _improve(scores, rows, active, found, ball.rows, kth[active])
-                kth[active] = np.maximum(kth[active], scores[active, -1])
-        return self._ids.take(rows, mode="clip"), scores
+                best.enter(active, found, ball.rows)
+        return Hits(self._ids.take(best.rows, mode="clip"), best.scores)
 
     def _ball(self, rows: np.ndarray) -> Ball:
         """Halve the rows along the line between two points that lie far apart."""
@@ -83,16 +87,27 @@ class BallTree:
         return queries @ self._vectors[leaf.rows].T
 
 
-def _improve(
-    scores: np.ndarray, rows: np.ndarray, active: np.ndarray, found: np.ndarray, found_rows: np.ndarray, kth: np.ndarray
-) -> None:
-    """Merge the scores of a leaf that beat a query's k-th, or win the tie with it, into its best ones."""
-    wins_tie = (found == kth[:, None]) & (found_rows < rows[active, -1:])
-    hit, column = np.nonzero((found > kth[:, None]) | wins_tie)
-    changed, k = active[np.unique(hit)], scores.shape[1]
-    owners = np.concatenate([np.repeat(changed, k), active[hit]])
-    all_scores = np.concatenate([scores[changed].ravel(), found[hit, column]])
-    all_rows = np.concatenate([rows[changed].ravel(), found_rows[column]])
-    order = np.lexsort([all_rows, ~all_scores, owners])
-    best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
-    scores[changed], rows[changed] = all_scores[best], all_rows[best]
+class _Leaderboard:
+    """Each query's best ``k`` rows so far with their scores, and the k-th hit that a further one has to beat."""
+
+    def __init__(self, kth_scores: np.ndarray, kth_rows: np.ndarray, k: int):
+        self._kth_scores, self._kth_rows = kth_scores.copy(), kth_rows
+        self.scores, self.rows = np.full((len(kth_rows), k), NO_SCORE), np.zeros((len(kth_rows), k), np.int64)
+
+    def is_beaten(self, queries: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For a matrix of scores by query and row, which of them rank above the query's k-th hit."""
+        kth = self._kth_scores[queries, None]
+        return (scores > kth) | ((scores == kth) & (rows < self._kth_rows[queries, None]))
+
+    def enter(self, queries: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:
+        """Merge such a matrix into the best hits of ascending queries."""
+        hit, column = np.nonzero(self.is_beaten(queries, scores, rows))
+        changed, k = queries[np.unique(hit)], self.scores.shape[1]
+        owners = np.concatenate([np.repeat(changed, k), queries[hit]])
+        all_scores = np.concatenate([self.scores[changed].ravel(), scores[hit, column]])
+        all_rows = np.concatenate([self.rows[changed].ravel(), rows[column]])
+        order = np.lexsort([all_rows, ~all_scores, owners])
+        best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.rows[changed] = all_scores[best], all_rows[best]
+        full = changed[self.scores[changed, -1] != NO_SCORE]
+        self._kth_scores[full], self._kth_rows[full] = self.scores[full, -1], self.rows[full, -1]

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with a ball tree for each shard of the vectors.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one
-block. Each block first searches a single shard. The k-th scores found there are shared with the searches of all other
+block. Each block first searches a single shard. The k-th hits found there are shared with the searches of all other
 shards, which use them to prune from the start and return only what can still enter the result.
 """
 
@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.llm.ball_tree import NO_SCORE, BallTree
+from tillquant.llm.ball_tree import NO_SCORE, BallTree, Hits
 from tillquant.llm.batches import expand, group_slices, map_whole_groups
 from tillquant.operators.skew import first_rows
 from tillquant.sources.tables import stored
 
-SHARD_SIZE = 32_768
-BLOCK_SIZE = 4_096
+# The most components in a shard and in a block. Each is sent to every task of the other, which costs least if both are
+# equally large.
+SHARD_VALUES = BLOCK_VALUES = 2**21
 
+_QUERIES_AT_ONCE = 2_048
 # Few vectors are dealt into smaller shards, down to this size, so that all cores have one.
 _SMALLEST_SHARD = 2_048
 # Between vectors whose squared length is below this, every inner product fits into 64 bits.
@@ -52,9 +54,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = stored(_usable(vectors), "vectors"), stored(_usable(queries), "queries")
-    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(count / SHARD_SIZE), min(cores, count // _SMALLEST_SHARD), 1)
-    blocks = max(math.ceil(queries.count() / BLOCK_SIZE), 1)
+    shards, blocks = _grid(vectors, queries)
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     for_every_block = vectors.withColumn("block", _each_of(blocks))
@@ -62,17 +62,33 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
 
     def search(asking: DataFrame, wanted: Column) -> DataFrame:
         both = asking.withColumn("shard", _each_of(shards)).unionByName(for_every_block, allowMissingColumns=True)
-        tasks = both.where(wanted).selectExpr(f"block * {shards} + shard AS task", "vec_id", "vector", "floor")
+        tasks = both.where(wanted).selectExpr(f"block * {shards} + shard AS task", "vec_id", "vector", "kth.*")
         return map_whole_groups(tasks, "task", partial(_search, k=k), "query_id bigint, vec_id bigint, score bigint")
 
-    found = stored(search(queries.withColumn("floor", F.lit(int(NO_SCORE))), at_home), "first-hits")
+    nothing = F.struct(F.lit(0).cast("long").alias("kth_id"), F.lit(int(NO_SCORE)).alias("kth_score"))
+    found = stored(search(queries.withColumn("kth", nothing), at_home), "first-hits")
     if shards > 1:
-        kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
-        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
-        informed = queries.join(floors, "vec_id", "left").withColumn("floor", F.nvl("floor", F.lit(int(NO_SCORE))))
+        last = _ranked(found, k).where(F.col("rank") == k)
+        kth = last.selectExpr("query_id AS vec_id", "struct(vec_id AS kth_id, score AS kth_score) AS kth")
+        informed = queries.join(kth, "vec_id", "left").withColumn("kth", F.coalesce("kth", nothing))
         found = found.union(search(informed, ~at_home))
-    ranked = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    return _ranked(found, k)
+
+
+def _grid(vectors: DataFrame, queries: DataFrame) -> tuple[int, int]:
+    """The numbers of shards and blocks."""
+    both = vectors.selectExpr("vector", "false AS asks").union(queries.selectExpr("vector", "true"))
+    n_vectors, n_queries, dimension = both.selectExpr(
+        "count_if(NOT asks)", "count_if(asks)", "greatest(max(size(vector)), 1)"
+    ).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(n_vectors * dimension / SHARD_VALUES), min(cores, n_vectors // _SMALLEST_SHARD), 1)
+    return shards, max(math.ceil(n_queries * dimension / BLOCK_VALUES), 1)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    best = first_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -87,16 +103,23 @@ def _each_of(count: int) -> Column:
 
 
 def _search(batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    """Search each task's shard, which is its rows without a floor, for its other rows."""
+    """Search each task's shard, which is its rows without a k-th score, for its other rows."""
     for rows in group_slices(batch["task"]):
         task = batch[rows]
-        is_query = task["floor"].is_valid().to_numpy(zero_copy_only=False)
-        if is_query.all() or not is_query.any():
+        shard, block = task.filter(task["kth_score"].is_null()), task.filter(task["kth_score"].is_valid())
+        if not (len(shard) and len(block)):
             continue
-        ids, lengths = task["vec_id"].to_numpy(), task["vector"].value_lengths().to_numpy()
-        matrix = np.zeros((len(ids), max(lengths.max(), 1)), np.int64)
-        matrix[expand(lengths)] = task["vector"].flatten().to_numpy()
-        tree = BallTree(ids[~is_query], matrix[~is_query])
-        found, scores = tree.search(ids[is_query], matrix[is_query], task["floor"].drop_null().to_numpy(), k)
-        hits = {"query_id": np.repeat(ids[is_query], k), "vec_id": found.ravel(), "score": scores.ravel()}
-        yield pa.record_batch(hits).filter(scores.ravel() != NO_SCORE)
+        dimension = max(task["vector"].value_lengths().to_numpy().max(), 1)
+        tree = BallTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimension))
+        for start in range(0, len(block), _QUERIES_AT_ONCE):
+            queries = block[start : start + _QUERIES_AT_ONCE]
+            ids, *kth = (queries[name].to_numpy() for name in ("vec_id", "kth_id", "kth_score"))
+            found = tree.search(ids, _matrix(queries["vector"], dimension), Hits(*kth), k)
+            hits = {"query_id": np.repeat(ids, k), "vec_id": found.ids.ravel(), "score": found.scores.ravel()}
+            yield pa.record_batch(hits).filter(hits["score"] != NO_SCORE)
+
+
+def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), dimension), np.int64)
+    matrix[expand(vectors.value_lengths().to_numpy())] = vectors.flatten().to_numpy()
+    return matrix
