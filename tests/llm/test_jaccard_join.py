@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, edited, prose, table
 from tests.support import records
-from tillquant.llm import jaccard_join, voronoi
+from tillquant.llm import jaccard_join
 from tillquant.llm.components import component_roots
 from tillquant.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillquant.llm.voronoi import MetricSpace, Region, unite
@@ -15,11 +15,15 @@ from tillquant.llm.voronoi import MetricSpace, Region, unite
 
 @pytest.fixture(scope="module")
 def docs():
-    """Near copies around the threshold, a drifting chain, shared boilerplate, exact copies and odd rows."""
+    """Near copies, tight and around the threshold, a drifting chain, templates, exact copies and odd rows."""
     generator = random.Random(10)
     base, boilerplate, long_text = prose(generator, 120), prose(generator, 60), prose(generator, 60_000)
     drift, exact = prose(generator, 330).split(), prose(generator, 24).split()
+    tight, form, stub = prose(generator, 300), prose(generator, 60), prose(generator, 60)
     texts = [
+        *(edited(generator, tight, generator.randint(1, 4)) for _ in range(60)),
+        *(f"{form} {prose(generator, 9)}" for _ in range(5)),
+        *(f"{stub} {prose(generator, words)}" for words in (1, 1, 1, 9, 9, 9, 14, 14)),
         *(edited(generator, base, generator.randint(0, 4)) for _ in range(70)),
         *(" ".join(drift[start : start + 80]) for start in range(0, 240, 4)),
         *(f"{boilerplate} {prose(generator, generator.randint(1, 30))}" for _ in range(30)),
@@ -59,22 +63,35 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 200), 500], 100)
 
 
+def joined_in_one_task(monkeypatch, sets: list[np.ndarray], every_link: bool) -> int:
+    """Hold the join of the sets against all their pairs, and return how many distances it took."""
+    everyone, sizes = np.arange(len(sets)), np.array([len(one) for one in sets])
+    incidence = np.array([np.bincount(one, minlength=500) for one in sets], np.float32)
+    shared = (incidence @ incidence.T).astype(int)
+    linked = 100 * shared >= 85 * (np.add.outer(sizes, sizes) - shared)
+    expected_roots = everyone.copy()
+    unite(expected_roots, np.stack(np.nonzero(linked)))
+
+    space = MetricSpace(sizes, sets, np.ones_like(sizes), [everyone[:0]] * len(sets), 0.15, every_link)
+    measured, distances = [], space.distances
+    monkeypatch.setattr(space, "distances", lambda a, b: measured.append(len(a) * len(b)) or distances(a, b))
+    roots, linked_rows = space.join(Region(everyone, everyone))
+    assert roots.tolist() == expected_roots.tolist()
+    assert ((linked_rows > 0) == (linked.sum(axis=1) > 1)).all()
+    assert not every_link or (linked_rows == linked.sum(axis=1) - 1).all()
+    return sum(measured)
+
+
 @pytest.mark.parametrize("every_link", [True, False])
 def test_pivots_prune_most_pairs_and_lose_no_link(monkeypatch, every_link):
     generator = np.random.default_rng(12)
     starts = generator.integers(0, 5, 900) * 90 + generator.integers(0, 25, 900)
     sets = [start + np.flatnonzero(generator.random(100) < 0.97) for start in starts]
-    space, everyone = MetricSpace(np.array([len(one) for one in sets]), sets, 0.15, every_link), np.arange(len(sets))
-    plain = [set(one.tolist()) for one in sets]
-    linked = [(i, j) for i, a in enumerate(plain) for j, b in enumerate(plain) if 100 * len(a & b) >= 85 * len(a | b)]
-
-    compared, count_overlaps = [], voronoi.overlaps
-    monkeypatch.setattr(voronoi, "overlaps", lambda a, b: compared.append(len(a) * len(b)) or count_overlaps(a, b))
-    found = np.concatenate(list(space.links(Region(everyone, everyone))), axis=1)
-    assert sum(compared) < len(sets) ** 2 / 3
-    if every_link:
-        assert sorted(zip(*found.tolist())) == linked
-    ours, theirs = everyone.copy(), everyone.copy()
-    unite(ours, found)
-    unite(theirs, np.array(linked).T)
-    assert ours.tolist() == theirs.tolist()
+    assert joined_in_one_task(monkeypatch, sets, every_link) < len(sets) ** 2 / 3
+
+
+@pytest.mark.parametrize("every_link", [True, False])
+def test_a_tight_group_takes_a_few_distances_for_each_member(monkeypatch, every_link):
+    generator = np.random.default_rng(25)
+    sets = [np.setxor1d(np.arange(200), generator.choice(400, 12, replace=False)) for _ in range(1_000)]
+    assert joined_in_one_task(monkeypatch, [*sets, np.arange(30, 200)], every_link) < 10 * len(sets)

@@ -3,8 +3,11 @@
 Documents with equal sets are one point, and ``shingle_sets`` finds the neighbourhoods in which points can be close.
 Each is then joined recursively (after Jacox and Samet, 2008): pivots divide it into Voronoi regions, every point
 resides in one of them, and points in a boundary window also visit the neighbouring ones. Spark runs the recursion while
-a region is too large for a task, and ``voronoi`` goes on inside the tasks. A large region that pivots no longer divide
-is cut into tiles. Tasks return link counts and a spanning forest, never the pairs of a group.
+a region is too large for a task, and ``voronoi`` goes on inside the tasks.
+
+The pairs of a group are never emitted; tasks return link counts and a spanning forest. A ball of half the radius, as in
+a hot group of near copies, is a clique whose links follow from a sum. Only points that no bound decides are compared,
+in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -13,14 +16,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillquant.llm.batches import group_slices, list_array, list_values, map_whole_groups, prefer_small_batches
 from tillquant.llm.components import component_roots
 from tillquant.llm.documents import KEY, filter_by_key
-from tillquant.llm.shingle_sets import distinct_sets, neighbourhoods, profiles
-from tillquant.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, MetricSpace, Region, overlaps, unite
+from tillquant.llm.shingle_sets import Neighbourhoods, distinct_sets, neighbourhoods, profiles
+from tillquant.llm.voronoi import CLIQUE, PIVOTS, WORTHWHILE_SHARE, MetricSpace, Region
 from tillquant.operators.skew import broadcast_if_small, first_rows
 from tillquant.sources.storage import scratch_path, scratch_scope
 from tillquant.sources.tables import stored, write_table
@@ -31,8 +34,8 @@ _LOAD_PER_SET = 512
 
 _POINT = ["set_id", "size", "copies", "earlier", "residual"]
 _SPLIT_SCHEMA = (
-    "region bigint, pairs double, set_id bigint, size bigint, copies bigint, earlier array<bigint>, "
-    "residual array<bigint>, visits boolean, resides boolean, pivot_id bigint, is_inner boolean"
+    "parent bigint, parent_pairs double, set_id bigint, size bigint, copies bigint, earlier array<bigint>, "
+    "residual array<bigint>, visits boolean, resides boolean, pivot_id bigint, ring bigint"
 )
 
 
@@ -53,7 +56,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id of each class of ``similarity_classes``.
 
-    Rows without words all stay. Links are not counted here, so a large group of near copies costs far less.
+    Rows without words all stay. Links are not counted here, so all sets linked to a pivot make up its clique.
     """
     classes = _classes(docs, width, threshold, every_link=False)
     kept = filter_by_key(docs, classes.where("NOT is_first"), keep=False)
@@ -73,9 +76,10 @@ def _classes(docs: DataFrame, width: int, similarity: float, every_link: bool) -
     with scratch_scope(spark):
         profiled = profiles(docs, width, threshold)
         sets = distinct_sets(profiled, threshold)
-        links = _metric_join(neighbourhoods(docs, sets, width, threshold), float(1 - threshold), every_link)
+        near = neighbourhoods(docs, sets, width, threshold)
+        linked = _linked_sets(near, _metric_join(near.points, float(1 - threshold), every_link))
         is_first = F.struct(*KEY) == F.struct(*(F.col(f"first.{name}") for name in KEY))
-        rows = profiled.select("doc_id", *KEY, "size", "digest").join(_set_classes(sets, links), "digest", "left")
+        rows = profiled.select("doc_id", *KEY, "size", "digest").join(_set_classes(sets, linked), "digest", "left")
         result = rows.select(
             "doc_id",
             *KEY,
@@ -87,15 +91,24 @@ def _classes(docs: DataFrame, width: int, similarity: float, every_link: bool) -
         return write_table(result, result_path)
 
 
-def _set_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set's digest, the ``first`` document of its class and the ``n_links`` of each of its copies."""
+def _linked_sets(near: Neighbourhoods, links: DataFrame) -> DataFrame:
+    """Each set with a link: its ``set_id``, the ``root`` of its class and the rows of other sets ``linked`` to it."""
     roots = component_roots(links).selectExpr("node AS set_id", "root", "0L AS linked_rows")
     facts = links.selectExpr("a AS set_id", "a AS root", "linked_rows").unionByName(roots).groupBy("set_id")
-    joined = sets.join(facts.agg(F.min("root").alias("root"), F.sum("linked_rows").alias("linked")), "set_id", "left")
-    columns = ["digest", "first", "coalesce(root, set_id) AS root", "copies - 1 + zeroifnull(linked) AS n_links"]
-    rooted = stored(joined.selectExpr(*columns), "rooted-sets")
-    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "class-firsts")
-    return rooted.drop("first").join(firsts, "root").drop("root")
+    totals = facts.agg(F.min("root").alias("root"), F.sum("linked_rows").alias("others"))
+    points = near.points.join(totals, "set_id", "left").selectExpr(
+        "twin_key", "coalesce(root, set_id) AS root", "zeroifnull(others) AS others", "copies AS twin_rows"
+    )
+    linked = "others + IF(twins_link, twin_rows - copies, 0) AS linked"
+    return near.sets.join(points, "twin_key").selectExpr("set_id", "root", linked).where("linked > 0")
+
+
+def _set_classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """For each set's digest, the ``first`` document of its class and the ``n_links`` of each of its copies."""
+    firsts = sets.selectExpr("set_id AS root", "first AS class_first")
+    return sets.join(linked.join(firsts, "root"), "set_id", "left").selectExpr(
+        "digest", "coalesce(class_first, first) AS first", "copies - 1 + zeroifnull(linked) AS n_links"
+    )
 
 
 def _metric_join(members: DataFrame, radius: float, every_link: bool) -> DataFrame:
@@ -110,42 +123,52 @@ def _metric_join(members: DataFrame, radius: float, every_link: bool) -> DataFra
         "shingles AS residual",
         "true AS visits",
         "true AS resides",
+        "region AS parent",
         "double('inf') AS parent_pairs",
+        "false AS is_clique",
     )
-    tiles, pivot_links = [], []
-    while True:
-        regions = stored(_measured_regions(points), "regions")
-        tiles.append(_tiles(points.join(broadcast_if_small(regions.where("NOT divisible")), "region")))
-        divisible = regions.where("divisible")
-        if divisible.isEmpty():
-            break
-        parts = stored(_divided(points.join(broadcast_if_small(divisible), "region"), radius, every_link), "parts")
-        points = parts.where("visits OR resides").selectExpr(
-            "xxhash64(region, pivot_id, is_inner) AS region", *_POINT, "visits", "resides", "pairs AS parent_pairs"
-        )
-        linked = parts.where("NOT (visits OR resides)")
-        pivot_links.append(linked.selectExpr("set_id AS a", "pivot_id AS b", "0L AS linked_rows"))
+    regions = stored(_measured_regions(points, F.col("pairs")), "regions")
+    tiles, clique_links = [_tiles(points.join(broadcast_if_small(regions.where("NOT divisible")), "region"))], []
+    while not (divisible := regions.where("divisible")).isEmpty():
+        points = stored(_divided(points.join(broadcast_if_small(divisible), "region"), radius, every_link), "parts")
+        pairs_left = F.sum(F.expr("IF(is_clique, 0, pairs)")).over(Window.partitionBy("parent"))
+        regions = stored(_measured_regions(points, pairs_left), "regions")
+        finished = points.join(broadcast_if_small(regions.where("NOT divisible")), "region")
+        tiles.append(_tiles(finished.where("NOT is_clique")))
+        clique_links.append(_clique_links(finished.where("is_clique")))
 
     join = partial(_join_tiles, radius=radius, every_link=every_link)
     links = map_whole_groups(reduce(DataFrame.union, tiles), "task", join, "a bigint, b bigint, linked_rows bigint")
-    return stored(reduce(DataFrame.union, pivot_links, links), "links")
+    return stored(reduce(DataFrame.union, clique_links, links), "links")
+
 
+def _measured_regions(points: DataFrame, pairs_left: Column) -> DataFrame:
+    """The regions that hold a pair, with the number of tasks that each of their two sides fills.
 
-def _measured_regions(points: DataFrame) -> DataFrame:
-    """The regions that hold a pair, with the number of tasks that each of their two sides fills."""
+    One that exceeds a task is ``divisible`` if ``pairs_left`` shows that dividing its parent was worthwhile.
+    """
 
     def tasks(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(side), F.size("residual") + _LOAD_PER_SET)) / TASK_LOAD)
 
-    pairs = F.count_if("visits").cast("double") * F.count_if("resides")
-    measured = points.groupBy("region").agg(
+    measured = points.groupBy("region", "parent", "parent_pairs", "is_clique").agg(
         F.count("*").alias("members"),
-        pairs.alias("pairs"),
+        F.min("set_id").alias("first_id"),
+        F.expr("sum(IF(resides, copies, 0)) AS resident_rows"),
+        (F.count_if("visits").cast("double") * F.count_if("resides")).alias("pairs"),
         tasks("visits").alias("visitor_tasks"),
         tasks("resides").alias("resident_tasks"),
-        ((tasks("resides") > 1) & (pairs <= WORTHWHILE_SHARE * F.max("parent_pairs"))).alias("divisible"),
     )
-    return measured.where("members > 1 AND pairs > 0").drop("members")
+    worthwhile = pairs_left <= WORTHWHILE_SHARE * F.col("parent_pairs")
+    divisible = F.expr("resident_tasks > 1 AND NOT is_clique") & worthwhile
+    judged = measured.where("members > 1 AND pairs > 0").withColumn("divisible", divisible)
+    return judged.drop("members", "parent", "parent_pairs", "is_clique")
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """Link every member of a clique to its first, and give each visitor the rows of all residents but itself."""
+    linked_rows = "IF(visits AND size(earlier) = 0, resident_rows - IF(resides, copies, 0), 0) AS linked_rows"
+    return members.selectExpr("set_id AS a", "first_id AS b", linked_rows)
 
 
 def _tiles(points: DataFrame) -> DataFrame:
@@ -165,14 +188,15 @@ def _tiles(points: DataFrame) -> DataFrame:
 
 
 def _divided(points: DataFrame, radius: float, every_link: bool) -> DataFrame:
-    """One level of the recursion across tasks: each gets a share of a region's points, and all of its pivots."""
+    """One level of the recursion across tasks: each gets a share of a region's points, and the same sample for pivots."""
     points = points.withColumn("tasks", F.greatest("visitor_tasks", "resident_tasks"))
     pivots = first_rows(points.where("resides"), ["region"], [F.xxhash64("region", "set_id")], PIVOTS)
     columns = [F.xxhash64("region", "share").alias("task"), "region", "pairs", *_POINT]
     shares = points.withColumn("share", _own_task("tasks")).select(*columns, "visits", "resides")
     copies = pivots.withColumn("share", F.explode(_every_task("tasks"))).select(*columns, F.lit(False), F.lit(False))
     split = partial(_split_shares, radius=radius, every_link=every_link)
-    return map_whole_groups(shares.union(copies), "task", split, _SPLIT_SCHEMA)
+    parts = map_whole_groups(shares.union(copies), "task", split, _SPLIT_SCHEMA)
+    return parts.withColumns({"region": F.xxhash64("parent", "pivot_id", "ring"), "is_clique": F.col("ring") == CLIQUE})
 
 
 def _own_task(count: str) -> Column:
@@ -185,35 +209,36 @@ def _every_task(count: str) -> Column:
 
 def _spaces(batch: pa.RecordBatch, radius: float, every_link: bool) -> Iterator[tuple[slice, MetricSpace, Region]]:
     """The rows of each task, as a space and the region that their roles mark in it."""
-    sizes, residuals = batch["size"].to_numpy(), list_values(batch["residual"])
+    sizes, copies = (batch[name].to_numpy() for name in ("size", "copies"))
+    residuals, earlier = (list_values(batch[name]) for name in ("residual", "earlier"))
     visits, resides = (batch[role].to_numpy(zero_copy_only=False) for role in ("visits", "resides"))
     for rows in group_slices(batch["task"]):
         region = Region(np.flatnonzero(visits[rows]), np.flatnonzero(resides[rows]))
-        yield rows, MetricSpace(sizes[rows], residuals[rows], radius, every_link), region
+        yield rows, MetricSpace(sizes[rows], residuals[rows], copies[rows], earlier[rows], radius, every_link), region
 
 
 def _split_shares(batch: pa.RecordBatch, radius: float, every_link: bool) -> Iterator[pa.RecordBatch]:
     """Send points on to the parts of their region, as residuals against the part's pivot.
 
-    Rows that neither visit nor reside are the pivots on the way in, and links to a pivot on the way out.
+    The rows that neither visit nor reside are the sample from which every task of the region picks the same pivots.
     """
     batch = batch.sort_by([("task", "ascending"), ("set_id", "ascending")])
     for rows, space, region in _spaces(batch, radius, every_link):
         carried = batch[rows].select(["region", "pairs", "set_id", "size", "copies", "earlier"])
         ids = carried["set_id"].to_numpy()
-        pivots = np.setdiff1d(np.arange(len(ids)), np.union1d(*region))
-        parts, (linked, linked_pivots) = space.split(region, pivots)
-        for (number, is_inner), part in parts.items():
-            members, base = np.union1d(*part), space.residuals[pivots[number]]
-            residuals = [np.setxor1d(space.residuals[i], base, assume_unique=True) for i in members]
-            roles = (np.isin(members, side) for side in part)
-            yield _split_rows(carried.take(members), residuals, *roles, ids[pivots[number]], is_inner)
-        yield _split_rows(carried.take(linked), [ids[:0]] * len(linked), False, False, ids[linked_pivots], True)
-
-
-def _split_rows(carried: pa.RecordBatch, residuals: list[np.ndarray], *values: np.ndarray | bool) -> pa.RecordBatch:
-    rows = carried.append_column("residual", list_array(residuals))
-    for name, value in zip(("visits", "resides", "pivot_id", "is_inner"), values, strict=True):
+        sample = np.setdiff1d(np.arange(len(ids)), np.union1d(*region))
+        for (pivot, ring), part in space.split(region, sample).items():
+            members, base = np.union1d(*part), space.residuals[pivot]
+            if len(members):
+                residuals = [np.setxor1d(space.residuals[i], base, assume_unique=True) for i in members]
+                roles = (np.isin(members, side) for side in part)
+                yield _split_rows(carried.take(members), residuals, *roles, ids[pivot], ring)
+
+
+def _split_rows(carried: pa.RecordBatch, residuals: list[np.ndarray], *values: np.ndarray | int) -> pa.RecordBatch:
+    rows = carried.rename_columns({"region": "parent", "pairs": "parent_pairs"})
+    rows = rows.append_column("residual", list_array(residuals))
+    for name, value in zip(("visits", "resides", "pivot_id", "ring"), values, strict=True):
         rows = rows.append_column(name, pa.array(np.full(len(rows), value)))
     return rows
 
@@ -221,17 +246,10 @@ def _split_rows(carried: pa.RecordBatch, residuals: list[np.ndarray], *values: n
 def _join_tiles(batch: pa.RecordBatch, radius: float, every_link: bool) -> Iterator[pa.RecordBatch]:
     """Join each tile, and give every point its count of linked rows and the first set that it is connected to."""
     batch = batch.sort_by([("task", "ascending"), ("set_id", "ascending")])
-    ids, copies, earlier = batch["set_id"].to_numpy(), batch["copies"].to_numpy(), list_values(batch["earlier"])
+    ids = batch["set_id"].to_numpy()
     connected, linked_rows = ids.copy(), np.zeros(len(ids), np.int64)
     for rows, space, region in _spaces(batch, radius, every_link):
-        roots = np.arange(rows.stop - rows.start)
-        counts_here = ~np.eye(len(roots), dtype=bool)
-        if every_link and sum(len(leaders) > 0 for leaders in earlier[rows]) > 1:
-            counts_here &= overlaps(earlier[rows], earlier[rows]) == 0
-        for links in space.links(region):
-            unite(roots, links)
-            visitors, residents = links[:, counts_here[links[0], links[1]]]
-            np.add.at(linked_rows[rows], visitors, copies[rows][residents])
+        roots, linked_rows[rows] = space.join(region)
         connected[rows] = ids[rows][roots]
     found = pa.record_batch({"a": ids, "b": connected, "linked_rows": linked_rows})
     yield found.filter((connected != ids) | (linked_rows > 0))

@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,22 @@ from tillquant.sources.tables import stored
 _PROBE_MARGIN = Fraction(3, 2)
 
 
+class Neighbourhoods(NamedTuple):
+    """What the metric join works on.
+
+    *Twins* are sets of one size that differ only in shingles which no other set has, such as the pages of one template.
+    Every other set is equally far from all of them, so they enter the join as one point.
+
+    Attributes:
+        sets: ``set_id``, ``copies``, the ``twin_key``, and in ``twins_link`` whether such twins are linked.
+        points: For each ``twin_key``, the ``set_id``, ``size`` and ``shingles`` of its first set, the ``copies`` of all
+            its sets, and the sorted ``leaders`` that name its neighbourhoods.
+    """
+
+    sets: DataFrame
+    points: DataFrame
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles of ``width`` words.
 
@@ -64,7 +81,7 @@ def profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def distinct_sets(profiled: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per non-empty set, with a ``set_id``, its number of ``copies`` and the ``first`` of them by id.
+    """One row per non-empty set: its number of ``copies``, the ``first`` of them by id, and a ``set_id`` in that order.
 
     A set is ``isolated`` if so many of its probed shingles occur in no other set that it cannot reach the threshold.
     """
@@ -83,30 +100,44 @@ def distinct_sets(profiled: DataFrame, threshold: Fraction) -> DataFrame:
     isolated = F.col("size") - F.zeroifnull("private") < _least_overlap(threshold)
     # The ids are fixed by being stored before anything reads them.
     set_id = F.monotonically_increasing_id().alias("set_id")
-    counted = sets.select("*", owner).join(private, "owner", "left")
+    counted = sets.select("*", owner).join(private, "owner", "left").orderBy("first")
     return stored(counted.select(set_id, *sets.columns, isolated.alias("isolated")), "distinct-sets")
 
 
-def neighbourhoods(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The sets that may have a link: ``set_id``, ``size``, ``copies``, ``shingles`` and their sorted ``leaders``.
+def neighbourhoods(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> Neighbourhoods:
+    """The sets that may have a link, and the points that stand for them in the join."""
+    members = stored(_with_shingles(docs, sets.where("NOT isolated"), width), "set-shingles")
+    candidates = stored(_with_leaders(members, threshold), "set-leaders")
+    twins = candidates.groupBy("twin_key", "leaders")
+    firsts = twins.agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
+    return Neighbourhoods(candidates, stored(members.drop("copies").join(firsts, "set_id"), "points"))
+
+
+def _with_leaders(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that have ``leaders``, of which any two linked sets have one in common.
 
     With shingles ordered by rarity, the first one that two linked sets share has at least their least overlap from it
-    onwards in both. Its leader is the first set that holds it, so any two linked sets have a leader in common.
+    onwards in both. Its leader is the first set that holds it.
     """
-    members = stored(_with_shingles(docs, sets.where("NOT isolated"), width), "set-shingles")
-    uses = members.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    own = ["set_id", "size", "copies"]
+    uses = members.select(*own, F.explode("shingles").alias("shingle"))
     holders = uses.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("leader"))
     onwards = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("leader")))
-    leaders = (
+    leaders = F.sort_array(F.collect_set(F.when(F.col("onwards") >= _least_overlap(threshold), F.col("leader"))))
+    shared, union = F.sum("count"), 2 * F.col("size") - F.sum("count")
+    return (
         uses.join(stored(holders.where("holders > 1"), "shared-shingles"), "shingle")
-        .groupBy("set_id", "size", "holders", "leader")
-        .count()
+        .groupBy(*own, "holders", "leader")
+        .agg(F.count("*").alias("count"), F.bit_xor("shingle").alias("hash"))
         .withColumn("onwards", onwards)
-        .where(F.col("onwards") >= _least_overlap(threshold))
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+        .groupBy(own)
+        .agg(
+            leaders.alias("leaders"),
+            F.struct("size", F.min("leader").alias("leader"), F.bit_xor("hash").alias("hash")).alias("twin_key"),
+            (shared * threshold.denominator >= union * threshold.numerator).alias("twins_link"),
+        )
+        .where(F.size("leaders") > 0)
     )
-    return stored(members.join(leaders, "set_id"), "neighbourhoods")
 
 
 def _with_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:

@@ -6,10 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-PIVOTS = 8
+PIVOTS = 16
 # A split must leave at most this share of the pairs. Sets that are all close or all far apart cannot be divided.
 WORTHWHILE_SHARE = 0.75
 
+# The parts around a pivot. The last three are rings of residents; in the first, the core meets itself.
+CLIQUE, CORE, INNER, OUTER = range(4)
+
 _LEAF_PAIRS = 4_096
 _ROWS_PER_BLOCK = 512
 _COLUMNS_PER_BLOCK = 2_048
@@ -31,77 +34,128 @@ class Region(NamedTuple):
 class MetricSpace:
     """Sets under the Jaccard distance, linked where it is at most ``radius``.
 
-    A set is given by its size and its *residual*, the symmetric difference from a base set that all of them share. Two
-    residuals differ exactly as the two sets do, and near copies of the base have very short ones.
-
-    Without ``every_link``, pairs that are connected through a pivot anyway are left out.
+    Attributes:
+        sizes: The size of each set.
+        residuals: Each set's symmetric difference from a base set that all of them share. Two residuals differ exactly
+            as the two sets do, and near copies of the base have very short ones.
+        copies: The number of rows that each set stands for.
+        earlier: The sorted neighbourhoods before this one that each set is in. A pair counts only where it first meets.
+        every_link: Whether the counts must be exact. Otherwise they are only positive for the sets that have a link.
     """
 
     sizes: np.ndarray
     residuals: Sequence[np.ndarray]
+    copies: np.ndarray
+    earlier: Sequence[np.ndarray]
     radius: float
     every_link: bool
 
     def distances(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Each distance is one correctly rounded division of integers, so comparing it with the radius is exact."""
-        left, right = [self.residuals[i] for i in rows], [self.residuals[i] for i in columns]
-        differing = np.add.outer(_lengths(left), _lengths(right)) - 2 * overlaps(left, right)
+        differing = _differences(_picked(self.residuals, rows), _picked(self.residuals, columns))
         return 2 * differing / (np.add.outer(self.sizes[rows], self.sizes[columns]) + differing)
 
-    def split(self, region: Region, pivots: np.ndarray) -> tuple[dict[tuple[int, bool], Region], np.ndarray]:
-        """Divide a region by pivots, so that each linked pair stays together in exactly one part.
+    def split(self, region: Region, sample: np.ndarray) -> dict[tuple[int, int], Region]:
+        """Divide a region by pivots from the sample, so that each linked pair stays together in exactly one part.
 
-        A resident goes to its nearest pivot, into the inner part if it is linked to it and else into the outer one. By
-        the triangle inequality, a visitor can only be linked to it if that pivot is at most two radii further away than
-        the visitor's own nearest, and for the inner part at most two radii away in all.
+        A resident goes to its nearest pivot: into the core or the inner ring if it is linked to it, and else into the
+        outer one. By the triangle inequality, a visitor can only be linked to it if that pivot is at most two radii
+        further away than the visitor's own nearest, and for the first two rings at most two radii away in all. Visitors
+        from the core itself are linked to all of it. They form its clique, in which nothing has to be compared.
 
-        Returns the parts by the pivot's number and whether they are inner, and the links to pivots as two rows. Parts
-        that lack a side are included, as another task's share of the region may supply it.
+        Returns the parts by pivot and ring. Parts that lack a side are included, as another task's share of the region
+        may supply it.
         """
-        members = np.union1d(*region)
-        to_pivots = self.distances(members, pivots)
-        of_visitors, of_residents = (to_pivots[np.searchsorted(members, side)] for side in region)
-        home, is_inner = of_residents.argmin(axis=1), of_residents.min(axis=1) <= self.radius
-
-        reach = 2 * self.radius + _ROUNDING_SLACK
-        windows = {False: of_visitors - of_visitors.min(axis=1, keepdims=True) <= reach, True: of_visitors <= reach}
-        if not self.every_link:
-            windows[True] &= of_visitors > self.radius
-        parts = {
-            (i, inner): Region(region.visitors[window[:, i]], region.residents[(home == i) & (is_inner == inner)])
-            for i in range(len(pivots))
-            for inner, window in windows.items()
-        }
-        linked, pivot = np.nonzero(to_pivots <= self.radius)
-        return parts, np.stack([members[linked], pivots[pivot]])
-
-    def links(self, region: Region) -> Iterator[np.ndarray]:
-        """The links of a region in blocks of two rows. With ``every_link``, each linked pair comes exactly once."""
+        members, reach = np.union1d(*region), 2 * self.radius + _ROUNDING_SLACK
+        visits, resides = (np.isin(members, side) for side in region)
+        pivots = self._pivots(sample, reach)
+        to_pivots = self.distances(members, np.array(list(pivots)))
+        home, nearest = to_pivots.argmin(axis=1), to_pivots.min(axis=1)
+
+        parts = {}
+        for number, (pivot, neighbours) in enumerate(pivots.items()):
+            distance = to_pivots[:, number]
+            inner = distance <= self.radius
+            core = np.isin(members, self._core(members[inner], pivot, neighbours))
+            sides = {
+                CLIQUE: (core, core),
+                CORE: ((distance <= reach) & ~core, core),
+                INNER: (distance <= reach, inner & ~core),
+                OUTER: (distance - nearest <= reach, ~inner),
+            }
+            for ring, (window, inside) in sides.items():
+                parts[pivot, ring] = Region(members[visits & window], members[resides & inside & (home == number)])
+        return parts
+
+    def join(self, region: Region) -> tuple[np.ndarray, np.ndarray]:
+        """For each set, the first one that the region connects it to, and the rows of the residents linked to it."""
+        roots, linked_rows = np.arange(len(self.sizes)), np.zeros_like(self.copies)
+        for (visitors, residents), is_clique in self._leaves(region):
+            if is_clique:
+                members = np.union1d(visitors, residents)
+                unite(roots, np.stack([members, np.full_like(members, members[0])]))
+                if not len(self.earlier[members[0]]):
+                    own = self.copies[visitors] * np.isin(visitors, residents)
+                    linked_rows[visitors] += self.copies[residents].sum() - own
+            else:
+                linked = (self.distances(visitors, residents) <= self.radius) & (visitors[:, None] != residents)
+                rows, columns = np.nonzero(linked & (roots[visitors, None] != roots[residents]))
+                unite(roots, np.stack([visitors[rows], residents[columns]]))
+                linked &= overlaps(_picked(self.earlier, visitors), _picked(self.earlier, residents)) == 0
+                linked_rows[visitors] += linked @ self.copies[residents]
+        return roots, linked_rows
+
+    def _leaves(self, region: Region) -> Iterator[tuple[Region, bool]]:
+        """Where the recursion ends: in cliques, and in blocks of bounded size whose pairs have to be compared."""
         if region.pairs > _LEAF_PAIRS and len(region.residents) > PIVOTS:
-            pivots = np.random.default_rng(region.pairs).choice(region.residents, PIVOTS, replace=False)
-            parts, pivot_links = self.split(region, pivots)
-            if sum(part.pairs for part in parts.values()) <= WORTHWHILE_SHARE * region.pairs:
-                if not self.every_link:
-                    yield pivot_links
-                for part in parts.values():
-                    yield from self.links(part)
+            sample = np.random.default_rng(region.pairs).choice(region.residents, PIVOTS, replace=False)
+            parts = [(part, ring == CLIQUE) for (_, ring), part in self.split(region, sample).items() if part.pairs]
+            if sum(part.pairs for part, is_clique in parts if not is_clique) <= WORTHWHILE_SHARE * region.pairs:
+                for part, is_clique in parts:
+                    yield from [(part, True)] if is_clique else self._leaves(part)
                 return
         for start in range(0, len(region.visitors) if region.pairs else 0, _ROWS_PER_BLOCK):
-            visitors = region.visitors[start : start + _ROWS_PER_BLOCK]
-            rows, columns = np.nonzero(self.distances(visitors, region.residents) <= self.radius)
-            yield np.stack([visitors[rows], region.residents[columns]])
+            yield Region(region.visitors[start : start + _ROWS_PER_BLOCK], region.residents), False
+
+    def _pivots(self, sample: np.ndarray, reach: float) -> dict[int, np.ndarray]:
+        """The most central sets of the sample that are out of each other's reach, each with those within its own.
+
+        Closer pivots would divide nothing, as each one's window would cover the other's region.
+        """
+        apart, chosen = self.distances(sample, sample), []
+        for place in np.argsort(apart.sum(axis=1), kind="stable"):
+            if (apart[place, chosen] > reach).all():
+                chosen.append(place)
+        return {int(sample[place]): sample[apart[place] <= reach] for place in chosen}
+
+    def _core(self, inner: np.ndarray, pivot: int, neighbours: np.ndarray) -> np.ndarray:
+        """Of the sets linked to a pivot, those within half a radius of the set that most of its neighbours agree on.
+
+        Without ``every_link`` it is enough that the pivot connects them. Either way they must have its first
+        neighbourhood, so that all of their pairs count here or none does.
+        """
+        first = self.earlier[pivot][:1].tolist()
+        alike = inner[np.fromiter((self.earlier[i][:1].tolist() == first for i in inner), bool, len(inner))]
+        if not self.every_link:
+            return alike
+        values, votes = np.unique(np.concatenate(_picked(self.residuals, neighbours)), return_counts=True)
+        differing = _differences(_picked(self.residuals, alike), [values[2 * votes > len(neighbours)]])[:, 0]
+        return alike[2 * differing / (self.sizes[alike] + differing) <= self.radius]
 
 
 def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The number of values that each left set shares with each right set, as products of incidence matrices."""
+    shared = np.zeros((len(left), len(right)), np.int64)
     values, codes = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    if len(values) == len(codes):
+        return shared
     owners = np.repeat(np.arange(len(left) + len(right)), _lengths([*left, *right]))
     on_side = np.zeros((2, len(values)), bool)
     on_side[(owners >= len(left)).astype(int), codes] = True
     on_both = on_side.all(axis=0)
     owners, columns = owners[on_both[codes]], (np.cumsum(on_both) - 1)[codes[on_both[codes]]]
 
-    shared, width = np.zeros((len(left), len(right)), np.int64), int(on_both.sum())
+    width = int(on_both.sum())
     for start in range(0, width, _COLUMNS_PER_BLOCK):
         inside = (columns >= start) & (columns < start + _COLUMNS_PER_BLOCK)
         incidence = np.zeros((len(left) + len(right), min(_COLUMNS_PER_BLOCK, width - start)), np.float32)
@@ -119,5 +173,14 @@ def unite(roots: np.ndarray, links: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
+def _differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """The size of the symmetric difference between each left set and each right set."""
+    return np.add.outer(_lengths(left), _lengths(right)) - 2 * overlaps(left, right)
+
+
+def _picked(arrays: Sequence[np.ndarray], positions: np.ndarray) -> list[np.ndarray]:
+    return [arrays[position] for position in positions.tolist()]
+
+
 def _lengths(arrays: Sequence[np.ndarray]) -> np.ndarray:
     return np.fromiter(map(len, arrays), np.int64, len(arrays))
