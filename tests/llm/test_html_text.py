@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -38,6 +40,24 @@ PAGES = {
     ),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "a | b  | c\n  | dd | e"),
     "stray text": ("<table><tr><td>a</td>b</tr></table><td>c", "b\na\n\nc"),
+    "misnested": ("<b><p>a</b>b</p>c<i hidden><u>d</i>e", "ab\n\nce"),
+    "raw text": (
+        "<title><table></title><noscript><table></NOSCRIPT><xmp><b>&lt;</xmp><textarea><p>&lt;",
+        "<b>&lt;\n\n<p><",
+    ),
+    "attributes": ("""<P title="a>b" data-x=c=" HIDDEN>x</p><i title='"' hidden hidden=no>y</i>z""", "z"),
+    "declarations": ("<?xml a?><!doctype html>a<![odd]>b</ c><!-->d<!-- > --!>e<!-- f", "abde"),
+    "cut off": ("a<a href='b>c", "a"),
+    "references": (f"&#{'0' * 5_000}65;&#{'9' * 5_000};&#x42;c&shy;d", "A\ufffdBcd"),
+    "selectors": (
+        "<style>nav .a, DIV.b, .c.d, a:hover, p>i{display:none} .e{display:none!important} #f{display:block}</style>"
+        "<nav><p><b class=a>1</nav><div class=b>2</div><i class='c d'>3</i><p id=f class=e style=display:block>4</p>"
+        "<i class=a>a</i><i class=c>b</i><a>c",
+        "abc",
+    ),
+    "kept lines": ("<p style='white-space: pre-line'>a   b \n c", "a b\nc"),
+    "list in a list": ("<ol><li>a</li><ul><li>b</ul><li>c</ol>", "1. a\n  - b\n2. c"),
+    "controls": ("<button>a</button><input value=b><input placeholder=c><input type=password value=d>e", "a b c e"),
     "self-closing": ("<svg><title/><text>a</text></svg><div hidden/>b</div>c", "ac"),
 }
 TAGS = "a b br blockquote caption dd div dl h1 li ol option p pre select table tbody td tfoot tr ul".split()
@@ -65,6 +85,13 @@ def test_endless_nesting_keeps_all_text(opening):
     assert render_html(f"{opening}x" * 2_000).count("x") == 2_000
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<a b=", "<!--", "<![", "</", "<script>", "<style>{a "])
+def test_a_page_of_unfinished_markup_is_read_in_linear_time(unfinished):
+    began = time.process_time()
+    assert render_html("x" + unfinished * 100_000) == "x"
+    assert time.process_time() - began < 5
+
+
 def test_every_row_stays_and_gets_its_text(spark):
     texts = {None: None, "": "", "<script>x</script>": "", "<p>a": "a"}
     texts["<p>word" * 100_000] = "\n\n".join(["word"] * 100_000)

@@ -1,6 +1,10 @@
 """The few CSS properties that decide whether and how an element's text shows."""
 
+import math
 import re
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
+from typing import NamedTuple
 
 from tillquant.llm.html_tree import BLOCKS, CELLS, Element
 
@@ -12,24 +16,40 @@ _UNRENDERED = frozenset(
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)", re.IGNORECASE)
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)(\s*!\s*important)?", re.I)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
+_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
+_PLAIN_SELECTOR = re.compile(r"[\w\s.#-]+")
+
+
+class _Rule(NamedTuple):
+    """One declaration. ``steps`` are the marks that the element must have, and then those of ever higher ancestors."""
+
+    precedence: tuple[float, ...]
+    steps: Sequence[frozenset[str]]
+    name: str
+    value: str
+
+    def applies_to(self, element: Element) -> bool:
+        ancestors = element.ancestors()
+        own, *above = self.steps
+        return own <= element.marks and all(any(step <= one.marks for one in ancestors) for step in above)
 
 
 class StyleSheet:
-    """A page's rules for one tag, class or id. Rules with longer selectors or under ``@media`` are not applied."""
+    """A page's rules that select by tags, classes, ids and descent. Others and those under ``@media`` are ignored."""
 
     def __init__(self, css: str):
-        self._rules: dict[str, list[tuple[int, dict[str, str]]]] = {}
+        self._rules: dict[str, list[_Rule]] = {}
         pieces, depth = re.split(r"([{}])", _COMMENT.sub("", css)), 0
         for place in range(1, len(pieces), 2):
-            if pieces[place] == "{" and depth == 0 and (declared := _declarations(pieces[place + 1])):
+            if pieces[place] == "{" and depth == 0 and _DECLARATION.search(pieces[place + 1]):
                 for selector in pieces[place - 1].rpartition(";")[2].split(","):
-                    self._rules.setdefault(selector.strip(), []).append((place, declared))
+                    self._add(selector, pieces[place + 1], place)
             depth = depth + 1 if pieces[place] == "{" else max(depth - 1, 0)
 
     def style_of(self, element: Element) -> dict[str, str]:
-        """The browser's defaults, overridden by the rules in cascade order and by the ``style`` attribute."""
+        """The browser's defaults, overridden by the rules and the ``style`` attribute in cascade order."""
         tag, attributes = element.tag, element.attributes
         if tag in _UNRENDERED:
             return {"display": "none"}
@@ -37,14 +57,23 @@ class StyleSheet:
         style = {"display": "none" if hidden else "block" if tag in _ON_OWN_LINE else "inline"}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
+        rules = list(_declared(attributes["style"], (math.inf,))) if "style" in attributes else []
         if self._rules:
-            classes = [f".{name}" for name in (attributes.get("class") or "").split()]
-            ids = [f"#{attributes['id']}"] if "id" in attributes else []
-            for selectors in ([tag], classes, [tag + one for one in classes], ids, [tag + one for one in ids]):
-                for _, declared in sorted(dict(rule for one in selectors for rule in self._rules.get(one, ())).items()):
-                    style |= declared
-        return style | _declarations(attributes["style"]) if attributes.get("style") else style
+            rules += [rule for mark in element.marks for rule in self._rules.get(mark, ()) if rule.applies_to(element)]
+        for rule in sorted(rules, key=attrgetter("precedence")):
+            style[rule.name] = rule.value
+        return style
+
+    def _add(self, selector: str, declarations: str, place: int) -> None:
+        steps = [
+            frozenset(mark if mark[0] in ".#" else mark.lower() for mark in _SIMPLE_SELECTOR.findall(compound))
+            for compound in reversed(selector.split())
+        ]
+        if steps and all(steps) and _PLAIN_SELECTOR.fullmatch(selector):
+            specificity = (selector.count("#"), selector.count("."), sum(map(len, steps)), place)
+            self._rules.setdefault(min(steps[0]), []).extend(_declared(declarations, specificity, steps))
 
 
-def _declarations(css: str) -> dict[str, str]:
-    return {name.lower(): value.lower() for name, value in _DECLARATION.findall(css)}
+def _declared(css: str, specificity: tuple[float, ...], steps: Sequence[frozenset[str]] = ()) -> Iterator[_Rule]:
+    for name, value, important in _DECLARATION.findall(css):
+        yield _Rule((bool(important), *specificity), steps, name.lower(), value.lower())

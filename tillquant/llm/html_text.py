@@ -24,6 +24,7 @@ CELL_SEPARATOR = " | "
 _LISTS = frozenset({"dir", "menu", "ol", "ul"})
 _SET_APART = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _INDENTED = frozenset({"blockquote", "dd"})
+_INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
 _MAX_SPAN = 100
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
@@ -49,7 +50,7 @@ def render_html(html: str) -> str:
 
     Blocks start new lines, with an empty line around paragraphs, headings, lists and tables. List items are marked with
     ``-`` or their number and indented by depth. Table cells are padded to their columns. White space collapses except
-    where it is preformatted.
+    where it is preformatted. Buttons and fields show their label or value, and a menu shows all its options.
     """
     root, css = parse_html(html)
     page = _Flow(StyleSheet(css))
@@ -59,13 +60,12 @@ def render_html(html: str) -> str:
 
 class _Inherited(NamedTuple):
     visible: bool = True
-    preformatted: bool = False
+    white_space: str = "normal"
     in_list: bool = False
 
     def under(self, style: dict[str, str]) -> "_Inherited":
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
-        preformatted = style["white-space"].startswith("pre") if "white-space" in style else self.preformatted
-        return _Inherited(visible, preformatted, self.in_list)
+        return _Inherited(visible, style.get("white-space", self.white_space), self.in_list)
 
 
 class _Cell(NamedTuple):
@@ -91,13 +91,14 @@ class _Flow:
     def add(self, node: Element | str, inherited: _Inherited) -> None:
         if isinstance(node, str):
             if inherited.visible:
-                self._text(node, inherited.preformatted)
+                self._text(node, inherited.white_space)
             return
         style = self._sheet.style_of(node)
         if style["display"] == "none":
             return
         inherited, tag = inherited.under(style), node.tag
         is_block = not style["display"].startswith(("inline", "contents"))
+        is_sublist = tag in _LISTS and node.parent.tag in _LISTS
         set_apart = tag in _SET_APART and not (tag in _LISTS and inherited.in_list)
         margin = is_block * (1 + set_apart)
 
@@ -108,8 +109,10 @@ class _Flow:
             self._table(node, inherited)
         elif tag == "li" and is_block:
             self._indented(self._inner_lines(node, inherited._replace(in_list=True)), self._marker(node))
-        elif tag in _INDENTED and is_block:
+        elif (tag in _INDENTED or is_sublist) and is_block:
             self._indented(self._inner_lines(node, inherited), "  ")
+        elif tag in ("button", "input"):
+            self._control(node, inherited)
         else:
             self._children(node, inherited)
         self._breaks = max(self._breaks, margin)
@@ -120,10 +123,20 @@ class _Flow:
             children = _child_elements(element, {"summary"})[:1]
         if element.tag in _LISTS:
             self._numbering = _numbering(element) if element.tag == "ol" else None
+            inherited = inherited._replace(in_list=True)
         for child in children:
             self.add(child, inherited)
         self._numbering = outer_numbering
 
+    def _control(self, control: Element, inherited: _Inherited) -> None:
+        """The label of a button or the value in a field. Its box sets it apart from the words around it."""
+        kind = control.attributes.get("type", "").lower()
+        self._space |= kind != "hidden"
+        if control.tag == "input" and kind not in _INPUTS_WITHOUT_TEXT:
+            self.add(control.attributes.get("value") or control.attributes.get("placeholder", ""), inherited)
+        self._children(control, inherited)
+        self._space |= kind != "hidden"
+
     def _inner_lines(self, element: Element, inherited: _Inherited) -> list[str]:
         inner = _Flow(self._sheet)
         inner._children(element, inherited)
@@ -136,16 +149,17 @@ class _Flow:
         self._numbering[0] = number + self._numbering[1]
         return f"{number}. "
 
-    def _text(self, text: str, preformatted: bool) -> None:
-        if preformatted:
-            for number, line in enumerate(text.split("\n")):
-                self._breaks += number > 0
+    def _text(self, text: str, white_space: str) -> None:
+        text = text.replace("\N{SOFT HYPHEN}", "")
+        for number, line in enumerate(text.split("\n") if white_space.startswith("pre") else [text]):
+            self._breaks += number > 0
+            if white_space in ("pre", "pre-wrap"):
                 self._write(line)
-        else:
-            text = _WHITE_SPACE.sub(" ", text)
-            self._space |= text.startswith(" ")
-            self._write(text.strip(" "))
-            self._space |= text.endswith(" ")
+            else:
+                line = _WHITE_SPACE.sub(" ", line)
+                self._space |= line.startswith(" ")
+                self._write(line.strip(" "))
+                self._space |= line.endswith(" ")
 
     def _write(self, text: str) -> None:
         if not text:
@@ -230,5 +244,5 @@ def _child_elements(parent: Element, tags: set[str]) -> list[Element]:
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
-    digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
+    digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

@@ -1,8 +1,10 @@
 """A forgiving HTML tree builder that supplies the tags which the HTML standard lets authors leave out."""
 
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import cached_property
+
+from tillquant.llm.html_tokens import Tag, html_tokens
 
 # As in browsers, elements below this depth become siblings. Their text is kept.
 MAX_DEPTH = 200
@@ -16,6 +18,7 @@ BLOCKS = HEADINGS | frozenset(
 CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _FOREIGN = frozenset({"svg", "math"})
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
@@ -36,12 +39,24 @@ _IMPLIED_ENDS = {
 }
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
+    parent: "Element | None" = None
     children: list["Element | str"] = field(default_factory=list)
 
+    @cached_property
+    def marks(self) -> frozenset[str]:
+        """The tag, classes and id, as a selector writes them."""
+        classes = (f".{name}" for name in self.attributes.get("class", "").split())
+        return frozenset([self.tag, *classes, f"#{self.attributes.get('id', '')}"])
+
+    def ancestors(self) -> Iterator["Element"]:
+        element = self
+        while element := element.parent:
+            yield element
+
 
 def parse_html(html: str) -> tuple[Element, str]:
     """The tree of a page or fragment, and the text of its style sheets.
@@ -49,20 +64,24 @@ def parse_html(html: str) -> tuple[Element, str]:
     The root stands for ``html`` and ``body`` together. Nothing in ``head`` is visible, so that needs no node either.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
+    for token in html_tokens(html):
+        if isinstance(token, str):
+            builder.text(token)
+        elif token.is_end:
+            builder.end_tag(token.name)
+        else:
+            builder.start_tag(token)
     return builder.root, "\n".join(builder.style_sheets)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.root = Element("body", {})
         self.style_sheets: list[str] = []
         self._open = [self.root]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(reversed(attrs))
+    def start_tag(self, token: Tag) -> None:
+        tag, attributes = token.name, token.attributes
         if tag in ("html", "body"):
             self.root.attributes = attributes | self.root.attributes
         elif tag in _TABLE_PARTS:
@@ -75,27 +94,26 @@ class _TreeBuilder(HTMLParser):
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
                 self._open.pop()
             self._begin(tag, attributes)
+        # A closing slash ends an element only in SVG and MathML.
+        if token.self_closing and any(element.tag in _FOREIGN for element in self._open):
+            self.end_tag(tag)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """A closing slash ends an element only in SVG and MathML."""
-        self.handle_starttag(tag, attrs)
-        if any(element.tag in _FOREIGN for element in self._open):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag == "br":
             self._begin(tag, {})
         elif tag == "p":
             if not self._end({"p"}, _SCOPES):
-                self._open[-1].children.append(Element("p", {}))
+                self._open[-1].children.append(Element("p", {}, self._open[-1]))
         elif tag in _TABLE_PARTS or tag == "table":
             self._end({tag}, {"table", "template"})
         elif tag == "template":
             self._end({tag}, ())
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag not in ("html", "body"):
             self._end(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES)
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         current = self._open[-1]
         if current.tag == "style" and current.attributes.get("media") in (None, "", "all", "screen"):
             self.style_sheets.append(data)
@@ -104,7 +122,7 @@ class _TreeBuilder(HTMLParser):
         else:
             current.children.append(data)
 
-    def _open_table_part(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _open_table_part(self, tag: str, attributes: dict[str, str]) -> None:
         """End what is open down to the part's parent, and supply a missing row. Outside a table, do nothing."""
         parents = _TABLE_FRAME if tag in CELLS else ROW_GROUPS | {"table"} if tag == "tr" else {"table"}
         depth = self._depth_of(parents, {"template"})
@@ -114,9 +132,9 @@ class _TreeBuilder(HTMLParser):
                 self._begin("tr", {})
             self._begin(tag, attributes)
 
-    def _begin(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _begin(self, tag: str, attributes: dict[str, str]) -> None:
         del self._open[MAX_DEPTH:]
-        element = Element(tag, attributes)
+        element = Element(tag, attributes, self._open[-1])
         self._open[-1].children.append(element)
         if tag not in _VOID:
             self._open.append(element)
@@ -128,6 +146,12 @@ class _TreeBuilder(HTMLParser):
             del self._open[depth:]
         return depth > 0
 
+    def _end_formatting(self, tag: str) -> None:
+        """End an element such as ``b``. A block that began inside it goes on, with all that is open in the block."""
+        depth = self._depth_of({tag}, _SCOPES)
+        while 0 < depth < len(self._open) and self._open[depth].tag not in BLOCKS:
+            del self._open[depth]
+
     def _depth_of(self, tags: Container[str], barriers: Container[str]) -> int:
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
