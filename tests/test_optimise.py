@@ -1,6 +1,7 @@
 """The optimisers are checked by certificate: convexity bounds how much better any other weights could be."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, by_key, duck, records
 from tillquant.functions import mean_variance
 from tillquant.jobs.portfolios import review
-from tillquant.operators import optimise
+from tillquant.operators import alignment, optimise
 from tillquant.plans import rebalancing, rebalancing_sql, returns_sql
 from tillquant.sources.tables import read_table
 
@@ -235,11 +236,26 @@ def test_reports_on_the_new_weights(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck(odd_dir, sql, portfolio_holdings=holdings).drop_columns("allocation"))
 
 
-def test_the_review_keeps_a_given_allocation_that_is_named_like_the_optimisers(spark, odd_dir, tmp_path):
+@pytest.fixture(scope="module")
+def reviewed(spark, odd_dir, tmp_path_factory):
+    """A review's holdings, summary and folder, and how often it built the calendars."""
     prices, picks = read_table(spark, odd_dir, "daily_prices"), read_table(spark, odd_dir, "frontier_picks")
     holdings = read_table(spark, odd_dir, "portfolio_holdings").replace("proposed", "rebalanced", "allocation")
-    summary = review(prices, holdings, picks.limit(0), str(tmp_path))
-    report = spark.read.parquet(str(tmp_path / "portfolio_risk")).select("portfolio_id", "allocation", "optimised")
+    folder, build = tmp_path_factory.mktemp("review"), mock.Mock(wraps=alignment.portfolio_calendars)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (alignment, optimise):
+            patch.setattr(module, "portfolio_calendars", build)
+        return holdings, review(prices, holdings, picks.limit(0), str(folder)), folder, build.call_count
+
+
+def test_the_review_keeps_a_given_allocation_that_is_named_like_the_optimisers(spark, reviewed):
+    holdings, summary, folder, _ = reviewed
+    report = spark.read.parquet(str(folder / "portfolio_risk")).select("portfolio_id", "allocation", "optimised")
     given = holdings.selectExpr("portfolio_id", "allocation", "false AS optimised").distinct()
     optimised = summary.where("status = 'ok'").selectExpr("portfolio_id", "'rebalanced'", "true")
     assert_same_rows(report, given.union(optimised))
+
+
+def test_the_review_builds_its_calendars_once(reviewed):
+    *_, calendars_built = reviewed
+    assert calendars_built == 1

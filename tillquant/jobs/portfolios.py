@@ -135,7 +135,7 @@ def review(
         "top_three_mixes": lambda: mixes.top_three_tangent(risk.top_sharpe_assets(allocations, assets), returns),
         "correlations": lambda: comovement.portfolio_correlations(allocations, returns, settings),
         "portfolio_risk": lambda: risk.portfolio_risk(allocations, returns, settings),
-        "price_coverage": lambda: alignment.price_coverage(prices, holdings, history),
+        "price_coverage": lambda: alignment.price_coverage(prices, holdings, history, calendars),
         "two_asset_mixes": lambda: mixes.two_asset_frontier(picks, returns),
         "capm": lambda: risk.capm_summary(returns, settings),
         "trades": lambda: portfolios.allocation_changes(change),
