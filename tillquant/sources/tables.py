@@ -65,15 +65,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Compute a step of a long job once and keep it as a scratch table, where it survives the loss of executors.
+def write_step(df: DataFrame, path: str) -> DataFrame:
+    """Write a step of a long job as a new table, and return it as stored.
 
     The shuffle files of the step are released at once, so the job needs disk for its largest step and not for all.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         df.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute a step of a long job once and keep it as a scratch table, where it survives the loss of executors."""
+    return write_step(df, scratch_path(df.sparkSession, label))
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
