@@ -1,12 +1,12 @@
 """From raw documents to a training mix: ``python corpus_pipeline.py --data DATA --output FOLDER``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents``, ``labels`` and
-``benchmark``. All stages accept nulls in any column, empty and very long texts, repeated rows and empty tables, and
-pass further columns through whatever they are called. The operators that they call state the result of each case in
-full.
+``benchmark``. Each reads texts of any length whole, passes further columns through whatever they are called, and turns
+an empty table into an empty table. What becomes of nulls, ties and repeated rows is stated with the stage.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,32 +19,53 @@ from tillquant.llm.queries import toxicity_model
 from tillquant.llm.secret_scan import redact_secrets
 from tillquant.llm.toxicity import drop_toxic
 from tillquant.session import build_session
-from tillquant.sources.storage import scratch_scope
-from tillquant.sources.tables import stored, table_path
+from tillquant.sources.storage import StoragePath, scratch_path, scratch_scope
+from tillquant.sources.tables import table_path, write_step
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Without labels of both kinds, all stay."""
+    """Drop the documents that a model of the folder's labels rejects. Without labels of both kinds, all stay.
+
+    Only the text is judged, so repeated rows go or stay together and other nulls do not matter. Null and empty texts
+    carry no evidence of toxicity. A score exactly at the threshold rejects.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of similar documents. Rows without words all stay."""
+    """Keep one row, that with the smallest id, of each group of similar documents. Rows without words all stay.
+
+    Of repeated rows one stays. A null id comes after all others, and a tie of ids goes by a hash of the text.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words in benchmark passages. Rows without words stay."""
+    """Drop the documents that have a twentieth or more of their words in benchmark passages.
+
+    Only the text is judged, so repeated rows go or stay together and other nulls do not matter. Null and empty texts
+    stay, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count the characters anew. Every row stays, and a null text stays null."""
+    """Replace secrets by a placeholder and count ``n_chars`` anew.
+
+    Every row stays, whatever is null or repeated. Overlapping secrets get one placeholder, an empty text stays empty,
+    and a null text stays null with a null count.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document one row, numbered in ``epoch``, for every time the mix takes it. Rows without words go."""
+    """Give each document a row for every time the mix takes it, numbered in a new or replaced column ``epoch``.
+
+    A null source is a source of its own, and a null id is an id. Null and blank texts go. Rows that repeat id and text
+    tie in the draw and are taken or left together.
+    """
     return mix_documents(docs)
 
 
@@ -57,23 +78,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir``. Each result is written as Parquet and read by the next stage.
+
+    Args:
+        folder: Gets a table for each stage, which appears only once it is complete. A run on the same folder resumes
+            after the tables that are there. By default it is a new folder in the cluster's shared storage.
+    """
+    tables = StoragePath(spark, folder or scratch_path(spark, "pipeline"))
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, over_all_cores(docs), sf_dir), name)
+        if not (tables / name).exists():
+            with scratch_scope(spark), (tables / name).published() as draft:
+                write_step(stage(spark, over_all_cores(docs), sf_dir), str(draft))
+        docs = spark.read.parquet(str(tables / name))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows in %s", name, docs.count(), tables / name)
     return docs
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and mix documents.")
     parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as <name>.parquet")
-    parser.add_argument("--output", required=True, help="new folder for the mixed documents")
+    parser.add_argument("--output", required=True, help="folder for each stage's table; the same one resumes a run")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
-    args = parser.parse_args()
-    spark = SparkSession.getActiveSession() or build_session(args.master)
-    with scratch_scope(spark):
-        run(spark, args.data).write.parquet(args.output)
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(SparkSession.getActiveSession() or build_session(args.master), args.data, args.output)
 
 
 if __name__ == "__main__":
