@@ -95,3 +95,21 @@ def test_a_tight_group_takes_a_few_distances_for_each_member(monkeypatch, every_
     generator = np.random.default_rng(25)
     sets = [np.setxor1d(np.arange(200), generator.choice(400, 12, replace=False)) for _ in range(1_000)]
     assert joined_in_one_task(monkeypatch, [*sets, np.arange(30, 200)], every_link) < 10 * len(sets)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_a_tile_counts_the_copies_of_residents_that_a_visitor_has_not_met_before(seed):
+    generator, count = np.random.default_rng(seed), 240
+    bases = [np.arange(100) + start for start in generator.choice([0, 6, 30, 200], count)]
+    sets = [np.setxor1d(base, generator.choice(320, generator.integers(14), replace=False)) for base in bases]
+    earlier = [np.flatnonzero(generator.random(3) < seed / 10) for _ in sets]
+    copies, region = generator.integers(1, 4, count), Region(*map(np.flatnonzero, generator.random((2, count)) < 0.8))
+
+    def counts(a: int, b: int) -> bool:
+        one, other = set(sets[a].tolist()), set(sets[b].tolist())
+        return a != b and 100 * len(one & other) >= 85 * len(one | other) and not set(earlier[a]) & set(earlier[b])
+
+    residuals = [np.setxor1d(one, sets[0]) for one in sets]
+    space = MetricSpace(np.array([len(one) for one in sets]), residuals, copies, earlier, 0.15, every_link=True)
+    expected = [sum(copies[b] for b in region.residents if counts(a, b)) for a in region.visitors]
+    assert space.join(region)[1][region.visitors].tolist() == expected

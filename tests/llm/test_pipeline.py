@@ -75,3 +75,19 @@ def test_the_mix_of_the_given_documents_is_free_of_what_the_stages_remove(spark,
     assert not any(row["n_links"] for row in brute_force.similarity_classes(docs, 5, "0.8"))
     assert not any(row["contaminated"] for row in brute_force.contamination(docs, items))
     assert not any(brute_force.pattern_secrets(text) for _, text in docs)
+
+
+def test_a_run_that_failed_resumes_after_its_last_complete_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    begun, conditions = [], {"even": "doc_id % 2 = 0", "low": "assert_true(doc_id < 6) IS NULL"}
+
+    def stage(name: str):
+        return name, lambda spark, docs, folder: begun.append(name) or docs.where(conditions[name])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("even"), stage("low")])
+    command = ["--data", tiny_dir, "--output", str(tmp_path)]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(command)
+    conditions["low"] = "doc_id < 6"
+    corpus_pipeline.main(command)
+    assert begun == ["even", "low", "low"]
+    assert sorted(row["doc_id"] for row in records(spark.read.parquet(str(tmp_path / "low")))) == [0, 2, 4]

@@ -5,7 +5,7 @@ stretch of a document holds ``needed`` of a window's ``n`` shingles, it holds on
 (Chaudhuri, Ganti and Kaushik, 2006). So only that many are joined with the corpus, those that are rarest in it. Length
 and position rule out more candidates, and the rest are verified on the words themselves.
 
-The corpus is scanned twice, to count shingles and to find candidates. Only words around a candidate are shuffled.
+The corpus is cut into shingles twice, to count them and to find candidates. Only words around a candidate are shuffled.
 """
 
 import string

@@ -196,7 +196,8 @@ def _divided(points: DataFrame, radius: float, every_link: bool) -> DataFrame:
     copies = pivots.withColumn("share", F.explode(_every_task("tasks"))).select(*columns, F.lit(False), F.lit(False))
     split = partial(_split_shares, radius=radius, every_link=every_link)
     parts = map_whole_groups(shares.union(copies), "task", split, _SPLIT_SCHEMA)
-    return parts.withColumns({"region": F.xxhash64("parent", "pivot_id", "ring"), "is_clique": F.col("ring") == CLIQUE})
+    region = F.xxhash64("parent", "pivot_id", "ring")
+    return parts.withColumns({"region": region, "is_clique": F.col("ring") == CLIQUE})
 
 
 def _own_task(count: str) -> Column:
