@@ -188,7 +188,7 @@ def _tiles(points: DataFrame) -> DataFrame:
 
 
 def _divided(points: DataFrame, radius: float, every_link: bool) -> DataFrame:
-    """One level of the recursion across tasks: each gets a share of a region's points, and the same sample for pivots."""
+    """One level of the recursion across tasks: each gets a share of a region's points, and its sample for pivots."""
     points = points.withColumn("tasks", F.greatest("visitor_tasks", "resident_tasks"))
     pivots = first_rows(points.where("resides"), ["region"], [F.xxhash64("region", "set_id")], PIVOTS)
     columns = [F.xxhash64("region", "share").alias("task"), "region", "pairs", *_POINT]
