@@ -74,8 +74,8 @@ def _classes(docs: DataFrame, width: int, similarity: float, every_link: bool) -
     prefer_small_batches(spark)
     result_path = scratch_path(spark, "similarity-classes")
     with scratch_scope(spark):
-        profiled = profiles(docs, width, threshold)
-        sets = distinct_sets(profiled, threshold)
+        profiled = profiles(docs, width)
+        sets = distinct_sets(docs, profiled, width, threshold)
         near = neighbourhoods(docs, sets, width, threshold)
         linked = _linked_sets(near, _metric_join(near.points, float(1 - threshold), every_link))
         is_first = F.struct(*KEY) == F.struct(*(F.col(f"first.{name}") for name in KEY))

@@ -6,7 +6,7 @@ that share rare shingles.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillquant.llm.batches import list_array, run_starts, text_batches, text_bytes
-from tillquant.llm.documents import KEY, KEY_SCHEMA, document_key
+from tillquant.llm.documents import KEY, document_key
 from tillquant.llm.hashing import GOLDEN, scramble, span_hashes, word_spans
 from tillquant.operators.skew import broadcast_if_small
 from tillquant.sources.tables import stored
@@ -61,33 +61,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield shingles[run_starts(shingles)]
 
 
-def profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each row its key, the ``size`` and 128-bit ``digest`` of its set, and its shingles in the probed range."""
-    probed_up_to = int(min(_PROBE_MARGIN * (1 - threshold), 1) * (2**64 - 1)) - 2**63
-
-    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = list(shingle_sets(batch["text"], width))
-            yield (
-                batch.drop_columns("text")
-                .append_column("size", pa.array(map(len, sets), pa.int64()))
-                .append_column("digest", pa.array([hashlib.sha256(one).digest()[:16] for one in sets], pa.binary()))
-                .append_column("probe", list_array([one[one <= probed_up_to] for one in sets]))
-            )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, {KEY_SCHEMA}, size bigint, digest binary, probe array<bigint>"
-    return stored(docs.select("doc_id", *document_key(docs), "text").mapInArrow(profile, schema), "set-profiles")
+def profiles(docs: DataFrame, width: int) -> DataFrame:
+    """For each row its id and key, and the ``size`` and 128-bit ``digest`` of its set."""
+    facts = {"size bigint": lambda sets: pa.array(map(len, sets), pa.int64()), "digest binary": _digests}
+    return stored(_described(docs.select("doc_id", *document_key(docs), "text"), width, facts), "set-profiles")
 
 
-def distinct_sets(profiled: DataFrame, threshold: Fraction) -> DataFrame:
+def distinct_sets(docs: DataFrame, profiled: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One row per non-empty set: its number of ``copies``, the ``first`` of them by id, and a ``set_id`` in that order.
 
     A set is ``isolated`` if so many of its probed shingles occur in no other set that it cannot reach the threshold.
+    They come from a scan of their own, as storing them would take half as much disk as the corpus.
     """
+    probed_up_to = int(min(_PROBE_MARGIN * (1 - threshold), 1) * (2**64 - 1)) - 2**63
+
+    def probes(sets: list[np.ndarray]) -> pa.Array:
+        return list_array([one[one <= probed_up_to] for one in sets])
+
     owner = F.xxhash64("digest").alias("owner")
     private = (
-        profiled.select(owner, "probe")
+        _described(docs.select("text"), width, {"digest binary": _digests, "probe array<bigint>": probes})
+        .select(owner, "probe")
         .select("owner", F.explode("probe").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("other"))
@@ -141,14 +135,26 @@ def _with_leaders(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _with_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            shingles = list_array(list(shingle_sets(batch["text"], width)))
-            yield batch.drop_columns("text").append_column("shingles", shingles)
-
     wanted = broadcast_if_small(sets.select("set_id", "size", "copies", *(f"first.{name}" for name in KEY)))
     texts = docs.select(*document_key(docs), "text").join(wanted, KEY).drop(*KEY).dropDuplicates(["set_id"])
-    return texts.mapInArrow(shingle, "set_id bigint, size bigint, copies bigint, shingles array<bigint>")
+    return _described(texts, width, {"shingles array<bigint>": list_array})
+
+
+def _described(rows: DataFrame, width: int, facts: Mapping[str, Callable[[list[np.ndarray]], pa.Array]]) -> DataFrame:
+    """Replace ``text`` by facts about its set. Each is given as its name and type, and as a function of many sets."""
+    kept = dict(rows.drop("text").dtypes)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            sets = list(shingle_sets(batch["text"], width))
+            found = {column.split()[0]: fact(sets) for column, fact in facts.items()}
+            yield pa.record_batch({name: batch[name] for name in kept} | found)
+
+    return rows.mapInArrow(describe, ", ".join([*(f"{name} {kind}" for name, kind in kept.items()), *facts]))
+
+
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(one).digest()[:16] for one in sets], pa.binary())
 
 
 def _least_overlap(threshold: Fraction) -> Column:
