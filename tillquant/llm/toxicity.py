@@ -27,6 +27,7 @@ _FOLDS = 4
 _MIN_HASHES, _SHINGLE_WORDS = 3, 5
 # Every text is taken to have this many more pieces that say nothing, so that one odd word cannot condemn a short one.
 _NEUTRAL_PIECES = 20
+_KEYS = ("n", "gram", "context", "backoff")
 _MEASURES = ("occurrences", "negative_documents", "positive_documents")
 
 
@@ -58,15 +59,11 @@ def fit_toxicity(
         sample = stored(_without_near_copies(_training_sample(docs, labels, rows_per_class)), "toxicity-sample")
         counts = stored(_ngram_counts(spread(sample), order), "toxicity-counts")
         pieces = counts.where("n = 1").agg(*(F.zeroifnull(F.sum(f"occurrences_{k}")) for k in range(_FOLDS))).first()
-        kept = counts.where("documents > 1").orderBy(F.desc("documents"), "n", "gram").limit(max_ngrams).toArrow()
-
-        def without(held_out: int | None) -> list[Level]:
-            folds = [fold for fold in range(_FOLDS) if fold != held_out]
-            return estimate(_fold_counts(kept, folds, order), sum(pieces[fold] for fold in folds))
-
-        evidence = _evidence(docs.sparkSession, [without(fold) for fold in range(_FOLDS)], F.col("fold"))
-        unseen = sample.select(evidence.alias("evidence"), "toxic").toArrow().sort_by("evidence")
-    return ToxicityModel(without(None), *_calibration(unseen["evidence"].to_numpy(), unseen["toxic"].to_numpy()))
+        commonest = counts.where("documents > 1").orderBy(F.desc("documents"), "n", "gram").limit(max_ngrams)
+        kept = stored(commonest, "toxicity-ngrams")
+        unseen = _unseen_evidence(sample, kept, list(pieces), order).toArrow().sort_by("evidence")
+        levels = estimate(_by_order(kept.select(*_KEYS, *_sums()).toArrow(), order), sum(pieces))
+    return ToxicityModel(levels, *_calibration(unseen["evidence"].to_numpy(), unseen["toxic"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -85,28 +82,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     prefer_small_batches(spark)
-    evidence = _evidence(spark, [model.levels], F.lit(0))
+    shared = spark.sparkContext.broadcast([tuple(level) for level in model.levels])
+
+    @F.arrow_udf("double")
+    def log_likelihood_ratio(texts: pa.Array) -> pa.Array:
+        return pa.array(_evidence(shared.value, texts))
+
+    evidence = log_likelihood_ratio(F.make_valid_utf8("text"))
     return (1 + F.tanh((model.slope * F.asinh(evidence / model.scale) + model.intercept) / 2)) / 2
 
 
-def _evidence(spark: SparkSession, models: Sequence[Sequence[Level]], choice: Column) -> Column:
-    """The toxic minus the ordinary log-likelihood per piece of ``text``, under the model with the chosen number."""
-    shared = spark.sparkContext.broadcast([[tuple(level) for level in levels] for levels in models])
+def _evidence(levels: Sequence[Level], texts: pa.Array) -> np.ndarray:
+    """The toxic minus the ordinary log-likelihood per piece of each text."""
+    evidence = np.zeros(len(texts))
+    for part in text_slices(texts):
+        (pieces, rows), size = word_pieces(texts[part]), part.stop - part.start
+        ordinary, toxic = probabilities(levels, pieces, rows)
+        lengths = np.bincount(rows, minlength=size) + _NEUTRAL_PIECES
+        evidence[part] = np.bincount(rows, np.log(toxic / ordinary), size) / lengths
+    return evidence
 
-    @F.arrow_udf("double")
-    def log_likelihood_ratio(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        evidence, choices = np.zeros(len(texts)), choices.to_numpy()
-        for part in text_slices(texts):
-            pieces, rows = word_pieces(texts[part])
-            size = part.stop - part.start
-            for number, levels in enumerate(shared.value):
-                own = (choices[part] == number)[rows]
-                ordinary, toxic = probabilities(levels, pieces[own], rows[own])
-                evidence[part] += np.bincount(rows[own], np.log(toxic / ordinary), size)
-            evidence[part] /= np.bincount(rows, minlength=size) + _NEUTRAL_PIECES
-        return pa.array(evidence)
 
-    return log_likelihood_ratio(F.make_valid_utf8("text"), choice)
+def _unseen_evidence(sample: DataFrame, kept: DataFrame, pieces: Sequence[int], order: int) -> DataFrame:
+    """Each sampled text's label, and its evidence under models of the other folds. A task estimates those of a fold."""
+
+    def judge(fold: tuple[pa.Scalar], counts: pa.Table, texts: pa.Table) -> pa.Table:
+        levels = estimate(_by_order(counts, order), sum(pieces) - pieces[fold[0].as_py()])
+        return pa.table({"evidence": _evidence(levels, texts["text"].combine_chunks()), "toxic": texts["toxic"]})
+
+    without_each = F.array(*(F.struct(F.lit(fold).alias("fold"), *_sums(left_out=fold)) for fold in range(_FOLDS)))
+    counts = kept.select(*_KEYS, F.inline(without_each)).groupBy("fold")
+    texts = sample.withColumn("text", F.make_valid_utf8("text")).groupBy("fold")
+    return counts.cogroup(texts).applyInArrow(judge, "evidence double, toxic boolean")
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
@@ -174,11 +181,17 @@ def _ngrams_by_document(batches: Iterable[pa.RecordBatch], order: int) -> Iterat
             shorter = grams
 
 
-def _fold_counts(kept: pa.Table, folds: Sequence[int], order: int) -> list[Counts]:
-    keys = [kept[name].to_numpy() for name in ("gram", "context", "backoff")]
-    sums = [sum(kept[f"{name}_{fold}"].to_numpy().astype(np.int64) for fold in folds) for name in _MEASURES]
-    orders = kept["n"].to_numpy()
-    return [Counts(*(column[orders == n] for column in keys + sums)) for n in range(1, order + 1)]
+def _sums(left_out: int | None = None) -> Iterator[Column]:
+    """Each of ``_MEASURES`` over the folds."""
+    for name in _MEASURES:
+        yield sum(F.col(f"{name}_{fold}") for fold in range(_FOLDS) if fold != left_out).alias(name)
+
+
+def _by_order(counts: pa.Table, order: int) -> list[Counts]:
+    """The n-grams of each length, sorted so that the model does not depend on how they arrived."""
+    lengths, *columns = (counts[name].to_numpy() for name in (*_KEYS, *_MEASURES))
+    places = np.argsort(columns[0])
+    return [Counts(*(column[places[lengths[places] == n]] for column in columns)) for n in range(1, order + 1)]
 
 
 def _calibration(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
