@@ -55,7 +55,7 @@ def pattern_secrets(text: str | None) -> list[dict]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        {"start": match.start(group), "end": match.end(group), "kind": kind}
+        {"start": match.start(), "end": match.end(), "kind": kind}
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

@@ -4,6 +4,7 @@ from collections import defaultdict
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, by_key, duck, records
@@ -259,3 +260,20 @@ def test_the_review_keeps_a_given_allocation_that_is_named_like_the_optimisers(s
 def test_the_review_builds_its_calendars_once(reviewed):
     *_, calendars_built = reviewed
     assert calendars_built == 1
+
+
+def test_a_large_batch_of_frontiers_is_handed_back_in_small_runs(spark):
+    def solve(expected, covariance, targets):
+        return mean_variance.least_risk_weights(expected, covariance, targets, LOW, HIGH)
+
+    rng = np.random.default_rng(0)
+    means = [rng.normal(size=4 + row % 3) for row in range(3_000)]
+    matrices = [np.eye(len(own)).ravel() if row % 7 else None for row, own in enumerate(means)]
+    targets = [np.linspace(cheapest(own), -cheapest(-own), 100) for own in means]
+    batch = tuple(map(pa.array, (means, matrices, targets)))
+    runs = list(optimise._solver_udf(solve).func(iter([batch])))
+    assert len(runs) > 1 and max(run.nbytes for run in runs) < 2.1e6
+    for own, matrix, wanted, solution in zip(means, matrices, targets, pa.concat_arrays(runs), strict=True):
+        assert solution["weights"].is_valid == (matrix is not None)
+        if matrix is not None:
+            assert np.allclose(solution["weights"].values.to_numpy().reshape(100, -1) @ own, wanted, rtol=0, atol=1e-9)

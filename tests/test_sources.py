@@ -206,3 +206,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_appending_to_a_folder_topic_does_not_hold_a_tasks_messages_in_memory(spark, tmp_path):
+    context, topic = spark.sparkContext, FolderTopic(str(tmp_path / "topic"))
+    messages = spark.range(0, 3_000, 1, 2).selectExpr("BINARY(STRING(id)) AS msg_key", "BINARY('{}') AS msg_value")
+    context.setLocalProperty("spark.jobGroup.id", "append")
+    try:
+        topic.append(messages)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = [stage for job in tracker.getJobIdsForGroup("append") for stage in tracker.getJobInfo(job).stageIds]
+    assert [store.lastStageAttempt(stage).peakExecutionMemory() for stage in stages] == [0]
+    stored = records(topic.read(spark))
+    assert sorted(int(row["msg_key"]) for row in stored) == list(range(3_000))
+    assert {row["msg_partition"] for row in stored} == {0, 1, 2}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

@@ -22,7 +22,7 @@ from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import checkpointed
 from tillquant.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from tillquant.sources.topics import FolderTopic
-from tillquant.streaming import feeds, models, quota, sinks
+from tillquant.streaming import feeds, models, quota, runner, sinks
 from tillquant.streaming.features import maintain_user_features
 from tillquant.streaming.runner import StreamTarget
 from tillquant.streaming.sinks import KeyedTable
@@ -172,6 +172,20 @@ def test_one_message_costs_one_user(spark, odd_dir, tmp_path):
         assert last.numInputRows <= 2 and state.numRowsUpdated == 1 < state.numRowsTotal
 
 
+def test_a_large_archive_gets_more_state_partitions_and_is_not_read_again(
+    spark, deliver, odd_dir, odd_rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", len(odd_rows["session_events"]) / 9.5)
+    archive, messages = read_table(spark, odd_dir, "session_events"), odd_rows["session_messages"]
+    unreadable = archive.where("assert_true(length(user_id) < 0) IS NULL")
+    deliver("session_messages", partial(maintain_user_features, archive), messages[::2])
+    table = deliver("session_messages", partial(maintain_user_features, unreadable), messages[1::2]).read()
+    assert_same_rows(table, duck(odd_dir, shoppers_sql.STREAM_FEATURE_UPSERT))
+    for folder in ("out", "out/tallying"):
+        assert len(list(tmp_path.glob(f"{folder}/checkpoint/state/0/[0-9]*"))) == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_features_can_start_from_an_empty_archive(spark, odd_dir, empty_dir, tmp_path):
     archive, messages = read_table(spark, empty_dir, "session_events"), stream_table(spark, odd_dir, "session_messages")
     table = maintain_user_features(archive, messages, StreamTarget(str(tmp_path))).result()

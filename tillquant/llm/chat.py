@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillquant.llm.batches import prefer_small_batches
 from tillquant.llm.chat_template import ChatCodec, ChatTemplate, Turn
+from tillquant.session import prefer_small_batches
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 TURNS_PER_SECTION = 1_024

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import prefer_small_batches
 from tillquant.llm.html_style import StyleSheet
 from tillquant.llm.html_tree import CELLS, HEADINGS, ROW_GROUPS, Element, parse_html
+from tillquant.session import prefer_small_batches
 
 # A wider cell pushes its own neighbours aside, and does not widen the column for all rows.
 MAX_COLUMN_WIDTH = 60

@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import group_slices, list_array, list_values, map_whole_groups, prefer_small_batches
+from tillquant.llm.batches import group_slices, list_array, list_values, map_whole_groups
 from tillquant.llm.components import component_roots
 from tillquant.llm.documents import KEY, filter_by_key
 from tillquant.llm.shingle_sets import Neighbourhoods, distinct_sets, neighbourhoods, profiles
 from tillquant.llm.voronoi import CLIQUE, PIVOTS, WORTHWHILE_SHARE, MetricSpace, Region
 from tillquant.operators.skew import broadcast_if_small, first_rows
+from tillquant.session import prefer_small_batches
 from tillquant.sources.storage import scratch_path, scratch_scope
 from tillquant.sources.tables import stored, write_table
 

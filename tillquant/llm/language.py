@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillquant.functions.draws import uniform
 from tillquant.llm import gru
-from tillquant.llm.batches import expand, prefer_small_batches, text_bytes
+from tillquant.llm.batches import expand, text_bytes
 from tillquant.operators.skew import collect_bounded
+from tillquant.session import prefer_small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000

@@ -23,7 +23,6 @@ from tillquant.llm.batches import (
     expand,
     map_whole_groups,
     offsets_of,
-    prefer_small_batches,
     run_starts,
     text_batches,
     text_bytes,
@@ -33,6 +32,7 @@ from tillquant.llm.hashing import span_hashes
 from tillquant.llm.segments import Segments, core_lengths, cut_segments, narrow_segments, repeated_spans
 from tillquant.llm.spans import covered, gaps, merge_spans, span
 from tillquant.operators.skew import broadcast_if_small
+from tillquant.session import prefer_small_batches
 from tillquant.sources.storage import scratch_path, scratch_scope
 from tillquant.sources.tables import stored, write_table
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillquant.llm.batches import list_array, prefer_small_batches, text_batches, text_slices
+from tillquant.llm.batches import list_array, text_batches, text_slices
 from tillquant.llm.kneser_ney import Counts, Level, estimate, ngrams, probabilities, word_pieces
 from tillquant.llm.shingle_sets import shingle_sets
 from tillquant.operators.skew import spread
+from tillquant.session import prefer_small_batches
 from tillquant.sources.storage import scratch_scope
 from tillquant.sources.tables import stored
 

@@ -3,14 +3,15 @@
 Spark aligns the prices and gathers one small problem per portfolio and date: ``symbols`` in name order, their
 ``expected_returns`` and their ``covariance`` matrix row by row. Tasks then solve their share of the problems in Arrow
 batches. The weight bounds limit the size of a problem: with at least 2% each there are at most 50 members, and the
-returns of a larger portfolio are never gathered.
+returns of a larger portfolio are never gathered. A task hands back its results a small run of rows at a time, so its
+memory does not grow with the number of problems that it solves.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from tillquant.functions import mean_variance
 from tillquant.functions.statistics import dot
 from tillquant.operators.alignment import History, estimation_calendars, log_return_arrays, portfolio_calendars
+from tillquant.session import prefer_small_batches
 
 # The numeric steps travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(mean_variance)
 
 _CELLS_PER_STACK = 50_000
+# Results can be many times the size of their input, so runs are cut by the numbers that they give: about 2 MB of them.
+_CELLS_PER_RUN = 250_000
 _SUM_SLACK = 1e-12
 # What rounding leaves of the risk of a perfect hedge stays below this.
 _NO_RISK = 1e-7
@@ -108,6 +112,7 @@ def max_sharpe(problems: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     def solve(expected, covariance):
         return mean_variance.best_ratio_weights(expected, covariance, low, high)[:, None]
 
+    prefer_small_batches(problems.sparkSession)
     solution = _solver_udf(solve)("expected_returns", "covariance")
     solved = _within(problems, bounds).withColumn("solution", solution)
     measured = solved.withColumns(
@@ -179,6 +184,7 @@ def _problems(
             *(F.expr(f"{summary} AS {name}") for name, summary in summaries.items()),
         )
     )
+    prefer_small_batches(prices.sparkSession)
     matrices = _covariance_udf(history.observations)(F.expr("flatten(assets.log_returns)"), "members", "ends")
     estimated = gathered.withColumn("matrices", matrices).selectExpr("*", "posexplode_outer(ends) AS (number, end)")
     return estimated.selectExpr(
@@ -202,6 +208,7 @@ def _least_risk(problems: DataFrame, targets: Column, bounds: Bounds) -> DataFra
     def solve(expected, covariance, wanted):
         return mean_variance.least_risk_weights(expected, covariance, wanted, low, high)
 
+    prefer_small_batches(problems.sparkSession)
     points = (
         _within(problems, bounds)
         .withColumn("targets", targets)
@@ -237,34 +244,46 @@ def _extreme_return(bounds: Bounds, lowest: bool) -> Column:
 def _covariance_udf(observations: int) -> Callable[..., Column]:
     """From a portfolio's returns, member after member, to its covariance matrices, one per window end."""
 
-    @F.pandas_udf("array<double>")
-    def estimate(returns: pd.Series, members: pd.Series, ends: pd.Series) -> pd.Series:
-        def matrices(flat, count, last):
-            if flat is None:
-                return None
-            return mean_variance.window_covariances(flat.reshape(count, -1), last, observations).ravel()
+    def matrices(flat, count, last):
+        if flat is None:
+            return None
+        return mean_variance.window_covariances(flat.reshape(count, -1), last, observations).ravel()
 
-        return pd.Series(map(matrices, returns, members, ends), dtype=object)
+    @F.arrow_udf("array<double>")
+    def estimate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            returns, members, ends = (column.to_numpy(zero_copy_only=False) for column in batch)
+            for rows in mean_variance.bounded_runs(members**2 * list(map(len, ends)), _CELLS_PER_RUN):
+                estimates = list(map(matrices, returns[rows], members[rows], ends[rows]))
+                yield pa.array(estimates, pa.list_(pa.float64()), from_pandas=True)
 
     return estimate
 
 
 def _solver_udf(solve: Callable[..., np.ndarray]) -> Callable[..., Column]:
-    """Run ``solve``, which gives several portfolios per problem, on stacks of the equally sized problems of a batch."""
+    """Run ``solve`` on stacks of equally sized problems. It gives one portfolio per problem, or one for each target."""
 
-    @F.pandas_udf("weights array<double>, risks array<double>")
-    def solve_batch(*columns: pd.Series) -> pd.DataFrame:
-        solutions = [(None, None)] * len(columns[0])
-        sizes = np.array([0 if matrix is None else len(means) for means, matrix in zip(*columns[:2])])
+    def solve_run(sizes: np.ndarray, columns: list[np.ndarray]) -> pa.Array:
+        weights, risks = [None] * len(sizes), [None] * len(sizes)
         for size in np.unique(sizes[sizes > 0]):
             alike = np.flatnonzero(sizes == size)
             stack_height = max(1, _CELLS_PER_STACK // size**2)
             for rows in np.split(alike, range(stack_height, len(alike), stack_height)):
-                expected, flat, *others = (np.stack(column.to_numpy()[rows]) for column in columns)
+                expected, flat, *targets = (np.stack(column[rows]) for column in columns)
                 covariance = flat.reshape(-1, size, size)
-                weights = solve(expected, covariance, *others)
-                for row, own, risks in zip(rows, weights, mean_variance.risks(weights, covariance)):
-                    solutions[row] = (own.ravel(), risks)
-        return pd.DataFrame(solutions, columns=["weights", "risks"])
-
-    return solve_batch
+                solved = solve(expected, covariance, *targets)
+                for row, own, risk in zip(rows, solved, mean_variance.risks(solved, covariance)):
+                    weights[row], risks[row] = own.ravel(), risk
+        fields = [pa.array(values, pa.list_(pa.float64()), from_pandas=True) for values in (weights, risks)]
+        return pa.StructArray.from_arrays(fields, ["weights", "risks"])
+
+    @F.arrow_udf("weights array<double>, risks array<double>")
+    def solve_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch]
+            sizes = np.array([0 if matrix is None else len(means) for means, matrix in zip(*columns[:2])])
+            points = batch[2].value_lengths().to_numpy() if len(batch) > 2 else 1
+            for rows in mean_variance.bounded_runs((sizes + 1) * points, _CELLS_PER_RUN):
+                yield solve_run(sizes[rows], [column[rows] for column in columns])
+
+    return solve_batches

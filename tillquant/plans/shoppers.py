@@ -40,8 +40,9 @@ def feature_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that starts from the archive, once the topic has been streamed into it."""
-    archive, messages = read_table(spark, data_dir, "session_events"), archived_topic(data_dir, SESSIONS).follow(spark)
-    return maintain_user_features(archive, messages, StreamTarget(scratch_path(spark, "live-features"))).result()
+    archive, topic = read_table(spark, data_dir, "session_events"), archived_topic(data_dir, SESSIONS)
+    target = StreamTarget(scratch_path(spark, "live-features"))
+    return maintain_user_features(archive, topic.follow(spark), target, backlog=topic.read(spark).count()).result()
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

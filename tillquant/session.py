@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -49,6 +51,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let rows travel to Python in batches of 4 MB, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default of 64 MB can end an executor.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

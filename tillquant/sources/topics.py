@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillquant.feeds import Feed
-from tillquant.session import use_all_cores
+from tillquant.session import session_settings, use_all_cores
 from tillquant.sources.storage import StoragePath
 from tillquant.sources.tables import MESSAGE_SCHEMA, stream_parquet, table_path
 
@@ -23,6 +23,11 @@ _KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+# With a file open for each partition, a task need not sort its messages; it does so only beyond this many files.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Every open file holds one row group in memory.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -120,8 +125,9 @@ class FolderTopic:
             "*",
             partition.alias("partition"),
         ).observe(written, F.expr(f"coalesce(max(msg_offset), {first}) + 1 AS next_offset"))
-        with (folder / "_drafts").temporary_folder() as drafts:
-            placed.write.parquet(str(drafts / "append"), partitionBy="partition", compression="lz4_raw")
+        with (folder / "_drafts").temporary_folder() as drafts, session_settings(spark, _OPEN_FILES):
+            writer = placed.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(str(drafts / "append"), partitionBy="partition", compression="lz4_raw")
             (drafts / "append").move_to(folder / f"until-{written.get['next_offset']}-{receipt}")
 
     def _scan(self, spark: SparkSession) -> DataFrame:

@@ -17,6 +17,7 @@ from tillquant.operators.features import (
     with_user_key,
 )
 from tillquant.operators.value_counts import UsualValues, ValueCounter, summarise_rare
+from tillquant.session import session_settings
 from tillquant.sources.messages import decode_events
 from tillquant.streaming.duplicates import SEEN, is_new, with_seen
 from tillquant.streaming.runner import StreamJob, StreamTarget
@@ -27,7 +28,11 @@ _REMEMBERED_FIELDS = (*COUNTED_FIELDS, "product_id")
 
 
 def maintain_user_features(
-    archive: DataFrame, messages: DataFrame, target: StreamTarget, usual: UsualValues = USUAL_SHOP_VALUES
+    archive: DataFrame,
+    messages: DataFrame,
+    target: StreamTarget,
+    usual: UsualValues = USUAL_SHOP_VALUES,
+    backlog: int = 0,
 ) -> StreamJob:
     """Start ``user_features`` from archived events, then update the users that each batch of messages touches.
 
@@ -36,12 +41,25 @@ def maintain_user_features(
     included. The second holds their sum for each user, and writes the features of those who changed.
 
     The archive is read only by the first run. ``usual`` shapes the state, so it must stay the same from run to run.
+    That first run also divides the state into as many partitions as the archive and the backlog call for.
+
+    Args:
+        backlog: The number of messages that are waiting, if it is known. It affects only the size of tasks.
     """
     spark, counter, archive = archive.sparkSession, ValueCounter(usual), with_user_key(archive)
     archived_counts = counter.rare_counts(archive, USER_KEY, _REMEMBERED_FIELDS)
     archived_values = AppendTable(spark, target.path("archived_values"), archived_counts.schema)
-    archived_values.append(archived_counts, _ARCHIVE_BATCH)
+    archived_rows = (archived_values.read() if archived_values.has(_ARCHIVE_BATCH) else archive).count()
+    with session_settings(spark, target.settings_for(spark, archived_rows + backlog)):
+        archived_values.append(archived_counts, _ARCHIVE_BATCH)
+        return _start_queries(archive, archived_values, messages, target, counter)
+
 
+def _start_queries(
+    archive: DataFrame, archived_values: AppendTable, messages: DataFrame, target: StreamTarget, counter: ValueCounter
+) -> StreamJob:
+    """Write the archive's increments and features unless they are there, and start the two queries."""
+    spark = archive.sparkSession
     start = _increments(archive, archived_values.read().withColumn("is_new", F.lit(True)), counter)
     increments = AppendTable(spark, target.path("increments"), start.schema)
     increments.append(start, _ARCHIVE_BATCH)

@@ -1,9 +1,10 @@
 """Starting streaming jobs and reading what they have written. Every job counts a row however late it comes."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task holds all its keys of a batch in memory, several times over.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -62,6 +66,23 @@ class StreamTarget:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def settings_for(self, spark: SparkSession, rows: int) -> dict[str, str]:
+        """The settings that spread a job's first ``rows`` over tasks of about ``ROWS_PER_TASK`` at most.
+
+        Spark does not adapt the partitions of a stream's state: their number is fixed when the query first starts.
+        """
+        tasks, settings = math.ceil(rows / ROWS_PER_TASK), {}
+        scan_tasks = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
+        if tasks > int(scan_tasks):
+            settings["spark.sql.files.minPartitionNum"] = str(tasks)
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            settings["spark.sql.shuffle.partitions"] = str(tasks)
+            settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+            if not self.interval:
+                # Every open state store has buffers outside the heap, which a job that soon stops need not keep.
+                settings["spark.sql.streaming.stateStore.unloadOnCommit"] = "true"
+        return settings
+
     def append(self, stream: DataFrame, table: str) -> StreamJob:
         """Append the rows of a stateless stream to a table, exactly once."""
         query = self._start(stream.writeStream.format("parquet").option("path", self.path(table)))
