@@ -277,3 +277,11 @@ def test_a_large_batch_of_frontiers_is_handed_back_in_small_runs(spark):
         assert solution["weights"].is_valid == (matrix is not None)
         if matrix is not None:
             assert np.allclose(solution["weights"].values.to_numpy().reshape(100, -1) @ own, wanted, rtol=0, atol=1e-9)
+
+
+def test_a_large_batch_of_covariances_is_handed_back_in_small_runs(spark):
+    returns = np.random.default_rng(0).normal(size=(300, 50, 4))
+    batch = pa.array([own.ravel() for own in returns]), pa.array([50] * 300), pa.array([[3]] * 300)
+    runs = list(optimise._covariance_udf(4).func(iter([batch])))
+    assert len(runs) > 1 and max(run.nbytes for run in runs) < 2.1e6
+    assert np.allclose(pa.concat_arrays(runs).flatten().to_numpy(), np.ravel([np.cov(own) for own in returns]))
