@@ -101,4 +101,4 @@ def test_the_review_measures_the_new_weights_too(spark, odd_dir, tmp_path):
     assert_same_rows(written("capm"), duck(odd_dir, returns_sql.CAPM_SUMMARY))
     assert_same_rows(written("two_asset_mixes"), duck(odd_dir, returns_sql.TWO_ASSET_FRONTIER))
     given = written("correlations").where("allocation != 'rebalanced'")
-    assert_same_rows(given, duck(odd_dir, returns_sql.PORTFOLIO_CORRELATIONS))
+    assert_same_rows(given, duck(odd_dir, f"SELECT *, false AS optimised FROM ({returns_sql.PORTFOLIO_CORRELATIONS})"))
