@@ -323,3 +323,12 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, open_table
         upsert(spark, table, batch_id, "a")
     assert dict(table.read().collect()) == {"a": 3}
     assert f"{tmp_path}/segment=0_0_0" in table.superseded() and not (tmp_path / "segment=1_1_0").exists()
+
+
+def test_a_large_batch_of_a_keyed_table_is_stored_in_small_files(spark, tmp_path):
+    rows = spark.range(0, 250_000, 1, 1).selectExpr("id", "0 AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.upsert(rows, 0)
+    table.upsert(rows.where("id % 5 = 0").selectExpr("id", "1 AS value"), 1)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("segment=*/*.parquet")) <= 100_000
+    assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (250_000, 50_000)

@@ -20,7 +20,8 @@ from tillquant.sources.tables import stream_parquet
 
 SEGMENTS_PER_MERGE = 8
 
-_ROWS_PER_FILE = 1_000_000
+# A reader sorts the rows of a file in one task, to find the newest of each key.
+_ROWS_PER_FILE = 100_000
 
 
 @contextmanager
@@ -125,7 +126,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
         with (self._folder / segment.name).published() as draft:
-            rows.write.parquet(str(draft))
+            rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(draft))
         self._written.add(segment)
 
     def _newest(self, segments: Sequence[_Segment]) -> DataFrame:
