@@ -1,5 +1,6 @@
 import json
 import math
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -176,6 +177,20 @@ def test_the_stored_evaluation_describes_the_test_users(spark, users, tmp_path):
     assert all(part in report for part in ("Confusion matrix", "No Purchase", "weighted avg", "Top features"))
 
 
+def test_models_fitted_side_by_side_equal_lone_ones_and_keep_their_order(spark, users, model, tmp_path, monkeypatch):
+    fit, both_started = PurchaseModel.fit, threading.Barrier(2, timeout=60)
+
+    def fit_in_company(*arguments):
+        both_started.wait()
+        return fit(*arguments)
+
+    monkeypatch.setattr(PurchaseModel, "fit", fit_in_company)
+    registry = ModelRegistry(spark, str(tmp_path))
+    trainings = jobs.train_and_register_each(users, None, registry, [Boosting(trees=1, depth=3), SMALL])
+    assert [(one.version, one.model.trees.getNumTrees) for one in trainings] == [(1, 1), (2, SMALL.trees)]
+    assert_same_rows(registry.load().model.score(users, rounded=False), model.score(users, rounded=False), tolerance=0)
+
+
 def test_replies_equal_batch_scores(spark, odd_dir, model):
     requests = read_table(spark, odd_dir, "scoring_requests")
     inputs = defaultdict(list)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -73,23 +74,20 @@ def train_and_register(
 
     Without test users there is no report, and the metrics are just the confusion figures on the training users.
     """
-    metrics = {"train_rows": _log_balance("Training on", train)}
-    model = PurchaseModel.fit(train, settings)
-    metrics["features"] = len(model.encoding.feature_names)
-    log.info("Fitted %d trees on %d features", settings.trees, metrics["features"])
+    return _register(registry, *_fit_and_evaluate(train, test, settings))
 
-    report = None
-    if test is None:
-        metrics["on_training_users"] = binary_metrics(_scored(model, train)).first().asDict()
-    else:
-        metrics["test_rows"] = _log_balance("Testing on", test)
-        scored = checkpointed(_scored(model, test))
-        metrics |= binary_metrics(scored).first().asDict()
-        metrics |= ranking_quality(scored).select("auc", "log_loss").first().asDict()
-        report = _evaluation_report(model, metrics, per_class_report(scored))
-    version = registry.register(model, metrics, report)
-    log.info("Registered %s version %d\n%s", registry.name, version, report or metrics)
-    return Training(model, version, metrics)
+
+def train_and_register_each(
+    train: DataFrame, test: DataFrame | None, registry: ModelRegistry, settings: Sequence[Boosting]
+) -> list[Training]:
+    """``train_and_register`` for each of the settings. Once all are fitted, they are registered in the order given.
+
+    A fit leaves cores idle at every level of every tree, so two run side by side, the longest first.
+    """
+    longest_first = sorted(range(len(settings)), key=lambda place: settings[place].trees, reverse=True)
+    fits = [partial(_fit_and_evaluate, train, test, settings[place]) for place in longest_first]
+    fitted = dict(zip(longest_first, run_together(train.sparkSession, fits, at_once=2)))
+    return [_register(registry, *fitted[place]) for place in sorted(fitted)]
 
 
 def score_calls(calls: DataFrame, registry: ModelRegistry, output: str, version: int | None = None) -> DataFrame:
@@ -111,6 +109,32 @@ def learn_and_score_topic(
         return write_table(scores, f"{output}/user_scores")
 
 
+def _fit_and_evaluate(
+    train: DataFrame, test: DataFrame | None, settings: Boosting
+) -> tuple[PurchaseModel, dict, str | None]:
+    metrics = {"train_rows": _log_balance("Training on", train)}
+    model = PurchaseModel.fit(train, settings)
+    metrics["features"] = len(model.encoding.feature_names)
+    log.info("Fitted %d trees on %d features", settings.trees, metrics["features"])
+
+    report = None
+    if test is None:
+        metrics["on_training_users"] = binary_metrics(_scored(model, train)).first().asDict()
+    else:
+        metrics["test_rows"] = _log_balance("Testing on", test)
+        scored = checkpointed(_scored(model, test))
+        metrics |= binary_metrics(scored).first().asDict()
+        metrics |= ranking_quality(scored).select("auc", "log_loss").first().asDict()
+        report = _evaluation_report(model, metrics, per_class_report(scored))
+    return model, metrics, report
+
+
+def _register(registry: ModelRegistry, model: PurchaseModel, metrics: dict, report: str | None) -> Training:
+    version = registry.register(model, metrics, report)
+    log.info("Registered %s version %d\n%s", registry.name, version, report or metrics)
+    return Training(model, version, metrics)
+
+
 def _scored(model: PurchaseModel, users: DataFrame) -> DataFrame:
     return model.score(users, rounded=False).selectExpr(f"{LABEL} AS label", "probability AS score", "prediction")
 

@@ -92,8 +92,8 @@ def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, registry = scratch_path(spark, "split"), _new_registry(spark)
     _split_through_csv(spark, data_dir, folder)
     parts = jobs.read_split(spark, folder)
-    for trees in (10, 40, Boosting.trees):
-        jobs.train_and_register(parts["train"], parts["test"], registry, Boosting(trees=trees))
+    settings = [Boosting(trees=trees) for trees in (10, 40, Boosting.trees)]
+    jobs.train_and_register_each(parts["train"], parts["test"], registry, settings)
     return registry.history()
 
 
