@@ -9,16 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_tables import ODD_TEXT, as_json, session_event
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, write_rows
 from tillquant.feeds import SESSIONS, TICKS
 from tillquant.jobs.feeds import DeliveryError, load_jsonl, publish
 from tillquant.plans.feeds import publish_gold_ticks, publish_session_events, stream_publish_session_events
+from tillquant.session import session_settings, use_all_cores
 from tillquant.sources.files import read_csv, write_csv
 from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import scratch_path, shared_folder
-from tillquant.sources.tables import read_table
+from tillquant.sources.tables import read_table, stream_table
 from tillquant.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tillquant.streaming.feeds import consume
+from tillquant.streaming.feeds import consume, forward
 from tillquant.streaming.runner import StreamTarget
 
 
@@ -224,3 +225,29 @@ def test_appending_to_a_folder_topic_does_not_hold_a_tasks_messages_in_memory(sp
     assert sorted(int(row["msg_key"]) for row in stored) == list(range(3_000))
     assert {row["msg_partition"] for row in stored} == {0, 1, 2}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_stream_that_nearly_fills_the_cores_is_published_without_sorting(spark, tmp_path, monkeypatch):
+    context, topic = spark.sparkContext, FolderTopic(str(tmp_path / "topic"))
+    monkeypatch.setattr(type(context), "defaultParallelism", 12)
+    users = [f"user_{number:02}" for number in range(11)]
+    for user in users:
+        write_rows(f"{tmp_path}/session_events.parquet/{user}.parquet", "session_events", [session_event(user_id=user)])
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        events = stream_table(spark, str(tmp_path), "session_events")
+        job = forward(events, SESSIONS, topic, StreamTarget(str(tmp_path / "job")))
+        job.wait()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
+    stages = [store.lastStageAttempt(stage) for one in jobs for stage in one.stageIds]
+    # Rows are sorted before they are dealt out, so the tasks that write them must be those that read the files.
+    writing = [stage for stage in stages if stage.outputRecords()]
+    assert [(stage.outputRecords(), stage.shuffleReadRecords()) for stage in writing] == [(11, 0)]
+    assert sorted(row["msg_key"].decode() for row in records(job.read())) == users
+
+
+@pytest.mark.parametrize("tasks, expected", [(1, 12), (6, 12), (7, 7), (11, 11), (30, 30)])
+def test_rows_are_dealt_out_only_if_half_of_the_cores_would_be_idle(spark, monkeypatch, tasks, expected):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert use_all_cores(spark.range(0, 100, 1, tasks)).rdd.getNumPartitions() == expected

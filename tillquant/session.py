@@ -66,12 +66,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def use_all_cores(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan's rows out to all cores if its files give fewer tasks than that, ahead of costly work per row.
+    """Deal a scan's rows out to all cores if its files would leave half of them idle, ahead of costly work per row.
 
-    A scan that is large enough to fill the cluster is left alone. A stream is judged by the table ``sized_like``.
+    Dealing makes each task sort all its rows, which is cheap only for a small scan. Spark splits more than 4 MB per
+    core into tasks for over half of the cores, though not always for all, so such a scan is left alone. A stream is
+    judged by the table ``sized_like``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if (df if sized_like is None else sized_like).rdd.getNumPartitions() < cores else df
+    tasks = (df if sized_like is None else sized_like).rdd.getNumPartitions()
+    return df.repartition(cores) if 2 * tasks <= cores else df
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 4) -> list[Result]:
