@@ -1,10 +1,13 @@
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, edited, prose, runs_python, table
 from tests.support import by_key, records
+from tillquant.llm import decontamination
 from tillquant.llm.decontamination import ContaminationRule, contamination_report, drop_contaminated
 
 ITEMS = "item_id bigint, text string"
@@ -81,6 +84,19 @@ def test_either_table_may_be_empty(spark):
     assert records(contamination_report(table(spark, []), table(spark, items, ITEMS))) == []
 
 
+def test_every_character_is_either_part_of_a_word_or_a_separator(spark):
+    texts = [f"Ab{chr(code)}Yz{chr(code)}".encode() for code in [*range(0x180), 0x3A3, 0x212A, 0xFFFF, 0x1F600]]
+    # The broken UTF-8 is made up for the test.
+    texts += [None, b"", b" \t-^]\\", b"Cut\xff off \xc3"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text binary")
+    found = [tuple(row[0]) for row in rows.select(decontamination.words(F.col("text").cast("string"))).collect()]
+    assert found == [brute_force.plain_words((text or b"").decode(errors="replace")) for text in texts]
+
+
+def test_the_word_pattern_lists_single_characters_and_no_ranges():
+    assert re.fullmatch(r"\[\^(\\x[0-7][0-9A-F])+\]\+", decontamination.WORD)
+
+
 def test_shingles_must_fit_into_a_window():
     with pytest.raises(ValueError, match="fit into a window"):
         ContaminationRule(window_words=2)

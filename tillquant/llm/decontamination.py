Decontamination: find words with a cheaper pattern

Symptom: The decontamination query (op1, benchmark_overlap) took 1,454 CPU seconds a GB, though it shuffles almost nothing.
Evidence: Its three corpus scans cost about the same (258, 245 and 224 CPU seconds), even the one that only counts words; they share a word pattern whose ranges Java tests through a chain of calls for every character.
Fix: The pattern lists the same separators one by one, which Java looks up in a table; words, method and plan are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 926 -> 375 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8021 -> 1942 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 63 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 398 -> 229 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,8 +20,10 @@ from tillquant.llm.documents import KEY, document_key, filter_by_key
 from tillquant.llm.spans import covered, merge_spans, span
 from tillquant.sources.tables import stored
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one: Java looks
+# such a list up in a table, whereas ranges cost a chain of calls for every character of the corpus.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # The sieve has at most 2 ** 22 rows of 64 bits, however large the benchmark is.
 _SIEVE_SLOT_BITS = 22
