@@ -18,6 +18,7 @@ from tillquant.model.calls import answer_calls
 from tillquant.model.classifier import Boosting, PurchaseModel
 from tillquant.operators.validation import session_rules, tick_rules
 from tillquant.plans import evaluation_sql, feeds_sql, quotas_sql, shoppers, shoppers_sql
+from tillquant.session import session_settings
 from tillquant.sources.messages import decode_events
 from tillquant.sources.storage import checkpointed
 from tillquant.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
@@ -208,6 +209,27 @@ def test_only_a_digest_of_each_readable_event_is_kept_as_state(spark, deliver, t
     assert [len(field) for field in state.key] == [32] and len(state.value) == 2
 
 
+def test_landing_reads_each_message_once_and_tells_odd_copies_apart(spark, deliver, tmp_path):
+    # These messages, the broken ones too, are made up for the test.
+    copies = [b'{"event_id": "a", "cart_total": -0.0}', b'{"cart_total": 0, "event_id": "a", "os": null}'] * 20
+    others = [b'{"event_id": "a"}', b'{"event_id": "", "cart_total": -0.0}', b"{}", b'{"extra": 1}']
+    broken = [None, b"", b"{", b"{"]
+    rows = [(offset, at(0), None, value, 0) for offset, value in enumerate(broken + copies + others)]
+    job = deliver("session_messages", lambda stream, target: feeds.land_once(stream, SESSIONS, target), rows)
+    landed = Counter(map(tuple, job.read().selectExpr("event_id", "STRING(cart_total)").collect()))
+    assert landed == Counter([("a", "0.0"), ("a", None), ("", "0.0"), (None, None)])
+    quarantine = by_key(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "msg_offset")
+    assert {offset: row["msg_value"] for offset, row in quarantine.items()} == dict(enumerate(broken))
+    assert [progress.numInputRows for progress in job.query.recentProgress] == [len(rows)]
+
+
+def test_a_flood_of_one_message_is_dealt_evenly(spark):
+    flood = spark.range(8_000).selectExpr("0 AS msg_partition", "id AS msg_offset", "'same' AS msg_value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = runner.read_once(flood, ["msg_value"]).rdd.glom().map(len).collect()
+    assert len(sizes) == 8 and max(sizes) < 1_200
+
+
 def test_older_ticks_never_replace_newer_ones(spark, replay, odd_dir, tmp_path):
     rules = tick_rules(DOMAINS["tick"])
     quotes = replay("tick_messages", lambda stream, target: feeds.track_quotes(stream, rules, target))

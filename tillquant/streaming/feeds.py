@@ -15,6 +15,7 @@ from tillquant.feeds import SESSIONS, TICKS, Feed
 from tillquant.functions.times import SECONDS_PER_HOUR, window_start
 from tillquant.jobs.feeds import deliver
 from tillquant.operators.features import hourly_funnel
+from tillquant.operators.skew import first_rows
 from tillquant.operators.throughput import arrival_windows, throughput_report
 from tillquant.operators.ticks import QUOTE_KEYS, latest_quotes, with_real_time
 from tillquant.operators.validation import Rules, check_rules, failed_rules
@@ -23,7 +24,7 @@ from tillquant.sources.messages import POSITION_COLUMNS, decode_events, encode_e
 from tillquant.sources.storage import StoragePath
 from tillquant.sources.topics import Topic
 from tillquant.streaming.duplicates import new_keys
-from tillquant.streaming.runner import StreamJob, StreamTarget
+from tillquant.streaming.runner import StreamJob, StreamTarget, read_once
 from tillquant.streaming.sinks import AppendTable, KeyedTable, cached
 
 log = logging.getLogger(__name__)
@@ -68,17 +69,19 @@ def land_once(messages: DataFrame, feed: Feed, target: StreamTarget) -> StreamJo
     """
     spark, decoded = messages.sparkSession, decode_events(messages, feed)
     # JSON names each value and leaves out nulls, so equal texts mean equal events. Adding 0 makes -0.0 equal to 0.0.
-    fields = ", ".join(f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in feed.types.items())
-    rows = decoded.selectExpr(
-        f"unhex(sha2(to_json(struct({fields})), 256)) AS digest",
-        *feed.columns,
-        f"IF(readable, NULL, struct({', '.join(messages.columns)})) AS unreadable",
-    )
+    zeroed = decoded.withColumns({name: F.col(name) + 0 for name, kind in feed.types.items() if kind == "double"})
+    marks = {
+        "digest": F.expr(f"unhex(sha2(to_json(struct({', '.join(feed.columns)})), 256))"),
+        "unreadable": F.expr(f"IF(readable, NULL, struct({', '.join(messages.columns)}))"),
+    }
+    rows = read_once(zeroed.withColumns(marks), [*feed.columns, *marks])
     events = AppendTable(spark, target.path("events"), decoded.select(*feed.columns).schema)
     quarantine = AppendTable(spark, target.path("quarantine"), messages.schema)
 
     def handle(batch: DataFrame, new: DataFrame, batch_id: int) -> None:
-        events.append(batch.where("unreadable IS NULL").drop("unreadable").distinct().join(new, "digest"), batch_id)
+        # Any copy will do. Picking one per digest leaves the events partitioned and sorted for the join.
+        distinct = first_rows(batch.where("unreadable IS NULL").drop("unreadable"), ["digest"], ["digest"], 1)
+        events.append(distinct.join(new, "digest"), batch_id)
         quarantine.append(batch.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id)
 
     return target.each_batch_with_state(rows, new_keys(rows.where("unreadable IS NULL"), "digest"), handle, events.read)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillquant.functions.evaluation import with_evaluated
 from tillquant.session import session_settings
 from tillquant.streaming.sinks import KeyedTable, cached
 
@@ -23,6 +24,16 @@ _STATE_SETTINGS = {
 ROWS_PER_TASK = 500_000
 
 
+def read_once(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of a stream of messages, read and computed once however many branches of a query use them.
+
+    A stream cannot be cached, but branches share a shuffle if they take the same rows and columns from it. Evaluating
+    the row as a whole sees to that. Messages are dealt out by their position, so no key or repeat can fill one task.
+    """
+    dealt = messages.repartition("msg_partition", "msg_offset")
+    return with_evaluated(dealt, "_row", F.struct(*columns)).select("_row.*")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A started job: its Spark query, a function that reads its main table, and any query that feeds the first."""
@@ -112,7 +123,7 @@ class StreamTarget:
         """Like ``each_batch``, but ``handle`` gets the batch's rows and then what they changed in an aggregate of them.
 
         The aggregate serves as keyed state. Tasks merge the rows of a key before the shuffle, and a batch looks up only
-        its own keys, however many there are.
+        its own keys, however many there are. Rows and aggregate each compute the stream, unless it is ``read_once``.
         """
 
         def split(batch: DataFrame, batch_id: int) -> None:
