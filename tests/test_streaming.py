@@ -173,6 +173,23 @@ def test_one_message_costs_one_user(spark, odd_dir, tmp_path):
         assert last.numInputRows <= 2 and state.numRowsUpdated == 1 < state.numRowsTotal
 
 
+def test_a_first_run_rewrites_only_the_users_that_have_messages(spark, deliver, tmp_path):
+    # These events and messages, the broken ones too, are made up for the test.
+    archived = [session_event(user_id=user) for user in ("quiet", "quiet", "", "busy", None)]
+    values = [as_json(session_event(user_id=user)) for user in ("busy", "busy", "new")] + [None, b"", b"{", b"{}"]
+    messages, data = [(offset, at(0), None, value, 0) for offset, value in enumerate(values)], str(tmp_path / "data")
+    for name, rows in (("session_events", archived), ("session_messages", messages)):
+        write_rows(f"{data}/{name}.parquet", name, rows)
+    archive = read_table(spark, data, "session_events")
+    job = deliver("session_messages", partial(maintain_user_features, archive), messages)
+
+    assert_same_rows(job.read(), duck(data, shoppers_sql.STREAM_FEATURE_UPSERT))
+    start, changes = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("out/user_features/segment=*")))
+    assert_same_rows(start.drop("batch"), duck(data, shoppers_sql.USER_FEATURES))
+    assert by_key(changes, "user_id").keys() == {"busy", "new", None}
+    assert [progress.stateOperators[0].numRowsUpdated for progress in job.query.recentProgress] == [3]
+
+
 def test_a_large_archive_gets_more_state_partitions_and_is_not_read_again(
     spark, deliver, odd_dir, odd_rows, tmp_path, monkeypatch
 ):

@@ -26,6 +26,9 @@ from tillquant.streaming.sinks import AppendTable, KeyedTable
 _ARCHIVE_BATCH = -1
 _REMEMBERED_FIELDS = (*COUNTED_FIELDS, "product_id")
 
+# A query that is started again opens its state stores anew, so those of its first start need not stay open.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def maintain_user_features(
     archive: DataFrame,
@@ -64,8 +67,11 @@ def _start_queries(
     increments = AppendTable(spark, target.path("increments"), start.schema)
     increments.append(start, _ARCHIVE_BATCH)
     table = KeyedTable(spark, target.path("user_features"), StructType.fromDDL(USER_FEATURE_SCHEMA), ["user_id"])
+    features = features_from_tallies(merge_tallies(increments.follow()), counter)
     if not table.has(_ARCHIVE_BATCH):
-        table.upsert(features_from_tallies(merge_tallies(increments.read()), counter), _ARCHIVE_BATCH)
+        # A batch of the archive alone fills the state and writes the starting table, so no later batch repeats that.
+        with session_settings(spark, _CLOSE_STORES):
+            replace(target, interval=None).each_batch(features, table.upsert, table.read).wait()
 
     def tally(events: DataFrame, counts: DataFrame, batch_id: int) -> None:
         increments.append(_increments(events, counts, counter), batch_id)
@@ -76,7 +82,6 @@ def _start_queries(
     feeder = tallying.each_batch_with_state(events, counts, tally, increments.read)
     if not target.interval:
         feeder.wait()
-    features = features_from_tallies(merge_tallies(increments.follow()), counter)
     return replace(target.each_batch(features, table.upsert, table.read), feeder=feeder.query)
 
 
